@@ -12,8 +12,8 @@ _NUMBER = r"(?U)^\s*+([+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++
 
 
 def _null_unless_finite(number: str) -> Column:
-    # Infinity times zero is NaN, so one test covers both.
-    return F.expr(f"nanvl({number} + {number} * 0, CAST(NULL AS DOUBLE))")
+    """Evaluates the number only once: modulo infinity keeps a finite value and makes others NaN."""
+    return F.expr(f"nanvl({number} % CAST('Infinity' AS DOUBLE), CAST(NULL AS DOUBLE))")
 
 
 def finite(name: str) -> Column:

@@ -32,11 +32,9 @@ def trimmed(name: str) -> Column:
     Nearly all values start and end in printable ASCII, and skip the much dearer Unicode trim.
     """
     text = quoted(name)
-    last = f"substring({text}, -1)"
-    return F.expr(
-        f"CASE WHEN {text} >= '!' AND {text} <= '~' AND {last} >= '!' AND {last} <= '~'"
-        f" THEN {text} ELSE nullif(btrim({text}, '{WHITE_SPACE}'), '') END"
-    )
+    last_byte = f"substring(CAST({text} AS BINARY), -1)"
+    is_bare = f"{text} >= '!' AND {text} <= '~' AND {last_byte} >= X'21' AND {last_byte} <= X'7E'"
+    return F.expr(f"IF({is_bare}, {text}, nullif(btrim({text}, '{WHITE_SPACE}'), ''))")
 
 
 def is_blank(name: str) -> Column:

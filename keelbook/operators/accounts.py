@@ -67,7 +67,7 @@ def voyage_accounts(
     Every source is reduced to one row per voyage before it is joined. So each is shuffled once,
     a hot voyage id shrinks on the way, and no stem or bill can multiply another amount.
     """
-    accounts = first_per_key(voyages, "voyage_id")
+    accounts = first_per_key(voyages.drop("vessel_name", "laycan_start", "laycan_end"), "voyage_id")
     for booked in (
         _freight(invoices),
         _settlement(statements),
@@ -75,7 +75,8 @@ def voyage_accounts(
         bunker_by_voyage(stems),
     ):
         accounts = accounts.join(booked, "voyage_id", "left")
-    return accounts.withColumn("verdict", _verdict())
+    screened = accounts.withColumn("verdict", _verdict())
+    return screened.drop("invoices", "statements", "unconverted_bills", "stems")
 
 
 def _freight(invoices: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ def bill_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
         .agg(F.max(delivery).alias("applied"), F.max(F.col("outcome") != "inserted").alias("in_erp"))
     )
     return (
-        last_per_key(delivered, "port_call_id", delivery)
+        last_per_key(delivered.withColumn("delivery", delivery), "port_call_id", "delivery")
         .join(known, "port_call_id", "left")
         .where(F.col("applied.file_no").isNull() | (delivery > F.col("applied")))
         .withColumn("outcome", F.when(F.col("in_erp"), "updated").otherwise("inserted"))

@@ -10,6 +10,7 @@ from keelbook.functions.mapping import one_row_each, record
 from keelbook.functions.text import is_flagged, is_sts
 from keelbook.operators.keyed import last_per_key, stack, with_values
 from keelbook.operators.ordering import number_rows
+from keelbook.session import checkpoint
 
 # What identifies a row of the port dimension, in the order in which ports are numbered.
 PORT_KEY = ("is_virtual_port", "port_name", "country", "region")
@@ -122,26 +123,29 @@ def dim_date(
     )
 
 
-def charterer_changes(stored: DataFrame, voyages: DataFrame) -> DataFrame:
-    """The rows that a load of voyages adds to, or changes in, a stored charterer dimension.
+def merge_charterers(entries: DataFrame) -> DataFrame:
+    """One row per charterer from several: the id it was given, and its whole span of dates."""
+    return entries.groupBy("charterer_name").agg(
+        F.max("charterer_id").alias("charterer_id"),
+        F.min("first_cp_date").alias("first_cp_date"),
+        F.max("last_cp_date").alias("last_cp_date"),
+    )
+
+
+def charterer_entries(stored: DataFrame, voyages: DataFrame) -> DataFrame:
+    """What a load of voyages adds to a stored charterer dimension, for `merge_charterers`.
 
-    Known charterers keep their ids and may widen their span of charter dates. New ones take the
-    next ids in name order.
+    Every charterer gets the load's dates. Unseen ones also get the next ids, in name order.
     """
-    arrived = (
-        with_values(voyages, "charterer")
-        .groupBy(F.col("charterer").alias("charterer_name"))
-        .agg(F.min("cp_date").alias("earliest"), F.max("cp_date").alias("latest"))
-        .join(stored, "charterer_name", "left")
-        .select(
-            "charterer_id",
-            "charterer_name",
-            F.least("first_cp_date", "earliest").alias("first_cp_date"),
-            F.greatest("last_cp_date", "latest").alias("last_cp_date"),
-        )
+    dates = with_values(voyages, "charterer").selectExpr(
+        "charterer AS charterer_name", "cp_date AS first_cp_date", "cp_date AS last_cp_date"
+    )
+    names = checkpoint(merge_charterers(stack([stored, dates])))
+    ids_given, charterers = names.agg(F.count("charterer_id"), F.count("*")).first()
+    if ids_given == charterers:
+        return dates.withColumn("charterer_id", F.lit(None).cast("int"))
+    unseen = names.where(F.col("charterer_id").isNull()).select("charterer_name")
+    new_ids = number_rows(unseen, ["charterer_name"], "place").select(
+        "charterer_name", (F.col("place") + ids_given).cast("int").alias("charterer_id")
     )
-    ids_given = stored.agg(F.max("charterer_id")).first()[0] or 0
-    newcomers = number_rows(
-        arrived.where(F.col("charterer_id").isNull()), ["charterer_name"], "place"
-    ).withColumn("charterer_id", (F.col("place") + ids_given).cast("int"))
-    return stack([with_values(arrived, "charterer_id"), newcomers.drop("place")])
+    return stack([dates, new_ids])

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelbook.functions.text import quoted
+
 
 def _names(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -15,7 +17,7 @@ def _names(keys: str | Sequence[str]) -> list[str]:
 
 def with_values(rows: DataFrame, *names: str) -> DataFrame:
     """The rows in which none of the named columns is null."""
-    return rows.where(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
+    return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names))
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -24,24 +26,23 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def first_per_key(rows: DataFrame, keys: str | Sequence[str], order: str = "row_no") -> DataFrame:
-    """Each non-null key's row with the lowest `order`.
+    """Each non-null key's row with the lowest value of the unique column `order`."""
+    return _pick_per_key(rows, _names(keys), "min_by", order)
 
-    This is an aggregate rather than a window, so a hot key shrinks before the shuffle.
-    """
-    keys = _names(keys)
-    row = F.struct(*[name for name in rows.columns if name not in keys])
-    picked = with_values(rows, *keys).groupBy(*keys).agg(F.min_by(row, order).alias("_row"))
-    return picked.select(*keys, "_row.*")
 
+def last_per_key(rows: DataFrame, keys: str | Sequence[str], order: str = "row_no") -> DataFrame:
+    """Each non-null key's row with the highest value of the unique column `order`."""
+    return _pick_per_key(rows, _names(keys), "max_by", order)
 
-def last_per_key(
-    rows: DataFrame, keys: str | Sequence[str], order: Column | str = "row_no"
-) -> DataFrame:
-    """Each non-null key's row with the highest `order`, nulls and all."""
-    keys = _names(keys)
-    row = F.struct(*[name for name in rows.columns if name not in keys])
-    picked = with_values(rows, *keys).groupBy(*keys).agg(F.max_by(row, order).alias("_row"))
-    return picked.select(*keys, "_row.*")
+
+def _pick_per_key(rows: DataFrame, keys: list[str], pick: str, order: str) -> DataFrame:
+    """Unlike a window, aggregates shrink a hot key before the shuffle.
+
+    There is one per column, so that columns which nobody goes on to use are not even read.
+    """
+    others = [quoted(name) for name in rows.columns if name not in keys]
+    picked = [F.expr(f"{pick}({name}, {quoted(order)}) AS {name}") for name in others]
+    return with_values(rows, *keys).groupBy(*keys).agg(*picked)
 
 
 def lookup(
@@ -64,7 +65,7 @@ def lookup(
     if not nulls_match:
         table = with_values(table, *keys)
     aliases = {key: f"_lookup_{key}" for key in keys}
-    conditions = [F.expr(f"`{key}` <=> `{alias}`") for key, alias in aliases.items()]
+    conditions = [F.expr(f"{quoted(key)} <=> {quoted(alias)}") for key, alias in aliases.items()]
     if where is not None:
         conditions.append(where)
     return rows.join(table.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keelbook.functions.dates import ballast_start
 from keelbook.functions.numbers import or_zero, total
 from keelbook.operators import dimensions
-from keelbook.operators.accounts import total_days
+from keelbook.operators.accounts import total_days, with_estimates
 from keelbook.operators.keyed import lookup
 from keelbook.operators.ordering import number_rows
 
@@ -124,6 +124,18 @@ def keyed_legs(
     )
 
 
+def fact(
+    numbered: DataFrame,
+    estimates: DataFrame,
+    charterers: DataFrame,
+    cargoes: DataFrame,
+    ports: DataFrame,
+) -> DataFrame:
+    """The fact table. Rates, flags and the estimate repeat on both legs and must not be summed."""
+    keyed = keyed_legs(with_estimates(numbered, estimates), charterers, cargoes, ports)
+    return keyed.select(*FACT_COLUMNS)
+
+
 def with_names(
     legs: DataFrame, vessels: DataFrame, charterers: DataFrame, cargoes: DataFrame, ports: DataFrame
 ) -> DataFrame:

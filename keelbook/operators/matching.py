@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from keelbook.functions.mapping import one_row_each, record
 from keelbook.operators.keyed import having_key, lookup, stack, with_values
 from keelbook.operators.ordering import running_aggregates
+from keelbook.session import checkpoint
 from keelbook.settings import MatchRule
 
 MAX_DIRECT_BLOCK = 256
@@ -39,14 +40,14 @@ def best_matches(
     """
     ways = _ways_to_win(rule)
     block = ["vessel", *[term for term in _TEXT_TERMS if all(term in way for way in ways)]]
-    wanted, offered = _wanted(positions), _offered(voyages)
-    crowded = offered.groupBy(*block).count().where(F.col("count") > max_direct_block)
+    wanted, offered = _wanted(positions), with_values(_offered(voyages), *block)
+    crowded = checkpoint(offered.groupBy(*block).count().where(F.col("count") > max_direct_block))
     if not ways or crowded.isEmpty():
         return _pick_winners(_score_pairs(wanted, offered, block, rule))
     direct = _score_pairs(wanted, lookup(offered, crowded, block, "left_anti"), block, rule)
     searched = _search_sorted(
-        lookup(wanted, crowded, block, "left_semi"),
-        lookup(offered, crowded, block, "left_semi"),
+        checkpoint(lookup(wanted, crowded, block, "left_semi").hint("rebalance")),
+        checkpoint(lookup(offered, crowded, block, "left_semi").hint("rebalance")),
         rule,
     )
     return _pick_winners(stack([direct, searched]))

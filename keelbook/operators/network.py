@@ -38,7 +38,7 @@ def movements(voyages: DataFrame) -> DataFrame:
     )
 
 
-def port_rank(moves: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def port_rank(moves: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """PageRank of the ports, with moves as weights. Ports without departures feed all ports.
 
     Iterates until the scores, which add up to 1, change by less than `tolerance` in total. The

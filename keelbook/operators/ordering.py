@@ -2,7 +2,8 @@
 
 Both cut the sorted rows into range slices, work within each slice, and pass one summary row per
 slice on to the later ones. The slices are checkpointed because Spark draws their bounds from a
-sample: computed twice, they could disagree with their own summaries.
+sample: computed twice, they could disagree with their own summaries. Drawing that sample runs the
+input's last stage once more, so an input that is dear to compute should be checkpointed first.
 """
 
 from __future__ import annotations
@@ -47,8 +48,10 @@ def _number_slices(rows: DataFrame, series: Column, slice_key: Column, name: str
         )
     )
     # One row per slice and series: as many as the job has tasks, whatever the rows hold.
-    sizes = sliced.groupBy("_series", "_slice").agg(
-        F.count("*").alias("size"), F.max("_place").alias("last_place")
+    sizes = (
+        sliced.groupBy("_series", "_slice")
+        .agg(F.count("*").alias("size"), F.max("_place").alias("last_place"))
+        .coalesce(1)
     )
     rows_so_far = F.sum("size").over(Window.partitionBy("_series").orderBy("_slice"))
     shifts = sizes.select("_series", "_slice", (rows_so_far - F.col("last_place")).alias("_shift"))

@@ -19,15 +19,21 @@ _SKETCH_BITS = 14
 def duplicate_bills(usd_bills: DataFrame) -> DataFrame:
     """Groups of bills alike in voyage, port, side, currency and every amount, and their excess."""
     call = ("voyage_id", "port", "side", "currency")
+    amounts = [or_zero(amount).alias(amount) for amount in PORT_COSTS.numbers]
     return (
         with_values(usd_bills, "voyage_id")
-        .groupBy(*call, *[or_zero(amount).alias(amount) for amount in PORT_COSTS.numbers])
+        .groupBy(*call, *amounts, "port_call_id")
         .agg(
-            F.min("port_call_id").alias("first_call_id"),
             F.count("*").alias("bills"),
-            F.count_distinct("port_call_id").alias("call_ids"),
             F.max(F.col("fees_usd") + F.col("canal_usd")).alias("bill_usd"),
         )
+        .groupBy(*call, *PORT_COSTS.numbers)
+        .agg(
+            F.min("port_call_id").alias("first_call_id"),
+            F.sum("bills").alias("bills"),
+            F.count("port_call_id").alias("call_ids"),
+            F.max("bill_usd").alias("bill_usd"),
+        )
         .where((F.col("bills") > 1) & (F.col("bill_usd") > 0))
         .withColumn("excess_usd", F.col("bill_usd") * (F.col("bills") - 1))
         .drop(*PORT_COSTS.numbers)

@@ -82,7 +82,7 @@ def with_ships(results: DataFrame, vessels: DataFrame) -> DataFrame:
     ships = with_values(vessels, "vessel_name").select(
         "imo_number", "vessel_name", "scrubber_fitted"
     )
-    return lookup(results.drop("vessel_name"), ships, "imo_number", "inner")
+    return lookup(results, ships, "imo_number", "inner")
 
 
 def filter_choices(names: Mapping[str, DataFrame]) -> DataFrame:

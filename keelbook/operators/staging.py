@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,19 +23,20 @@ def typed(rows: DataFrame, dataset: Dataset) -> DataFrame:
 
     Blank and unreadable values become null. No row is ever lost.
     """
-
-    def convert(name: str, kind: str) -> Column | str:
-        if kind == "double":
-            return finite(name).alias(name)
-        if kind != "string":
-            return name
-        if name in dataset.numbers:
-            return parse_number(name).alias(name)
-        if name in dataset.times:
-            return event_time(name).alias(name)
-        return trimmed(name).alias(name)
-
-    return rows.select(*[convert(name, kind) for name, kind in rows.dtypes])
+    return rows.select(*[_typed_column(name, kind, dataset) for name, kind in rows.dtypes])
+
+
+@cache
+def _typed_column(name: str, kind: str, dataset: Dataset) -> Column:
+    if kind == "double":
+        return finite(name).alias(name)
+    if kind != "string":
+        return F.col(name)
+    if name in dataset.numbers:
+        return parse_number(name).alias(name)
+    if name in dataset.times:
+        return event_time(name).alias(name)
+    return trimmed(name).alias(name)
 
 
 def with_event_dates(statements: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ sources that its result depends on.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +23,7 @@ from keelbook.operators import (
     staging,
     tracker,
 )
-from keelbook.session import run_together
+from keelbook.session import checkpoint, run_together
 from keelbook.settings import Settings
 from keelbook.sources import schemas
 from keelbook.sources.catalog import Sources
@@ -204,17 +204,15 @@ class Books:
             inputs.voyages, inputs.invoices, inputs.stems, inputs.bills, inputs.statements
         )
 
-    def keyed_legs(self, with_estimates: bool) -> DataFrame:
-        """The legs with their ids and dimension keys, and optionally the desk's estimate."""
-        steps = {
-            "numbered": lambda: legs.number_voyages(self.accepted),
-            "charterers": lambda: self.dim_charterer,
-            "cargoes": lambda: self.dim_cargo,
-            "ports": lambda: self.dim_port,
-        }
-        if with_estimates:
-            steps["estimates"] = lambda: self.estimates
-        parts = run_together(self.inputs.spark, steps)
-        if with_estimates:
-            parts["numbered"] = accounts.with_estimates(parts["numbered"], parts.pop("estimates"))
-        return legs.keyed_legs(**parts)
+    @cached_property
+    def stored_accounts(self) -> DataFrame:
+        return checkpoint(self.accounts)
+
+    @cached_property
+    def numbered(self) -> DataFrame:
+        return legs.number_voyages(accounts.accepted(self.stored_accounts))
+
+    def prepare(self, *steps: str) -> list[DataFrame]:
+        """The named properties. Those that start Spark jobs of their own run side by side."""
+        planned = {step: partial(getattr, self, step) for step in steps}
+        return list(run_together(self.inputs.spark, planned).values())

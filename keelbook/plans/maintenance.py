@@ -12,7 +12,7 @@ from keelbook.plans.inbox import scan_csv_extracts
 from keelbook.session import checkpoint, run_together, scratch_folder
 from keelbook.settings import DEFAULTS, Settings
 from keelbook.sources import schemas
-from keelbook.sources.tables import UpsertTable
+from keelbook.sources.tables import RollupTable, UpsertTable
 
 BILL_SCHEMA = f"{schemas.PORT_COSTS.typed_schema}, outcome string, file_no bigint, record_no bigint"
 PNL_SCHEMA = """
@@ -79,9 +79,14 @@ def refresh_pnl_incremental(
     return accounts.restatement(pnl.read(_UNCORRECTED), pnl.read(), settings.gates.tolerance_usd)
 
 
-def load_charterers(table: UpsertTable, voyages: DataFrame) -> None:
+def stored_charterers(spark: SparkSession, target: str) -> RollupTable:
+    """The charterer dimension that is maintained under `target`."""
+    return RollupTable(spark, f"{target}/charterers", CHARTERER_SCHEMA, dimensions.merge_charterers)
+
+
+def load_charterers(table: RollupTable, voyages: DataFrame) -> None:
     """Apply one load of voyages to the stored charterer dimension."""
-    table.upsert(dimensions.charterer_changes(table.read(), voyages), table.version + 1)
+    table.upsert(dimensions.charterer_entries(table.read(), voyages), table.version + 1)
 
 
 def upsert_charterer_dimension(
@@ -91,8 +96,7 @@ def upsert_charterer_dimension(
 
     Undated voyages come last. The voyages are scanned once, for each name's span in each year.
     """
-    path = f"{target or scratch_folder(spark)}/charterers"
-    table = UpsertTable(spark, path, CHARTERER_SCHEMA, ["charterer_name"])
+    table = stored_charterers(spark, target or scratch_folder(spark))
     spans = checkpoint(
         Inputs(spark, source, settings)
         .voyages.groupBy(F.year("cp_date").alias("year"), "charterer")

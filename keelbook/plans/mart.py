@@ -14,7 +14,7 @@ from keelbook.operators.keyed import with_values
 from keelbook.plans.books import Books, Inputs, StagedInputs
 from keelbook.plans.cleaning import publish_cleaned_layer
 from keelbook.plans.staging import publish_staging_layer
-from keelbook.session import checkpoint, run_together, scratch_folder
+from keelbook.session import checkpoint, run_together, scratch_folder, tuned
 from keelbook.settings import DEFAULTS, Settings
 from keelbook.sources.folders import Releases, new_release
 from keelbook.sources.sinks import set_aside, write_parquet
@@ -32,7 +32,7 @@ class Mart:
     @classmethod
     def published(cls, spark: SparkSession, target: str) -> Mart | None:
         """The mart that `build_mart` last published under `target`, if there is one."""
-        releases = Releases(spark, f"{target}/mart")
+        releases = Releases(tuned(spark), f"{target}/mart")
         if not releases.published():
             return None
         folder = releases.current()
@@ -68,47 +68,48 @@ class Mart:
         return self.tables["voyage_pnl"].join(descriptions, "voyage_id")
 
 
-def draft_mart(books: Books, folder: str) -> tuple[Mart, gates.Gate]:
-    """Write the mart's tables and its rejected voyages into `folder`, and check them as written."""
-    inputs = books.inputs
-
-    def write(name: str, rows: Callable[[], DataFrame]) -> DataFrame:
-        return write_parquet(rows(), f"{folder}/{name}")
-
-    def settle_accounts() -> dict:
-        stored = checkpoint(books.accounts)
-        accepted = accounts.accepted(stored)
-        pnl = accounts.with_results(accepted).select(*accounts.PNL_COLUMNS)
-        rejected = accounts.rejected(accounts.screen(inputs.voyages, stored))
-        quarantine = f"{folder}/rejected_voyages"
-        steps = {
-            "numbered": lambda: legs.number_voyages(accepted),
-            "count": accepted.count,
-            "pnl": lambda: write("voyage_pnl", lambda: pnl),
-            "rejected": lambda: set_aside(rejected, quarantine, "voyage rows were rejected"),
-        }
-        return run_together(inputs.spark, steps)
+def draft_mart(books: Books, folder: str) -> Mart:
+    """Write the mart's tables into `folder`, with the rejected voyage rows beside them.
 
-    steps = {name: partial(write, name, partial(getattr, books, name)) for name in DIMENSIONS}
-    built = run_together(
-        inputs.spark, {**steps, "accounts": settle_accounts, "estimates": lambda: books.estimates}
-    )
-    settled, dims = built["accounts"], {name: built[name] for name in DIMENSIONS}
-    keyed = legs.keyed_legs(
-        accounts.with_estimates(settled["numbered"], built["estimates"]),
-        dims["dim_charterer"],
-        dims["dim_cargo"],
-        dims["dim_port"],
+    The fact looks its keys up in the written dimensions, whose size Spark then knows. The P&L is
+    written in extract order, so that a date filter can skip most of its files.
+    """
+    spark = books.inputs.spark
+
+    def write_dimension(name: str) -> DataFrame:
+        return write_parquet(getattr(books, name), f"{folder}/{name}")
+
+    first = {name: partial(write_dimension, name) for name in DIMENSIONS}
+    first["voyages"] = partial(books.prepare, "numbered", "estimates")
+    tables = run_together(spark, first)
+    numbered, estimates = tables.pop("voyages")
+
+    keys = (tables["dim_charterer"], tables["dim_cargo"], tables["dim_port"])
+    facts = {
+        "fact_voyage_leg": legs.fact(numbered, estimates, *keys),
+        "voyage_pnl": accounts.with_results(numbered).select(*accounts.PNL_COLUMNS),
+    }
+    rejected = accounts.rejected(accounts.screen(books.inputs.voyages, books.stored_accounts))
+    then = {name: partial(write_parquet, rows, f"{folder}/{name}") for name, rows in facts.items()}
+    then["rejected"] = partial(
+        set_aside, rejected, f"{folder}/rejected_voyages", "voyage rows were rejected"
     )
-    fact = write("fact_voyage_leg", lambda: keyed.select(*legs.FACT_COLUMNS))
+    tables |= run_together(spark, then)
+    return Mart({name: tables[name] for name in TABLES})
+
+
+def inspect_mart(mart: Mart, books: Books) -> gates.Gate:
+    """Measure a written mart against the books that it was built from."""
+    inputs, fact = books.inputs, mart.tables["fact_voyage_leg"]
     limits = inputs.settings.gates
     reconciliations = {
         "freight": reconciliation.freight(inputs.invoices, fact, limits.tolerance_usd),
         "bunker": reconciliation.bunkers(inputs.stems, fact, limits.tolerance_usd),
         "port_cost": reconciliation.port_costs(inputs.usd_bills, fact, limits.tolerance_usd),
     }
-    mart = Mart({**dims, "fact_voyage_leg": fact, "voyage_pnl": settled["pnl"]})
-    return mart, gates.mart_gate(dims, fact, settled["count"], reconciliations, limits)
+    dimensions = {name: mart.tables[name] for name in DIMENSIONS}
+    accepted_voyages = accounts.accepted(books.stored_accounts).count()
+    return gates.mart_gate(dimensions, fact, accepted_voyages, reconciliations, limits)
 
 
 def build_mart(
@@ -124,17 +125,17 @@ def build_mart(
     inputs, target = Inputs(spark, source, settings), target or scratch_folder(spark)
     cleaned = publish_cleaned_layer(inputs, target)
     staged = publish_staging_layer(inputs, cleaned, target)
+    books = Books(StagedInputs(spark, staged, settings))
     with new_release(spark, target, "mart") as folder:
-        steps = {
-            "cleaning": lambda: gates.cleaning_gate(cleaned, settings.gates),
-            "staging": lambda: gates.staging_gate(staged, settings.gates),
-            "mart": lambda: draft_mart(Books(StagedInputs(spark, staged, settings)), folder),
+        mart = draft_mart(books, folder)
+        inspections = {
+            "cleaning": partial(gates.cleaning_gate, cleaned, settings.gates),
+            "staging": partial(gates.staging_gate, staged, settings.gates),
+            "mart": partial(inspect_mart, mart, books),
         }
-        outcomes = run_together(spark, steps)
-        mart, mart_gate = outcomes["mart"]
-        _publish_checks(spark, {**outcomes, "mart": mart_gate}, target)
-        if not mart_gate.passed:
-            raise gates.GateError(f"{folder} is not published: failed {mart_gate.failures}")
+        gate = _publish_checks(spark, inspections, target)["mart"]
+        if not gate.passed:
+            raise gates.GateError(f"{folder} is not published: failed {', '.join(gate.failures)}")
     return mart.named_legs.select(
         "leg_id",
         "voyage_id",
@@ -150,10 +151,15 @@ def build_mart(
     )
 
 
-def _publish_checks(spark: SparkSession, outcomes: Mapping[str, gates.Gate], target: str) -> None:
+def _publish_checks(
+    spark: SparkSession, inspections: Mapping[str, Callable[[], gates.Gate]], target: str
+) -> dict[str, gates.Gate]:
+    """Run the gates and keep their results, whether or not they pass."""
+
+    def record(name: str, folder: str) -> gates.Gate:
+        gate = inspections[name]()
+        gate.checks.coalesce(1).write.parquet(f"{folder}/{name}")
+        return gate
+
     with new_release(spark, target, "checks") as folder:
-        writes = {
-            name: partial(write_parquet, gate.checks, f"{folder}/{name}")
-            for name, gate in outcomes.items()
-        }
-        run_together(spark, writes)
+        return run_together(spark, {name: partial(record, name, folder) for name in inspections})

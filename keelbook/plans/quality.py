@@ -1,7 +1,7 @@
 """The load's gates, the rows behind their counts, and reconciliation of the legs to the sources.
 
-The three gates log whether they passed. Callers that must act on that can use the functions of
-`operators.gates`, which return the decision together with these rows.
+Each of the three gates returns all its checks and logs whether it passed. `gates.failed_checks`
+gives that decision from the rows, and the command line turns it into the exit status.
 """
 
 from __future__ import annotations
@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelbook.operators import costs, gates, integrity, messages, reconciliation
 from keelbook.plans.books import Books, Inputs
-from keelbook.plans.cleaning import REPAIRED
-from keelbook.plans.mart import draft_mart
+from keelbook.plans.mart import draft_mart, inspect_mart
 from keelbook.session import scratch_folder
 from keelbook.settings import DEFAULTS, Settings
 from keelbook.sources import schemas
@@ -22,7 +21,12 @@ def check_cleaned_layer(
 ) -> DataFrame:
     """Check that cleaning leaves no blank ports or amounts, and few unreferenced tracker rows."""
     inputs = Inputs(spark, source, settings)
-    cleaned = {name: derive(inputs) for name, derive in REPAIRED.items()}
+    cleaned = {
+        "voyages": inputs.cleaned_voyages,
+        "port_costs": inputs.cleaned_bills,
+        "laytime_statements": inputs.cleaned_statements,
+        "open_positions": inputs.referenced_positions,
+    }
     return gates.cleaning_gate(cleaned, settings.gates).checks
 
 
@@ -44,8 +48,8 @@ def check_staging(spark: SparkSession, source: str, settings: Settings = DEFAULT
 
 def check_mart(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the mart in a scratch folder and run the gate that decides on its publication."""
-    _, gate = draft_mart(Books.open(spark, source, settings), scratch_folder(spark))
-    return gate.checks
+    books = Books.open(spark, source, settings)
+    return inspect_mart(draft_mart(books, scratch_folder(spark)), books).checks
 
 
 def check_one_per_voyage(

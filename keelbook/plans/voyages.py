@@ -11,6 +11,8 @@ from keelbook.settings import DEFAULTS, Settings
 from keelbook.sources.folders import new_release
 from keelbook.sources.sinks import set_aside
 
+_LEG_DIMENSIONS = ("dim_charterer", "dim_cargo", "dim_port")
+
 
 def screen_voyages(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
@@ -44,7 +46,8 @@ def voyage_pnl(spark: SparkSession, source: str, settings: Settings = DEFAULTS)
 
 def split_legs(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Expand each accepted voyage into two legs with ids, dates and dimension keys."""
-    keyed = Books.open(spark, source, settings).keyed_legs(with_estimates=False)
+    books = Books.open(spark, source, settings)
+    keyed = legs.keyed_legs(*books.prepare("numbered", *_LEG_DIMENSIONS))
     keys = ("charterer_id", "cargo_id", "origin_port_id", "destination_port_id")
     return keyed.select(
         "leg_id", "voyage_id", "leg_type", *keys, "start_date", "end_date", "leg_days"
@@ -59,8 +62,8 @@ def leg_tce(spark: SparkSession, source: str, settings: Settings = DEFAULTS) ->
 
 def fact_voyage_leg(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the full voyage-leg fact. The n-th accepted voyage has the legs 2n - 1 and 2n."""
-    keyed = Books.open(spark, source, settings).keyed_legs(with_estimates=True)
-    return keyed.select(*legs.FACT_COLUMNS)
+    books = Books.open(spark, source, settings)
+    return legs.fact(*books.prepare("numbered", "estimates", *_LEG_DIMENSIONS))
 
 
 def rollup_legs(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -16,13 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
-SPARK_SETTINGS = {
+# Settings that change how queries run, never what they return.
+QUERY_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot join key even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Typing a wide table can generate a method so long that the JVM would never compile it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Most jobs share their first stages, and can then share the compiled code too.
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+# Settings that can only be given when a session starts.
+STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -33,11 +43,19 @@ _folder_lock = threading.Lock()
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session tuned for these jobs. Results are the same on any other session."""
+    """Start a session set up for these jobs. Results are the same on any other session."""
     builder = SparkSession.builder.appName("keelbook")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SPARK_SETTINGS, **(overrides or {})}).getOrCreate()
+    return tuned(builder.config(map={**STARTUP_SETTINGS, **(overrides or {})}).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """The same session, with those of `QUERY_SETTINGS` that its owner has not chosen otherwise."""
+    for name, value in QUERY_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -11,6 +11,7 @@ from keelbook.functions.dates import event_date
 from keelbook.functions.numbers import parse_number
 from keelbook.functions.text import quoted
 from keelbook.operators.ordering import number_file_rows
+from keelbook.session import tuned
 from keelbook.sources import schemas
 from keelbook.sources.deliveries import read_deliveries
 from keelbook.sources.folders import exists
@@ -36,7 +37,7 @@ class Sources:
     """
 
     def __init__(self, spark: SparkSession, folder: str, multiline_exports: bool = True):
-        self.spark = spark
+        self.spark = tuned(spark)
         self.folder = folder
         self._multiline_exports = multiline_exports
         self._opened: dict[Dataset, DataFrame] = {}

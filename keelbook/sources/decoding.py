@@ -11,6 +11,7 @@ import csv
 import io
 import posixpath
 import re
+import string
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
@@ -21,7 +22,6 @@ import pyarrow as pa
 
 _ROWS_PER_BATCH = 10_000
 _LAST_SHEET_COLUMN = 16_384
-_CELL_COLUMN = re.compile("[A-Z]+")
 _ESCAPED_CHARACTER = re.compile("_x(00[0-9A-Fa-f]{2})_")
 
 
@@ -116,6 +116,11 @@ def _elements(package: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
                 element.clear()
 
 
+def _children(parent: Element, tag: str) -> list[Element]:
+    """The children with the tag in the parent's namespace, which differs between XLSX editions."""
+    return parent.findall(parent.tag[: parent.tag.find("}") + 1] + tag)
+
+
 def _sheet_rows(
     package: zipfile.ZipFile, part: str, shared_texts: list[str], padding: str
 ) -> Iterator[tuple[int, list[str | None]]]:
@@ -123,27 +128,29 @@ def _sheet_rows(
     for row in _elements(package, part, "row"):
         row_no = int(row.get("r", row_no + 1))
         filled, column = {}, 0
-        for cell in row.iterfind("{*}c"):
-            column = _column_number(cell.attrib["r"]) if "r" in cell.attrib else column + 1
+        for cell in _children(row, "c"):
+            letters = cell.get("r", "").rstrip(string.digits)
+            column = _column_number(letters) if letters else column + 1
             if value := _cell_value(cell, shared_texts).strip(padding):
                 filled[column] = value
         if filled:
             yield row_no, [filled.get(number) for number in range(1, max(filled) + 1)]
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in _CELL_COLUMN.match(address.upper()).group():
-        number = number * 26 + ord(letter) - ord("A") + 1
+    for letter in letters.upper():
+        number = number * 26 + string.ascii_uppercase.index(letter) + 1
     if number > _LAST_SHEET_COLUMN:
-        raise ValueError(f"cell {address} lies outside the sheet")
+        raise ValueError(f"column {letters} lies outside the sheet")
     return number
 
 
 def _cell_value(cell: Element, shared_texts: list[str]) -> str:
-    kind, stored = cell.get("t"), cell.findtext("{*}v", "")
+    kind = cell.get("t")
     if kind == "inlineStr":
-        return "".join(_text(item) for item in cell.iterfind("{*}is"))
+        return "".join(map(_text, _children(cell, "is")))
+    stored = "".join([value.text or "" for value in _children(cell, "v")])
     if kind == "s" and stored:
         return shared_texts[int(stored)]
     if kind == "b" and stored:
@@ -153,6 +160,6 @@ def _cell_value(cell: Element, shared_texts: list[str]) -> str:
 
 def _text(item: Element) -> str:
     """Plain text or the joined runs of formatted text, without phonetic guides."""
-    pieces = [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")]
-    text = "".join(piece.text or "" for piece in pieces)
+    runs = (item, *_children(item, "r"))
+    text = "".join([piece.text or "" for run in runs for piece in _children(run, "t")])
     return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text)

@@ -111,8 +111,9 @@ class InvoiceMatching(StreamJob):
             discharges = stack([stored, with_values(arrived, "row_no")]).select(
                 "row_no", "voyage_id", "actual_discharge_date"
             )
-            matched = invoicing.timely_invoices(discharges, invoices, self.within_days)
-            self.matches.upsert(matched, batch_id)
+            with cached(discharges):
+                matched = invoicing.timely_invoices(discharges, invoices, self.within_days)
+                self.matches.upsert(matched, batch_id)
 
     def result(self) -> DataFrame:
         return self.matches.read()

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from keelbook.session import tuned
 from keelbook.settings import DEFAULTS, Settings
 from keelbook.sources.catalog import INBOX_FOLDER
 from keelbook.sources.deliveries import BINARY_FILE_SCHEMA, as_deliveries
@@ -42,7 +43,7 @@ class StreamJob(ABC):
     """A stream whose tables and progress live together under `target`, so that it can resume."""
 
     def __init__(self, spark: SparkSession, target: str, settings: Settings = DEFAULTS):
-        self.spark = spark
+        self.spark = tuned(spark)
         self.target = target
         self.settings = settings
 
