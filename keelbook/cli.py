@@ -11,6 +11,7 @@ from dataclasses import fields, replace
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from keelbook.operators.gates import GateError, failed_checks
@@ -43,8 +44,21 @@ from keelbook.streaming.trackers import TrackerWorkbooks
 log = logging.getLogger(__name__)
 
 _PLAN_MODULES = (
-    *(mart, cleaning, staging, inbox, maintenance, dimensions, voyages, tracker),
-    *(dashboard, quality, revenue, costs, fleet, brokers, learning),
+    mart,
+    cleaning,
+    staging,
+    inbox,
+    maintenance,
+    dimensions,
+    voyages,
+    tracker,
+    dashboard,
+    quality,
+    revenue,
+    costs,
+    fleet,
+    brokers,
+    learning,
 )
 
 # A job is any public function of those modules that starts with a session and a source folder.
@@ -136,20 +150,25 @@ def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame
     return stream.result()
 
 
+def _run(arguments: argparse.Namespace) -> None:
+    spark = build_session(arguments.master)
+    result = (_run_stream if arguments.command in STREAMS else _run_job)(spark, arguments)
+    if arguments.output:
+        _WRITERS[arguments.format](result, arguments.output)
+    else:
+        result.show(arguments.show, truncate=40)
+    if JOBS.get(arguments.command) in _GATES and (failures := failed_checks(result)):
+        raise GateError(f"{arguments.command} failed {', '.join(failures)}")
+
+
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a quality gate fails."""
+    """Run one command. The exit status is 1 if a gate fails and 2 if the input is unusable."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("keelbook").setLevel(logging.INFO)
-    spark = build_session(arguments.master)
-    run = _run_stream if arguments.command in STREAMS else _run_job
     try:
-        result = run(spark, arguments)
-    except GateError as error:
+        _run(arguments)
+    except (GateError, AnalysisException, ValueError) as error:
         log.error("%s", error)
-        return 1
-    if arguments.output:
-        _WRITERS[arguments.format](result, arguments.output)
-    else:
-        result.show(arguments.show, truncate=40)
-    return int(JOBS.get(arguments.command) in _GATES and bool(failed_checks(result)))
+        return 1 if isinstance(error, GateError) else 2
+    return 0

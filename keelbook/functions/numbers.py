@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from keelbook.functions.text import quoted
+from keelbook.functions.text import edges_within, quoted
 
 # A plain decimal with an optional exponent. Spark's own cast would also accept `12d` or `0x1p3`.
 _NUMBER = r"(?U)^\s*+([+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+)\s*+\z"
@@ -22,9 +22,13 @@ def finite(name: str) -> Column:
 
 
 def parse_number(name: str) -> Column:
-    """A hand-entered number as a double, ignoring commas and padding; null if unreadable."""
-    digits = f"regexp_extract(replace({quoted(name)}, ','), r'{_NUMBER}', 1)"
-    return _null_unless_finite(f"CAST(nullif({digits}, '') AS DOUBLE)")
+    """A hand-entered number as a double, ignoring commas and padding; null if unreadable.
+
+    The cast is strict enough for text that runs from a non-zero digit to a digit, as most does.
+    """
+    text, is_plain = f"replace({quoted(name)}, ',')", edges_within(name, first="1-9", last="0-9")
+    checked = f"nullif(regexp_extract({text}, r'{_NUMBER}', 1), '')"
+    return _null_unless_finite(f"TRY_CAST(IF({is_plain}, {text}, {checked}) AS DOUBLE)")
 
 
 def or_zero(amount: Column | str) -> Column:

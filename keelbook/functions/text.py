@@ -26,14 +26,21 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def edges_within(name: str, first: str, last: str) -> str:
+    """SQL for a cheap test that text starts and ends within two ASCII ranges, such as `0-9`."""
+    text, last_byte = quoted(name), f"substring(CAST({quoted(name)} AS BINARY), -1)"
+    return (
+        f"{text} >= '{first[0]}' AND {text} < '{chr(ord(first[-1]) + 1)}'"
+        f" AND {last_byte} >= X'{ord(last[0]):X}' AND {last_byte} <= X'{ord(last[-1]):X}'"
+    )
+
+
 def trimmed(name: str) -> Column:
     """The column without surrounding white space; null if nothing is left.
 
     Nearly all values start and end in printable ASCII, and skip the much dearer Unicode trim.
     """
-    text = quoted(name)
-    last_byte = f"substring(CAST({text} AS BINARY), -1)"
-    is_bare = f"{text} >= '!' AND {text} <= '~' AND {last_byte} >= X'21' AND {last_byte} <= X'7E'"
+    text, is_bare = quoted(name), edges_within(name, first="!-}", last="!-~")
     return F.expr(f"IF({is_bare}, {text}, nullif(btrim({text}, '{WHITE_SPACE}'), ''))")
 
 

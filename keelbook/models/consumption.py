@@ -20,13 +20,14 @@ def fit_consumption(voyages: DataFrame, stems: DataFrame) -> DataFrame:
     laden, ballast, fuel = "laden_days", "ballast_days", "fuel_mt"
     burned = (
         stems.groupBy("voyage_id")
-        .agg(F.sum("quantity_mt").alias(fuel), F.bool_and(F.isnotnull("quantity_mt")).alias("whole"))
-        .where("whole")
+        .agg(F.sum("quantity_mt").alias(fuel), F.bool_or(F.isnull("quantity_mt")).alias("has_gap"))
+        .where("NOT has_gap")
     )
     sailed = first_per_key(
         voyages.select("voyage_id", "row_no", "vessel_type", laden, ballast), "voyage_id"
     )
-    var_laden, var_ballast, shared = F.var_pop(laden), F.var_pop(ballast), F.covar_pop(laden, ballast)
+    var_laden, var_ballast = F.var_pop(laden), F.var_pop(ballast)
+    shared = F.covar_pop(laden, ballast)
     with_laden, with_ballast = F.covar_pop(fuel, laden), F.covar_pop(fuel, ballast)
     determinant = var_laden * var_ballast - shared * shared
     solvable = (

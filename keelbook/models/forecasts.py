@@ -31,10 +31,10 @@ def claim_recovery(
     latest_claims: DataFrame, voyages: DataFrame, cutoff: date, flat_share: float
 ) -> DataFrame:
     """The share of each claim that will be paid, from its counterparty, its type and its size."""
-    charters = first_per_key(voyages.selectExpr("voyage_id AS voy_ref", "row_no", "cp_date"), "voy_ref")
+    charters = voyages.selectExpr("voyage_id AS voy_ref", "row_no", "cp_date")
     claims = (
         latest_claims.where(F.col("claimed_usd") > 0)
-        .join(charters.drop("row_no"), "voy_ref")
+        .join(first_per_key(charters, "voy_ref").drop("row_no"), "voy_ref")
         .withColumn("actual_share", F.try_divide("agreed_usd", "claimed_usd"))
         .select("voy_ref", "cp_date", "counterparty", "claim_type", "claimed_usd", "actual_share")
     )

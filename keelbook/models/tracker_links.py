@@ -101,7 +101,7 @@ def _terms(vessel: str, discharge: str, grade: str, tonnes: str) -> Column:
 
 
 def _keyed(side: DataFrame, terms: str, row_id: str) -> DataFrame:
-    """One row per complete key. A hash collision could only add a nominee that the model rejects."""
+    """One row per complete key. Keys are hashed, since nominees are compared in full anyway."""
     keys = [
         F.expr(
             f"IF({' AND '.join(f'{terms}.{name} IS NOT NULL' for name in key)},"

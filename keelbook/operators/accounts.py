@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelbook.functions.numbers import or_zero
+from keelbook.functions.numbers import or_zero, total
 from keelbook.functions.text import is_flagged
 from keelbook.operators.costs import bunker_by_voyage, port_costs_by_voyage
 from keelbook.operators.keyed import first_per_key
@@ -135,6 +135,15 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("verdict") != ACCEPTED)
 
 
+def money_by_verdict(accounts: DataFrame) -> DataFrame:
+    """The voyages, freight and fuel cost behind each verdict, using a voyage's highest invoice."""
+    return accounts.groupBy("verdict").agg(
+        F.count("*").alias("voyages"),
+        total("gross_freight_usd").alias("gross_freight_usd"),
+        total("bunker_cost_usd").alias("bunker_cost_usd"),
+    )
+
+
 def accepted(accounts: DataFrame) -> DataFrame:
     """The accounts that can enter the mart, with empty amounts as zero and flags as booleans."""
     return accounts.where(F.col("verdict") == ACCEPTED).withColumns(

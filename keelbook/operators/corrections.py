@@ -18,7 +18,10 @@ def bill_changes(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     known = (
         having_key(stored, delivered, "port_call_id")
         .groupBy("port_call_id")
-        .agg(F.max(delivery).alias("applied"), F.max(F.col("outcome") != "inserted").alias("in_erp"))
+        .agg(
+            F.max(delivery).alias("applied"),
+            F.bool_or(F.col("outcome") != "inserted").alias("in_erp"),
+        )
     )
     return (
         last_per_key(delivered.withColumn("delivery", delivery), "port_call_id", "delivery")

@@ -52,7 +52,6 @@ def lookup(
     how: str = "left",
     *,
     where: Column | None = None,
-    nulls_match: bool = False,
 ) -> DataFrame:
     """Join possibly skewed `rows` to a `table` that has one row, or a bounded few, per key.
 
@@ -60,15 +59,15 @@ def lookup(
     a hot key over many tasks, but only if both sides come straight out of a shuffle, and a table
     that was just aggregated by the key would be joined where it lies. Null-safe equality is
     partitioned differently from the bare key, which gives each side the shuffle it needs.
+    A null key still finds nothing.
     """
     keys = _names(keys)
-    if not nulls_match:
-        table = with_values(table, *keys)
     aliases = {key: f"_lookup_{key}" for key in keys}
     conditions = [F.expr(f"{quoted(key)} <=> {quoted(alias)}") for key, alias in aliases.items()]
     if where is not None:
         conditions.append(where)
-    return rows.join(table.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
+    keyed = with_values(table, *keys).withColumnsRenamed(aliases)
+    return rows.join(keyed, conditions, how).drop(*aliases.values())
 
 
 def having_key(rows: DataFrame, other: DataFrame, keys: str | Sequence[str]) -> DataFrame:

@@ -93,8 +93,10 @@ def running_aggregates(
         .orderBy(F.asc_nulls_last("_earlier_slices"), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         stack([sliced, brought_forward])
+        .repartitionById(partitions, "_slice")
         .withColumns({name: fold(name).over(so_far) for name, fold in aggregates.items()})
         .where(F.col("_earlier_slices").isNull())
         .select(*rows.columns)

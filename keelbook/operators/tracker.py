@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +53,14 @@ def match_unreferenced(positions: DataFrame, voyages: DataFrame, rule: MatchRule
     return best_matches(positions.where(F.col("voy_ref").isNull()), voyages, rule)
 
 
+def near_misses(
+    positions: DataFrame, voyages: DataFrame, rule: MatchRule, margin: int = 15
+) -> DataFrame:
+    """The best voyage of each unreferenced row that falls short by at most `margin` points."""
+    lenient = replace(rule, threshold=rule.threshold - margin)
+    return match_unreferenced(positions, voyages, lenient).where(F.col("score") < rule.threshold)
+
+
 def recover_references(positions: DataFrame, matches: DataFrame) -> DataFrame:
     """Fill blank voyage references from the matches."""
     return (

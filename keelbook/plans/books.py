@@ -35,7 +35,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, source: str, settings: Settings):
         self.spark = spark
         self.settings = settings
-        self.raw = Sources(spark, source, settings.multiline_exports)
+        self.raw = Sources(spark, source)
 
     def typed(self, dataset: schemas.Dataset) -> DataFrame:
         """A dataset typed as it is, without repairs."""

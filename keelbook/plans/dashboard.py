@@ -50,8 +50,9 @@ CORE_TRADE = Selection(
 def filter_domains(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the sorted choices for the vessel, cargo, charterer and port filters."""
     if mart := Mart.published(spark, source):
-        vessels, cargoes, ports = (mart.tables[f"dim_{name}"] for name in ("vessel", "cargo", "port"))
-        charterers = mart.tables["dim_charterer"].select("charterer_name")
+        tables = mart.tables
+        vessels, cargoes, ports = tables["dim_vessel"], tables["dim_cargo"], tables["dim_port"]
+        charterers = tables["dim_charterer"].select("charterer_name")
     else:
         books = Books.open(spark, source, settings)
         vessels, cargoes, ports = books.dim_vessel, books.inputs.voyages, books.ports

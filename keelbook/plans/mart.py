@@ -14,7 +14,7 @@ from keelbook.operators.keyed import with_values
 from keelbook.plans.books import Books, Inputs, StagedInputs
 from keelbook.plans.cleaning import publish_cleaned_layer
 from keelbook.plans.staging import publish_staging_layer
-from keelbook.session import checkpoint, run_together, scratch_folder, tuned
+from keelbook.session import run_together, scratch_folder, tuned
 from keelbook.settings import DEFAULTS, Settings
 from keelbook.sources.folders import Releases, new_release
 from keelbook.sources.sinks import set_aside, write_parquet
@@ -32,11 +32,10 @@ class Mart:
     @classmethod
     def published(cls, spark: SparkSession, target: str) -> Mart | None:
         """The mart that `build_mart` last published under `target`, if there is one."""
-        releases = Releases(tuned(spark), f"{target}/mart")
-        if not releases.published():
+        release = Releases(tuned(spark), f"{target}/mart").latest()
+        if release is None:
             return None
-        folder = releases.current()
-        return cls({name: spark.read.parquet(f"{folder}/{name}") for name in TABLES})
+        return cls({name: spark.read.parquet(f"{release.folder}/{name}") for name in TABLES})
 
     def register_views(self) -> None:
         """Make the tables available to `spark.sql` under their names."""

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelbook.operators import costs, gates, integrity, messages, reconciliation
+from keelbook.operators import gates, integrity, messages, reconciliation
 from keelbook.plans.books import Books, Inputs
-from keelbook.plans.mart import draft_mart, inspect_mart
+from keelbook.plans.mart import Mart, draft_mart, inspect_mart
 from keelbook.session import scratch_folder
 from keelbook.settings import DEFAULTS, Settings
 from keelbook.sources import schemas
@@ -70,8 +70,19 @@ def check_references(spark: SparkSession, source: str, settings: Settings = DEFA
 def check_constraints(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the ships and voyages that would break the mart's key and not-null constraints."""
     inputs = Inputs(spark, source, settings)
-    bunkers = costs.bunker_by_voyage(inputs.stems)
-    return integrity.source_violations(inputs.vessels, inputs.voyages, bunkers)
+    return integrity.source_violations(inputs.vessels, inputs.voyages, inputs.stems)
+
+
+def check_mart_constraints(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Count the mart rows that break a key, not-null or reference, none of which Parquet enforces.
+
+    Checks the mart published in `source` or, given raw sources, one built from them.
+    """
+    mart = Mart.published(spark, source)
+    mart = mart or draft_mart(Books.open(spark, source, settings), scratch_folder(spark))
+    return integrity.mart_violations(mart.tables)
 
 
 def check_source_agreement(

@@ -24,6 +24,14 @@ def match_tracker_voyages(
     return Inputs(spark, source, settings).matches
 
 
+def tracker_near_misses(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Suggest a voyage for tracker rows that just missed a match, for the desk to confirm."""
+    inputs = Inputs(spark, source, settings)
+    return tracker.near_misses(inputs.positions, inputs.voyages, settings.match)
+
+
 def evaluate_tracker_matching(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

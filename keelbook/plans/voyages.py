@@ -29,6 +29,11 @@ def screen_voyages(
     return screened.select("row_no", "voyage_id", "verdict")
 
 
+def screening_impact(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show how much freight and fuel cost each reason for rejection keeps out of the mart."""
+    return accounts.money_by_verdict(Books.open(spark, source, settings).accounts)
+
+
 def assemble_voyage_inputs(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

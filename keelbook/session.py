@@ -20,7 +20,9 @@ Result = TypeVar("Result")
 QUERY_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where that costs the next step another shuffle.
+    # Split a hot join key early, and even where that costs the next step another shuffle.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Typing a wide table can generate a method so long that the JVM would never compile it.
     "spark.sql.codegen.hugeMethodLimit": "8000",

@@ -71,9 +71,7 @@ class GateLimits:
 class Settings:
     """All the rules of one operator's accounts.
 
-    `claim_recovery_rate` is the share of an unsettled demurrage claim that is expected to be
-    paid. Turn `multiline_exports` off if no value in the ERP's CSV exports holds a line break;
-    Spark can then split a single large export over many tasks.
+    `claim_recovery_rate` is the share of an unsettled demurrage claim that is expected to be paid.
     """
 
     usd_rates: Mapping[str, float] = field(default_factory=USD_RATES.copy)
@@ -81,7 +79,6 @@ class Settings:
     fleet: FleetNaming = field(default_factory=FleetNaming)
     match: MatchRule = field(default_factory=MatchRule)
     gates: GateLimits = field(default_factory=GateLimits)
-    multiline_exports: bool = True
 
     @classmethod
     def from_dict(cls, values: Mapping[str, Any]) -> Settings:

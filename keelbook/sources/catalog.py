@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+import threading
+from collections.abc import Callable
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +21,8 @@ from keelbook.sources.folders import exists
 from keelbook.sources.schemas import Dataset
 from keelbook.sources.workbooks import SHEETS, Workbooks
 
+Opened = TypeVar("Opened")
+
 # What the source systems call their exports, where that is not `<dataset>.csv`.
 FLAT_RATES_EXPORT = "worldscale_flat_rates.csv"
 BROKER_LOG = "broker_messages.jsonl"
@@ -36,16 +41,21 @@ class Sources:
     tracker workbook, or the inbox folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, multiline_exports: bool = True):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = tuned(spark)
         self.folder = folder
-        self._multiline_exports = multiline_exports
-        self._opened: dict[Dataset, DataFrame] = {}
+        self._opened: dict[str, Any] = {}
+        self._locks: dict[str, threading.Lock] = {}
 
     def __getitem__(self, dataset: Dataset) -> DataFrame:
-        if dataset not in self._opened:
-            self._opened[dataset] = self._open(dataset)
-        return self._opened[dataset]
+        return self._once(dataset.name, partial(self._open, dataset))
+
+    def _once(self, name: str, open_it: Callable[[], Opened]) -> Opened:
+        """Opening an export reads it, so steps that run side by side wait for the first."""
+        with self._locks.setdefault(name, threading.Lock()):
+            if name not in self._opened:
+                self._opened[name] = open_it()
+            return self._opened[name]
 
     def _open(self, dataset: Dataset) -> DataFrame:
         table = f"{self.folder}/{dataset.name}.parquet"
@@ -57,12 +67,12 @@ class Sources:
             return read_lines(self.spark, f"{self.folder}/{BROKER_LOG}")
         for sheet in SHEETS:
             if dataset == sheet.dataset:
-                return self._tracker.text_table(sheet).drop("file_no")
+                tracker = self._once(TRACKER_WORKBOOK, self._open_tracker)
+                return tracker.text_table(sheet).drop("file_no")
         name = FLAT_RATES_EXPORT if dataset == schemas.FLAT_RATES else f"{dataset.name}.csv"
-        return read_export(self.spark, f"{self.folder}/{name}", dataset, self._multiline_exports)
+        return read_export(self.spark, f"{self.folder}/{name}", dataset)
 
-    @cached_property
-    def _tracker(self) -> Workbooks:
+    def _open_tracker(self) -> Workbooks:
         """The master tracker. Unlike a delivered copy, it must have all its sheets."""
         path = f"{self.folder}/{TRACKER_WORKBOOK}"
         files = self.spark.read.format("binaryFile").load(path)
@@ -75,14 +85,13 @@ class Sources:
         return tracker
 
 
-def read_export(
-    spark: SparkSession, path: str, dataset: Dataset, multiline: bool = True
-) -> DataFrame:
+def read_export(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     """Read an ERP extract, a CSV file or a folder of like files, binding columns by header name.
 
     Text stays as it is, unreadable dates and numbers become null, and an absent column is null.
     `row_no` numbers the records in file order.
     """
+    multiline = _has_quoted_line_breaks(spark, path)
     text = spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
     labels = {label.lstrip("\ufeff").strip(): label for label in text.columns}
     headers = {_EXPORT_HEADERS.get(name, name): label for name, label in labels.items()}
@@ -103,6 +112,12 @@ def read_export(
     return number_file_rows(rows, "row_no") if "row_no" in dataset.columns else rows
 
 
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Spark can split a CSV file over tasks only if every record is one line, so look first."""
+    without_closed_fields = F.regexp_replace("value", '(^|,)"(?:[^"]++|"")*+"', "$1_")
+    return not spark.read.text(path).where(without_closed_fields.rlike('(^|,)"')).isEmpty()
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a text log, a file or a folder of parts, with its blank lines.
 

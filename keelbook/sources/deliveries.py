@@ -65,6 +65,9 @@ def decode_files(
     """Decode, once, every delivery with the given suffix into `file_no` and `columns`."""
     schema = StructType.fromDDL(f"file_no bigint, {columns}")
     files = deliveries.where(F.col("file_name").endswith(suffix)).select("file_no", "file_bytes")
+    cores = deliveries.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        files = files.repartition(cores, "file_no")
     task = partial(decoding.decode_batches, decode, to_arrow_schema(schema))
     return checkpoint(files.mapInArrow(task, schema).hint("rebalance"))
 

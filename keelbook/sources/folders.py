@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,11 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in storage.listStatus(location))
 
 
+class Release(NamedTuple):
+    number: int
+    folder: str
+
+
 class Releases:
     """The numbered releases of one output, of which readers see the highest published one.
 
@@ -48,25 +54,30 @@ class Releases:
 
     def published(self) -> dict[int, str]:
         """The folder of every published release, by number, in ascending order."""
-        return {
-            int(name.split("-")[1]): f"{self.root}/{name}"
-            for name in entries(self.spark, self.root)
-            if name.startswith(_RELEASE_PREFIX)
-            and exists(self.spark, f"{self.root}/{name}/{_MARKER}")
-        }
+        return dict(sorted(self._newest_first()))
+
+    def latest(self, up_to: int | None = None) -> Release | None:
+        """The highest published release, optionally among those up to a number."""
+        known = (each for each in self._newest_first() if up_to is None or each.number <= up_to)
+        return next(known, None)
 
     def current(self) -> str:
         """The folder that readers should use."""
-        published = self.published()
-        if not published:
-            raise FileNotFoundError(f"nothing is published in {self.root}")
-        return published[max(published)]
+        if latest := self.latest():
+            return latest.folder
+        raise FileNotFoundError(f"nothing is published in {self.root}")
+
+    def _newest_first(self) -> Iterator[Release]:
+        for name in reversed(entries(self.spark, self.root)):
+            folder = f"{self.root}/{name}"
+            if name.startswith(_RELEASE_PREFIX) and exists(self.spark, f"{folder}/{_MARKER}"):
+                yield Release(int(name.split("-")[1]), folder)
 
     @contextmanager
     def draft(self, number: int | None = None) -> Iterator[str]:
         """Yield a new folder, and publish it if the block ends without an error."""
         if number is None:
-            number = max(self.published(), default=0) + 1
+            number = latest.number + 1 if (latest := self.latest()) else 1
         folder = f"{self.root}/{_RELEASE_PREFIX}{number:09d}-{uuid.uuid4().hex[:8]}"
         yield folder
         storage, marker = _locate(self.spark, f"{folder}/{_MARKER}")

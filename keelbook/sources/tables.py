@@ -7,7 +7,7 @@ again does nothing, which is what lets a stopped job or stream simply be run aga
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,53 +27,55 @@ class AppendTable:
         self.columns = StructType.fromDDL(schema).names
         self._schema = StructType.fromDDL(schema + self._bookkeeping)
         self._max_change_sets = max_change_sets
+        self._path = path
         self._snapshots = Releases(spark, f"{path}/snapshots")
-        self._changes = Releases(spark, f"{path}/changes")
 
     @property
     def version(self) -> int:
         """The last committed version; -1 for a new table."""
-        return max([*self._snapshots.published(), *self._changes.published()], default=-1)
+        return max(self._history(), default=-1)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's rows, now or as they were after the given version."""
-        return self._combine(*self._parts(as_of)).select(*self.columns)
+        return self._state(self._history(as_of)).select(*self.columns)
 
     def commit(self, rows: DataFrame, version: int) -> None:
         """Store `rows` as the given version, unless the table has reached it already."""
-        if version <= self.version:
+        history = self._history()
+        if version <= max(history, default=-1):
             return
-        rows = rows.to(self._schema)
-        snapshot, pending = self._folders(None)
-        releases = self._changes if snapshot else self._snapshots
-        if len(pending) >= self._max_change_sets:
-            rows = self._combine(self._scan(snapshot), stack([self._scan(pending), rows]))
-            releases = self._snapshots
+        rows, releases = rows.to(self._schema), self._snapshots
+        if len(history) > self._max_change_sets:
+            rows = self._state(history, rows).to(self._schema)
+        elif history:
+            releases = self._changes_after(min(history))
         with releases.draft(version) as folder:
-            rows.to(self._schema).write.parquet(folder)
-
-    def _folders(self, as_of: int | None) -> tuple[list[str], list[str]]:
-        """The folder of the last snapshot, if any, and those of the change sets after it."""
-        limit = float("inf") if as_of is None else as_of
-        snapshots = self._snapshots.published()
-        start = max((number for number in snapshots if number <= limit), default=-1)
-        changes = self._changes.published()
-        return (
-            [snapshots[start]] if start in snapshots else [],
-            [folder for number, folder in changes.items() if start < number <= limit],
-        )
-
-    def _parts(self, as_of: int | None) -> tuple[DataFrame, DataFrame | None]:
-        snapshot, changes = self._folders(as_of)
-        return self._scan(snapshot), self._scan(changes) if changes else None
+            rows.write.parquet(folder)
+
+    def _changes_after(self, snapshot: int) -> Releases:
+        return Releases(self.spark, f"{self._path}/changes/after-{snapshot:09d}")
+
+    def _history(self, as_of: int | None = None) -> dict[int, str]:
+        """The folders of the last snapshot and of the change sets after it, by version."""
+        snapshot = self._snapshots.latest(as_of)
+        if snapshot is None:
+            return {}
+        folders = dict([snapshot]) | self._changes_after(snapshot.number).published()
+        return {n: folder for n, folder in folders.items() if as_of is None or n <= as_of}
+
+    def _state(self, history: Mapping[int, str], *uncommitted: DataFrame) -> DataFrame:
+        folders = list(history.values())
+        snapshot = self._scan(folders[:1])
+        changes = [self._scan(folders[1:]), *uncommitted] if folders[1:] else uncommitted
+        return self._combine(snapshot, stack(changes)) if changes else snapshot
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], self._schema).limit(0)
         return self.spark.read.schema(self._schema).parquet(*folders)
 
-    def _combine(self, snapshot: DataFrame, changes: DataFrame | None) -> DataFrame:
-        return snapshot if changes is None else stack([snapshot, changes])
+    def _combine(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        return stack([snapshot, changes])
 
 
 class RollupTable(AppendTable):
@@ -98,8 +100,8 @@ class RollupTable(AppendTable):
         """Merge the summaries into the rows of their keys, adding keys that are new."""
         self.commit(self._merge(summaries.select(*self.columns)), version)
 
-    def _combine(self, snapshot: DataFrame, changes: DataFrame | None) -> DataFrame:
-        return snapshot if changes is None else self._merge(stack([snapshot, changes]))
+    def _combine(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        return self._merge(stack([snapshot, changes]))
 
 
 class UpsertTable(AppendTable):
@@ -120,8 +122,6 @@ class UpsertTable(AppendTable):
 
     def upsert(self, rows: DataFrame, version: int, delete: DataFrame | None = None) -> None:
         """Drop the stored rows of the keys in `rows` and in `delete`, then add `rows`."""
-        if version <= self.version:
-            return
         changes = [rows.select(*self.columns, F.lit(False).alias("_deleted"))]
         if delete is not None and self.version >= 0:
             changes.append(delete.select(*self._keys, F.lit(True).alias("_deleted")))
@@ -129,12 +129,10 @@ class UpsertTable(AppendTable):
 
     def written_after(self, version: int) -> DataFrame:
         """The current rows that were upserted after the given version."""
-        current = self._combine(*self._parts(None))
+        current = self._state(self._history())
         return current.where(F.col("_version") > version).select(*self.columns)
 
-    def _combine(self, snapshot: DataFrame, changes: DataFrame | None) -> DataFrame:
-        if changes is None:
-            return snapshot
+    def _combine(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         newest = changes.groupBy(*self._keys).agg(F.max("_version").alias("_version"))
         untouched = lookup(snapshot, newest, self._keys, "left_anti")
         replacements = lookup(changes, newest, [*self._keys, "_version"], "left_semi")

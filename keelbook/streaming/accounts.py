@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from keelbook.operators import claims, cleaning, costs, invoicing, port_bills
 from keelbook.operators.keyed import having_key, last_per_key, stack, with_values
 from keelbook.operators.staging import typed
-from keelbook.session import run_together
+from keelbook.session import checkpoint, run_together
 from keelbook.sources import schemas
 from keelbook.sources.tables import AppendTable, RollupTable, UpsertTable
-from keelbook.streaming.job import Landing, StreamJob, cached
+from keelbook.streaming.job import Landing, StreamJob, cached, span
 
 
 def _add_up_spend(spend: DataFrame) -> DataFrame:
@@ -78,7 +78,8 @@ class ClaimExposure(StreamJob):
 class InvoiceMatching(StreamJob):
     """Match voyages and invoices as both arrive, to show voyages not billed within 30 days.
 
-    Either side may come first. A batch recomputes the voyages whose id it mentions.
+    Either side may come first. A batch recomputes only the voyages that it can affect: those
+    whose id it mentions and whose discharge lies near its dates.
     """
 
     within_days = 30
@@ -103,17 +104,24 @@ class InvoiceMatching(StreamJob):
         return stack([discharges, side(schemas.FREIGHT_INVOICES, "voyage_id", "invoice_date")])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        discharged, invoiced = F.col("actual_discharge_date"), F.col("invoice_date")
         with cached(batch) as arrived:
             by_day = with_values(arrived, "invoice_date").groupBy("voyage_id", "invoice_date")
             self.invoice_days.commit(by_day.agg(F.count("*").alias("invoices")), batch_id)
-            invoices = having_key(self.invoice_days.read(batch_id), arrived, "voyage_id")
-            stored = having_key(self.matches.read(batch_id - 1), arrived, "voyage_id")
-            discharges = stack([stored, with_values(arrived, "row_no")]).select(
-                "row_no", "voyage_id", "actual_discharge_date"
+
+            first, last = span(arrived, F.coalesce(invoiced, discharged))
+            since, until = first - self.within_days, last + self.within_days
+            stored = self.matches.read(batch_id - 1).where(discharged.between(since, last))
+            invoices = self.invoice_days.read(batch_id).where(invoiced.between(since, until))
+            affected = stack(
+                [having_key(stored, arrived, "voyage_id"), with_values(arrived, "row_no")]
+            )
+            matched = invoicing.timely_invoices(
+                checkpoint(affected.select("row_no", "voyage_id", discharged)),
+                having_key(invoices, arrived, "voyage_id"),
+                self.within_days,
             )
-            with cached(discharges):
-                matched = invoicing.timely_invoices(discharges, invoices, self.within_days)
-                self.matches.upsert(matched, batch_id)
+            self.matches.upsert(matched, batch_id)
 
     def result(self) -> DataFrame:
         return self.matches.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -11,10 +12,10 @@ from keelbook.functions.dates import event_time
 from keelbook.functions.text import trimmed
 from keelbook.operators import messages
 from keelbook.operators.keyed import having_key, lookup, with_values
-from keelbook.session import run_together
+from keelbook.session import checkpoint, run_together
 from keelbook.sources import schemas
 from keelbook.sources.tables import AppendTable, RollupTable, UpsertTable
-from keelbook.streaming.job import Landing, StreamJob, cached
+from keelbook.streaming.job import Landing, StreamJob, cached, span
 
 
 def _parsed_lines(landing: Landing) -> DataFrame:
@@ -66,7 +67,8 @@ class BrokerMessages(StreamJob):
 class BrokerSessions(StreamJob):
     """Group each sender's messages into sessions, split by silences of over half an hour.
 
-    A late message may unite two stored sessions. Only the sessions that change are written.
+    A late message may unite two stored sessions. A batch reads only what is stored around its own
+    times, and writes only the sessions that change.
     """
 
     gap_seconds = 30 * 60
@@ -92,13 +94,20 @@ class BrokerSessions(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         identity, before = self.seen.columns, batch_id - 1
-        distinct = with_values(batch, *identity).distinct()
-        with cached(lookup(distinct, self.seen.read(before), identity, "left_anti")) as new:
-            self.seen.commit(new, batch_id)
-            stored = having_key(self.sessions.read(before), new, "sender")
-            stretches = messages.extend_sessions(stored, new, self.gap_seconds)
-            absorbed = stretches.where("NOT is_new")
-            self.sessions.upsert(messages.join_stretches(stretches), batch_id, delete=absorbed)
+        with cached(with_values(batch, *identity)) as sent:
+            first, last = span(sent, "sent_at")
+            seen = self.seen.read(before).where(F.col("sent_at").between(first, last))
+            new = checkpoint(lookup(sent.distinct(), seen, identity, "left_anti"))
+        gap = F.lit(timedelta(seconds=self.gap_seconds))
+        in_reach = (F.col("last_at") >= first - gap) & (F.col("first_at") <= last + gap)
+        stored = having_key(self.sessions.read(before).where(in_reach), new, "sender")
+        stretches = messages.extend_sessions(stored, new, self.gap_seconds)
+        grown, absorbed = messages.join_stretches(stretches), stretches.where("NOT is_new")
+        commits = {
+            "seen": lambda: self.seen.commit(new, batch_id),
+            "sessions": lambda: self.sessions.upsert(grown, batch_id, delete=absorbed),
+        }
+        run_together(self.spark, commits)
 
     def result(self) -> DataFrame:
         return self.sessions.read()

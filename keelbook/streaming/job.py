@@ -7,7 +7,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from keelbook.session import tuned
@@ -16,6 +17,9 @@ from keelbook.sources.catalog import INBOX_FOLDER
 from keelbook.sources.deliveries import BINARY_FILE_SCHEMA, as_deliveries
 from keelbook.sources.schemas import Dataset
 
+# By default Spark skips a file whose time stamp is a week older than the newest that it has seen.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -36,7 +40,7 @@ class Landing:
 
     def _reader(self, schema: str) -> DataStreamReader:
         reader = self.spark.readStream.schema(schema)
-        return reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=_ANY_AGE)
 
 
 class StreamJob(ABC):
@@ -76,6 +80,13 @@ class StreamJob(ABC):
         return self.result()
 
 
+def span(batch: DataFrame, moment: Column | str) -> tuple[Column, Column]:
+    """A batch's first and last moment as literals, with which Spark can skip stored files."""
+    kind = batch.select(moment).schema[0].dataType
+    bounds = batch.agg(F.min(moment).cast("string"), F.max(moment).cast("string")).first()
+    return F.lit(bounds[0]).cast(kind), F.lit(bounds[1]).cast(kind)
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch in memory while it feeds several tables. A lost part is simply read again."""

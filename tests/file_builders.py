@@ -54,8 +54,8 @@ def workbook_bytes(sheets: Mapping[str, Mapping[int, Sequence]]) -> bytes:
 
     parts, tabs, targets = {}, [], {"texts": ("sharedStrings", "/xl/texts.xml")}
     for n, (name, rows) in enumerate(sheets.items()):
-        body = "".join(row(*entry) for entry in rows.items())
-        parts[f"xl/{n}.xml"] = f'<worksheet xmlns="{_MAIN}"><sheetData>{body}</sheetData></worksheet>'
+        body = "".join(["<sheetData>", *(row(*entry) for entry in rows.items()), "</sheetData>"])
+        parts[f"xl/{n}.xml"] = f'<worksheet xmlns="{_MAIN}">{body}</worksheet>'
         tabs.append(f'<sheet name="{name}" r:id="tab{n}"/>')
         targets[f"tab{n}"] = ("worksheet", f"{n}.xml")
     parts["xl/texts.xml"] = f'<sst xmlns="{_MAIN}">{"".join(texts)}</sst>'
@@ -75,7 +75,8 @@ def tracker_bytes(tables: Mapping[str, Sequence[Mapping]]) -> bytes:
     """A tracker with a title in row 1, headers in row 3 and the given datasets from row 4."""
     sheets = {}
     for sheet in workbooks.SHEETS:
-        rows = [[row.get(name) for name in sheet.labels] for row in tables.get(sheet.dataset.name, [])]
+        given = tables.get(sheet.dataset.name, [])
+        rows = [[row.get(name) for name in sheet.labels] for row in given]
         header = [label.title() for label in sheet.labels.values()]
         sheets[sheet.name] = {1: ["Desk copy"], 3: header, **dict(enumerate(rows, 4))}
     return workbook_bytes(sheets)

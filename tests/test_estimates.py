@@ -20,7 +20,8 @@ def source(request, awkward):
 
 def test_quantiles_are_real_values_near_their_rank(spark, source):
     earnings = defaultdict(list)
-    grades = {v["voyage_id"]: v["cargo_grade"] for v in run_sql(source, reference_sql("first_voyages"))}
+    voyages = run_sql(source, reference_sql("first_voyages"))
+    grades = {row["voyage_id"]: row["cargo_grade"] for row in voyages}
     for row in run_sql(source, reference_sql("voyage_pnl")):
         earnings[grades[row["voyage_id"]]].append(row["tce_usd"])
     estimates = tuples(fleet.approx_tce_quantiles(spark, source))
@@ -77,9 +78,10 @@ def assert_solves_page_rank(ranks, moves):
     for origin, destination in moves:
         flow[ports.index(destination), ports.index(origin)] += 1 / departures[origin]
     flow[:, [not departures[port] for port in ports]] = 1 / len(ports)
-    exact = np.linalg.solve(np.eye(len(ports)) - 0.85 * flow, np.full(len(ports), 0.15 / len(ports)))
+    even_share = np.full(len(ports), 0.15 / len(ports))
+    exact = np.linalg.solve(np.eye(len(ports)) - 0.85 * flow, even_share)
     found = tuples(ranks)
-    assert [row[:3] for row in found] == [(port, departures[port], arrivals[port]) for port in ports]
+    assert [row[:3] for row in found] == [(p, departures[p], arrivals[p]) for p in ports]
     assert [row[3] for row in found] == pytest.approx(exact, rel=1e-7)
 
 

@@ -2,10 +2,12 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from keelbook.plans import inbox, staging
 from keelbook.sources import schemas, workbooks
+from keelbook.sources.catalog import Sources
 from keelbook.sources.sinks import write_csv
 from tests.file_builders import RawCell, csv_bytes, delivery, tracker_bytes, workbook_bytes
 from tests.support import assert_rows, dicts, read_sources, tuples, typed_frame, write_sources
@@ -22,6 +24,17 @@ def test_values_survive_a_cleaned_csv_file(spark, tmp_path):
     assert_rows(write_csv(frame, str(tmp_path / "csv")), rows)
 
 
+@pytest.mark.parametrize("name", ['Tarn "A", 5" draught', "Tarn\nApex"], ids=["split", "multiline"])
+def test_an_export_is_bound_by_header_and_numbered_in_order(spark, tmp_path, configure, name):
+    configure({"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "1"})
+    ships = [{"vessel_name": name, "build_year": n, "imo_number": f"{n:07d}"} for n in range(200)]
+    (tmp_path / "vessels.csv").write_bytes(csv_bytes([*ships[0], "unknown"], ships))
+    vessels = Sources(spark, str(tmp_path))[schemas.VESSELS]
+    expected = [(n + 1, f"{n:07d}", name, None, None, n, None, None) for n in range(200)]
+    assert tuples(vessels) == expected
+    assert (vessels.rdd.getNumPartitions() == 1) == ("\n" in name)
+
+
 def test_each_csv_delivery_is_bound_by_its_own_header(spark, tmp_path):
     files = {
         "d01_bills.csv": (
@@ -97,7 +110,8 @@ def test_headers_are_found_by_their_markers(spark, tmp_path):
         6: ["short"],
         7: [None, "voy ref", None, "claimed (usd)"],
     }
-    content = workbook_bytes({"Demurrage Claims": claims, "Bunker Budget": {}, "open positions": {}})
+    sheets = {"Demurrage Claims": claims, "Bunker Budget": {}, "open positions": {}}
+    content = workbook_bytes(sheets)
     files = [delivery(1, ".xlsx", content), delivery(2, ".xlsx", b""), delivery(3, ".csv", b"")]
     source = write_sources(tmp_path, {"inbox_files": files})
     assert tuples(inbox.locate_sheet_headers(spark, source)) == [

@@ -45,6 +45,8 @@ def test_numbers(spark):
         "5.": 5.0,
         "+.5": 0.5,
         "1.7e308": 1.7e308,
+        "007": 7.0,
+        **dict.fromkeys(["1d2", "1.2.3", "1-2", "1e1.5", "1\N{ARABIC-INDIC DIGIT THREE}1"]),
         **dict.fromkeys([None, "", "\N{ARABIC-INDIC DIGIT THREE}", *unreadable]),
     }
     assert evaluate(spark, numbers.parse_number("value"), cases) == cases

@@ -7,7 +7,6 @@ import pytest
 from keelbook.plans import maintenance
 from keelbook.plans.sql import reference_sql
 from keelbook.sources import schemas
-from keelbook.sources.folders import Releases
 from tests.file_builders import csv_bytes, delivery
 from tests.support import (
     assert_rows,
@@ -27,16 +26,13 @@ def corrections(file_no, *bills):
 
 @pytest.mark.parametrize("runs", [[(1, 2)], [(2,), (1,), (1, 2)]], ids=["at once", "out of order"])
 def test_the_latest_delivery_of_a_bill_wins(spark, tmp_path, runs):
-    stored = [bill(call, "V1", "load", "USD", "1") for call in ("P1", " P1", "P2", "P2", " ")]
+    def fee(call_id, amount, currency="USD"):
+        return bill(call_id, "V1", "load", currency, amount)
+
+    stored = [fee(call_id, "1") for call_id in ("P1", " P1", "P2", "P2", " ")]
     files = {
-        1: corrections(1, bill("P1", "V1", "load", "USD", "2"), bill("P3", "V1", "load", "USD", "2")),
-        2: corrections(
-            2,
-            bill("P1", "V1", "load", "USD", "3"),
-            bill("P3", "V1", "load", "USD", "4"),
-            bill("P1", "V1", "load", "USD", ""),
-            bill("P2", "V1", "load", "", "5"),
-        ),
+        1: corrections(1, fee("P1", "2"), fee("P3", "2")),
+        2: corrections(2, fee("P1", "3"), fee("P3", "4"), fee("P1", ""), fee("P2", "5", "")),
     }
     for n, numbers in enumerate(runs):
         tables = {"port_costs": stored, "inbox_files": [files[number] for number in numbers]}
@@ -81,8 +77,8 @@ def test_only_voyages_with_changed_bills_are_restated_also_after_a_stop(spark, t
             ("loses", "restated", 3_000_000, 3_030_000, 101_000),
             ("untouched", "unchanged", 3_030_000, 3_030_000, 101_000),
         ]
-    changes = Releases(spark, f"{target}/voyage_pnl/changes").published().values()
-    assert {row.voyage_id for row in spark.read.parquet(*changes).collect()} == set(ids[:4])
+    written = spark.read.parquet(f"{target}/voyage_pnl/changes/*/release-*")
+    assert {row.voyage_id for row in written.collect()} == set(ids[:4])
 
 
 def test_the_refreshed_pnl_equals_a_full_rebuild(spark, awkward, tmp_path):

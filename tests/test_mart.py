@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelbook.operators.gates import GateError, failed_checks
+from keelbook.operators.integrity import mart_violations
 from keelbook.operators.reports import Selection
 from keelbook.plans import dashboard, quality
 from keelbook.plans.books import Books
@@ -94,9 +95,40 @@ def test_the_master_tracker_must_have_all_its_sheets(spark, tmp_path):
         catalog.Sources(spark, str(tmp_path))[schemas.OPEN_POSITIONS]
 
 
-def test_the_mart_gate_finds_planted_faults(spark, tmp_path):
-    books = Books.open(spark, write_sources(tmp_path, worked_example.tables()), DEFAULTS)
-    tables = draft_mart(books, str(tmp_path / "draft")).tables
+@pytest.fixture(scope="module")
+def draft(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("draft")
+    books = Books.open(spark, write_sources(folder, worked_example.tables()), DEFAULTS)
+    return books, draft_mart(books, str(folder / "tables")).tables
+
+
+def test_constraints_find_planted_faults(draft):
+    _, tables = draft
+    unregistered = ("dwt_mt", "flag_state", "vessel_type")
+    ship_gaps = [("dim_vessel", name, "not_null", 1) for name in unregistered]
+    assert tuples(mart_violations(tables)) == ship_gaps
+    fact = tables["fact_voyage_leg"]
+    damaged = {
+        "fact_voyage_leg": fact.withColumn("leg_id", F.greatest("leg_id", F.lit(2))),
+        "dim_port": tables["dim_port"].where("NOT is_virtual_port"),
+    }
+    assert tuples(mart_violations({**tables, **damaged})) == [
+        *ship_gaps,
+        ("fact_voyage_leg", "destination_port_id", "reference", 1),
+        ("fact_voyage_leg", "leg_id", "unique", 2),
+    ]
+
+
+def test_a_published_mart_breaks_only_what_its_sources_lack(spark, published):
+    broken = quality.check_mart_constraints(spark, str(published))
+    assert tuples(broken.where("table_name != 'dim_vessel'"), "column_name", "violation") == [
+        ("bunker_grade", "not_null"),
+        ("imo_number", "reference"),
+    ]
+
+
+def test_the_mart_gate_finds_planted_faults(draft):
+    books, tables = draft
     on_first_leg = (F.col("leg_id") == 1).cast("int")
     drifted = tables["fact_voyage_leg"].withColumns(
         {

@@ -1,6 +1,7 @@
 """Streaming jobs under late data, restarts and replays. The messages are made up for the tests."""
 
 import json
+import os
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -26,7 +27,8 @@ class Harbour:
     def land(self, dataset, *rows):
         folder = self.folder / dataset.name
         folder.mkdir(exist_ok=True)
-        pq.write_table(arrow_table(dataset, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+        name = f"{len(list(folder.iterdir()))}.parquet"
+        pq.write_table(arrow_table(dataset, rows), folder / name)
 
     def run(self, kind):
         job = kind(self.spark, str(self.folder / "target"))
@@ -53,7 +55,8 @@ def harbour(spark, tmp_path):
 
 def line(offset, message_id, time, sender="a@b.example", subject="hello"):
     message = {"message_id": message_id, "received_at": f"2023-03-12 {time}", "from": sender}
-    return {"byte_offset": offset, "raw_line": json.dumps({**message, "subject": subject, "body": ""})}
+    text = json.dumps({**message, "subject": subject, "body": ""})
+    return {"byte_offset": offset, "raw_line": text}
 
 
 def at(hour, minute, second=0):
@@ -110,8 +113,8 @@ def test_a_restated_claim_withdraws_the_earlier_row(harbour):
         return {**parties, "claimed_usd": claimed, "agreed_usd": agreed}
 
     harbour.land(schemas.DEMURRAGE_CLAIMS, claim(1, "V1", "A", "100"), claim(9, "V2", "B", "100"))
-    harbour.land(schemas.DEMURRAGE_CLAIMS, claim(5, "V1", "B", agreed="40"), claim(2, "V2", "A", "1"))
-    harbour.land(schemas.DEMURRAGE_CLAIMS, claim(3, "V3", "B"))
+    harbour.land(schemas.DEMURRAGE_CLAIMS, claim(5, "V1", "B", agreed="40"))
+    harbour.land(schemas.DEMURRAGE_CLAIMS, claim(2, "V2", "A", "1"), claim(3, "V3", "B"))
     assert tuples(harbour.crash_and_resume(ClaimExposure).result()) == [("B", 3, 1, 40, 72)]
 
 
@@ -141,6 +144,7 @@ def test_the_highest_numbered_workbook_is_the_latest(harbour):
     harbour.run(TrackerWorkbooks)
     estimated = {"voy_ref": "V1", "status": "On subs", "est_tce_usd_day": "50,000"}
     deliver("d2_tracker.xlsx", estimated, {"vessel": "No reference"})
+    os.utime(inbox / "d2_tracker.xlsx", (10**9, 10**9))
     (inbox / "d3_tracker.xlsx").write_bytes(b"cut off")
     job = harbour.crash_and_resume(TrackerWorkbooks)
     assert tuples(job.result()) == [("V1", 3, 9, None, 50_000)]
