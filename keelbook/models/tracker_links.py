@@ -1,16 +1,17 @@
 """Learning to link tracker rows to voyages from the rows that already carry a reference.
 
-The hand-set rule needs the exact ship and charterer. Here several overlapping keys each nominate
-one voyage, so a typo in any one term leaves some key intact, and a logistic regression learns how
-far each kind of agreement can be trusted. A row has at most one nominee per key, so the work
-stays linear however many voyages look alike; how many do is itself evidence against a link.
+The hand-set rule needs the exact ship and charterer. Here several overlapping keys nominate
+voyages, so a typo in any one term leaves some key intact, and a logistic regression learns how far
+each kind of agreement can be trusted. A key stands for the voyages that share it by their smallest
+and largest cargo, and keys with a quantity reach those in between. So the work stays linear however
+many voyages look alike, and how many do is itself evidence against a link.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelbook.functions.mapping import record
@@ -20,6 +21,7 @@ from keelbook.session import checkpoint, run_together
 
 _NAMES = ("charterer", "load", "discharge", "grade")
 _KEYS = (
+    ("ship", "charterer", "tonnes"),
     ("ship", *_NAMES, "kilotonnes"),
     ("ship", *_NAMES),
     ("ship", "charterer", "load"),
@@ -100,7 +102,7 @@ def _terms(vessel: str, discharge: str, grade: str, tonnes: str) -> Column:
     )
 
 
-def _keyed(side: DataFrame, terms: str, row_id: str) -> DataFrame:
+def _keyed(side: DataFrame, terms: str) -> DataFrame:
     """One row per complete key. Keys are hashed, since nominees are compared in full anyway."""
     keys = [
         F.expr(
@@ -109,36 +111,51 @@ def _keyed(side: DataFrame, terms: str, row_id: str) -> DataFrame:
         )
         for number, key in enumerate(_KEYS)
     ]
-    return with_values(side.select(row_id, F.explode(F.array(*keys)).alias("key")), "key")
+    return with_values(side.withColumn("key", F.explode(F.array(*keys))), "key")
 
 
 def _nominees(rows: DataFrame, charters: DataFrame) -> DataFrame:
-    """Each row with the first voyage of each of its keys, and the fewest `lookalikes` it has."""
+    """Each row with each voyage that its keys nominate, and how far their quantities lie apart."""
+    cargo = F.struct("theirs.tonnes", "voyage_row")
     index = (
-        _keyed(charters, "theirs", "voyage_row")
+        _keyed(charters, "theirs")
         .groupBy("key")
-        .agg(F.min("voyage_row").alias("voyage_row"), F.count("*").alias("lookalikes"))
+        .agg(F.array(F.min(cargo), F.max(cargo)).alias("ends"), F.count("*").alias("lookalikes"))
     )
     nominations = (
-        lookup(_keyed(rows, "ours", "row_no"), index, "key", "inner")
+        lookup(_keyed(rows, "ours"), index, "key", "inner")
+        .withColumn("voyage_row", F.explode(F.array_distinct("ends.voyage_row")))
         .groupBy("row_no", "voyage_row")
         .agg(F.min("lookalikes").alias("lookalikes"))
     )
-    return lookup(nominations, charters, "voyage_row", "inner").join(rows, "row_no")
+    gap = F.abs(F.try_divide("ours.tonnes", "theirs.tonnes") - 1)
+    on_the_same_terms = Window.partitionBy("row_no", *[f"theirs.{n}" for n in ("ship", *_NAMES)])
+    return (
+        lookup(nominations, charters, "voyage_row", "inner")
+        .join(rows, "row_no")
+        .withColumns(
+            {
+                "gap": gap,
+                "smallest_gap": F.min(gap).over(on_the_same_terms),
+                "twins": F.count("*").over(on_the_same_terms),
+            }
+        )
+    )
 
 
 def _evidence() -> Features:
-    ours, theirs = F.col("ours"), F.col("theirs")
-    gap = F.abs(F.try_divide(ours["tonnes"], theirs["tonnes"]) - 1)
+    ours, theirs, gap = F.col("ours"), F.col("theirs"), F.col("gap")
     tests = {
         "same_ship": ours["ship"] == theirs["ship"],
         "similar_ship": F.levenshtein(ours["ship"], theirs["ship"], 3) >= 0,
         "same_stem": ours["ship_stem"] == theirs["ship_stem"],
         **{f"same_{name}": ours[name] == theirs[name] for name in _NAMES},
         **{f"other_{name}": ours[name] != theirs[name] for name in ("charterer", "grade")},
-        "same_tonnes": gap <= 0.005,
+        "same_tonnes": gap == 0,
         "near_tonnes": gap <= 0.03,
         "far_tonnes": gap > 0.15,
+        "has_twin": F.col("twins") > 1,
+        "twin_is_nearer": gap > F.col("smallest_gap"),
     }
     flags = {name: test.eqNullSafe(True) for name, test in tests.items()}
     return Features(numbers={**flags, "log_lookalikes": F.ln("lookalikes")})

@@ -47,7 +47,7 @@ WORDINGS = (
             "cargo_grade": _field("cargo", r"[0-9,.]*+\h*+mt\h++(\V++)"),
             "load_port": _field("load"),
             "discharge_port": _field("disch|discharge"),
-            "laycan": _field("laycan", _DAY),
+            "load_date": _field("laycan", _DAY),
             "ws_points": _field("rate", _POINTS),
         },
     ),
@@ -62,7 +62,7 @@ WORDINGS = (
             "cargo_grade": r"[0-9]\h*+mt\h([^,\v]*+),",
             "load_port": r"[0-9]\h*+mt\h[^,\v]*+,(\V*?)\h/\h",
             "discharge_port": r"\h/\h(\V*?),\h*+laycan\b",
-            "laycan": rf"\blaycan\h++{_DAY}",
+            "load_date": rf"\blaycan\h++{_DAY}",
             "ws_points": _POINTS,
         },
     ),
@@ -76,7 +76,7 @@ WORDINGS = (
             "kilotonnes": rf"\h{_AMOUNT}\h*+kt\b",
             "load_port": r"[0-9]\h*+kt\h([^-\v]*+)-",
             "discharge_port": r"[0-9]\h*+kt\h[^-\v]*+-(\V*?)\hoff\h",
-            "laycan": rf"\hoff\h++{_DAY}",
+            "load_date": rf"\hoff\h++{_DAY}",
             "ws_points": _POINTS,
         },
     ),
@@ -99,7 +99,7 @@ WORDINGS = (
             "tonnes": rf"\h{_AMOUNT}\h++tons\b",
             "cargo_grade": r"\htons of\h(\V*?)\hquoted from\h",
             "load_port": r"\hquoted from\h(\V*?)\haround\h",
-            "laycan": rf"\haround\h++{_DAY}",
+            "load_date": rf"\haround\h++{_DAY}",
         },
     ),
 )
@@ -154,7 +154,7 @@ def extract_terms(messages: DataFrame, fleet: FleetNaming) -> DataFrame:
         F.coalesce(parse_number("tonnes"), parse_number("kilotonnes") * 1000).alias("qty_mt"),
         "load_port",
         "discharge_port",
-        iso_date("laycan").alias("laycan_start"),
+        iso_date("load_date").alias("load_date"),
         *[parse_number(rate).alias(rate) for rate in _RATES],
     )
 
@@ -165,7 +165,8 @@ def check_terms(
     """Compare stated terms with the voyage that the message refers to, and its last invoice.
 
     Adds `differences`, the terms on which both sides have a value and disagree, and `outcome`:
-    `agrees`, `differs`, `unknown_voyage` or `no_reference`. Names are compared in any case.
+    `agrees`, `differs`, `unknown_voyage` or `no_reference`. Names are compared in any case, and a
+    date agrees if it lies in the agreed loading window or is the actual day of loading.
     """
     charters = voyages.selectExpr(
         "voyage_id",
@@ -177,6 +178,8 @@ def check_terms(
         "load_port",
         "discharge_port",
         "laycan_start",
+        "laycan_end",
+        "actual_load_date",
     )
     rates = invoices.selectExpr("voyage_id", "row_no", "worldscale_points AS ws_points")
     booked = (
@@ -186,10 +189,12 @@ def check_terms(
         .select(F.col("voyage_id").alias("voyage_ref"), F.struct("*").alias("booked"))
     )
     carried = F.col("booked.qty_mt")
+    in_laycan = F.col("load_date").between(F.col("booked.laycan_start"), F.col("booked.laycan_end"))
     disagreements = {
         **{name: F.lower(name) != F.lower(f"booked.{name}") for name in _NAMES},
         "qty_mt": F.abs(F.col("qty_mt") - carried) > F.abs(carried) * quantity_tolerance,
-        **{name: F.col(name) != F.col(f"booked.{name}") for name in ("laycan_start", "ws_points")},
+        "load_date": ~in_laycan & (F.col("load_date") != F.col("booked.actual_load_date")),
+        "ws_points": F.col("ws_points") != F.col("booked.ws_points"),
     }
     differences = F.concat_ws(",", *[F.when(test, name) for name, test in disagreements.items()])
     outcome = (

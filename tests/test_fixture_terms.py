@@ -37,7 +37,7 @@ def test_each_wording(spark, tmp_path):
         (5, "Tarn Star", None, "Alpha", None),
     ]
     laycan = date(2023, 1, 18)
-    cargo = ("line_no", "cargo_grade", "qty_mt", "laycan_start")
+    cargo = ("line_no", "cargo_grade", "qty_mt", "load_date")
     assert tuples(terms, *cargo, "ws_points", "bid_ws_points", "ask_ws_points") == [
         (1, "Light", 100_500, None, 150, None, None),
         (2, "Light", 98_550, laycan, 147.5, None, None),
