@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from keelbook.functions.numbers import or_zero, total
 from keelbook.functions.text import is_flagged
 from keelbook.operators.costs import bunker_by_voyage, port_costs_by_voyage
-from keelbook.operators.keyed import first_per_key
+from keelbook.operators.keyed import with_values
+from keelbook.sources.schemas import VOYAGES
 
 # What a voyage needs before it can be split into legs.
 REQUIRED_FIELDS = (
@@ -62,21 +63,26 @@ def voyage_accounts(
     usd_bills: DataFrame,
     stems: DataFrame,
 ) -> DataFrame:
-    """The first row of each voyage id, with what was booked on it and a screening `verdict`.
+    """Every voyage row with a screening `verdict`. An id's first row gets what was booked on it.
 
     Every source is reduced to one row per voyage before it is joined. So each is shuffled once,
-    a hot voyage id shrinks on the way, and no stem or bill can multiply another amount.
+    a hot voyage id shrinks on the way, and no stem or bill can multiply another amount. The wide
+    voyage rows join last, by their unique number, so a filter on them reaches their scan.
     """
-    accounts = first_per_key(voyages.drop("vessel_name", "laycan_start", "laycan_end"), "voyage_id")
-    for booked in (
+    identified = with_values(voyages, "voyage_id")
+    booked = identified.groupBy("voyage_id").agg(F.min("row_no").alias("row_no"))
+    for totals in (
         _freight(invoices),
         _settlement(statements),
         port_costs_by_voyage(usd_bills),
         bunker_by_voyage(stems),
     ):
-        accounts = accounts.join(booked, "voyage_id", "left")
-    screened = accounts.withColumn("verdict", _verdict())
-    return screened.drop("invoices", "statements", "unconverted_bills", "stems")
+        booked = booked.join(totals, "voyage_id", "left")
+    return (
+        voyages.join(booked.withColumnRenamed("voyage_id", "account"), "row_no", "left")
+        .withColumn("verdict", _verdict())
+        .drop("account", "invoices", "statements", "unconverted_bills", "stems")
+    )
 
 
 def _freight(invoices: DataFrame) -> DataFrame:
@@ -108,7 +114,8 @@ def _verdict() -> Column:
         return F.expr(" OR ".join(f"{name} IS NULL" for name in names))
 
     return (
-        F.when(lacks(*REQUIRED_FIELDS), "incomplete")
+        F.when(lacks("account") & ~lacks("voyage_id"), "repeated_id")
+        .when(lacks(*REQUIRED_FIELDS), "incomplete")
         .when(total_days() == 0, "zero_days")
         .when(lacks("gross_freight_usd") | (F.col("invoices") > 1), "invoice")
         .when(lacks("demurrage_cost_usd", "nor_date") | (F.col("statements") > 1), "laytime")
@@ -122,23 +129,15 @@ def total_days() -> Column:
     return F.col("laden_days") + F.col("ballast_days")
 
 
-def screen(voyages: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Every voyage row with its `verdict`, including the rows that have no account of their own."""
-    without_account = F.when(F.col("voyage_id").isNull(), "incomplete").otherwise("repeated_id")
-    return voyages.join(accounts.select("row_no", "verdict"), "row_no", "left").withColumn(
-        "verdict", F.coalesce("verdict", without_account)
-    )
-
-
-def rejected(screened: DataFrame) -> DataFrame:
-    """The screened rows that cannot enter the mart."""
-    return screened.where(F.col("verdict") != ACCEPTED)
+def rejected(accounts: DataFrame) -> DataFrame:
+    """The voyage rows that cannot enter the mart, with their verdicts."""
+    return accounts.where(F.col("verdict") != ACCEPTED).select(*VOYAGES.columns, "verdict")
 
 
 def money_by_verdict(accounts: DataFrame) -> DataFrame:
-    """The voyages, freight and fuel cost behind each verdict, using a voyage's highest invoice."""
+    """The rows, freight and fuel cost behind each verdict, using a voyage's highest invoice."""
     return accounts.groupBy("verdict").agg(
-        F.count("*").alias("voyages"),
+        F.count("*").alias("voyage_rows"),
         total("gross_freight_usd").alias("gross_freight_usd"),
         total("bunker_cost_usd").alias("bunker_cost_usd"),
     )
@@ -146,7 +145,8 @@ def money_by_verdict(accounts: DataFrame) -> DataFrame:
 
 def accepted(accounts: DataFrame) -> DataFrame:
     """The accounts that can enter the mart, with empty amounts as zero and flags as booleans."""
-    return accounts.where(F.col("verdict") == ACCEPTED).withColumns(
+    passed = accounts.where(F.col("verdict") == ACCEPTED)
+    return passed.drop("verdict", "vessel_name", "laycan_start", "laycan_end").withColumns(
         {"sts_transfer": is_flagged("sts_transfer"), **{name: or_zero(name) for name in AMOUNTS}}
     )
 

@@ -13,23 +13,6 @@ from keelbook.operators.keyed import first_per_key, last_per_key, lookup, with_v
 from keelbook.operators.matching import best_matches
 from keelbook.settings import FleetNaming, MatchRule
 
-CLEANED_COLUMNS = (
-    "row_no",
-    "vessel_raw",
-    "vessel",
-    "imo_number",
-    "voy_ref",
-    "charterer",
-    "load_port",
-    "disch_port",
-    "grade",
-    "qty_mt",
-    "ws_rate",
-    "est_tce_usd_day",
-    "status",
-    "notes",
-)
-
 
 def standardise(positions: DataFrame, fleet: FleetNaming) -> DataFrame:
     """Give ships their standard names, keeping `vessel_raw`; a missing discharge port is `STS`."""

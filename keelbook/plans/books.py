@@ -108,7 +108,7 @@ class Inputs:
     @cached_property
     def cleaned_positions(self) -> DataFrame:
         filled = tracker.fill_gaps(self.referenced_positions, self.voyages, self.invoices)
-        return tracker.resolve_imo(filled, self.vessels).select(*tracker.CLEANED_COLUMNS)
+        return tracker.resolve_imo(filled, self.vessels)
 
     @cached_property
     def parsed_lines(self) -> DataFrame:

@@ -88,7 +88,7 @@ def draft_mart(books: Books, folder: str) -> Mart:
         "fact_voyage_leg": legs.fact(numbered, estimates, *keys),
         "voyage_pnl": accounts.with_results(numbered).select(*accounts.PNL_COLUMNS),
     }
-    rejected = accounts.rejected(accounts.screen(books.inputs.voyages, books.stored_accounts))
+    rejected = accounts.rejected(books.stored_accounts)
     then = {name: partial(write_parquet, rows, f"{folder}/{name}") for name, rows in facts.items()}
     then["rejected"] = partial(
         set_aside, rejected, f"{folder}/rejected_voyages", "voyage rows were rejected"

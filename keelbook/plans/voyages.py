@@ -23,7 +23,7 @@ def screen_voyages(
     `laytime` (not exactly one usable document), `currency` (a bill without a rate), `accepted`.
     """
     books = Books.open(spark, source, settings)
-    screened = checkpoint(accounts.screen(books.inputs.voyages, books.accounts))
+    screened = checkpoint(books.accounts.select(*books.inputs.voyages.columns, "verdict"))
     with new_release(spark, target, "rejected_voyages") as folder:
         set_aside(accounts.rejected(screened), folder, "voyage rows were rejected")
     return screened.select("row_no", "voyage_id", "verdict")

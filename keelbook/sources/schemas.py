@@ -100,3 +100,35 @@ BUNKER_BUDGET = Dataset(
     numbers=("budget_mt", "budget_usd_per_mt", "actual_mt", "actual_usd_per_mt", "variance_usd"),
 )
 INBOX_FILES = Dataset("inbox_files", "file_no bigint, file_name string, file_bytes binary")
+
+SOURCES = (
+    VESSELS,
+    VOYAGES,
+    FLAT_RATES,
+    FREIGHT_INVOICES,
+    PORT_COSTS,
+    BUNKER_STEMS,
+    LAYTIME_STATEMENTS,
+    BROKER_LINES,
+    OPEN_POSITIONS,
+    DEMURRAGE_CLAIMS,
+    BUNKER_BUDGET,
+    INBOX_FILES,
+)
+
+# The CSV files of the cleaned layer. All but the last two keep the layout of their source.
+CLEANED_SCHEMAS = {
+    **{
+        dataset.name: dataset.schema
+        for dataset in (VESSELS, VOYAGES, FLAT_RATES, FREIGHT_INVOICES, PORT_COSTS, BUNKER_STEMS)
+    },
+    "laytime_statements": """
+        row_no bigint, laytime_id string, voyage_id string, imo_number string, charterer string,
+        nor_tendered string, commencement string, allowed_hours double, used_hours double,
+        net_hours double, statement_type string, demurrage_rate_usd_day double, amount_usd double,
+        disputed string, counterparty string, amount_source string""",
+    "open_positions": """
+        row_no bigint, vessel_raw string, vessel string, imo_number string, voy_ref string,
+        charterer string, load_port string, disch_port string, grade string, qty_mt double,
+        ws_rate double, est_tce_usd_day double, status string, notes string""",
+}

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keelbook.sources.schemas import BROKER_LINES, CLEANED_SCHEMAS
+
 log = logging.getLogger(__name__)
 
 _CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
@@ -26,8 +28,8 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new folder of CSV files with a header, and return it, read back.
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a new folder of CSV files with a header.
 
     Padding, quotes, line breaks and the difference between empty and null all survive.
     """
@@ -37,19 +39,32 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=_ROWS_PER_CSV_FILE,
     ).csv(path)
-    return read_csv(rows.sparkSession, path, rows.schema)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a folder that `write_csv` wrote, with its declared schema."""
-    options = {**_CSV_DIALECT, "multiLine": True, "nullValue": _UNUSED_NULL_SPELLING}
-    return spark.read.schema(schema).options(**options).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a folder that `write_csv` wrote. A header that contradicts the schema is an error."""
+    reader = spark.read.schema(schema).options(**_CSV_DIALECT)
+    return reader.csv(path, multiLine=True, nullValue=_UNUSED_NULL_SPELLING, enforceSchema=False)
+
 
+def write_cleaned(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a dataset of the cleaned layer in its declared layout, and return it, read back.
 
-def write_lines(lines: DataFrame, path: str) -> DataFrame:
-    """Write a log's lines unchanged, in order across the part files; return them, read back."""
-    lines.orderBy("byte_offset").select("raw_line").write.text(path, lineSep="\n")
-    return lines.sparkSession.read.text(path, lineSep="\n").toDF("raw_line")
+    The broker log keeps its lines unchanged, and in order across its part files.
+    """
+    path = f"{folder}/{name}"
+    if name == BROKER_LINES.name:
+        rows.orderBy("byte_offset").select("raw_line").write.text(path, lineSep="\n")
+    else:
+        write_csv(rows.to(StructType.fromDDL(CLEANED_SCHEMAS[name])), path)
+    return read_cleaned(rows.sparkSession, folder, name)
+
+
+def read_cleaned(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a dataset from a release of the cleaned layer."""
+    if name == BROKER_LINES.name:
+        return spark.read.text(f"{folder}/{name}", lineSep="\n").toDF("raw_line")
+    return read_csv(spark, f"{folder}/{name}", CLEANED_SCHEMAS[name])
 
 
 def set_aside(rows: DataFrame, path: str, description: str) -> int:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import random
 from pathlib import Path
 
-from tests.support import DATASETS, read_sources, sample_folder, write_sources
+from keelbook.sources.schemas import SOURCES
+from tests.support import read_sources, sample_folder, write_sources
 
 _DAMAGED_SHARE = 0.04
 _UNTOUCHED = {"row_no", "byte_offset", "raw_line", "file_no", "file_name", "file_bytes"}
@@ -45,7 +46,7 @@ def write_awkward_sources(folder: Path, size: str = "sf0.001", seed: int = 7) ->
     busiest = tables["voyages"][0]
     for row in tables["open_positions"][::3]:
         row.update(vessel=busiest["vessel_name"], charterer=busiest["charterer"])
-    for dataset in DATASETS:
+    for dataset in SOURCES:
         rows = tables[dataset.name]
         if _UNTOUCHED.issuperset(dataset.columns):
             continue

@@ -11,7 +11,7 @@ from pathlib import Path
 from xml.sax.saxutils import escape
 
 from keelbook.sources import catalog, workbooks
-from tests.support import DATASETS
+from keelbook.sources.schemas import SOURCES
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -90,7 +90,7 @@ def write_exports(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
     """Write the datasets as the source systems export them, with CSV columns in reverse order."""
     folder.mkdir(parents=True)
     elsewhere = {"broker_lines", "inbox_files", *(sheet.dataset.name for sheet in workbooks.SHEETS)}
-    for dataset in DATASETS:
+    for dataset in SOURCES:
         if dataset.name not in elsewhere:
             columns = [name for name in reversed(dataset.columns) if name != "row_no"]
             content = csv_bytes(columns, tables[dataset.name]).replace(b"rate_month", b"month", 1)

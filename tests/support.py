@@ -14,10 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelbook.operators.staging import typed
 from keelbook.session import build_session
-from keelbook.sources import schemas
-from keelbook.sources.schemas import Dataset
-
-DATASETS = [value for value in vars(schemas).values() if isinstance(value, Dataset)]
+from keelbook.sources.schemas import SOURCES, Dataset
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -64,7 +61,7 @@ def typed_frame(spark: SparkSession, dataset: Dataset, rows: Iterable[Mapping])
 def write_sources(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
     """Write a complete source folder. Datasets that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for dataset in DATASETS:
+    for dataset in SOURCES:
         table = arrow_table(dataset, tables.get(dataset.name, []))
         pq.write_table(table, folder / f"{dataset.name}.parquet")
     return str(folder)
@@ -73,14 +70,14 @@ def write_sources(folder: Path, tables: Mapping[str, Iterable[Mapping]]) -> str:
 def read_sources(folder: str) -> dict[str, list[dict]]:
     return {
         dataset.name: pq.read_table(f"{folder}/{dataset.name}.parquet").to_pylist()
-        for dataset in DATASETS
+        for dataset in SOURCES
     }
 
 
 def run_sql(folder: str, sql: str) -> list[dict]:
     """Run DuckDB SQL over the tables of a source folder."""
     with duckdb.connect() as database:
-        for dataset in DATASETS:
+        for dataset in SOURCES:
             database.read_parquet(f"{folder}/{dataset.name}.parquet").create_view(dataset.name)
         result = database.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keelbook.plans import inbox, staging
 from keelbook.sources import schemas, workbooks
 from keelbook.sources.catalog import Sources
-from keelbook.sources.sinks import write_csv
+from keelbook.sources.sinks import read_csv, write_csv
 from tests.file_builders import RawCell, csv_bytes, delivery, tracker_bytes, workbook_bytes
 from tests.support import assert_rows, dicts, read_sources, tuples, typed_frame, write_sources
 
@@ -20,8 +20,9 @@ def published(spark, folder, table=""):
 def test_values_survive_a_cleaned_csv_file(spark, tmp_path):
     values = [None, "", " a ", "a,b", '"', '""', "a\nb", "a\r\nb", "\r", '\\"', "a\\", "#", "泊⚓"]
     rows = [(value, n, float("-inf"), date(1, 1, 1), value) for n, value in enumerate(values)]
-    frame = spark.createDataFrame(rows, "a string, n int, x double, day date, z string")
-    assert_rows(write_csv(frame, str(tmp_path / "csv")), rows)
+    schema, path = "a string, n int, x double, day date, z string", str(tmp_path / "csv")
+    write_csv(spark.createDataFrame(rows, schema), path)
+    assert_rows(read_csv(spark, path, schema), rows)
 
 
 @pytest.mark.parametrize("name", ['Tarn "A", 5" draught', "Tarn\nApex"], ids=["split", "multiline"])

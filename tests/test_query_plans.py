@@ -18,13 +18,16 @@ def plan_of(spark, sample, configure):
 
 def test_the_voyage_pnl_reduces_each_source_before_joining(plan_of):
     plan = plan_of(voyages.voyage_pnl)
-    # One for each of six sources, and two to price statements from claims.
-    assert plan.count("Exchange hashpartitioning") == 8
+    # One for each of six sources, two to price statements, and two to attach the voyage rows.
+    assert plan.count("Exchange hashpartitioning") == 10
     assert not [word for word in ("Broadcast", "Window", "SinglePartition") if word in plan]
 
 
-def test_a_report_reads_only_the_columns_it_needs(plan_of):
-    scans = [line for line in plan_of(dashboard.tce_by_cargo).splitlines() if "ReadSchema" in line]
+def test_a_report_reads_only_the_rows_and_columns_it_needs(plan_of):
+    plan = plan_of(dashboard.tce_by_cargo)
+    scans = [line for line in plan.splitlines() if "ReadSchema" in line]
     read = " ".join(line.split("ReadSchema")[1] for line in scans)
-    assert len(scans) == 7
+    assert len(scans) == 8
+    assert "struct<row_no:bigint,voyage_id:string>" in read
     assert not [name for name in ("load_country", "supplier", "call_date", "dwt") if name in read]
+    assert "GreaterThanOrEqual(cp_date,2022-01-01)" in plan
