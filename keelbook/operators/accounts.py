@@ -9,7 +9,7 @@ from keelbook.functions.numbers import or_zero, total
 from keelbook.functions.text import is_flagged
 from keelbook.operators.costs import bunker_by_voyage, port_costs_by_voyage
 from keelbook.operators.keyed import with_values
-from keelbook.sources.schemas import VOYAGES
+from keelbook.schemas import VOYAGES
 
 # What a voyage needs before it can be split into legs.
 REQUIRED_FIELDS = (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keelbook.functions.mapping import translate
 from keelbook.functions.numbers import or_zero, total
 from keelbook.operators.keyed import with_values
-from keelbook.sources.schemas import PORT_FEES
+from keelbook.schemas import PORT_FEES
 
 # The kinds of port call that are charged to a voyage. Other bills stay out of its accounts.
 VOYAGE_SIDES = ("load", "discharge")

@@ -149,6 +149,12 @@ def with_names(
     return named
 
 
+def estimates(legs: DataFrame) -> DataFrame:
+    """The desk's estimates as the fact carries them, in the form of `tracker.latest_estimates`."""
+    laden = legs.where(F.col("leg_type") == LADEN)
+    return laden.select(voyage_of_leg().alias("voy_ref"), F.col("est_tce").alias("est_tce_usd_day"))
+
+
 def rollup(legs: DataFrame) -> DataFrame:
     """The legs' days and amounts, added back up to their voyages."""
     return legs.groupBy(voyage_of_leg().alias("voyage_id")).agg(

@@ -9,8 +9,8 @@ from keelbook.functions.dates import month_label, year_label
 from keelbook.functions.numbers import or_zero
 from keelbook.operators.keyed import lookup, with_values
 from keelbook.operators.ordering import running_aggregates
+from keelbook.schemas import PORT_COSTS
 from keelbook.session import checkpoint
-from keelbook.sources.schemas import PORT_COSTS
 
 # 2**14 buckets per distinct-count sketch give a standard error of 0.8%.
 _SKETCH_BITS = 14

@@ -82,7 +82,8 @@ def with_ships(results: DataFrame, vessels: DataFrame) -> DataFrame:
     ships = with_values(vessels, "vessel_name").select(
         "imo_number", "vessel_name", "scrubber_fitted"
     )
-    return lookup(results, ships, "imo_number", "inner")
+    named = lookup(results, ships, "imo_number", "inner")
+    return named.select(*VOYAGE_COLUMNS, "vessel_type", "cargo_qty_mt", "ballast_origin")
 
 
 def filter_choices(names: Mapping[str, DataFrame]) -> DataFrame:

@@ -12,7 +12,7 @@ from keelbook.functions.dates import event_date, event_time
 from keelbook.functions.numbers import finite, parse_number
 from keelbook.functions.text import is_blank, is_missing, quoted, trimmed
 from keelbook.operators.keyed import stack
-from keelbook.sources.schemas import Dataset
+from keelbook.schemas import Dataset
 
 # A statement's time can be unreadable while its date is good, so the dates are kept beside them.
 STATEMENT_DATES = {"nor_date": "nor_tendered", "commencement_date": "commencement"}

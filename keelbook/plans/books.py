@@ -11,6 +11,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keelbook import schemas
 from keelbook.operators import (
     accounts,
     claims,
@@ -25,12 +26,14 @@ from keelbook.operators import (
 )
 from keelbook.session import checkpoint, run_together
 from keelbook.settings import Settings
-from keelbook.sources import schemas
 from keelbook.sources.catalog import Sources
 
 
 class Inputs:
-    """The datasets of a source folder, cleaned and typed on the fly."""
+    """The datasets of a source folder, cleaned and typed on the fly.
+
+    A `cleaned_*` property is a dataset of the cleaned layer; the plain name is its typed form.
+    """
 
     def __init__(self, spark: SparkSession, source: str, settings: Settings):
         self.spark = spark
@@ -95,23 +98,28 @@ class Inputs:
 
     @cached_property
     def positions(self) -> DataFrame:
+        """The tracker's fixtures with standard ship names, before any matching."""
         return tracker.standardise(self.typed(schemas.OPEN_POSITIONS), self.settings.fleet)
 
     @cached_property
     def matches(self) -> DataFrame:
+        """The best voyage for each fixture that lacks a reference."""
         return tracker.match_unreferenced(self.positions, self.voyages, self.settings.match)
 
     @cached_property
     def referenced_positions(self) -> DataFrame:
+        """The fixtures with those references recovered."""
         return tracker.recover_references(self.positions, self.matches)
 
     @cached_property
     def cleaned_positions(self) -> DataFrame:
+        """The referenced fixtures with their gaps filled and their IMO numbers."""
         filled = tracker.fill_gaps(self.referenced_positions, self.voyages, self.invoices)
         return tracker.resolve_imo(filled, self.vessels)
 
     @cached_property
     def parsed_lines(self) -> DataFrame:
+        """The non-blank lines of the broker log, numbered, whether or not they are messages."""
         return messages.parse_lines(messages.number_lines(self.raw[schemas.BROKER_LINES]))
 
     @cached_property
@@ -148,6 +156,7 @@ class Books:
 
     @cached_property
     def accounts(self) -> DataFrame:
+        """Every voyage row with its verdict, and what was booked on it."""
         inputs = self.inputs
         return accounts.voyage_accounts(
             inputs.voyages, inputs.invoices, inputs.statements, inputs.usd_bills, inputs.stems
@@ -159,10 +168,12 @@ class Books:
 
     @cached_property
     def results(self) -> DataFrame:
+        """The accepted accounts with their net results and daily earnings."""
         return accounts.with_results(self.accepted)
 
     @cached_property
     def named_voyages(self) -> DataFrame:
+        """The results of registered ships, described as reports need them."""
         return reports.with_ships(self.results, self.dim_vessel)
 
     @cached_property
@@ -188,6 +199,7 @@ class Books:
 
     @cached_property
     def ports(self) -> DataFrame:
+        """The rows of the port dimension, without ids."""
         inputs = self.inputs
         return dimensions.mentioned_ports(
             inputs.voyages, inputs.stems, inputs.bills, inputs.positions
@@ -206,10 +218,12 @@ class Books:
 
     @cached_property
     def stored_accounts(self) -> DataFrame:
+        """The accounts, computed once, for steps that pass over them several times."""
         return checkpoint(self.accounts)
 
     @cached_property
     def numbered(self) -> DataFrame:
+        """The accepted accounts, numbered in extract order."""
         return legs.number_voyages(accounts.accepted(self.stored_accounts))
 
     def prepare(self, *steps: str) -> list[DataFrame]:

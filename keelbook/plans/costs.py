@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keelbook import schemas
 from keelbook.operators import bunkers, costs, port_bills
 from keelbook.plans.books import Inputs
 from keelbook.settings import DEFAULTS, Settings
-from keelbook.sources import schemas
 from keelbook.sources.folders import new_release
 from keelbook.sources.sinks import set_aside
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from keelbook.operators import reports
 from keelbook.operators.reports import MAX_DAILY_SPAN_DAYS, Selection
 from keelbook.plans.books import Books
-from keelbook.plans.mart import Mart
+from keelbook.plans.mart import Mart, open_accounts
 from keelbook.session import checkpoint
 from keelbook.settings import DEFAULTS, Settings
 
@@ -50,9 +50,8 @@ CORE_TRADE = Selection(
 def filter_domains(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the sorted choices for the vessel, cargo, charterer and port filters."""
     if mart := Mart.published(spark, source):
-        tables = mart.tables
-        vessels, cargoes, ports = tables["dim_vessel"], tables["dim_cargo"], tables["dim_port"]
-        charterers = tables["dim_charterer"].select("charterer_name")
+        vessels, cargoes, ports = mart["dim_vessel"], mart["dim_cargo"], mart["dim_port"]
+        charterers = mart["dim_charterer"].select("charterer_name")
     else:
         books = Books.open(spark, source, settings)
         vessels, cargoes, ports = books.dim_vessel, books.inputs.voyages, books.ports
@@ -74,8 +73,8 @@ def dashboard_voyages(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """List the selected voyages with their results and their ship, cargo, charterer and ports."""
-    books = Mart.published(spark, source) or Books.open(spark, source, settings)
-    return books.named_voyages.where(selection.predicate()).select(*reports.VOYAGE_COLUMNS)
+    voyages = open_accounts(spark, source, settings).named_voyages
+    return voyages.where(selection.predicate()).select(*reports.VOYAGE_COLUMNS)
 
 
 def filter_voyages(

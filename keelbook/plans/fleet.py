@@ -1,4 +1,7 @@
-"""Analyses of the fleet's employment and earnings that go beyond the dashboard."""
+"""Analyses of the fleet's employment and earnings that go beyond the dashboard.
+
+Accruals, estimate errors and voyage sequences can also read a published mart, as reports do.
+"""
 
 from __future__ import annotations
 
@@ -10,12 +13,13 @@ from keelbook.operators import accounts, fleet, network, reports
 from keelbook.operators.reports import Selection
 from keelbook.plans.books import Books, Inputs
 from keelbook.plans.dashboard import REPORTING_PERIOD
+from keelbook.plans.mart import open_accounts
 from keelbook.settings import DEFAULTS, Settings
 
 
 def monthly_accrual(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Recognise each ship's freight and cost in the months that its legs were sailed."""
-    return fleet.monthly_accrual(Books.open(spark, source, settings).legs)
+    return fleet.monthly_accrual(open_accounts(spark, source, settings).legs)
 
 
 def vessel_utilisation(
@@ -44,7 +48,7 @@ def estimate_vs_actual_tce(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Measure by charter month how far the desk's estimates were from the realised earnings."""
-    books = Books.open(spark, source, settings)
+    books = open_accounts(spark, source, settings)
     voyages = books.named_voyages.where(selection.predicate())
     return reports.estimate_errors(accounts.with_estimates(voyages, books.estimates))
 
@@ -68,5 +72,5 @@ def best_voyage_sequences(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Value each port as an open position: the best run of up to six voyages that starts there."""
-    voyages = Books.open(spark, source, settings).named_voyages.where(selection.predicate())
+    voyages = open_accounts(spark, source, settings).named_voyages.where(selection.predicate())
     return network.best_sequences(network.lane_worth(voyages))

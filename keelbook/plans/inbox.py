@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelbook import schemas
 from keelbook.session import run_together
-from keelbook.sources import schemas, workbooks
+from keelbook.sources import workbooks
 from keelbook.sources.catalog import Sources
 from keelbook.sources.deliveries import delivered_bills
 from keelbook.sources.folders import new_release

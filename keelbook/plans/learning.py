@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keelbook.models import consumption, forecasts, tracker_links
 from keelbook.operators.reports import Selection
-from keelbook.plans.books import Books, Inputs
+from keelbook.plans.books import Inputs
 from keelbook.plans.dashboard import REPORTING_PERIOD
+from keelbook.plans.mart import open_accounts
 from keelbook.settings import DEFAULTS, Settings
 
 # The last year of the reporting period is held out of training.
@@ -41,7 +42,7 @@ def predict_voyage_tce(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Predict each voyage's daily earnings from what is known when its charter is agreed."""
-    voyages = Books.open(spark, source, settings).named_voyages.where(selection.predicate())
+    voyages = open_accounts(spark, source, settings).named_voyages.where(selection.predicate())
     return forecasts.voyage_tce(voyages, cutoff)
 
 

@@ -1,17 +1,21 @@
-"""Keeping stored tables up to date between full loads. Any of these jobs can be run again."""
+"""Keeping stored tables up to date between full loads. Any of these jobs can be run again.
+
+The bills and the P&L start from the ERP's extracts as they were at the first run for a target, and
+from then on follow only the inbox. After new extracts, begin again with a new target.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelbook import schemas
 from keelbook.operators import accounts, corrections, costs, dimensions
 from keelbook.operators.keyed import lookup
 from keelbook.plans.books import Books, Inputs
 from keelbook.plans.inbox import scan_csv_extracts
 from keelbook.session import checkpoint, run_together, scratch_folder
 from keelbook.settings import DEFAULTS, Settings
-from keelbook.sources import schemas
 from keelbook.sources.tables import RollupTable, UpsertTable
 
 BILL_SCHEMA = f"{schemas.PORT_COSTS.typed_schema}, outcome string, file_no bigint, record_no bigint"

@@ -3,14 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from keelbook.operators import accounts, gates, legs, reconciliation
-from keelbook.operators.keyed import with_values
+from keelbook.operators import accounts, gates, legs, reconciliation, reports
 from keelbook.plans.books import Books, Inputs, StagedInputs
 from keelbook.plans.cleaning import publish_cleaned_layer
 from keelbook.plans.staging import publish_staging_layer
@@ -20,93 +17,110 @@ from keelbook.sources.folders import Releases, new_release
 from keelbook.sources.sinks import set_aside, write_parquet
 
 DIMENSIONS = ("dim_vessel", "dim_charterer", "dim_cargo", "dim_port", "dim_date")
-TABLES = (*DIMENSIONS, "fact_voyage_leg", "voyage_pnl")
+TABLES = (*DIMENSIONS, "fact_voyage_leg", "voyage_pnl", "voyage_detail")
 
 
-@dataclass(frozen=True)
 class Mart:
-    """The seven tables of one release of the mart."""
+    """One release of the mart. Its tables are opened by name, as in `mart["dim_port"]`."""
 
-    tables: Mapping[str, DataFrame]
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = tuned(spark)
+        self.folder = folder
+        self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def published(cls, spark: SparkSession, target: str) -> Mart | None:
         """The mart that `build_mart` last published under `target`, if there is one."""
-        release = Releases(tuned(spark), f"{target}/mart").latest()
-        if release is None:
-            return None
-        return cls({name: spark.read.parquet(f"{release.folder}/{name}") for name in TABLES})
+        release = Releases(spark, f"{target}/mart").latest()
+        return cls(spark, release.folder) if release else None
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.parquet(f"{self.folder}/{name}")
+        return self._opened[name]
+
+    def add(self, name: str, rows: DataFrame) -> None:
+        """Write a table into a release that is still a draft."""
+        self._opened[name] = write_parquet(rows, f"{self.folder}/{name}")
+
+    @property
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: self[name] for name in TABLES}
 
     def register_views(self) -> None:
         """Make the tables available to `spark.sql` under their names."""
         for name, table in self.tables.items():
             table.createOrReplaceTempView(name)
 
+    @property
+    def legs(self) -> DataFrame:
+        return self["fact_voyage_leg"]
+
     @property
     def named_legs(self) -> DataFrame:
         """The fact with the names behind its keys."""
         lookups = ("dim_vessel", "dim_charterer", "dim_cargo", "dim_port")
-        return legs.with_names(*[self.tables[name] for name in ("fact_voyage_leg", *lookups)])
+        return legs.with_names(self.legs, *[self[name] for name in lookups])
 
     @property
     def named_voyages(self) -> DataFrame:
-        """The voyage P&L of named ships, described by each voyage's laden leg."""
-        laden = with_values(self.named_legs, "vessel_name").where(F.col("leg_type") == legs.LADEN)
-        descriptions = laden.select(
-            legs.voyage_of_leg().alias("voyage_id"),
-            "vessel_name",
-            F.col("charterer_name").alias("charterer"),
-            "cargo_grade",
-            F.col("origin_port").alias("load_port"),
-            F.col("destination_port").alias("discharge_port"),
-            "scrubber_fitted",
-            "disputed",
-            "ws_points",
-            "flat_rate_usd_per_mt",
-        )
-        return self.tables["voyage_pnl"].join(descriptions, "voyage_id")
+        """The P&L of named ships with all that reports need, so that they take no join."""
+        return self["voyage_detail"]
 
+    @property
+    def estimates(self) -> DataFrame:
+        return legs.estimates(self.legs)
 
-def draft_mart(books: Books, folder: str) -> Mart:
-    """Write the mart's tables into `folder`, with the rejected voyage rows beside them.
 
-    The fact looks its keys up in the written dimensions, whose size Spark then knows. The P&L is
-    written in extract order, so that a date filter can skip most of its files.
-    """
-    spark = books.inputs.spark
+def open_accounts(spark: SparkSession, folder: str, settings: Settings) -> Mart | Books:
+    """The mart published in a folder or, if it holds raw sources, the same figures on the fly."""
+    return Mart.published(spark, folder) or Books.open(spark, folder, settings)
 
-    def write_dimension(name: str) -> DataFrame:
-        return write_parquet(getattr(books, name), f"{folder}/{name}")
 
-    first = {name: partial(write_dimension, name) for name in DIMENSIONS}
-    first["voyages"] = partial(books.prepare, "numbered", "estimates")
-    tables = run_together(spark, first)
-    numbered, estimates = tables.pop("voyages")
+def draft_mart(books: Books, folder: str) -> Mart:
+    """Write the mart's tables into `folder`, with the rejected voyage rows beside them.
 
-    keys = (tables["dim_charterer"], tables["dim_cargo"], tables["dim_port"])
-    facts = {
-        "fact_voyage_leg": legs.fact(numbered, estimates, *keys),
-        "voyage_pnl": accounts.with_results(numbered).select(*accounts.PNL_COLUMNS),
+    Keys are looked up in the written dimensions, whose size Spark then knows. The table that
+    reports read is sorted by charter date within each file, so a date filter skips most of it.
+    """
+    mart = Mart(books.inputs.spark, folder)
+
+    def add_dimension(name: str) -> None:
+        mart.add(name, getattr(books, name))
+
+    groundwork = {name: partial(add_dimension, name) for name in DIMENSIONS}
+    groundwork["voyages"] = partial(books.prepare, "numbered", "estimates")
+    run_together(mart.spark, groundwork)
+
+    keys = (mart["dim_charterer"], mart["dim_cargo"], mart["dim_port"])
+    results = accounts.with_results(books.numbered)
+    detail = reports.with_ships(results, mart["dim_vessel"])
+    tables = {
+        "fact_voyage_leg": legs.fact(books.numbered, books.estimates, *keys),
+        "voyage_pnl": results.select(*accounts.PNL_COLUMNS),
+        "voyage_detail": detail.sortWithinPartitions("cp_date"),
     }
-    rejected = accounts.rejected(books.stored_accounts)
-    then = {name: partial(write_parquet, rows, f"{folder}/{name}") for name, rows in facts.items()}
-    then["rejected"] = partial(
-        set_aside, rejected, f"{folder}/rejected_voyages", "voyage rows were rejected"
+    writes = {name: partial(mart.add, name, rows) for name, rows in tables.items()}
+    writes["rejected_voyages"] = partial(
+        set_aside,
+        accounts.rejected(books.stored_accounts),
+        f"{folder}/rejected_voyages",
+        "voyage rows were rejected",
     )
-    tables |= run_together(spark, then)
-    return Mart({name: tables[name] for name in TABLES})
+    run_together(mart.spark, writes)
+    return mart
 
 
-def inspect_mart(mart: Mart, books: Books) -> gates.Gate:
-    """Measure a written mart against the books that it was built from."""
-    inputs, fact = books.inputs, mart.tables["fact_voyage_leg"]
+def inspect_mart(tables: Mapping[str, DataFrame], books: Books) -> gates.Gate:
+    """Measure a mart's written tables against the books that they were built from."""
+    inputs, fact = books.inputs, tables["fact_voyage_leg"]
     limits = inputs.settings.gates
     reconciliations = {
         "freight": reconciliation.freight(inputs.invoices, fact, limits.tolerance_usd),
         "bunker": reconciliation.bunkers(inputs.stems, fact, limits.tolerance_usd),
         "port_cost": reconciliation.port_costs(inputs.usd_bills, fact, limits.tolerance_usd),
     }
-    dimensions = {name: mart.tables[name] for name in DIMENSIONS}
+    dimensions = {name: tables[name] for name in DIMENSIONS}
     accepted_voyages = accounts.accepted(books.stored_accounts).count()
     return gates.mart_gate(dimensions, fact, accepted_voyages, reconciliations, limits)
 
@@ -130,7 +144,7 @@ def build_mart(
         inspections = {
             "cleaning": partial(gates.cleaning_gate, cleaned, settings.gates),
             "staging": partial(gates.staging_gate, staged, settings.gates),
-            "mart": partial(inspect_mart, mart, books),
+            "mart": partial(inspect_mart, mart.tables, books),
         }
         gate = _publish_checks(spark, inspections, target)["mart"]
         if not gate.passed:

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keelbook import schemas
 from keelbook.operators import gates, integrity, messages, reconciliation
 from keelbook.plans.books import Books, Inputs
 from keelbook.plans.mart import Mart, draft_mart, inspect_mart
 from keelbook.session import scratch_folder
 from keelbook.settings import DEFAULTS, Settings
-from keelbook.sources import schemas
 
 
 def check_cleaned_layer(
@@ -49,7 +49,7 @@ def check_staging(spark: SparkSession, source: str, settings: Settings = DEFAULT
 def check_mart(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the mart in a scratch folder and run the gate that decides on its publication."""
     books = Books.open(spark, source, settings)
-    return inspect_mart(draft_mart(books, scratch_folder(spark)), books).checks
+    return inspect_mart(draft_mart(books, scratch_folder(spark)).tables, books).checks
 
 
 def check_one_per_voyage(

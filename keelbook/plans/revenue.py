@@ -6,11 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keelbook import schemas
 from keelbook.operators import claims, invoicing
 from keelbook.plans.books import Inputs
 from keelbook.plans.dashboard import REPORTING_PERIOD
 from keelbook.settings import DEFAULTS, Settings
-from keelbook.sources import schemas
 
 
 def freight_leakage(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:

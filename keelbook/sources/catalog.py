@@ -10,15 +10,15 @@ from typing import Any, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keelbook import schemas
 from keelbook.functions.dates import event_date
 from keelbook.functions.numbers import parse_number
 from keelbook.functions.text import quoted
 from keelbook.operators.ordering import number_file_rows
+from keelbook.schemas import Dataset
 from keelbook.session import tuned
-from keelbook.sources import schemas
 from keelbook.sources.deliveries import read_deliveries
 from keelbook.sources.folders import exists
-from keelbook.sources.schemas import Dataset
 from keelbook.sources.workbooks import SHEETS, Workbooks
 
 Opened = TypeVar("Opened")

@@ -19,9 +19,9 @@ from pyspark.sql.types import StructType
 from keelbook.functions.dates import iso_date
 from keelbook.functions.text import is_blank
 from keelbook.operators.staging import typed
+from keelbook.schemas import PORT_COSTS
 from keelbook.session import checkpoint
 from keelbook.sources import decoding
-from keelbook.sources.schemas import PORT_COSTS
 
 cloudpickle.register_pickle_by_value(decoding)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keelbook.sources.schemas import BROKER_LINES, CLEANED_SCHEMAS
+from keelbook.schemas import BROKER_LINES, CLEANED_SCHEMAS
 
 log = logging.getLogger(__name__)
 

@@ -13,11 +13,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelbook import schemas
 from keelbook.functions.mapping import one_row_each, record
 from keelbook.functions.text import WHITE_SPACE
 from keelbook.operators.keyed import lookup, with_values
 from keelbook.operators.staging import typed
-from keelbook.sources import decoding, schemas
+from keelbook.sources import decoding
 from keelbook.sources.deliveries import decode_files
 
 

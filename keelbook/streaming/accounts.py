@@ -7,11 +7,11 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelbook import schemas
 from keelbook.operators import claims, cleaning, costs, invoicing, port_bills
 from keelbook.operators.keyed import having_key, last_per_key, stack, with_values
 from keelbook.operators.staging import typed
 from keelbook.session import checkpoint, run_together
-from keelbook.sources import schemas
 from keelbook.sources.tables import AppendTable, RollupTable, UpsertTable
 from keelbook.streaming.job import Landing, StreamJob, cached, span
 

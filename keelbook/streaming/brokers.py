@@ -8,12 +8,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keelbook import schemas
 from keelbook.functions.dates import event_time
 from keelbook.functions.text import trimmed
 from keelbook.operators import messages
 from keelbook.operators.keyed import having_key, lookup, with_values
 from keelbook.session import checkpoint, run_together
-from keelbook.sources import schemas
 from keelbook.sources.tables import AppendTable, RollupTable, UpsertTable
 from keelbook.streaming.job import Landing, StreamJob, cached, span
 

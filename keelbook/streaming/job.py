@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from keelbook.schemas import Dataset
 from keelbook.session import tuned
 from keelbook.settings import DEFAULTS, Settings
 from keelbook.sources.catalog import INBOX_FOLDER
 from keelbook.sources.deliveries import BINARY_FILE_SCHEMA, as_deliveries
-from keelbook.sources.schemas import Dataset
 
 # By default Spark skips a file whose time stamp is a week older than the newest that it has seen.
 _ANY_AGE = "36500d"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from pathlib import Path
 
-from keelbook.sources.schemas import SOURCES
+from keelbook.schemas import SOURCES
 from tests.support import read_sources, sample_folder, write_sources
 
 _DAMAGED_SHARE = 0.04

@@ -13,8 +13,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from keelbook.operators.staging import typed
+from keelbook.schemas import SOURCES, Dataset
 from keelbook.session import build_session
-from keelbook.sources.schemas import SOURCES, Dataset
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

@@ -5,8 +5,9 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from keelbook import schemas
 from keelbook.plans import inbox, staging
-from keelbook.sources import schemas, workbooks
+from keelbook.sources import workbooks
 from keelbook.sources.catalog import Sources
 from keelbook.sources.sinks import read_csv, write_csv
 from tests.file_builders import RawCell, csv_bytes, delivery, tracker_bytes, workbook_bytes

@@ -1,5 +1,8 @@
 """Reading hand-entered values. The malformed inputs are made up for these tests."""
 
+import math
+import random
+import re
 from datetime import date, datetime
 
 from keelbook.functions import dates, numbers, text
@@ -52,6 +55,20 @@ def test_numbers(spark):
     assert evaluate(spark, numbers.parse_number("value"), cases) == cases
 
 
+def test_the_fast_paths_agree_with_the_plain_rules_on_random_text(spark):
+    chance = random.Random(5)
+    alphabet = "0112399..,,eE+-dxf_ \t\xa0é~"
+    texts = {"".join(chance.choices(alphabet, k=chance.randint(1, 6))) for _ in range(20_000)}
+
+    def number(value):
+        digits = value.replace(",", "").strip()
+        readable = re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", digits)
+        return float(digits) if readable and math.isfinite(float(digits)) else None
+
+    assert evaluate(spark, numbers.parse_number("value"), texts) == {t: number(t) for t in texts}
+    assert evaluate(spark, text.trimmed("value"), texts) == {t: t.strip() or None for t in texts}
+
+
 def test_nan_and_infinity_are_null(spark):
     cases = {-2.5: -2.5, **dict.fromkeys([None, float("nan"), float("inf"), float("-inf")])}
     assert evaluate(spark, numbers.finite("value"), cases, "double") == cases

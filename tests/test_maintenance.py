@@ -4,9 +4,9 @@ from datetime import date
 
 import pytest
 
+from keelbook import schemas
 from keelbook.plans import maintenance
 from keelbook.plans.sql import reference_sql
-from keelbook.sources import schemas
 from tests.file_builders import csv_bytes, delivery
 from tests.support import (
     assert_rows,

@@ -6,6 +6,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from keelbook import schemas
+from keelbook.cli import JOBS
 from keelbook.operators.gates import GateError, failed_checks
 from keelbook.operators.integrity import mart_violations
 from keelbook.operators.reports import Selection
@@ -14,7 +16,7 @@ from keelbook.plans.books import Books
 from keelbook.plans.mart import Mart, build_mart, draft_mart, inspect_mart
 from keelbook.plans.sql import reference_sql
 from keelbook.settings import DEFAULTS, GateLimits, Settings
-from keelbook.sources import catalog, schemas
+from keelbook.sources import catalog
 from keelbook.sources.folders import Releases
 from tests import worked_example
 from tests.file_builders import workbook_bytes, write_exports
@@ -28,14 +30,33 @@ def published(spark, awkward, tmp_path_factory):
     return target
 
 
-@pytest.mark.parametrize("name", ["dashboard_voyages", "filter_domains", "refresh_dashboard"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "dashboard_voyages",
+        "filter_domains",
+        "refresh_dashboard",
+        "monthly_accrual",
+        "estimate_vs_actual_tce",
+        "best_voyage_sequences",
+    ],
+)
 def test_reports_read_the_published_mart_without_changing_it(spark, awkward, published, name):
     files = sorted(published.rglob("*"))
-    report = getattr(dashboard, name)(spark, str(published))
+    report = JOBS[name](spark, str(published))
     assert_rows(report, run_sql(awkward, reference_sql(name)))
     assert sorted(published.rglob("*")) == files
 
 
+def test_a_report_on_the_mart_is_one_filtered_scan(spark, published, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    report = dashboard.tce_by_cargo(spark, str(published), dashboard.CORE_TRADE)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+    pushed = plan.split("PushedFilters")[1].split("ReadSchema")[0]
+    assert all(name in pushed for name in ("cp_date", "tce_usd", "charterer", "load_port"))
+
+
 def test_the_mart_can_be_queried_with_sql(spark, published):
     Mart.published(spark, str(published)).register_views()
     legs, voyages = spark.sql(
@@ -140,7 +161,7 @@ def test_the_mart_gate_finds_planted_faults(draft):
     stray = drifted.where("leg_id = 4").withColumn("voyage_id", F.lit("V9"))
     stray = stray.withColumn("allocated_freight_usd", F.lit(0.0))
     damaged = {"fact_voyage_leg": drifted.union(stray), "dim_date": tables["dim_date"].limit(0)}
-    gate = inspect_mart(Mart({**tables, **damaged}), books)
+    gate = inspect_mart({**tables, **damaged}, books)
     assert gate.failures == ("bad_suffixes", "bunker_mismatches", "date_rows", "leg_rows")
     assert tuples(gate.checks.where("NOT blocking")) == [("port_cost_mismatches", 1, False, False)]
 

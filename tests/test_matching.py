@@ -5,10 +5,10 @@ import random
 
 import pytest
 
+from keelbook import schemas
 from keelbook.operators import cleaning, staging, tracker
 from keelbook.operators.matching import MAX_DIRECT_BLOCK, best_matches
 from keelbook.settings import FleetNaming, MatchRule
-from keelbook.sources import schemas
 from tests.support import assert_rows, dicts, raw_frame, typed_frame
 from tests.worked_example import position, voyage
 

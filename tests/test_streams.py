@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from keelbook.sources import schemas
+from keelbook import schemas
 from keelbook.streaming.accounts import ClaimExposure, InvoiceMatching, PortSpend
 from keelbook.streaming.brokers import BrokerMessages, BrokerSessions
 from keelbook.streaming.job import Landing

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from keelbook.sources.schemas import PORT_FEES
+from keelbook.schemas import PORT_FEES
 
 
 def voyage(voyage_id: str | None, **changes) -> dict:
