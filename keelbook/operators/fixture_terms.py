@@ -144,7 +144,7 @@ def extract_terms(messages: DataFrame, fleet: FleetNaming) -> DataFrame:
         }
     )
     return named.select(
-        "line_no",
+        "byte_offset",
         "message_id",
         "kind",
         F.upper(trimmed("voyage_ref")).alias("voyage_ref"),

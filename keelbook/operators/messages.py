@@ -68,8 +68,11 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("NOT is_message").select("line_no", "raw_line")
 
 
-def link_to_voyages(staged: DataFrame, voyages: DataFrame) -> DataFrame:
-    """For each voyage, the messages and senders that mention its id as a word, in any case."""
+def link_to_voyages(logged: DataFrame, line_numbers: DataFrame, voyages: DataFrame) -> DataFrame:
+    """For each voyage, the messages and senders that mention its id as a word, in any case.
+
+    The texts are searched where they are read. Only the mentions are shuffled.
+    """
     ids = with_values(voyages, "voyage_id").select("voyage_id").distinct()
     words = ids.where(F.col("voyage_id").rlike(rf"^{_TOKEN_CHARACTER}+\z")).withColumn(
         "word", F.upper("voyage_id")
@@ -77,12 +80,12 @@ def link_to_voyages(staged: DataFrame, voyages: DataFrame) -> DataFrame:
     text = F.concat_ws(" ", "subject", "body")
     candidates = F.regexp_extract_all(text, F.lit(_pattern_for(words)), 0)
     mentions = (
-        with_values(staged, "message_id")
+        with_values(logged, "message_id")
         .withColumn("word", F.explode(F.array_distinct(candidates)))
         .withColumn("word", F.upper("word"))
     )
     trail = (
-        lookup(mentions, words, "word", "inner")
+        lookup(mentions.join(line_numbers, "byte_offset"), words, "word", "inner")
         .groupBy("voyage_id")
         .agg(
             F.count_distinct("message_id").alias("messages"),

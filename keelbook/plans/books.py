@@ -118,13 +118,15 @@ class Inputs:
         return tracker.resolve_imo(filled, self.vessels)
 
     @cached_property
-    def parsed_lines(self) -> DataFrame:
-        """The non-blank lines of the broker log, numbered, whether or not they are messages."""
-        return messages.parse_lines(messages.number_lines(self.raw[schemas.BROKER_LINES]))
+    def messages(self) -> DataFrame:
+        """The typed messages of the broker log, by `byte_offset`."""
+        good = messages.parse_lines(self.raw[schemas.BROKER_LINES]).where("is_message")
+        return staging.typed(good.drop("raw_line", "is_message"), schemas.BROKER_LINES)
 
     @cached_property
-    def messages(self) -> DataFrame:
-        return staging.typed(messages.messages(self.parsed_lines), schemas.BROKER_LINES)
+    def line_numbers(self) -> DataFrame:
+        """The `line_no` of each `byte_offset`, worked out without moving the lines themselves."""
+        return messages.number_lines(self.raw[schemas.BROKER_LINES].select("byte_offset"))
 
 
 class StagedInputs:

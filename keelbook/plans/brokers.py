@@ -14,7 +14,7 @@ def link_broker_messages(
 ) -> DataFrame:
     """Attach the broker messages to the voyages they mention, as an audit trail per fixture."""
     inputs = Inputs(spark, source, settings)
-    return messages.link_to_voyages(inputs.messages, inputs.voyages)
+    return messages.link_to_voyages(inputs.messages, inputs.line_numbers, inputs.voyages)
 
 
 def extract_fixture_terms(
@@ -26,5 +26,6 @@ def extract_fixture_terms(
     """
     inputs = Inputs(spark, source, settings)
     terms = fixture_terms.extract_terms(inputs.messages, settings.fleet)
+    numbered = inputs.line_numbers.join(terms, "byte_offset").drop("byte_offset")
     tolerance = settings.match.quantity_tolerance
-    return fixture_terms.check_terms(terms, inputs.voyages, inputs.invoices, tolerance)
+    return fixture_terms.check_terms(numbered, inputs.voyages, inputs.invoices, tolerance)

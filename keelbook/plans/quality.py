@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from keelbook import schemas
-from keelbook.operators import gates, integrity, messages, reconciliation
+from keelbook.operators import gates, integrity, reconciliation
 from keelbook.plans.books import Books, Inputs
 from keelbook.plans.mart import Mart, draft_mart, inspect_mart
 from keelbook.session import scratch_folder
@@ -41,8 +41,7 @@ def check_staging(spark: SparkSession, source: str, settings: Settings = DEFAULT
         schemas.LAYTIME_STATEMENTS,
     )
     tables = {dataset.name: inputs.typed(dataset) for dataset in datasets}
-    lines = messages.parse_lines(inputs.raw[schemas.BROKER_LINES])
-    tables["broker_lines"] = lines.where("is_message")
+    tables[schemas.BROKER_LINES.name] = inputs.messages
     return gates.staging_gate(tables, settings.gates).checks
 
 

@@ -44,13 +44,16 @@ def csv_records(columns: Sequence[str], content: bytes) -> Iterator[tuple]:
 
     The values of a good record are those of `columns`; a bad one keeps its fields as they came.
     """
+    text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
     try:
-        text = content.decode("utf-8-sig")
+        while text.read(io.DEFAULT_BUFFER_SIZE):
+            pass
     except UnicodeDecodeError:
         yield None, None, "undecodable_file"
         return
-    csv.field_size_limit(max(len(text), csv.field_size_limit()))
-    records = filter(None, csv.reader(io.StringIO(text, newline="")))
+    text.seek(0)
+    csv.field_size_limit(max(len(content), csv.field_size_limit()))
+    records = filter(None, csv.reader(text))
     header = next(records, [])
     places = {label.strip(): place for place, label in enumerate(header)}
     wanted = [places.get(name) for name in columns]

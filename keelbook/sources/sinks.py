@@ -1,11 +1,10 @@
-"""Writers that hand back what they wrote, so that later steps build on the files."""
+"""Writing Parquet, CSV and JSON Lines, and reading back what was written."""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from keelbook.schemas import BROKER_LINES, CLEANED_SCHEMAS
@@ -69,9 +68,7 @@ def read_cleaned(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def set_aside(rows: DataFrame, path: str, description: str) -> int:
     """Write rows that need someone's attention, log where they are, and return their count."""
-    written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
-    count = written.get["rows"]
+    count = write_parquet(rows, path).count()
     if count:
         log.warning("%d %s: see %s", count, description, path)
     return count
