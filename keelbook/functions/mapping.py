@@ -1,4 +1,4 @@
-"""Fixed tables and fixed sets of rows, written as expressions so that they need no join."""
+"""Fixed tables and fixed sets of rows as expressions, so that they need no join."""
 
 from __future__ import annotations
 
@@ -24,3 +24,8 @@ def record(**fields: object) -> Column:
 def one_row_each(records: Iterable[Column]) -> Column:
     """Expands a row into one row per record, with the records' fields as columns."""
     return F.inline(F.array(*records))
+
+
+def evaluated_once(value: Column) -> Column:
+    """A dear expression as a generated column, which later filters use instead of repeating it."""
+    return F.explode(F.array(value))

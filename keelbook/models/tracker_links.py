@@ -66,7 +66,7 @@ def learn_links(
     stored = run_together(
         positions.sparkSession,
         {
-            "rows": lambda: checkpoint(rows.hint("rebalance")),
+            "rows": lambda: checkpoint(rows.repartition("row_no")),
             "charters": lambda: checkpoint(charters.drop("cp_date")),
         },
     )

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelbook.functions.dates import iso_date
+from keelbook.functions.mapping import evaluated_once
 from keelbook.functions.numbers import parse_number
 from keelbook.functions.text import is_missing, trimmed
 from keelbook.functions.vessel_names import canonical_vessel_name
@@ -112,8 +112,23 @@ _NAMES = ("vessel", "charterer", "cargo_grade", "load_port", "discharge_port")
 _RATES = ("ws_points", "bid_ws_points", "ask_ws_points")
 
 
-def _first_match(cases: list[tuple[Column, Column | str]]) -> Column:
-    return F.coalesce(*[F.when(applies, value) for applies, value in cases])
+def _kind() -> Column:
+    cued = [F.when(F.col("body").rlike(_FLAGS + each.cue), each.kind) for each in WORDINGS]
+    return F.coalesce(*cued)
+
+
+def _stated(term: str) -> Column:
+    """A term's text, read with the pattern of the message's own kind."""
+    readings = [
+        F.when(F.col("kind") == each.kind, F.regexp_extract("body", _FLAGS + each.terms[term], 1))
+        for each in WORDINGS
+        if term in each.terms
+    ]
+    return F.coalesce(*readings)
+
+
+def _settled_name(name: str) -> Column:
+    return F.when(~is_missing(name) & ~F.upper(trimmed(name)).isin(*OPEN_TERMS), trimmed(name))
 
 
 def extract_terms(messages: DataFrame, fleet: FleetNaming) -> DataFrame:
@@ -121,27 +136,11 @@ def extract_terms(messages: DataFrame, fleet: FleetNaming) -> DataFrame:
 
     A counter-offer has a bid and an ask but no agreed `ws_points`.
     """
-    body = F.col("body")
-    kind = _first_match([(body.rlike(_FLAGS + wording.cue), wording.kind) for wording in WORDINGS])
     terms = dict.fromkeys(term for wording in WORDINGS for term in wording.terms)
-    quoted = with_values(messages.withColumn("kind", F.explode(F.array(kind))), "kind").withColumns(
-        {
-            term: _first_match(
-                [
-                    (F.col("kind") == kind, F.regexp_extract(body, _FLAGS + patterns[term], 1))
-                    for kind, _, patterns in WORDINGS
-                    if term in patterns
-                ]
-            )
-            for term in terms
-        }
-    )
-    still_open = rf"(?iU)^\s*+(?:{'|'.join(map(re.escape, OPEN_TERMS))})\s*+\z"
-    named = quoted.withColumns(
-        {
-            name: F.when(~is_missing(name) & ~F.col(name).rlike(still_open), trimmed(name))
-            for name in _NAMES
-        }
+    named = (
+        with_values(messages.withColumn("kind", evaluated_once(_kind())), "kind")
+        .withColumns({term: _stated(term) for term in terms})
+        .withColumns({name: _settled_name(name) for name in _NAMES})
     )
     return named.select(
         "byte_offset",

@@ -9,6 +9,7 @@ make quadratically many pairs. It is searched by sorting instead, with the same
 from __future__ import annotations
 
 import math
+import sys
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ from keelbook.operators.ordering import running_aggregates
 from keelbook.session import checkpoint
 from keelbook.settings import MatchRule
 
+# The most voyages in a block whose pairs are still scored directly.
 MAX_DIRECT_BLOCK = 256
 
 _TEXT_TERMS = ("charterer", "load_port", "discharge_port", "grade")
@@ -46,8 +48,8 @@ def best_matches(
         return _pick_winners(_score_pairs(wanted, offered, block, rule))
     direct = _score_pairs(wanted, lookup(offered, crowded, block, "left_anti"), block, rule)
     searched = _search_sorted(
-        checkpoint(lookup(wanted, crowded, block, "left_semi").hint("rebalance")),
-        checkpoint(lookup(offered, crowded, block, "left_semi").hint("rebalance")),
+        checkpoint(lookup(wanted, crowded, block, "left_semi").repartition("row_no")),
+        checkpoint(lookup(offered, crowded, block, "left_semi").repartition("voyage_row")),
         rule,
     )
     return _pick_winners(stack([direct, searched]))
@@ -176,6 +178,7 @@ def _search_sorted(wanted: DataFrame, offered: DataFrame, rule: MatchRule) -> Da
 
     def agreeing_near(edge: Column) -> Column:
         """The doubles around a computed edge that pass the test as it is really rounded."""
+        edge = F.least(edge, F.lit(sys.float_info.max))
         nearby = F.transform(F.sequence(F.lit(-8), F.lit(8)), lambda n: edge + edge / 2**53 * n)
         return F.filter(nearby, lambda carried: _quantity_agrees(carried, quantity, rule))
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelbook.functions.dates import local_seconds
+from keelbook.functions.mapping import evaluated_once
 from keelbook.functions.numbers import or_zero
 from keelbook.functions.text import trimmed
 from keelbook.operators.keyed import lookup, stack, with_values
@@ -39,10 +40,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     seal = F.xxhash64("line").cast("string")
     wrapped = F.concat(F.lit("["), "line", F.lit(',{"seal":"'), seal, F.lit('"}]'))
     values = F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON)
-    # The one-element explode keeps later filters from being pushed down and parsing again.
-    parsed = with_values(lines.withColumn("line", trimmed("raw_line")), "line").withColumn(
-        "values", F.explode(F.array(values))
-    )
+    filled = with_values(lines.withColumn("line", trimmed("raw_line")), "line")
+    parsed = filled.withColumn("values", evaluated_once(values))
     fields = F.get("values", 0)
     sealed = F.try_element_at(F.get("values", 1), F.lit("seal")) == seal
     absent_keys = F.array_except(F.lit(list(MESSAGE_KEYS.values())), F.map_keys(fields))

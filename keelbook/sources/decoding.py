@@ -20,44 +20,65 @@ from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 
-_ROWS_PER_BATCH = 10_000
+_ROWS_PER_BATCH = 1_000
+
+# A record with the line breaks before it. A quote opens a field only as its first character.
+_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^,\r\n]*+'
+_CSV_RECORD = rf"[\r\n]*+(?!\Z){_CSV_FIELD}(?:,{_CSV_FIELD})*+"
+
 _LAST_SHEET_COLUMN = 16_384
 _ESCAPED_CHARACTER = re.compile("_x(00[0-9A-Fa-f]{2})_")
 
 
 def decode_batches(
-    decode: Callable[[bytes], Iterable[tuple]], schema: pa.Schema, files: Iterator[pa.RecordBatch]
+    decode: Callable[..., Iterable[tuple]], schema: pa.Schema, inputs: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Turn batches of (file number, bytes) into batches of each file's numbered rows."""
+    """Call `decode` on each row's values after its file number, and keep that number with each."""
     rows = (
         (file_no.as_py(), *row)
-        for batch in files
-        for file_no, content in zip(*batch.columns)
-        for row in decode(content.as_py())
+        for batch in inputs
+        for file_no, *values in zip(*batch.columns)
+        for row in decode(*[value.as_py() for value in values])
     )
     while chunk := list(islice(rows, _ROWS_PER_BATCH)):
         yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)
 
 
-def csv_records(columns: Sequence[str], content: bytes) -> Iterator[tuple]:
-    """Yield (record number, values, problem) for each record after the header.
+def csv_pieces(records_per_piece: int, content: bytes) -> Iterator[tuple]:
+    """Cut a CSV file between records into (first record number, text with the header again).
 
-    The values of a good record are those of `columns`; a bad one keeps its fields as they came.
+    Finding the cuts is many times faster than parsing, which can then be shared by many tasks.
+    A file that is not UTF-8 gives one piece without text.
     """
-    text = io.TextIOWrapper(io.BytesIO(content), encoding="utf-8-sig", newline="")
     try:
-        while text.read(io.DEFAULT_BUFFER_SIZE):
-            pass
+        text = content.decode("utf-8-sig")
     except UnicodeDecodeError:
+        yield None, None
+        return
+    if header := re.match(_CSV_RECORD, text):
+        pieces = re.compile(f"(?:{_CSV_RECORD}){{1,{records_per_piece}}}")
+        first_record_no, start = 1, header.end()
+        while piece := pieces.match(text, start):
+            yield first_record_no, header[0] + piece[0]
+            first_record_no, start = first_record_no + records_per_piece, piece.end()
+
+
+def csv_records(
+    columns: Sequence[str], first_record_no: int | None, piece: str | None
+) -> Iterator[tuple]:
+    """Yield (record number, values, problem) for each record of a piece.
+
+    The values of a good record are those of `columns`; a bad one keeps its fields as they came.
+    """
+    if piece is None:
         yield None, None, "undecodable_file"
         return
-    text.seek(0)
-    csv.field_size_limit(max(len(content), csv.field_size_limit()))
-    records = filter(None, csv.reader(text))
-    header = next(records, [])
+    csv.field_size_limit(max(len(piece), csv.field_size_limit()))
+    records = filter(None, csv.reader(io.StringIO(piece, newline="")))
+    header = next(records)
     places = {label.strip(): place for place, label in enumerate(header)}
     wanted = [places.get(name) for name in columns]
-    for number, fields in enumerate(records, start=1):
+    for number, fields in enumerate(records, start=first_record_no):
         if len(fields) == len(header):
             yield number, [None if place is None else fields[place] for place in wanted], None
         else:

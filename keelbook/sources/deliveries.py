@@ -1,7 +1,7 @@
 """Files delivered by port agents and the chartering desk, and the port bills inside them.
 
 A table of deliveries has `file_no`, `file_name` and `file_bytes`. A higher number means a later
-delivery. Work is spread by file; the rows are spread again as soon as they are decoded.
+delivery. Files are very uneven in size, so a CSV file is cut into pieces before it is parsed.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ cloudpickle.register_pickle_by_value(decoding)
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+_RECORDS_PER_PIECE = 1_000
 _BILL_COLUMNS = (*PORT_COSTS.columns, "agent_note")
 _REQUIRED_BILL_COLUMNS = ("port_call_id", "voyage_id", "port_type", "currency")
 
@@ -59,17 +60,19 @@ def read_deliveries(spark: SparkSession, folder: str, pattern: str = "*.{csv,xls
     return as_deliveries(files)
 
 
-def decode_files(
-    deliveries: DataFrame, suffix: str, decode: Callable[[bytes], Iterable[tuple]], columns: str
-) -> DataFrame:
-    """Decode, once, every delivery with the given suffix into `file_no` and `columns`."""
-    schema = StructType.fromDDL(f"file_no bigint, {columns}")
+def files_ending_in(deliveries: DataFrame, suffix: str) -> DataFrame:
+    """The numbers and bytes of the deliveries with a suffix, spread to keep all cores busy."""
     files = deliveries.where(F.col("file_name").endswith(suffix)).select("file_no", "file_bytes")
     cores = deliveries.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        files = files.repartition(cores, "file_no")
+    mostly_idle = files.rdd.getNumPartitions() < cores / 2
+    return files.repartition(cores, "file_no") if mostly_idle else files
+
+
+def decoded(inputs: DataFrame, decode: Callable[..., Iterable[tuple]], columns: str) -> DataFrame:
+    """Apply one of the functions of `decoding` to each row, giving `file_no` and `columns`."""
+    schema = StructType.fromDDL(f"file_no bigint, {columns}")
     task = partial(decoding.decode_batches, decode, to_arrow_schema(schema))
-    return checkpoint(files.mapInArrow(task, schema).hint("rebalance"))
+    return inputs.mapInArrow(task, schema)
 
 
 def delivered_bills(deliveries: DataFrame) -> DeliveredBills:
@@ -78,11 +81,17 @@ def delivered_bills(deliveries: DataFrame) -> DeliveredBills:
     A record is rejected, but keeps its number, if it has more or fewer fields than the header or
     lacks its call id, voyage, port type or currency. A file that is not UTF-8 is rejected whole.
     """
-    records = decode_files(
-        deliveries,
-        ".csv",
-        partial(decoding.csv_records, _BILL_COLUMNS),
-        "record_no bigint, fields array<string>, problem string",
+    pieces = decoded(
+        files_ending_in(deliveries, ".csv"),
+        partial(decoding.csv_pieces, _RECORDS_PER_PIECE),
+        "first_record_no bigint, piece string",
+    )
+    records = checkpoint(
+        decoded(
+            pieces.repartition("file_no", "first_record_no"),
+            partial(decoding.csv_records, _BILL_COLUMNS),
+            "record_no bigint, fields array<string>, problem string",
+        )
     )
     incomplete = F.greatest(*map(is_blank, _REQUIRED_BILL_COLUMNS))
     judged = records.withColumns(

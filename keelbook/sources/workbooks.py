@@ -18,8 +18,9 @@ from keelbook.functions.mapping import one_row_each, record
 from keelbook.functions.text import WHITE_SPACE
 from keelbook.operators.keyed import lookup, with_values
 from keelbook.operators.staging import typed
+from keelbook.session import checkpoint
 from keelbook.sources import decoding
-from keelbook.sources.deliveries import decode_files
+from keelbook.sources.deliveries import decoded, files_ending_in
 
 
 @dataclass(frozen=True)
@@ -94,15 +95,18 @@ def _is_header(sheet: Sheet) -> Column:
 
 
 class Workbooks:
-    """The `.xlsx` files among some deliveries, decoded once and readable in several ways."""
+    """The `.xlsx` files among some deliveries, decoded once and readable in several ways.
+
+    A workbook is a zip archive, which one task must unpack; its rows are spread out at once.
+    """
 
     def __init__(self, deliveries: DataFrame):
-        self._entries = decode_files(
-            deliveries,
-            ".xlsx",
+        entries = decoded(
+            files_ending_in(deliveries, ".xlsx"),
             partial(decoding.workbook_rows, WHITE_SPACE),
             "sheet string, row_no bigint, cells array<string>, error string",
         )
+        self._entries = checkpoint(entries.repartition("file_no", "row_no"))
 
     def rows(self) -> DataFrame:
         """Every non-blank row of every sheet, as trimmed cells from column A onwards."""

@@ -1,5 +1,6 @@
 """Reading and writing files. The damaged files and messages are made up for these tests."""
 
+import random
 from datetime import date
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from keelbook import schemas
 from keelbook.plans import inbox, staging
-from keelbook.sources import workbooks
+from keelbook.sources import decoding, workbooks
 from keelbook.sources.catalog import Sources
 from keelbook.sources.sinks import read_csv, write_csv
 from tests.file_builders import RawCell, csv_bytes, delivery, tracker_bytes, workbook_bytes
@@ -72,6 +73,15 @@ def test_each_csv_delivery_is_bound_by_its_own_header(spark, tmp_path):
     ]
 
 
+def test_cutting_a_csv_file_never_changes_its_records():
+    chance = random.Random(4)
+    for _ in range(5_000):
+        text = "".join(chance.choices(['"', '"', ",", "\n", "\r\n", "\r", "a", " ", "\\"], k=25))
+        whole = list(decoding.csv_records(["a"], 1, text))
+        pieces = decoding.csv_pieces(chance.randint(1, 3), text.encode())
+        assert [row for piece in pieces for row in decoding.csv_records(["a"], *piece)] == whole
+
+
 def test_awkward_bills_survive_delivery_as_csv(spark, awkward, tmp_path):
     bills = read_sources(awkward)["port_costs"]
     content = csv_bytes(sorted(schemas.PORT_COSTS.columns), bills)
