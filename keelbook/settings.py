@@ -57,7 +57,7 @@ class GateLimits:
 
     `allowed_violations` and `expected_counts` are keyed by check name. A cleaning check that is
     not listed allows no violation. A staging or mart check that is listed must observe exactly
-    the given count.
+    the given count. Two amounts that differ by at most `tolerance_usd` count as equal.
     """
 
     allowed_violations: Mapping[str, int] = field(

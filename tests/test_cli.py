@@ -2,11 +2,12 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
-from keelbook import cli
+from keelbook import cli, schemas
 from tests import worked_example
-from tests.support import tuples, write_sources
+from tests.support import arrow_table, tuples, write_sources
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -38,6 +39,21 @@ def test_a_failed_gate_sets_the_exit_status(source, tmp_path, capsys):
     assert "flat_rate_rows" in capsys.readouterr().out
 
 
+def test_unusable_input_is_reported_plainly(tmp_path, caplog):
+    assert cli.main(["top_routes", str(tmp_path / "nowhere")]) == 2
+    assert "nowhere" in caplog.text
+
+
+def test_a_stream_catches_up_and_shows_its_table(tmp_path, capsys):
+    (tmp_path / "demurrage_claims").mkdir()
+    claim = {"voy_ref": "V1", "counterparty": "Acme", "claimed_usd": "100"}
+    claims = arrow_table(schemas.DEMURRAGE_CLAIMS, [claim])
+    pq.write_table(claims, tmp_path / "demurrage_claims/first.parquet")
+    arguments = ["stream_claim_exposure", str(tmp_path), "--target", str(tmp_path / "target")]
+    assert cli.main(arguments) == 0
+    assert "72.0" in capsys.readouterr().out
+
+
 def test_a_misspelt_setting_is_refused(source, tmp_path, capsys):
     settings = tmp_path / "settings.json"
     settings.write_text(json.dumps({"usd_rate": {}}))
