@@ -1,5 +1,8 @@
+"""The entry point of `python -m keelbook` and of spark-submit."""
+
 import sys
 
 from keelbook.cli import main
 
-sys.exit(main())
+if __name__ == "__main__":
+    sys.exit(main())

@@ -1,5 +1,6 @@
-SELECT k.*, t.* EXCLUDE (voyage_id, leg_days), v.imo_number, v.sts_transfer, v.disputed,
-    v.bunker_grade, v.ws_points, v.flat_rate_usd_per_mt, e.est_tce_usd_day AS est_tce
+SELECT leg_id, k.voyage_id, imo_number, charterer_id, cargo_id, origin_port_id, destination_port_id,
+    start_date, end_date, leg_type, sts_transfer, disputed, k.leg_days, bunker_grade, ws_points,
+    flat_rate_usd_per_mt, t.* EXCLUDE (voyage_id, leg_days), est_tce_usd_day AS est_tce
 FROM split_legs k
 JOIN leg_tce t ON t.voyage_id = k.voyage_id
 JOIN accepted_voyages v ON v.voyage_id = k.voyage_id[:-3]

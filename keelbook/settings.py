@@ -18,6 +18,32 @@ SHIP_ALIASES = {
     "Merdian": "Meridian",
 }
 
+# The checks of the cleaning gate, and those of the staging and mart gates.
+CLEANING_CHECKS = {
+    "blank_discharge",
+    "blank_call_port",
+    "blank_laytime_amount",
+    "unreferenced_positions",
+}
+COUNT_CHECKS = {
+    "flat_rate_rows",
+    "message_rows",
+    "claim_rows",
+    "budget_rows",
+    "repeated_invoices",
+    "repeated_statements",
+    "vessel_rows",
+    "charterer_rows",
+    "cargo_rows",
+    "port_rows",
+    "date_rows",
+    "leg_rows",
+    "bad_suffixes",
+    "freight_mismatches",
+    "bunker_mismatches",
+    "port_cost_mismatches",
+}
+
 
 @dataclass(frozen=True)
 class FleetNaming:
@@ -66,6 +92,12 @@ class GateLimits:
     expected_counts: Mapping[str, int] = field(default_factory=dict)
     tolerance_usd: float = 1.0
 
+    def __post_init__(self) -> None:
+        unknown = self.allowed_violations.keys() - CLEANING_CHECKS
+        unknown |= self.expected_counts.keys() - COUNT_CHECKS
+        if unknown:
+            raise ValueError(f"there is no such check: {', '.join(sorted(unknown))}")
+
 
 @dataclass(frozen=True)
 class Settings:

@@ -54,9 +54,10 @@ def test_a_stream_catches_up_and_shows_its_table(tmp_path, capsys):
     assert "72.0" in capsys.readouterr().out
 
 
-def test_a_misspelt_setting_is_refused(source, tmp_path, capsys):
+@pytest.mark.parametrize("changes", [{"typo": {}}, {"gates": {"expected_counts": {"typo": 1}}}])
+def test_a_misspelt_setting_is_refused(source, tmp_path, capsys, changes):
     settings = tmp_path / "settings.json"
-    settings.write_text(json.dumps({"usd_rate": {}}))
+    settings.write_text(json.dumps(changes))
     with pytest.raises(SystemExit):
         cli.main(["voyage_pnl", source, "--settings", str(settings)])
-    assert "usd_rate" in capsys.readouterr().err
+    assert "typo" in capsys.readouterr().err

@@ -67,15 +67,14 @@ def test_each_message_is_kept_once_as_first_logged(harbour):
     cut_off = {"byte_offset": 8, "raw_line": "{"}
     harbour.land(schemas.BROKER_LINES, line(9, "M1", "10:00", subject="resent"), cut_off)
     assert tuples(harbour.run(BrokerMessages).result(), "subject") == [("resent",)]
-    harbour.land(
-        schemas.BROKER_LINES, line(1, " M1", "02:30"), line(2, "M2", "?"), line(3, " ", "10:00")
-    )
+    without_id = line(3, " ", "10:00")
+    harbour.land(schemas.BROKER_LINES, line(1, " M1", "02:30"), line(2, "M2", "?"), without_id)
     job = harbour.crash_and_resume(BrokerMessages)
     assert tuples(job.result(), "message_id", "received_at", "subject", "deliveries") == [
         ("M1", at(2, 30), "hello", 2),
         ("M2", None, "hello", 1),
     ]
-    assert tuples(job.quarantine.read(), "byte_offset") == [(3,), (8,)]
+    assert tuples(job.quarantine.read()) == [(3, without_id["raw_line"]), (8, "{")]
 
 
 def test_a_late_message_unites_two_sessions(harbour):
