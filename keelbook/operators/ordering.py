@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelbook.operators.keyed import stack
-from keelbook.session import checkpoint
+from keelbook.session import checkpoint, shuffle_partitions
 
 
 def number_rows(
@@ -93,10 +93,9 @@ def running_aggregates(
         .orderBy(F.asc_nulls_last("_earlier_slices"), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         stack([sliced, brought_forward])
-        .repartitionById(partitions, "_slice")
+        .repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
         .withColumns({name: fold(name).over(so_far) for name, fold in aggregates.items()})
         .where(F.col("_earlier_slices").isNull())
         .select(*rows.columns)

@@ -60,6 +60,11 @@ def tuned(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session's owner wants a shuffle to feed."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The application's folder under `spark.checkpoint.dir`, which every executor can reach.
 

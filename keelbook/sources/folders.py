@@ -34,6 +34,16 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in storage.listStatus(location))
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It is an error if there is one already."""
+    storage, location = _locate(spark, path)
+    stream = storage.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 class Release(NamedTuple):
     number: int
     folder: str
@@ -80,8 +90,7 @@ class Releases:
             number = latest.number + 1 if (latest := self.latest()) else 1
         folder = f"{self.root}/{_RELEASE_PREFIX}{number:09d}-{uuid.uuid4().hex[:8]}"
         yield folder
-        storage, marker = _locate(self.spark, f"{folder}/{_MARKER}")
-        storage.create(marker, False).close()
+        write_bytes(self.spark, f"{folder}/{_MARKER}", b"")
 
 
 @contextmanager
