@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,7 @@ def per_text(
     result_type = DataType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(result_type))
 
+    @F.arrow_udf(result_type)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch.flatten()
@@ -55,8 +57,7 @@ def per_text(
                 arrays = [pa.array(each, field.type) for each, field in zip(values, arrow_fields)]
                 yield pa.StructArray.from_arrays(arrays, fields=arrow_fields)
 
-    udf = F.arrow_udf(apply, result_type, F.ArrowUDFType.SCALAR_ITER)
-    return udf(F.struct(whole_text(text), *others))
+    return apply(F.struct(whole_text(text), *others))
 
 
 def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
