@@ -1,0 +1,33 @@
+"""Joining a corpus to a table of decisions without moving its texts more than is needed."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from keelbook.operators.keyed import lookup
+
+MAX_BROADCAST_VALUES = 1_000_000
+
+
+def lookup_stored(
+    rows: DataFrame, stored: DataFrame, keys: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """`lookup` in a checkpointed table of fixed-width columns.
+
+    Spark has no true size for a checkpoint, and would shuffle `rows` before it found the table to
+    be small. So the table is counted: up to `MAX_BROADCAST_VALUES` values it is broadcast, and
+    beyond that both sides are shuffled, with hot keys split.
+    """
+    is_small = stored.count() * len(stored.columns) <= MAX_BROADCAST_VALUES
+    return lookup(rows, F.broadcast(stored) if is_small else stored.hint("merge"), keys, how)
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """`name`, lengthened until it is none of the columns of `rows`."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
