@@ -1,7 +1,7 @@
 """Each corpus operator with its production parameters, applied to a folder of Parquet tables.
 
-The folder holds `documents` (doc_id, text, lang, source), `labels` (doc_id, quality, toxic),
-`benchmark` (item_id, text) and `pages` (page_id, url, html).
+The folder holds `documents` (doc_id, text, lang, source), `labels` (doc_id, quality, toxic) and
+`benchmark` (item_id, text).
 """
 
 from __future__ import annotations
@@ -9,12 +9,27 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from keelbook.llm.bottom_k import Similarity
+from keelbook.llm.decontamination import find_contamination
+from keelbook.llm.line_dedup import dedup_lines
+from keelbook.llm.mixing import Recipe, plan_mix
+from keelbook.llm.near_duplicates import near_duplicate_groups
+from keelbook.llm.quality_classifier import fit_quality_model
+from keelbook.llm.quality_rules import judge_documents
+from keelbook.llm.sharding import category, kd_shards, log_size
 from keelbook.llm.token_files import read_token_files, write_token_files
+from keelbook.llm.toxicity import fit_from_document_labels, score_toxicity
+from keelbook.llm.training import is_held_out
 from keelbook.session import scratch_folder, tuned
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT_ID = 2
+MIN_QUALITY = 0.3
+MIN_TOXICITY = 0.5
+SHARDS = 24
+RECIPE = Recipe(weights=(3, 1, 2), budget=1.5, max_epochs=2)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,6 +37,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return tuned(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that models may learn from."""
+    return table(spark, folder, "labels").where(~is_held_out())
+
+
 def through_token_files(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Write token files to a scratch folder, and report each document as read back from them."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -30,6 +50,77 @@ def through_token_files(docs: DataFrame, tokenizer_dir: str | None = None) -> Da
     return read_token_files(docs.sparkSession, target, with_ids=False)
 
 
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's measures, and whether the weighted votes of the quality rules keep it."""
+    return judge_documents(table(spark, folder, "documents"))
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place, length and checksum in the range-coded token files."""
     return through_token_files(table(spark, folder, "documents"))
+
+
+def distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text without the lines that are within one edit of an earlier line of the corpus."""
+    return dedup_lines(table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's calibrated probability of being good, and whether that keeps it."""
+    docs = table(spark, folder, "documents")
+    model = fit_quality_model(docs, training_labels(spark, folder))
+    return _predictions(docs.select("doc_id", model.score(spark).alias("score")), MIN_QUALITY)
+
+
+def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's shard and slot, in shards of equal bytes cut by language, source and size.
+
+    The `law` says what the shards guarantee. Shards of equal bytes are all cut anew when one is
+    added, so no `grown_shard` is promised.
+    """
+    dimensions = [category("lang"), category("source"), log_size()]
+    return kd_shards(table(spark, folder, "documents"), dimensions, shards=SHARDS).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's words go into a mix of one and a half times the corpus."""
+    return plan_mix(table(spark, folder, "documents"), RECIPE)
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document are in benchmark passages, and a digest of their items."""
+    found = find_contamination(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, by 80% similarity of four-word shingles."""
+    return near_duplicate_groups(table(spark, folder, "documents"), Similarity(shingle_words=4))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score and verdict, with the offsets of its offending spans."""
+    docs = table(spark, folder, "documents")
+    model = fit_from_document_labels(docs, training_labels(spark, folder))
+    return _predictions(score_toxicity(docs, model), MIN_TOXICITY)
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    details = scored.columns[2:]
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted, *details)
