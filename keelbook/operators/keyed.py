@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from keelbook.functions.text import quoted
 
+MAX_BROADCAST_VALUES = 1_000_000
+_SALTS = 16
+
 
 def _names(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -70,6 +73,29 @@ def lookup(
     return rows.join(keyed, conditions, how).drop(*aliases.values())
 
 
+def lookup_stored(
+    rows: DataFrame, stored: DataFrame, keys: str | Sequence[str], how: str = "left"
+) -> DataFrame:
+    """`lookup` in a checkpointed table of fixed-width columns.
+
+    Spark has no true size for a checkpoint, and would shuffle `rows` before it found the table to
+    be small. So the table is counted: up to `MAX_BROADCAST_VALUES` values it is broadcast, and
+    beyond that both sides are shuffled, with hot keys split.
+    """
+    is_small = stored.count() * len(stored.columns) <= MAX_BROADCAST_VALUES
+    return lookup(rows, F.broadcast(stored) if is_small else stored.hint("merge"), keys, how)
+
+
+def having_hot_key(rows: DataFrame, wanted: DataFrame, key: str, salt_by: str) -> DataFrame:
+    """The rows whose key is among the few distinct `wanted`, with each key dealt over many tasks.
+
+    Spark sees skew only in compressed bytes, and so can miss a hot key whose rows look alike.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(_SALTS)))
+    every_salt = wanted.select(key, F.explode(F.lit(list(range(_SALTS)))).alias("_salt"))
+    return lookup(salted, every_salt, [key, "_salt"], "left_semi").drop("_salt")
+
+
 def having_key(rows: DataFrame, other: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `other`. Both sides may repeat keys."""
     return lookup(rows, other.select(*_names(keys)).distinct(), keys, "left_semi")
