@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelbook.llm.batches import per_text, whole_text
-from keelbook.llm.joins import unused_name
+from keelbook.llm.columns import unused_name
 from keelbook.operators.keyed import lookup, stack
 from keelbook.session import checkpoint
 

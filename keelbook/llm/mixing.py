@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelbook.llm.joins import lookup_stored, unused_name
+from keelbook.llm.columns import unused_name
+from keelbook.operators.keyed import lookup_stored
 from keelbook.operators.ordering import number_rows, running_aggregates
 from keelbook.session import checkpoint
 

@@ -26,8 +26,7 @@ from pyspark.sql import functions as F
 from keelbook.llm.batches import per_text, whole_text
 from keelbook.llm.bottom_k import SKETCH_FIELDS, Similarity, lowest_linked
 from keelbook.llm.components import connected_components
-from keelbook.llm.joins import lookup_stored
-from keelbook.operators.keyed import lookup, stack
+from keelbook.operators.keyed import lookup, lookup_stored, stack
 from keelbook.session import checkpoint, shuffle_partitions
 
 BLOCK_SHINGLES = 200_000
