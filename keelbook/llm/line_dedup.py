@@ -163,7 +163,9 @@ def _variant_keys(suspects: DataFrame, max_edits: int) -> DataFrame:
     )
 
     def hashed(chunk: Column) -> Column:
-        return F.xxhash64("chunk_no", F.substring(chunk, 1, _CHUNK_CHARS))
+        """Zero for an empty chunk, so that a trailing one leaves the key alone."""
+        own, empty = (F.xxhash64("chunk_no", text) for text in (F.left(chunk, F.lit(_CHUNK_CHARS)), F.lit("")))
+        return own.bitwiseXOR(empty)
 
     in_order = Window.partitionBy("rank", "variant").orderBy("chunk_no")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
