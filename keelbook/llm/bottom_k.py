@@ -98,7 +98,8 @@ class Similarity:
         own = np.split(values, ends[:-1])
 
         def within_reach(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
-            return np.array([own[row].searchsorted(reach[others], "right") for row in rows])
+            counts = [own[row].searchsorted(reach[others], "right") for row in rows]
+            return np.reshape(counts, (len(rows), len(others)))
 
         shared = _overlaps(owners, pd.factorize(values)[0], left, right, len(sizes))
         union = within_reach(left, right) + within_reach(right, left).T - shared
