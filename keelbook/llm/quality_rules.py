@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelbook.llm.batches import per_text
+from keelbook.llm.training import sigmoid
 from keelbook.llm.words import Words, byte_table, pair_codes, utf8_of
 from keelbook.session import checkpoint
 
@@ -49,9 +50,10 @@ _MEASURES = (
 
 # The fit holds one count for each combination of votes.
 _MAX_VOTE_PATTERNS = 1_000_000
-# Until the corpus says otherwise, a rule counts as right in 16 of 20 votes.
-_PRIOR_RIGHT, _PRIOR_VOTES = 16, 20
-_ACCURACY_RANGE = (0.5, 0.99)
+_MAX_ITERATIONS = 200
+# Each rule starts as if it had been tried on ten bad and ten good documents: how many of each it
+# voted against, passed over and voted for.
+_PRIOR_VOTES = np.array([[4.0, 3.0, 3.0], [0.2, 1.8, 8.0]])
 
 
 @dataclass(frozen=True)
@@ -84,15 +86,36 @@ RULES = (
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and how often each rule is right when it votes."""
+    """`rates[r, quality, vote + 1]` is how often rule r gives a vote to bad (0) or good (1) texts.
 
+    With rates for each class, a vote in favour that junk gets just as easily carries no weight.
+    """
+
+    rules: Sequence[Rule]
     good_share: float
-    accuracies: dict[Rule, float]
+    rates: np.ndarray
+
+    @property
+    def accuracies(self) -> dict[str, float]:
+        """How often each rule is right when it votes."""
+        joint = self.rates * [[1 - self.good_share], [self.good_share]]
+        right, wrong = joint[:, 0, 0] + joint[:, 1, 2], joint[:, 1, 0] + joint[:, 0, 2]
+        return {rule.name: share for rule, share in zip(self.rules, (right / (right + wrong)).tolist())}
+
+    @property
+    def prior(self) -> float:
+        return math.log(self.good_share / (1 - self.good_share))
+
+    @property
+    def evidence(self) -> np.ndarray:
+        """What each vote adds to the log odds of being good. Only an objection can lower them."""
+        return np.log(self.rates[:, 1] / self.rates[:, 0]).clip([-np.inf, 0, 0], [0, np.inf, np.inf])
 
     def probability(self) -> Column:
         """The posterior probability that a measured document is good."""
-        evidence = [rule.vote() * _log_odds(right) for rule, right in self.accuracies.items()]
-        return 1 / (1 + F.exp(-sum(evidence, F.lit(_log_odds(self.good_share)))))
+        weights = zip(self.rules, self.evidence.tolist())
+        log_odds = sum((F.get(F.lit(own), rule.vote() + 1) for rule, own in weights), F.lit(self.prior))
+        return 1 / (1 + F.exp(-log_odds))
 
 
 def judge_documents(
@@ -143,23 +166,19 @@ def fit_label_model(measures: DataFrame, rules: Sequence[Rule] = RULES) -> Label
     if math.prod(3 if rule.in_favour else 2 for rule in rules) > _MAX_VOTE_PATTERNS:
         raise ValueError(f"these rules allow over {_MAX_VOTE_PATTERNS} combinations of votes")
     patterns = measures.groupBy(*[rule.vote().alias(rule.name) for rule in rules]).count().collect()
-    table = np.array(sorted(patterns), float).reshape(-1, len(rules) + 1)
-    votes, documents = table[:, :-1], table[:, -1]
-
-    good_share, accuracy = 0.5, np.full(len(rules), _PRIOR_RIGHT / _PRIOR_VOTES)
-    for _ in range(500):
-        good = 1 / (1 + np.exp(-_log_odds(good_share) - votes @ _log_odds(accuracy)))
-        right = (documents * good) @ (votes > 0) + (documents * (1 - good)) @ (votes < 0)
-        estimate = (right + _PRIOR_RIGHT) / (documents @ np.abs(votes) + _PRIOR_VOTES)
-        before, accuracy = accuracy, estimate.clip(*_ACCURACY_RANGE)
-        good_share = (documents @ good + 1) / (documents.sum() + 2)
-        if np.allclose(before, accuracy, rtol=0, atol=1e-9):
+    table = np.array(sorted(patterns), np.int64).reshape(-1, len(rules) + 1)
+    votes, documents = table[:, :-1].T + 1, table[:, -1]
+
+    model = LabelModel(rules, 0.5, np.tile(_PRIOR_VOTES / _PRIOR_VOTES[0].sum(), (len(rules), 1, 1)))
+    for _ in range(_MAX_ITERATIONS):
+        good = sigmoid(model.prior + np.take_along_axis(model.evidence, votes, axis=1).sum(axis=0))
+        classes = documents * (1 - good), documents * good
+        counts = _PRIOR_VOTES + [[np.bincount(own, each, 3) for each in classes] for own in votes]
+        good_share = (classes[1].sum() + 1) / (documents.sum() + 2)
+        before, model = model, LabelModel(rules, good_share, counts / counts.sum(axis=2, keepdims=True))
+        if np.allclose(before.rates, model.rates, rtol=0, atol=1e-8):
             break
-    return LabelModel(float(good_share), dict(zip(rules, accuracy.tolist())))
-
-
-def _log_odds(probability):
-    return np.log(probability / (1 - probability))
+    return model
 
 
 def _measure_slice(texts: pa.Array) -> list[np.ndarray]:
