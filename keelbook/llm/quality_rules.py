@@ -53,7 +53,8 @@ _MAX_VOTE_PATTERNS = 1_000_000
 _MAX_ITERATIONS = 200
 # Each rule starts as if it had been tried on ten bad and ten good documents: how many of each it
 # voted against, passed over and voted for.
-_PRIOR_VOTES = np.array([[4.0, 3.0, 3.0], [0.2, 1.8, 8.0]])
+_TWO_SIDED_PRIOR = [[4, 3, 3], [0.2, 1.8, 8]]
+_ONE_SIDED_PRIOR = [[4, 6, 1e-9], [0.2, 9.8, 1e-9]]
 
 
 @dataclass(frozen=True)
@@ -169,11 +170,12 @@ def fit_label_model(measures: DataFrame, rules: Sequence[Rule] = RULES) -> Label
     table = np.array(sorted(patterns), np.int64).reshape(-1, len(rules) + 1)
     votes, documents = table[:, :-1].T + 1, table[:, -1]
 
-    model = LabelModel(rules, 0.5, np.tile(_PRIOR_VOTES / _PRIOR_VOTES[0].sum(), (len(rules), 1, 1)))
+    prior = np.array([_TWO_SIDED_PRIOR if rule.in_favour else _ONE_SIDED_PRIOR for rule in rules])
+    model = LabelModel(rules, 0.5, prior / prior.sum(axis=2, keepdims=True))
     for _ in range(_MAX_ITERATIONS):
         good = sigmoid(model.prior + np.take_along_axis(model.evidence, votes, axis=1).sum(axis=0))
         classes = documents * (1 - good), documents * good
-        counts = _PRIOR_VOTES + [[np.bincount(own, each, 3) for each in classes] for own in votes]
+        counts = prior + [[np.bincount(own, each, 3) for each in classes] for own in votes]
         good_share = (classes[1].sum() + 1) / (documents.sum() + 2)
         before, model = model, LabelModel(rules, good_share, counts / counts.sum(axis=2, keepdims=True))
         if np.allclose(before.rates, model.rates, rtol=0, atol=1e-8):
