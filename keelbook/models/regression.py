@@ -16,7 +16,6 @@ from keelbook.session import checkpoint
 
 _FOLDS = 5
 _PRIOR_ROWS = 10
-_MIN_ROWS = 30
 _RIDGE = 1e-4
 
 
@@ -41,7 +40,7 @@ class Regression:
     A category enters as its mean label, shrunk towards the overall mean. Those means stay in a
     DataFrame and are joined, so there can be millions of them, and an unseen name counts as
     average. In training, a row sees only the means of the other folds, never its own label.
-    With too little history, the model predicts the history's mean, or else `fallback`.
+    If the labels do not vary the model predicts their value, and without any, `fallback`.
     """
 
     def __init__(
@@ -51,7 +50,6 @@ class Regression:
         self._binary = binary
         history = history.withColumn("_label", label.cast("double")).where("_label IS NOT NULL")
         self._summary = history.agg(
-            F.count("*").alias("_rows"),
             *[
                 F.struct(F.min(value), F.avg(value), F.max(value)).alias(name)
                 for name, value in self._numbers(_label=F.col("_label")).items()
@@ -61,7 +59,7 @@ class Regression:
         self._mean = fallback if mean is None else mean
         self._effects: dict[str, DataFrame] = {}
         self._weights: list[float] = []
-        if self._summary["_rows"] >= _MIN_ROWS and lowest < highest:
+        if lowest != highest:
             self._fit(history)
 
     def predict(self, rows: DataFrame, name: str, decimals: int) -> DataFrame:

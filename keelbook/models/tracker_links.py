@@ -2,9 +2,9 @@
 
 The hand-set rule needs the exact ship and charterer. Here several overlapping keys nominate
 voyages, so a typo in any one term leaves some key intact, and a logistic regression learns how far
-each kind of agreement can be trusted. A key stands for the voyages that share it by their smallest
-and largest cargo, and keys with a quantity reach those in between. So the work stays linear however
-many voyages look alike, and how many do is itself evidence against a link.
+each kind of agreement can be trusted. The voyages that share a key are sorted by cargo, and a row
+is offered those next to its own quantity. So any voyage can be reached, the work stays linear
+however many look alike, and how many do is itself evidence against a link.
 """
 
 from __future__ import annotations
@@ -14,24 +14,22 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelbook.functions.mapping import record
+from keelbook.functions.mapping import one_row_each, record
 from keelbook.models.regression import Features, Regression
-from keelbook.operators.keyed import first_per_key, lookup, with_values
+from keelbook.operators.keyed import first_per_key, having_key, lookup, stack, with_values
+from keelbook.operators.ordering import running_aggregates
 from keelbook.session import checkpoint, run_together
 
 _NAMES = ("charterer", "load", "discharge", "grade")
 _KEYS = (
-    ("ship", "charterer", "tonnes"),
-    ("ship", *_NAMES, "kilotonnes"),
     ("ship", *_NAMES),
     ("ship", "charterer", "load"),
     ("ship", "charterer", "discharge"),
     ("ship", "charterer", "grade"),
     ("ship", "load", "discharge"),
-    ("ship_stem", "charterer", "load", "discharge"),
-    ("ship_stem", "charterer", "load", "grade"),
-    ("ship_stem", "charterer", "discharge", "grade"),
-    (*_NAMES, "kilotonnes"),
+    ("charterer", "load", "discharge"),
+    ("charterer", "load", "grade"),
+    ("charterer", "discharge", "grade"),
     _NAMES,
 )
 
@@ -89,16 +87,14 @@ def learn_links(
 
 
 def _terms(vessel: str, discharge: str, grade: str, tonnes: str) -> Column:
-    """A fixture's terms in lower case. The stem of a ship's name survives most typos."""
+    """A fixture's terms in lower case."""
     return record(
         ship=F.lower(vessel),
-        ship_stem=F.substring(F.substring_index(F.lower(vessel), " ", -1), 1, 4),
         charterer=F.lower("charterer"),
         load=F.lower("load_port"),
         discharge=F.lower(discharge),
         grade=F.lower(grade),
         tonnes=F.col(tonnes),
-        kilotonnes=F.rint(F.col(tonnes) / 1000),
     )
 
 
@@ -114,17 +110,36 @@ def _keyed(side: DataFrame, terms: str) -> DataFrame:
     return with_values(side.withColumn("key", F.explode(F.array(*keys))), "key")
 
 
+def _nearest_cargoes(rows: DataFrame, charters: DataFrame) -> DataFrame:
+    """For each row and key, the key's voyages with the next lower and the next higher quantity.
+
+    Both sides are sorted together, upwards and downwards, and a running maximum carries the last
+    voyage passed to each row. A missing quantity sorts as zero; of equal cargoes the first counts.
+    """
+
+    def stops(side: DataFrame, terms: str, own_key: str) -> DataFrame:
+        tonnes = F.coalesce(f"{terms}.tonnes", F.lit(0.0))
+        both_ways = [record(upwards=True, stop=tonnes), record(upwards=False, stop=0 - tonnes)]
+        return side.select("key", own_key, one_row_each(both_ways))
+
+    asked = _keyed(rows, "ours")
+    offered = stops(having_key(_keyed(charters, "theirs"), asked, "key"), "theirs", "voyage_row")
+    passed = F.struct("stop", -F.col("voyage_row"), "voyage_row")
+    # A voyage has no `row_no`, so it sorts before a tracker row with the same quantity.
+    searched = running_aggregates(
+        stack([offered.withColumn("passed", passed), stops(asked, "ours", "row_no")]),
+        groups=["key", "upwards"],
+        order=["stop", "row_no", "voyage_row"],
+        aggregates={"passed": F.max},
+    )
+    return with_values(searched, "row_no", "passed").select("key", "row_no", "passed.voyage_row")
+
+
 def _nominees(rows: DataFrame, charters: DataFrame) -> DataFrame:
     """Each row with each voyage that its keys nominate, and how far their quantities lie apart."""
-    cargo = F.struct("theirs.tonnes", "voyage_row")
-    index = (
-        _keyed(charters, "theirs")
-        .groupBy("key")
-        .agg(F.array(F.min(cargo), F.max(cargo)).alias("ends"), F.count("*").alias("lookalikes"))
-    )
+    crowds = _keyed(charters, "theirs").groupBy("key").agg(F.count("*").alias("lookalikes"))
     nominations = (
-        lookup(_keyed(rows, "ours"), index, "key", "inner")
-        .withColumn("voyage_row", F.explode(F.array_distinct("ends.voyage_row")))
+        lookup(_nearest_cargoes(rows, charters), crowds, "key", "inner")
         .groupBy("row_no", "voyage_row")
         .agg(F.min("lookalikes").alias("lookalikes"))
     )
@@ -148,7 +163,7 @@ def _evidence() -> Features:
     tests = {
         "same_ship": ours["ship"] == theirs["ship"],
         "similar_ship": F.levenshtein(ours["ship"], theirs["ship"], 3) >= 0,
-        "same_stem": ours["ship_stem"] == theirs["ship_stem"],
+        "mistyped_ship": F.levenshtein(ours["ship"], theirs["ship"], 1) >= 0,
         **{f"same_{name}": ours[name] == theirs[name] for name in _NAMES},
         **{f"other_{name}": ours[name] != theirs[name] for name in ("charterer", "grade")},
         "same_tonnes": gap == 0,

@@ -3,7 +3,9 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from keelbook.models.regression import Features, Regression
 from keelbook.plans import learning
 from keelbook.plans.sql import reference_sql
 from tests import worked_example
@@ -99,3 +101,33 @@ def test_without_history_claims_get_the_flat_rate(spark, tmp_path):
     source = write_sources(tmp_path, worked_example.tables())
     claims = learning.learn_claim_recovery(spark, source, cutoff=date(2020, 1, 1))
     assert tuples(claims) == [("V000002", 10_000, None, 0.72)]
+
+
+def test_a_short_history_is_still_learned_from(spark):
+    history = spark.createDataFrame([(0.0, 1.0), (1.0, 3.0), (2.0, 5.0)], "x double, y double")
+    model = Regression(history, F.col("y"), Features({"x": F.col("x")}), binary=False, fallback=0)
+    assert tuples(model.predict(history, "predicted", 2), "predicted") == [(1,), (3,), (5,)]
+
+
+def test_any_one_of_many_like_voyages_can_be_linked(spark, tmp_path):
+    """Ships with three voyages that differ only in their cargo, and one with ten thousand."""
+    cargoes = {f"Tarn Ship{n}": [80_000, 100_000, 120_000] for n in range(30)}
+    cargoes["Tarn Tbn"] = range(50_000, 250_000, 20)
+    voyages = [
+        worked_example.voyage(f"{ship}/{tonnes}", vessel_name=ship, cargo_qty_mt=float(tonnes))
+        for ship, own in cargoes.items()
+        for tonnes in own
+    ]
+    referenced = [
+        worked_example.position(
+            vessel=row["vessel_name"], qty_mt=str(row["cargo_qty_mt"] + 3), voy_ref=row["voyage_id"]
+        )
+        for row in voyages[3:90] + voyages[90::100]
+    ]
+    asked = [
+        worked_example.position(vessel="Tarn Ship0", qty_mt="101,000"),
+        worked_example.position(vessel="Tarn Tbn", qty_mt="151,243"),
+    ]
+    source = write_sources(tmp_path, {"voyages": voyages, "open_positions": asked + referenced})
+    links = learning.learn_tracker_matching(spark, source)
+    assert tuples(links) == [(1, None, "Tarn Ship0/100000"), (2, None, "Tarn Tbn/151240")]
