@@ -12,7 +12,7 @@ from keelbook.functions.mapping import evaluated_once
 from keelbook.functions.numbers import parse_number
 from keelbook.functions.text import is_missing, trimmed
 from keelbook.functions.vessel_names import canonical_vessel_name
-from keelbook.operators.keyed import first_per_key, last_per_key, lookup, with_values
+from keelbook.operators.keyed import first_per_key, last_per_key, lookup
 from keelbook.settings import FleetNaming
 
 
@@ -28,13 +28,15 @@ _AMOUNT = r"([0-9][0-9,]*+(?:\.[0-9]++)?)"
 _DAY = r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
 _POINTS = rf"\bws?\h*+{_AMOUNT}"
 _REFERENCE = r"\bref\b[:.\h]*+([a-z]*+[0-9][a-z0-9]*+)"
+_VOYAGE_ID = r"\b(v[0-9]{6,}+)\b"
+_FIXED = "fixed (?:to|with)"
 
 
 def _field(label: str, value: str = r"(\V++)") -> str:
     return rf"^\h*+(?:{label})\h*+:\h*+{value}"
 
 
-# From the firmest kind to the loosest; the first whose cue is in the body applies.
+# From the firmest kind to the loosest; the first whose cue is in a passage applies.
 WORDINGS = (
     Wording(
         "recap",
@@ -53,11 +55,11 @@ WORDINGS = (
     ),
     Wording(
         "fixed",
-        cue=r"\hfixed to\h",
+        cue=rf"\b{_FIXED}\h",
         terms={
             "voyage_ref": _REFERENCE,
-            "vessel": r"^(\V*?)\hfixed to\h",
-            "charterer": r"\hfixed to\h(\V*?),\h*+[0-9][0-9,.]*+\h*+mt\b",
+            "vessel": rf"^(\V*?)\h{_FIXED}\h",
+            "charterer": rf"\b{_FIXED}\h(\V*?),\h*+[0-9][0-9,.]*+\h*+mt\b",
             "tonnes": rf",\h++{_AMOUNT}\h*+mt\b",
             "cargo_grade": r"[0-9]\h*+mt\h([^,\v]*+),",
             "load_port": r"[0-9]\h*+mt\h[^,\v]*+,(\V*?)\h/\h",
@@ -68,11 +70,11 @@ WORDINGS = (
     ),
     Wording(
         "on_subs",
-        cue=r"\hon subs\h",
+        cue=r"\bon subs\h",
         terms={
             "voyage_ref": _REFERENCE,
             "charterer": r"^(\V*?)\hon subs\h",
-            "vessel": r"\hon subs\h(\V*?)\h[0-9][0-9,.]*+\h*+kt\b",
+            "vessel": r"\bon subs\h(\V*?)\h[0-9][0-9,.]*+\h*+kt\b",
             "kilotonnes": rf"\h{_AMOUNT}\h*+kt\b",
             "load_port": r"[0-9]\h*+kt\h([^-\v]*+)-",
             "discharge_port": r"[0-9]\h*+kt\h[^-\v]*+-(\V*?)\hoff\h",
@@ -107,22 +109,37 @@ WORDINGS = (
 # What brokers write for a term that is still open: to be named, advised or confirmed.
 OPEN_TERMS = ("TBN", "TBA", "TBC")
 
+UNRECOGNISED = "unrecognised"
+
 _FLAGS = "(?im)"
 _NAMES = ("vessel", "charterer", "cargo_grade", "load_port", "discharge_port")
 _RATES = ("ws_points", "bid_ws_points", "ask_ws_points")
 
 
+def _passages(text: str) -> Column:
+    """The parts of a text that each hold one cue.
+
+    A part starts at the line of its cue and runs on over lines without one. Within a line, the
+    next starts after a sentence that ends in a figure, unless that next one is just a reference.
+    """
+    cue = "|".join(wording.cue for wording in WORDINGS)
+    sentence_end = r"(?<=[0-9][.;])\h++(?!(?:our\h++)?ref\b)"
+    start = rf"(?:\R|{sentence_end})(?=(?:(?!{sentence_end}|{cue})\V)*+(?:{cue}))"
+    parts = F.split(F.coalesce(text, F.lit("")), _FLAGS + start)
+    return F.filter(parts, lambda part: part.rlike(_FLAGS + cue))
+
+
 def _kind() -> Column:
-    cued = [F.when(F.col("body").rlike(_FLAGS + each.cue), each.kind) for each in WORDINGS]
-    return F.coalesce(*cued)
+    cued = [F.when(F.col("passage").rlike(_FLAGS + each.cue), each.kind) for each in WORDINGS]
+    return F.coalesce(*cued, F.lit(UNRECOGNISED))
 
 
 def _stated(term: str) -> Column:
-    """A term's text, read with the pattern of the message's own kind."""
+    """A term's text, read with the pattern of the passage's own kind."""
     readings = [
-        F.when(F.col("kind") == each.kind, F.regexp_extract("body", _FLAGS + each.terms[term], 1))
-        for each in WORDINGS
-        if term in each.terms
+        F.when(F.col("kind") == kind, F.regexp_extract("passage", _FLAGS + patterns[term], 1))
+        for kind, _, patterns in WORDINGS
+        if term in patterns
     ]
     return F.coalesce(*readings)
 
@@ -132,21 +149,36 @@ def _settled_name(name: str) -> Column:
 
 
 def extract_terms(messages: DataFrame, fleet: FleetNaming) -> DataFrame:
-    """One row per message in a known wording, with the terms that it states.
+    """One row per fixture in each message, numbered by `fixture_no`, with the terms it states.
 
+    The subject is read if the body holds no fixture, and a voyage id in it stands for a first
+    fixture's missing reference. A message in no known wording gives one `unrecognised` row.
     A counter-offer has a bid and an ask but no agreed `ws_points`.
     """
     terms = dict.fromkeys(term for wording in WORDINGS for term in wording.terms)
+    passages = F.when(F.size("in_body") > 0, F.col("in_body")).otherwise(_passages("subject"))
+    in_subject = F.when(
+        F.col("fixture_no") == 1, F.regexp_substr("subject", F.lit(_FLAGS + _VOYAGE_ID))
+    )
     named = (
-        with_values(messages.withColumn("kind", evaluated_once(_kind())), "kind")
+        messages.withColumn("in_body", evaluated_once(_passages("body")))
+        .select(
+            "byte_offset",
+            "message_id",
+            "subject",
+            F.posexplode_outer(passages).alias("place", "passage"),
+        )
+        .withColumn("fixture_no", F.coalesce("place", F.lit(0)) + 1)
+        .withColumn("kind", evaluated_once(_kind()))
         .withColumns({term: _stated(term) for term in terms})
         .withColumns({name: _settled_name(name) for name in _NAMES})
     )
     return named.select(
         "byte_offset",
         "message_id",
+        "fixture_no",
         "kind",
-        F.upper(trimmed("voyage_ref")).alias("voyage_ref"),
+        F.upper(F.coalesce(trimmed("voyage_ref"), in_subject)).alias("voyage_ref"),
         canonical_vessel_name("vessel", fleet).alias("vessel"),
         "charterer",
         "cargo_grade",
@@ -164,8 +196,8 @@ def check_terms(
     """Compare stated terms with the voyage that the message refers to, and its last invoice.
 
     Adds `differences`, the terms on which both sides have a value and disagree, and `outcome`:
-    `agrees`, `differs`, `unknown_voyage` or `no_reference`. Names are compared in any case, and a
-    date agrees if it lies in the agreed loading window or is the actual day of loading.
+    `agrees`, `differs`, `unknown_voyage`, `no_reference` or `unrecognised`. Names are compared in
+    any case, and a date agrees if it lies in the agreed loading window or is the day of loading.
     """
     charters = voyages.selectExpr(
         "voyage_id",
@@ -197,7 +229,8 @@ def check_terms(
     }
     differences = F.concat_ws(",", *[F.when(test, name) for name, test in disagreements.items()])
     outcome = (
-        F.when(F.col("voyage_ref").isNull(), "no_reference")
+        F.when(F.col("kind") == UNRECOGNISED, UNRECOGNISED)
+        .when(F.col("voyage_ref").isNull(), "no_reference")
         .when(F.col("booked").isNull(), "unknown_voyage")
         .when(F.col("differences").isNull(), "agrees")
         .otherwise("differs")

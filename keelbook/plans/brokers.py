@@ -22,7 +22,8 @@ def extract_fixture_terms(
 ) -> DataFrame:
     """Read ship, charterer, cargo, ports and rate out of broker messages, and check them.
 
-    Each message that refers to a voyage is compared with that voyage and its last invoice.
+    Every message gives a row for each fixture in it, or one that says it was not understood.
+    A fixture that refers to a voyage is compared with that voyage and its last invoice.
     """
     inputs = Inputs(spark, source, settings)
     terms = fixture_terms.extract_terms(inputs.messages, settings.fleet)

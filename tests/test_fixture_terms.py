@@ -21,14 +21,40 @@ BODIES = [
 ]
 
 
-def test_each_wording(spark, tmp_path):
-    envelope = {"message_id": "M", "received_at": None, "from": None, "subject": None}
+def extracted(spark, folder, messages):
+    envelope = {"message_id": "M", "received_at": None, "from": None}
     lines = [
-        {"byte_offset": n, "raw_line": json.dumps({**envelope, "body": body})}
-        for n, body in enumerate(BODIES)
+        {"byte_offset": n, "raw_line": json.dumps({**envelope, "subject": subject, "body": body})}
+        for n, (subject, body) in enumerate(messages)
+    ]
+    source = write_sources(folder, {**worked_example.tables(), "broker_lines": lines})
+    return extract_fixture_terms(spark, source)
+
+
+def test_every_fixture_of_a_message_and_its_subject_are_read(spark, tmp_path):
+    fixed = "APX fixed with Acme, 100,000 mt Light, Alpha / Beta, laycan 2023-01-20, WS {}."
+    right, wrong = (f"{fixed.format(points)} Our ref V000001." for points in (150, 99))
+    messages = [
+        (None, f"{right}\nalso\n{wrong}"),
+        (None, f"{right} {wrong}"),
+        ("RE: v000001", fixed.format(150)),
+        (right, "see subject"),
+        (None, right.removeprefix("APX ")),
+        (None, f"{BODIES[0]}\n{BODIES[0].replace('WS150', 'WS99')}"),
+    ]
+    terms = extracted(spark, tmp_path, messages)
+    assert tuples(terms.where("outcome = 'agrees'"), "line_no", "fixture_no") == [
+        (line_no, 1) for line_no in range(1, 7)
     ]
-    source = write_sources(tmp_path, {**worked_example.tables(), "broker_lines": lines})
-    terms = extract_fixture_terms(spark, source)
+    assert tuples(terms.where("outcome != 'agrees'"), "line_no", "fixture_no", "differences") == [
+        (line_no, 2, "ws_points") for line_no in (1, 2, 6)
+    ]
+
+
+def test_each_wording(spark, tmp_path):
+    everything = extracted(spark, tmp_path, [(None, body) for body in BODIES])
+    assert tuples(everything.where("outcome = 'unrecognised'"), "line_no") == [(6,), (7,)]
+    terms = everything.where("outcome != 'unrecognised'")
     assert tuples(terms, "line_no", "vessel", "charterer", "load_port", "discharge_port") == [
         (1, "Tarn Apex", "ACME", "Alpha", "Beta"),
         (2, "Tarn Apex", "Oil, Ltd", "Alpha, Outer", "Beta"),
