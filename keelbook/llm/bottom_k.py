@@ -111,7 +111,8 @@ def _overlaps(
 ) -> np.ndarray:
     """The intersection sizes of the sets `left` with the sets `right`, as a matrix product."""
     is_shared = np.bincount(members) > 1
-    owners, columns = owners[is_shared[members]], (np.cumsum(is_shared) - 1)[members[is_shared[members]]]
+    counted = is_shared[members]
+    owners, columns = owners[counted], (np.cumsum(is_shared) - 1)[members[counted]]
     shared = np.zeros((len(left), len(right)), np.int64)
     n_columns = int(is_shared.sum())
     for first in range(0, n_columns, _MATRIX_COLUMNS):

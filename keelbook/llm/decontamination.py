@@ -124,7 +124,9 @@ def _scan(items: DataFrame, window: int, *earlier_findings: Column) -> Column:
         automaton = _automaton(passages.value, window)
         known = [None] * len(texts) if earlier is None else earlier.to_pylist()
         encoded = texts.cast(pa.large_binary()).to_pylist()
-        return list(zip(*(_find(automaton, text, more or []) for text, more in zip(encoded, known))))
+        return list(
+            zip(*(_find(automaton, text, more or []) for text, more in zip(encoded, known)))
+        )
 
     return per_text(spark, scan_slice, _FINDING, "text", *earlier_findings)
 
@@ -162,7 +164,9 @@ def _find(automaton: ahocorasick.Automaton, text: bytes, earlier: list[dict]) ->
         runs += [(end - length, length) for end, (_, (length, _)) in zip(ends, matches)]
         item_ids.update(*{holders for _, (_, holders) in matches})
     places = [word.span() for word in _WORD.finditer(text.decode())] if runs else []
-    spans = [(first, end - first, places[first][0], places[end - 1][1]) for first, end in _merged(runs)]
+    spans = [
+        (first, end - first, places[first][0], places[end - 1][1]) for first, end in _merged(runs)
+    ]
     return len(words), sorted(item_ids), spans
 
 

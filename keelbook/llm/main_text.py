@@ -98,9 +98,9 @@ def _examples(htmls: pa.Array, main_texts: pa.Array) -> list[pa.Array]:
             in_article[leaves[start : start + length]] = True
 
     held = trees.below(in_article)
-    holds_all = (held == trees.of_page(in_article)) & ~trees.is_text
+    holds_all = (held > 0) & (held == trees.of_page(in_article)) & ~trees.is_text
     is_frame = (trees.below(holds_all) > 1) | (trees.depths == 0) & (held == 0)
-    states = np.select([is_frame & ((held > 0) | (trees.depths == 0)), held > 0], [_FRAME, _ARTICLE], _BOILERPLATE)
+    states = np.select([is_frame, held > 0], [_FRAME, _ARTICLE], _BOILERPLATE)
     features = trees.forest().features
     per_node = (trees.parents - trees.bounds[trees.page], trees.depths, states)
     return [

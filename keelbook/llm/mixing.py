@@ -112,7 +112,9 @@ def _copies(recipe: Recipe, whole_epochs: str, last_draw: str) -> Column:
 
 def _sized(docs: DataFrame) -> DataFrame:
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("long")
-    return checkpoint(docs.select("doc_id", "source", _source_key().alias("source_key"), size.alias("size")))
+    return checkpoint(
+        docs.select("doc_id", "source", _source_key().alias("source_key"), size.alias("size"))
+    )
 
 
 def _weighted(sources: DataFrame, weights: Mapping | Sequence) -> DataFrame:

@@ -71,7 +71,9 @@ def _sketches_and_roots(
 ) -> tuple[DataFrame, DataFrame]:
     """Every row's sketch, and doc_id and `root` of each document that has an earlier duplicate."""
     texts = docs.select(
-        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), whole_text().alias("text")
+        F.col("doc_id").cast("long"),
+        F.xxhash64("text").alias("text_hash"),
+        whole_text().alias("text"),
     )
     sketch = per_text(docs.sparkSession, similarity.sketch, SKETCH_FIELDS)
     sketches = checkpoint(texts.withColumn("all", sketch).select(*_VERSION, "all.*"))
@@ -82,10 +84,11 @@ def _sketches_and_roots(
     lists = checkpoint(_inverted_lists(distinct_sketches, similarity))
     homes = lists.groupBy("doc_id").agg(F.min("head").alias("home"))
     homes = checkpoint(homes.join(originals, "doc_id"))
+    listed_texts = lookup_stored(texts, homes, _VERSION, "left_semi").dropDuplicates(["doc_id"])
     candidates = checkpoint(
         lookup_stored(sketches, homes, _VERSION, "inner")
         .dropDuplicates(["doc_id"])
-        .join(lookup_stored(texts, homes, _VERSION, "left_semi").dropDuplicates(["doc_id"]), "doc_id")
+        .join(listed_texts, "doc_id")
         .select("doc_id", "home", "n_shingles", "sketch", "text")
     )
 
@@ -102,7 +105,9 @@ def _with_originals(sketches: DataFrame) -> DataFrame:
     documents = (
         sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
         .groupBy("doc_id")
-        .agg(F.max("text_hash").alias("text_hash"), F.max_by("set_digest", "text_hash").alias("set"))
+        .agg(
+            F.max("text_hash").alias("text_hash"), F.max_by("set_digest", "text_hash").alias("set")
+        )
     )
     originals = documents.groupBy("set").agg(F.min("doc_id").alias("original"))
     return lookup(documents, originals, "set").drop("set")
@@ -151,8 +156,11 @@ class _Blocks:
         """Links between every block of a crowded home and that home's first block."""
         crowded = self._blocks_per("home", self.candidates).where("blocks > 1")
         seated = crowded.select(
-            F.col("home").alias("cell"), F.col("home").alias("other"), _each_block("blocks", "block")
-        ).withColumn("other_block", F.lit(0))
+            F.col("home").alias("cell"),
+            _each_block("blocks", "block"),
+            F.col("home").alias("other"),
+            F.lit(0).alias("other_block"),
+        )
         placed = lookup(self.candidates.select("doc_id", "home"), crowded, "home", "inner")
         return self._compare(placed.withColumnRenamed("home", "cell"), seated)
 
@@ -165,17 +173,19 @@ class _Blocks:
             settled.toDF("doc_id", "root"), "doc_id", "left"
         )
         large = self._blocks_per("root", known).where("blocks > 1")
-        closed = F.isnotnull("blocks")
+        closed, own_cell = F.isnotnull("blocks"), F.xxhash64(F.lit("component"), "root")
         cells = lookup(known, large, "root").select(
             "doc_id",
             "n_shingles",
             closed.alias("closed"),
-            F.when(closed, F.xxhash64(F.lit("component"), "root")).otherwise(F.col("home")).alias("cell"),
+            F.coalesce(F.when(closed, own_cell), "home").alias("cell"),
         )
         placed = checkpoint(lookup(cells, self._blocks_per("cell", cells), "cell"))
 
         met = lists.join(placed, "doc_id").select("value", "cell", "blocks", "closed").distinct()
-        others = met.select("value", F.col("cell").alias("other"), F.col("blocks").alias("other_blocks"))
+        others = met.select(
+            "value", F.col("cell").alias("other"), F.col("blocks").alias("other_blocks")
+        )
         once = F.expr("cell < other OR cell = other AND NOT closed")
         block_pairs = (
             lookup(met, others, "value", "inner", where=once)

@@ -64,7 +64,8 @@ def _naming(attributes: list[tuple[str, str | None]]) -> int:
     given = {name: value or "" for name, value in attributes}
     names = " ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop"))
     words = {word.lower() for word in _NAME_WORD.findall(names)}
-    if words & _FURNITURE_WORDS or "hidden" in given or _HIDING_STYLE.search(given.get("style", "")):
+    is_hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style", ""))
+    if is_hidden or words & _FURNITURE_WORDS:
         return _NAMED_FURNITURE
     if "header" in words:
         return _NAMED_HEADER
@@ -72,7 +73,7 @@ def _naming(attributes: list[tuple[str, str | None]]) -> int:
 
 
 class _TreeBuilder(HTMLParser):
-    """Appends a page's nodes, in page order, as (parent, depth, kind, naming, linked characters)."""
+    """Appends a page's nodes in order, as (parent, depth, kind, naming, linked characters)."""
 
     def __init__(self, nodes: list[tuple], texts: list[str]):
         super().__init__()
@@ -164,7 +165,7 @@ class PageTrees:
         self.texts: list[str] = []
         for html in pages:
             builder = _TreeBuilder(nodes, self.texts)
-            builder.feed(html.removeprefix("﻿"))
+            builder.feed(html.removeprefix("\ufeff"))
             builder.close()
         self.parents, self.depths, self.kinds, self.naming, self.linked = np.array(nodes).T
         self.bounds = np.append(np.flatnonzero(self.depths == 0), len(nodes))
@@ -198,7 +199,7 @@ class PageTrees:
         return ["\n\n".join([self.texts[leaf] for leaf in own.tolist()]) for own in per_page]
 
     def declared_article(self) -> np.ndarray:
-        """The nodes in a page's one `<article>`, or else its one `<main>`, that are no furniture."""
+        """The nodes in a page's one `<article>`, or else its one `<main>`, less furniture."""
         in_furniture = self.within(self._furniture)
         article, main = (self._is(kind) & ~in_furniture for kind in ("article", "main"))
         landmark = np.where(self.of_page(article) > 0, article, main)
@@ -207,7 +208,7 @@ class PageTrees:
     def forest(self) -> Forest:
         """The trees with each node's features."""
         plain_own = (self.chars - self.linked) * ~self.within(self._furniture)
-        chars, plain, blocks = self.below(self.chars), self.below(plain_own), self.below(self.is_text)
+        chars, plain, blocks = map(self.below, (self.chars, plain_own, self.is_text))
         link_share = self.below(self.linked) / np.maximum(chars, 1)
         ended = self.below(np.array([text.endswith(_SENTENCE_ENDS) for text in self.texts]))
         page_share = plain / np.maximum(self.of_page(plain_own), 1)

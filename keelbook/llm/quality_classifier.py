@@ -40,13 +40,19 @@ class Network:
     def fit(cls, inputs: np.ndarray, labels: np.ndarray, hidden_units: int, seed: int) -> Network:
         random = np.random.default_rng(seed)
         size = inputs.shape[1]
-        weights = random.normal(0, size**-0.5, (size, hidden_units))
         network = cls(
-            np.zeros(size), np.ones(size), weights, np.zeros(hidden_units), np.zeros(hidden_units), np.zeros(1)
+            centre=np.zeros(size),
+            scale=np.ones(size),
+            hidden_weights=random.normal(0, size**-0.5, (size, hidden_units)),
+            hidden_bias=np.zeros(hidden_units),
+            output_weights=np.zeros(hidden_units),
+            output_bias=np.zeros(1),
         )
         if len(labels):
             network.centre, network.scale = inputs.mean(axis=0), inputs.std(axis=0) + 0.01
-            unseen, seen = np.split(random.permutation(len(labels)), [int(_CALIBRATION_SHARE * len(labels))])
+            unseen, seen = np.split(
+                random.permutation(len(labels)), [int(_CALIBRATION_SHARE * len(labels))]
+            )
             network._train(inputs[seen], labels[seen], random)
             network._calibrate(inputs[unseen], labels[unseen])
         return network
@@ -78,7 +84,9 @@ class Network:
     def _calibrate(self, inputs: np.ndarray, labels: np.ndarray) -> None:
         """Choose the likeliest temperature. A prior keeps it near 1 when the rows are few."""
         margins = self._layers(inputs)[-1] * (2 * labels - 1)
-        losses = [np.logaddexp(0, -margins / each).sum() + 4 * np.log(each) ** 2 for each in _TEMPERATURES]
+        losses = [
+            np.logaddexp(0, -margins / each).sum() + 4 * np.log(each) ** 2 for each in _TEMPERATURES
+        ]
         self.temperature = float(_TEMPERATURES[np.argmin(losses)])
 
 
@@ -126,4 +134,6 @@ def fit_quality_model(
     examples = labelled_texts(docs, labels, label, max_examples)
     table = examples.select("doc_id", "label", pooled.alias("pooled")).toArrow().sort_by("doc_id")
     inputs = table["pooled"].combine_chunks().flatten().to_numpy().reshape(-1, vectors.pooled_size)
-    return QualityModel(vectors, Network.fit(inputs, table["label"].to_numpy(), hidden_units, space.seed))
+    return QualityModel(
+        vectors, Network.fit(inputs, table["label"].to_numpy(), hidden_units, space.seed)
+    )

@@ -66,12 +66,16 @@ class Rule:
     in_favour: str | None = None
 
     def vote(self) -> Column:
-        return F.when(F.expr(self.against), -1).when(F.expr(self.in_favour or "false"), 1).otherwise(0)
+        return (
+            F.when(F.expr(self.against), -1).when(F.expr(self.in_favour or "false"), 1).otherwise(0)
+        )
 
 
 RULES = (
     Rule("plain_words", "n_plain_words < 0.6 * n_words", "n_plain_words > 0.8 * n_words"),
-    Rule("function_words", "n_function_words < 0.06 * n_words", "n_function_words > 0.12 * n_words"),
+    Rule(
+        "function_words", "n_function_words < 0.06 * n_words", "n_function_words > 0.12 * n_words"
+    ),
     Rule("variety", "n_distinct_words < 3 * sqrt(n_words)", "n_distinct_words > 5 * sqrt(n_words)"),
     Rule("ended_lines", "n_ended_lines < 0.3 * n_lines", "n_ended_lines > 0.8 * n_lines"),
     Rule("word_length", "word_chars < 3 * n_words OR word_chars > 10 * n_words"),
@@ -101,7 +105,9 @@ class LabelModel:
         """How often each rule is right when it votes."""
         joint = self.rates * [[1 - self.good_share], [self.good_share]]
         right, wrong = joint[:, 0, 0] + joint[:, 1, 2], joint[:, 1, 0] + joint[:, 0, 2]
-        return {rule.name: share for rule, share in zip(self.rules, (right / (right + wrong)).tolist())}
+        return {
+            rule.name: share for rule, share in zip(self.rules, (right / (right + wrong)).tolist())
+        }
 
     @property
     def prior(self) -> float:
@@ -110,12 +116,16 @@ class LabelModel:
     @property
     def evidence(self) -> np.ndarray:
         """What each vote adds to the log odds of being good. Only an objection can lower them."""
-        return np.log(self.rates[:, 1] / self.rates[:, 0]).clip([-np.inf, 0, 0], [0, np.inf, np.inf])
+        return np.log(self.rates[:, 1] / self.rates[:, 0]).clip(
+            [-np.inf, 0, 0], [0, np.inf, np.inf]
+        )
 
     def probability(self) -> Column:
         """The posterior probability that a measured document is good."""
         weights = zip(self.rules, self.evidence.tolist())
-        log_odds = sum((F.get(F.lit(own), rule.vote() + 1) for rule, own in weights), F.lit(self.prior))
+        log_odds = sum(
+            (F.get(F.lit(own), rule.vote() + 1) for rule, own in weights), F.lit(self.prior)
+        )
         return 1 / (1 + F.exp(-log_odds))
 
 
@@ -134,7 +144,8 @@ def judge_documents(
     measures = checkpoint(measure(docs))
     probability = fit_label_model(measures, rules).probability()
     words = F.col("n_words")
-    base_failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * words)
+    repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * words
+    base_failed = (words < MIN_WORDS) | repetitive
     objections = [F.when(rule.vote() < 0, rule.name) for rule in rules]
     leading = ["doc_id", *_MEASURES[:5]]
     return measures.select(
@@ -177,8 +188,9 @@ def fit_label_model(measures: DataFrame, rules: Sequence[Rule] = RULES) -> Label
         classes = documents * (1 - good), documents * good
         counts = prior + [[np.bincount(own, each, 3) for each in classes] for own in votes]
         good_share = (classes[1].sum() + 1) / (documents.sum() + 2)
-        before, model = model, LabelModel(rules, good_share, counts / counts.sum(axis=2, keepdims=True))
-        if np.allclose(before.rates, model.rates, rtol=0, atol=1e-8):
+        before = model.rates
+        model = LabelModel(rules, good_share, counts / counts.sum(axis=2, keepdims=True))
+        if np.allclose(before, model.rates, rtol=0, atol=1e-8):
             break
     return model
 
@@ -191,7 +203,10 @@ def _measure_slice(texts: pa.Array) -> list[np.ndarray]:
     per_entry = {
         "word_chars": pc.utf8_length(words.vocabulary),
         "n_symbols": np.diff(np.searchsorted(symbol_places, entry_bounds)),
-        **{name: pc.match_substring_regex(words.vocabulary, kind) for name, kind in _WORD_KINDS.items()},
+        **{
+            name: pc.match_substring_regex(words.vocabulary, kind)
+            for name, kind in _WORD_KINDS.items()
+        },
     }
     found = {name: words.totals(np.asarray(each)[words.codes]) for name, each in per_entry.items()}
 

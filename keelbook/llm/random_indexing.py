@@ -44,7 +44,9 @@ class IndexSpace:
         hashes = words.hashes(self.seed)
         data, bounds = utf8_of(words.vocabulary)
         first, last = _KIND_OF_BYTE[np.frombuffer(data, np.uint8)[[bounds[:-1], bounds[1:] - 1]]]
-        of_shape = np.random.default_rng(self.seed).integers(self.dimensions, size=(2, len(_KINDS), len(_KINDS)))
+        of_shape = np.random.default_rng(self.seed).integers(
+            self.dimensions, size=(2, len(_KINDS), len(_KINDS))
+        )
         of_word = np.stack([hashes >> 32, hashes >> 48]) % self.dimensions
         places = np.concatenate([of_word.astype(int), of_shape[:, first, last]])
         return (hashes % self.rows).astype(int), places

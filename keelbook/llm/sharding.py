@@ -93,7 +93,9 @@ def kd_shards(
 
     placed = checkpoint(lookup(members.drop(*axes), points.select("point", "shard"), "point"))
     numbered = number_rows(placed, ["doc_id", "text_hash", "row"], "slot", restart_on="shard")
-    return numbered.select("doc_id", "size", "text_crc32", "shard", (F.col("slot") - 1).alias("slot"))
+    return numbered.select(
+        "doc_id", "size", "text_crc32", "shard", (F.col("slot") - 1).alias("slot")
+    )
 
 
 def _finite(dimension: Column) -> Column:

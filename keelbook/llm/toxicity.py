@@ -8,6 +8,7 @@ documents are labelled, the words that earn them their label are worked out firs
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelbook.llm.batches import as_lists, bounds_of, per_text, whole_text
+from keelbook.llm.batches import as_lists, per_text, whole_text
 from keelbook.llm.chain_crf import forward_backward
 from keelbook.llm.training import bounded_sample, labelled_texts
 from keelbook.llm.words import LETTER_OR_DIGIT, Words, utf8_of
@@ -39,7 +40,7 @@ _MIN_BLAME = 0.06
 
 @dataclass(frozen=True)
 class _Tokens:
-    """Words of texts. `features[j, i]` is the index in `names` of feature j of vocabulary entry i."""
+    """`features[j, i]` is the index in `names` of feature j of vocabulary entry i."""
 
     words: Words
     names: pa.Array
@@ -74,7 +75,9 @@ def _char_spans(texts: pa.Array, words: Words, tokens: np.ndarray) -> np.ndarray
     continuations = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 == 0x80)
     text_starts = text_bounds[words.owners[tokens], None]
     spans = words.byte_spans()[tokens]
-    skipped = continuations.searchsorted(text_starts + spans) - continuations.searchsorted(text_starts)
+    skipped = (
+        continuations.searchsorted(text_starts + spans) - continuations.searchsorted(text_starts)
+    )
     return spans - skipped
 
 
@@ -93,14 +96,21 @@ class ToxicityModel:
         known = pc.index_in(_feature_names(words), self.names).fill_null(-1).to_numpy()
         entry_scores = np.append(self.weights, 0)[known].reshape(_N_FEATURES, -1).sum(axis=0)
         is_first = _is_first(words)
-        toxic, _ = forward_backward(entry_scores[words.codes] + self.bias, is_first, self.transitions)
+        toxic, _ = forward_backward(
+            entry_scores[words.codes] + self.bias, is_first, self.transitions
+        )
 
         tagged = np.flatnonzero(toxic >= 0.5)
         opens = np.flatnonzero((np.diff(tagged, prepend=-2) > 1) | is_first[tagged])
         places = _char_spans(texts, words, tagged)
         ends, peaks = (np.maximum.reduceat(each, opens) for each in (places[:, 1], toxic[tagged]))
-        spans = pa.StructArray.from_arrays([places[opens, 0], ends, peaks], ["start", "end", "probability"])
-        return [-np.expm1(-words.totals(toxic**2)), as_lists(spans, tagged[opens].searchsorted(words.bounds))]
+        spans = pa.StructArray.from_arrays(
+            [places[opens, 0], ends, peaks], ["start", "end", "probability"]
+        )
+        return [
+            -np.expm1(-words.totals(toxic**2)),
+            as_lists(spans, tagged[opens].searchsorted(words.bounds)),
+        ]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -120,22 +130,27 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def fit_from_spans(
-    examples: DataFrame, max_examples: int = MAX_EXAMPLES, max_example_chars: int = MAX_EXAMPLE_CHARS
+    examples: DataFrame,
+    max_examples: int = MAX_EXAMPLES,
+    max_example_chars: int = MAX_EXAMPLE_CHARS,
 ) -> ToxicityModel:
     """Train on rows of `text` and `spans`, an array of structs with code point `start` and `end`.
 
     A word is toxic if it starts inside a span. At most `max_examples` rows are drawn, from those of
     at most `max_example_chars` characters. Without any toxic word, the model finds none.
     """
-    short = examples.select(whole_text().alias("text"), "spans").where(F.length("text") <= max_example_chars)
+    short = examples.select(whole_text().alias("text"), "spans").where(
+        F.length("text") <= max_example_chars
+    )
     table = bounded_sample(short, "text", max_examples).toArrow().sort_by("text")
     texts = table["text"].combine_chunks()
     tokens = _Tokens.of(texts)
     starts = _char_spans(texts, tokens.words, np.arange(len(tokens.words.codes)))[:, 0]
     tags = np.zeros(len(starts), np.bool_)
-    for spans, first, last in zip(table["spans"].to_pylist(), tokens.words.bounds, tokens.words.bounds[1:]):
+    for spans, (first, last) in zip(table["spans"].to_pylist(), pairwise(tokens.words.bounds)):
         for span in spans or []:
-            tags[first:last] |= (span["start"] <= starts[first:last]) & (starts[first:last] < span["end"])
+            low, high = first + starts[first:last].searchsorted([span["start"], span["end"]])
+            tags[low:high] = True
     return _train(tokens, tags)
 
 
@@ -167,7 +182,9 @@ def _blamed_words(tokens: _Tokens, is_toxic: np.ndarray) -> np.ndarray:
     """
     words, n_names = tokens.words, len(tokens.names)
     documents, entries = _distinct_pairs(words.owners, words.codes)
-    documents, features = _distinct_pairs(np.tile(documents, _N_FEATURES), tokens.features[:, entries].ravel())
+    documents, features = _distinct_pairs(
+        np.tile(documents, _N_FEATURES), tokens.features[:, entries].ravel()
+    )
     holders = np.bincount(features, minlength=n_names)
     toxic_holders = np.bincount(features[is_toxic[documents]], minlength=n_names)
     is_cue = toxic_holders >= np.maximum(_MIN_CUE_DOCUMENTS, _MIN_CUE_PRECISION * holders)
@@ -199,7 +216,9 @@ def _train(tokens: _Tokens, tags: np.ndarray) -> ToxicityModel:
         run = slice(first, first + _TOKENS_PER_STEP)
         features, wanted = tokens.features[:, tokens.words.codes[run]], tags[run]
         begins = np.append(True, is_first[run][1:])
-        toxic, expected = forward_backward(weights[features].sum(axis=0) + bias, begins, transitions)
+        toxic, expected = forward_backward(
+            weights[features].sum(axis=0) + bias, begins, transitions
+        )
 
         present, columns = np.unique(features, return_inverse=True)
         gradient = np.bincount(columns.ravel(), np.tile(wanted - toxic, _N_FEATURES))

@@ -31,8 +31,9 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their results and their own working columns.
-_CLASHING_NAMES = """size score kept key line lines line_no rank shard slot weight target taken copies
-    found spans n_words label root component_id text_hash part all copy whole last row point""".split()
+_CLASHING_NAMES = """
+    size score kept key line lines line_no rank shard slot weight target taken copies found spans
+    n_words label root component_id text_hash part all copy whole last row point""".split()
 
 _SYLLABLES = "ka lo mi ra te su no vi da pe zu bo".split()
 _SHORT_WORDS = "the of and to in a is it".split()
@@ -45,18 +46,38 @@ def prose(seed: int, n_words: int) -> str:
     for place in range(1, n_words + 1):
         long_word = "".join(dice.choices(_SYLLABLES, k=dice.randint(2, 4)))
         word = dice.choice(_SHORT_WORDS) if dice.random() < 0.3 else long_word
-        words.append(word + ("." if place == n_words else ".\n" if place % 33 == 0 else ". " if place % 11 == 0 else " "))
+        words.append(
+            word
+            + (
+                "."
+                if place == n_words
+                else ".\n"
+                if place % 33 == 0
+                else ". "
+                if place % 11 == 0
+                else " "
+            )
+        )
     return "".join(words)
 
 
-def table_of(texts: Iterable[str | None], ids: Sequence | None = None, **columns: Sequence) -> pa.Table:
+def table_of(
+    texts: Iterable[str | None], ids: Sequence | None = None, **columns: Sequence
+) -> pa.Table:
     """A documents table. Ids count from 0 unless given, and columns left out are null."""
     texts = list(texts)
     given = {"doc_id": range(len(texts)) if ids is None else ids, "text": texts, **columns}
-    return pa.table({name: list(given.get(name, [None] * len(texts))) for name in DOCUMENTS.names}, DOCUMENTS)
+    return pa.table(
+        {name: list(given.get(name, [None] * len(texts))) for name in DOCUMENTS.names}, DOCUMENTS
+    )
 
 
-def documents(spark: SparkSession, texts: Iterable[str | None], ids: Sequence | None = None, **columns: Sequence) -> DataFrame:
+def documents(
+    spark: SparkSession,
+    texts: Iterable[str | None],
+    ids: Sequence | None = None,
+    **columns: Sequence,
+) -> DataFrame:
     """`table_of` over several partitions, with extra columns under names that could clash."""
     docs = spark.createDataFrame(table_of(texts, ids, **columns)).repartition(3)
     return docs.withColumns({name: F.lit(f"own {name}") for name in _CLASHING_NAMES})

@@ -82,5 +82,7 @@ def test_dropping_keeps_columns_and_repeated_rows(spark):
 
 def test_empty_tables(spark):
     nothing = spark.createDataFrame([], ITEMS)
-    assert tuples(find_contamination(documents(spark, ["a b"]), nothing)) == [(0, 2, 0, [], [], False)]
+    assert (
+        tuples(find_contamination(documents(spark, ["a b"]), nothing)) == [(0, 2, 0, [], [], False)]
+    )
     assert find_contamination(documents(spark, []), nothing).isEmpty()

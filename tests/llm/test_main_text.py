@@ -20,8 +20,9 @@ def page(seed, article="article", menu="nav", side="aside"):
     paragraphs = "".join(f"<p>{block}</p>" for block in blocks[1:])
     html = (
         f"<body><{menu}><ul><li><a href='/'>Home</a><li><a href='/a'>About</a></ul></{menu}>"
-        f"<{article}><h1>{blocks[0]}</h1><div class='ad'>{prose(-seed, 9)}</div>{paragraphs}</{article}>"
-        f"<div id='comments'><p>{prose(seed + 1000, 60)}</p></div><{side}><p>{prose(seed + 1, 8)}</p></{side}>"
+        f"<{article}><h1>{blocks[0]}</h1><div class='ad'>{prose(-seed, 9)}</div>"
+        f"{paragraphs}</{article}><div id='comments'><p>{prose(seed + 1000, 60)}</p></div>"
+        f"<{side}><p>{prose(seed + 1, 8)}</p></{side}>"
     )
     return html, "\n\n".join(blocks)
 
@@ -29,7 +30,9 @@ def page(seed, article="article", menu="nav", side="aside"):
 @pytest.fixture(scope="module")
 def model(spark):
     labelled = [page(n) if n % 2 else page(n, "div", "div", "div") for n in range(60)]
-    return fit_page_model(spark.createDataFrame([*labelled, (None, None), ("<p>", None)], "html string, text string"))
+    return fit_page_model(
+        spark.createDataFrame([*labelled, (None, None), ("<p>", None)], "html string, text string")
+    )
 
 
 def test_marginals_agree_with_enumerating_all_states():
@@ -41,7 +44,9 @@ def test_marginals_agree_with_enumerating_all_states():
     marginals, pairs = np.zeros((3, 7)), np.zeros((3, 3))
     for states in map(np.array, product(range(3), repeat=7)):
         edges = states[parents[children]], states[children]
-        weight = np.exp((crf.weights @ forest.features)[states, nodes].sum() + crf.pairs[edges].sum())
+        weight = np.exp(
+            (crf.weights @ forest.features)[states, nodes].sum() + crf.pairs[edges].sum()
+        )
         marginals[states, nodes] += weight
         np.add.at(pairs, edges, weight)
     total = marginals[:, 0].sum()
@@ -56,8 +61,14 @@ def test_marginals_agree_with_enumerating_all_states():
         ("<p>a &amp; b&#33; &lt;i&gt;&nbsp;\n c</p>", ["a & b! <i> c"]),
         ("<p><b>un<i>closed<br>tags<p>next", ["unclosed tags", "next"]),
         ("<title>t</title><script>x = '</p>'</script><style>p{}</style><!-- no -->text", ["text"]),
-        ("<div>before<ul><li>one<li>two</ul>after</div></div></p>", ["before", "one", "two", "after"]),
-        ("<p>press <button><div>here</div></button>now</p><p><button>never closed</p>on", ["press now", "on"]),
+        (
+            "<div>before<ul><li>one<li>two</ul>after</div></div></p>",
+            ["before", "one", "two", "after"],
+        ),
+        (
+            "<p>press <button><div>here</div></button>now</p><p><button>never closed</p>on",
+            ["press now", "on"],
+        ),
     ],
 )
 def test_text_blocks(html, blocks):
@@ -67,7 +78,10 @@ def test_text_blocks(html, blocks):
 def test_unseen_pages_are_extracted_exactly(spark, model):
     unseen = [page(n) if n % 2 else page(n, "div", "div", "div") for n in range(100, 130)]
     pages = spark.createDataFrame([(n, None, html) for n, (html, _) in enumerate(unseen)], PAGES)
-    assert [text for _, _, text in tuples(extract_main_text(pages, model))] == [text for _, text in unseen]
+    assert (
+        [text for _, _, text in tuples(extract_main_text(pages, model))]
+        == [text for _, text in unseen]
+    )
 
 
 def test_landmarks_label_only_the_pages_that_have_them(spark):
@@ -80,7 +94,13 @@ def test_odd_pages(spark, model):
     long_text = prose(0, 400_000).split("\n")
     long_page = "<article><h1>Long</h1><p>" + "<p>".join(long_text)
     deep_page = page(1)[0] + "<footer>" + "<div>" * 5000 + "deep"
-    rows = [(None, None, None), (1, "u", ""), (2, "u", long_page), (3, "u", deep_page), (3, "u", deep_page)]
+    rows = [
+        (None, None, None),
+        (1, "u", ""),
+        (2, "u", long_page),
+        (3, "u", deep_page),
+        (3, "u", deep_page),
+    ]
     pages = spark.createDataFrame(rows, PAGES).withColumn("text", F.lit("its own"))
     assert tuples(extract_main_text(pages, model)) == [
         (None, None, ""),
@@ -94,4 +114,9 @@ def test_empty_tables(spark, model):
     nothing = spark.createDataFrame([], PAGES)
     assert extract_main_text(nothing, model).isEmpty()
     untrained = fit_page_model(label_by_landmarks(nothing))
-    assert extract_main_text(spark.createDataFrame([(1, "u", page(1)[0])], PAGES), untrained).first().text == ""
+    assert (
+        extract_main_text(
+            spark.createDataFrame([(1, "u", page(1)[0])], PAGES), untrained
+        ).first().text
+        == ""
+    )

@@ -52,8 +52,12 @@ def test_the_mix_repeats_odd_rows_as_planned(spark, monkeypatch, broadcast_limit
     docs = documents(spark, texts, ids, source=["wordless"] * 3 + [None, "", "x"] * 3)
     recipe = Recipe((3, 1, 2), budget=1.5)
     plan, mixed = plan_mix(docs, recipe), mix_sources(docs, recipe)
-    assert Counter(tuples(plan, "size")) == Counter((len((text or "").encode().split()),) for text in texts)
-    assert tuples(mixed, "doc_id") == [(n,) for n, copies in tuples(plan, "doc_id", "copies") for _ in range(copies)]
+    assert Counter(tuples(plan, "size")) == Counter(
+        (len((text or "").encode().split()),) for text in texts
+    )
+    assert tuples(mixed, "doc_id") == [
+        (n,) for n, copies in tuples(plan, "doc_id", "copies") for _ in range(copies)
+    ]
     assert mixed.columns == docs.columns and mixed.subtract(docs).isEmpty()
 
 

@@ -33,7 +33,9 @@ def changed(text, n_changes, dice):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("small", [False, True], ids=["whole cells", "small blocks and no broadcast"])
+@pytest.mark.parametrize(
+    "small", [False, True], ids=["whole cells", "small blocks and no broadcast"]
+)
 def test_agrees_with_brute_force(spark, monkeypatch, small):
     if small:
         monkeypatch.setattr("keelbook.operators.keyed.MAX_BROADCAST_VALUES", 0)
@@ -46,7 +48,9 @@ def test_agrees_with_brute_force(spark, monkeypatch, small):
         chain.append(changed(chain[-1], 3, dice))
     texts = [*crowd, *pairs, *passage_holders, *chain, *ODD_TEXTS, *ODD_TEXTS, "ONE", "É", "é"]
     dice.shuffle(texts)
-    groups = near_duplicate_groups(documents(spark, texts), Similarity(4), 6000 if small else 200_000)
+    groups = near_duplicate_groups(
+        documents(spark, texts), Similarity(4), 6000 if small else 200_000
+    )
     assert tuples(groups) == brute_force(enumerate(texts), 4)
 
 

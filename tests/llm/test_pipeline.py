@@ -16,7 +16,10 @@ QUESTION = prose(5000, 30)
 
 def write_folder(folder, docs, quality):
     docs.write.parquet(f"{folder}/documents.parquet")
-    labels = {"doc_id": pa.array(quality, pa.int64()), "quality": pa.array(quality.values(), pa.int32())}
+    labels = {
+        "doc_id": pa.array(quality, pa.int64()),
+        "quality": pa.array(quality.values(), pa.int32()),
+    }
     pq.write_table(pa.table(labels), folder / "labels.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": [QUESTION]}), folder / "benchmark.parquet")
     return str(folder)
@@ -37,10 +40,14 @@ def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, mon
     monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:2], (stages[2][0], stopping)])
     with pytest.raises(InterruptedError):
         corpus_pipeline.run(spark, source, work)
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [*((name, stopping) for name, _ in stages[:2]), *stages[2:]])
+    monkeypatch.setattr(
+        corpus_pipeline, "STAGES", [*((name, stopping) for name, _ in stages[:2]), *stages[2:]]
+    )
     tokens = corpus_pipeline.run(spark, source, work)
 
-    results = [spark.read.parquet(Releases(spark, f"{work}/{name}").current()) for name, _ in stages[:4]]
+    results = [
+        spark.read.parquet(Releases(spark, f"{work}/{name}").current()) for name, _ in stages[:4]
+    ]
     assert all(result.columns == docs.columns for result in results)
     good, original, uncontaminated, mixed = (
         [doc_id for (doc_id,) in tuples(result, "doc_id") if doc_id < 83] for result in results

@@ -27,7 +27,10 @@ def test_contexts_are_the_sums_of_the_neighbours_index_vectors(spark):
             np.add.at(expected[rows[one]], places[:, other], [1, -1, 1, -1])
             np.add.at(expected[rows[other]], places[:, one], [1, -1, 1, -1])
     expected /= np.maximum(np.linalg.norm(expected, axis=1, keepdims=True), 1e-9)
-    assert WordVectors.learn(documents(spark, texts), space).contexts == pytest.approx(expected, abs=1e-6)
+    assert (
+        WordVectors.learn(documents(spark, texts), space).contexts
+        == pytest.approx(expected, abs=1e-6)
+    )
 
 
 def test_the_temperature_tames_an_overconfident_network():

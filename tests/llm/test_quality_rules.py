@@ -12,7 +12,15 @@ from keelbook.llm.quality_rules import Rule, fit_label_model, judge_documents
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import tuples
 
-BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+BASE = (
+    "doc_id",
+    "n_words",
+    "word_chars",
+    "n_symbols",
+    "n_dup_lines",
+    "n_repeat_words",
+    "base_failed",
+)
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -22,17 +30,33 @@ def measured_by_hand(doc_id, text):
     lines = [line for line in text.split("\n") if re.search(WORD, line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = {i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeated = {
+        i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(3)
+    }
     symbols = len(re.findall(r"[#*$%&|<>]", text))
     failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
-    return doc_id, len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    return (
+        doc_id,
+        len(words),
+        len("".join(words)),
+        symbols,
+        len(lines) - len(set(lines)),
+        len(repeated),
+        failed
+    )
 
 
 def test_measures_agree_with_counting_by_hand(spark):
     distinct = [f"w{number}" for number in range(75)]
     exactly_half_repeated = " ".join(distinct + distinct[:25])
     texts = [*ODD_TEXTS, "a b c", "a b c", "x x x x", prose(1, 49), prose(2, 50), prose(3, 400_000)]
-    texts += [exactly_half_repeated, exactly_half_repeated + " w25", prose(4, 60), prose(4, 60), "no id"]
+    texts += [
+        exactly_half_repeated,
+        exactly_half_repeated + " w25",
+        prose(4, 60),
+        prose(4, 60),
+        "no id",
+    ]
     ids = [*range(len(texts) - 2), len(texts) - 3, None]
     verdicts = judge_documents(documents(spark, texts, ids))
     assert Counter(tuples(verdicts, *BASE)) == Counter(map(measured_by_hand, ids, texts))
@@ -44,7 +68,9 @@ def test_accuracies_are_recovered_without_labels(spark):
     truth = np.where(dice.random(20_000) < 0.7, 1, -1)
     accuracies = {"sharp": 0.95, "fair": 0.8, "weak": 0.65, "good": 0.9}
     votes = {
-        name: truth * np.where(dice.random(len(truth)) < right, 1, -1) * (dice.random(len(truth)) < 0.7)
+        name: truth
+        * np.where(dice.random(len(truth)) < right, 1, -1)
+        * (dice.random(len(truth)) < 0.7)
         for name, right in accuracies.items()
     }
     rules = [Rule(name, f"{name} < 0", f"{name} > 0") for name in accuracies]
@@ -56,7 +82,9 @@ def test_accuracies_are_recovered_without_labels(spark):
 def test_one_objection_is_outvoted_but_junk_goes(spark):
     prices = prose(0, 200) + " It costs" + " $$$" * 8 + "."
     junk = [" | ".join(prose(1, 100).split()), "!! ".join(prose(2, 100).upper().split())]
-    verdicts = judge_documents(documents(spark, [prices, *junk, *(prose(n, 150) for n in range(3, 40))]))
+    verdicts = judge_documents(
+        documents(spark, [prices, *junk, *(prose(n, 150) for n in range(3, 40))])
+    )
     assert tuples(verdicts.where("NOT kept"), "doc_id") == [(1,), (2,)]
     assert verdicts.where("doc_id = 0").first().objections == "symbols"
 

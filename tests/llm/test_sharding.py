@@ -21,7 +21,9 @@ def test_cuts_follow_the_widest_dimension_at_the_weighted_median(spark, many_sli
     texts = [f"{n:02d}".ljust(52 if n < 4 else 12) for n in range(16)]
     column, row = F.floor(F.col("doc_id") / 4), F.col("doc_id") % 4
     placed = kd_shards(documents(spark, texts), [column, row], target_bytes=120)
-    assert [shard for _, shard in tuples(placed, "doc_id", "shard")] == [0, 0, 1, 1] + [2, 2, 3, 3] * 3
+    assert (
+        [shard for _, shard in tuples(placed, "doc_id", "shard")] == [0, 0, 1, 1] + [2, 2, 3, 3] * 3
+    )
 
 
 def test_a_hot_source_and_a_crowd_of_copies_are_split_but_small_groups_are_not(spark, many_slices):
@@ -47,9 +49,13 @@ def test_the_sample_is_cut_into_even_shards(spark, sample):
 def test_odd_rows_each_get_a_slot(spark):
     texts = [*ODD_TEXTS, "x" * 3_000_000, "twice", "twice", "no id"]
     ids = [*range(len(texts) - 2), len(texts) - 3, None]
-    placed = kd_shards(documents(spark, texts, ids), [F.col("n_chars"), F.lit(float("nan"))], shards=3)
+    placed = kd_shards(
+        documents(spark, texts, ids), [F.col("n_chars"), F.lit(float("nan"))], shards=3
+    )
     encoded = [(text or "").encode() for text in texts]
-    assert tuples(placed, "size", "text_crc32") == sorted((len(b) + 8, zlib.crc32(b)) for b in encoded)
+    assert tuples(placed, "size", "text_crc32") == sorted(
+        (len(b) + 8, zlib.crc32(b)) for b in encoded
+    )
     assert_gapless(placed.toPandas())
     assert placed.where("shard NOT BETWEEN 0 AND 2").isEmpty()
 

@@ -22,7 +22,15 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose
 TOKENIZERS = Path(os.environ["TOKENIZER_DIR"])
 BYTE_LEVEL = str(TOKENIZERS / "byte_bpe_50k.json")
 DICE = np.random.default_rng(0)
-FRAGMENTS = [*" \n\t\xa0 　\x85\x1c'.,!1é中🙂", "  ", "'s", "'ll", "the", "Word", "<|endoftext|>"]
+FRAGMENTS = [
+    *" \n\t\xa0\u2003\u3000\x85\x1c'.,!1é中🙂",
+    "  ",
+    "'s",
+    "'ll",
+    "the",
+    "Word",
+    "<|endoftext|>",
+]
 
 
 @pytest.mark.parametrize(
@@ -71,7 +79,9 @@ def encoder(request):
     return TextEncoder((TOKENIZERS / request.param).read_text(encoding="utf-8"))
 
 
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=3))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=3)
+)
 @settings(max_examples=500, deadline=None)
 def test_encoding_in_pieces_gives_the_ids_of_whole_texts(encoder, texts):
     ids, bounds = encoder.encode(pa.array(texts))
@@ -80,7 +90,14 @@ def test_encoding_in_pieces_gives_the_ids_of_whole_texts(encoder, texts):
 
 
 def test_files_hold_every_row_in_id_order(spark, tmp_path, many_slices):
-    texts = ["no id", *ODD_TEXTS, prose(0, 400_000), *(prose(n, 40) for n in range(200)), "same", "same"]
+    texts = [
+        "no id",
+        *ODD_TEXTS,
+        prose(0, 400_000),
+        *(prose(n, 40) for n in range(200)),
+        "same",
+        "same",
+    ]
     ids = [None, *range(-5, len(texts) - 8), 2**40, 2**40]
     write_token_files(documents(spark, texts, ids), str(tmp_path), BYTE_LEVEL, 2, block_ids=1000)
 
@@ -90,7 +107,10 @@ def test_files_hold_every_row_in_id_order(spark, tmp_path, many_slices):
         (doc_id, start, len(own), zlib.crc32(np.array(own, "<u4")), own)
         for doc_id, start, own in zip(ids, accumulate(map(len, tokens), initial=0), tokens)
     ]
-    assert list(map(tuple, read_token_files(spark, str(tmp_path)).orderBy("start").collect())) == expected
+    assert (
+        list(map(tuple, read_token_files(spark, str(tmp_path)).orderBy("start").collect()))
+        == expected
+    )
     blocks = spark.read.parquet(f"{tmp_path}/blocks")
     assert blocks.count() > blocks.select("part").distinct().count() > 1
 
@@ -98,7 +118,9 @@ def test_files_hold_every_row_in_id_order(spark, tmp_path, many_slices):
 def test_a_damaged_file_fails_the_read(spark, tmp_path):
     write_token_files(documents(spark, [prose(0, 50)]), f"{tmp_path}/good", BYTE_LEVEL, 2)
     blocks, parts = (spark.read.parquet(f"{tmp_path}/good/{name}") for name in ("blocks", "parts"))
-    blocks.withColumn("payload", F.overlay("payload", F.lit(b"??"), 40)).write.parquet(f"{tmp_path}/bad/blocks")
+    blocks.withColumn(
+        "payload", F.overlay("payload", F.lit(b"??"), 40)
+    ).write.parquet(f"{tmp_path}/bad/blocks")
     parts.write.parquet(f"{tmp_path}/bad/parts")
     with pytest.raises(PythonException, match="CorruptBlock"):
         read_token_files(spark, f"{tmp_path}/bad").collect()

@@ -48,17 +48,33 @@ def test_marginals_agree_with_enumerating_all_tags():
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_from_spans(spark.createDataFrame(examples(), "text string, spans array<struct<start: long, end: long>>"))
+    return fit_from_spans(
+        spark.createDataFrame(
+            examples(), "text string, spans array<struct<start: long, end: long>>"
+        )
+    )
 
 
 def test_spans_point_into_the_original_text(spark, model):
-    texts = ["Été 🙂, you BLORG! What an utter  grebnix.", prose(900, 50), prose(901, 400_000) + " blorg", "snarfhead"]
-    assert quoted_spans(spark, model, texts) == [["BLORG", "utter  grebnix"], [], ["blorg"], ["snarfhead"]]
+    texts = [
+        "Été 🙂, you BLORG! What an utter  grebnix.",
+        prose(900, 50),
+        prose(901, 400_000) + " blorg",
+        "snarfhead",
+    ]
+    assert quoted_spans(spark, model, texts) == [
+        ["BLORG", "utter  grebnix"],
+        [],
+        ["blorg"],
+        ["snarfhead"],
+    ]
 
 
 def test_odd_and_long_clean_texts_score_low(spark, model):
     texts = [*ODD_TEXTS, prose(0, 400_000), "a blorg", "a blorg"]
-    scores = tuples(score_toxicity(documents(spark, texts, [None, *range(8), 99, 99]), model), "doc_id", "score")
+    scores = tuples(
+        score_toxicity(documents(spark, texts, [None, *range(8), 99, 99]), model), "doc_id", "score"
+    )
     assert scores[:2] == [(None, 0), (0, 0)] and scores[-1] == pytest.approx(scores[-2])
     assert [score >= 0.5 for _, score in scores] == [False] * 9 + [True] * 2
 
@@ -75,7 +91,9 @@ def test_copies_of_a_toxic_document_do_not_make_its_other_words_toxic(spark):
 def test_held_out_accuracy(spark):
     folder = sample_folder("sf0.1")
     scores = toxicity_scores(spark, folder).where("held_out")
-    both = scores.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").drop("spans").toPandas()
+    both = scores.join(
+        spark.read.parquet(f"{folder}/labels.parquet"), "doc_id"
+    ).drop("spans").toPandas()
     assert both.predicted[both.toxic == 1].mean() > 0.9
     assert both.toxic[both.predicted == 1].mean() > 0.9
 
