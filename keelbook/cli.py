@@ -14,6 +14,7 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from keelbook.operators.expectations import Expectation
 from keelbook.operators.gates import GateError, failed_checks
 from keelbook.operators.reports import Selection
 from keelbook.plans import (
@@ -22,6 +23,7 @@ from keelbook.plans import (
     costs,
     dashboard,
     dimensions,
+    exports,
     fleet,
     inbox,
     learning,
@@ -47,6 +49,7 @@ _PLAN_MODULES = (
     mart,
     cleaning,
     staging,
+    exports,
     inbox,
     maintenance,
     dimensions,
@@ -79,7 +82,22 @@ STREAMS = {
     "stream_tracker_workbooks": TrackerWorkbooks,
 }
 
-_GATES = (quality.check_cleaned_layer, quality.check_staging, quality.check_mart)
+_GATES = ("check_cleaned_layer", "check_staging", "check_mart", "check_expectations")
+# Other jobs that fail if any row of their result meets a condition.
+_FAILING_ROWS = {
+    "check_erp_exports": "NOT accepted",
+    "audit_published_mart": "in_mart AND NOT reconciled",
+}
+# Jobs whose purpose is what they store, which a scratch folder would lose at exit.
+_PUBLISHING = (
+    "build_mart",
+    "clean_sources",
+    "load_staging",
+    "load_erp_exports",
+    "merge_port_cost_corrections",
+    "refresh_pnl_incremental",
+    "upsert_charterer_dimension",
+)
 _WRITERS = {"parquet": write_parquet, "csv": write_csv}
 
 
@@ -90,11 +108,21 @@ def _read_settings(path: str) -> Settings:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _read_expectations(path: str) -> list[Expectation]:
+    try:
+        return list(map(Expectation.from_dict, json.loads(Path(path).read_text(encoding="utf-8"))))
+    except (OSError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _NAMES = {"nargs": "*", "metavar": "NAME", "help": "only these; no names means all"}
 _OPTIONS = {
-    "target": {"help": "folder to publish into; a scratch folder if left out"},
+    "target": {"help": "folder to publish into"},
     "settings": {"type": _read_settings, "metavar": "JSON_FILE", "help": "changed business rules"},
+    "mart": {"metavar": "FOLDER", "help": "where a mart is published"},
+    "tolerance": {"type": float, "help": "largest difference that passes"},
+    "expectations": {"type": _read_expectations, "metavar": "JSON_FILE", "help": "what to check"},
     "cutoff": {**_DAY, "help": "learn from what lies before this day"},
     "shifts_pct": {"type": int, "nargs": "+", "help": "errors in the exchange rate to try"},
     "start": {**_DAY, "help": "first day"},
@@ -127,9 +155,12 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--files-per-batch", type=int, default=Landing.files_per_batch)
             command.add_argument("--every", metavar="INTERVAL", help="keep watching: '5 minutes'")
             continue
-        for parameter in list(inspect.signature(action).parameters)[2:]:
-            for option in _FILTERS if parameter == "selection" else [parameter]:
-                command.add_argument(f"--{option.replace('_', '-')}", **_OPTIONS[option])
+        for parameter in list(inspect.signature(action).parameters.values())[2:]:
+            publishes_there = parameter.name == "target" and name in _PUBLISHING
+            required = publishes_there or parameter.default is parameter.empty
+            for option in _FILTERS if parameter.name == "selection" else [parameter.name]:
+                flag = f"--{option.replace('_', '-')}"
+                command.add_argument(flag, required=required, **_OPTIONS[option])
     return parser
 
 
@@ -157,8 +188,12 @@ def _run(arguments: argparse.Namespace) -> None:
         _WRITERS[arguments.format](result, arguments.output)
     else:
         result.show(arguments.show, truncate=40)
-    if JOBS.get(arguments.command) in _GATES and (failures := failed_checks(result)):
+    if arguments.command in _GATES and (failures := failed_checks(result)):
         raise GateError(f"{arguments.command} failed {', '.join(failures)}")
+    if (
+        condition := _FAILING_ROWS.get(arguments.command)
+    ) and not result.where(condition).isEmpty():
+        raise GateError(f"{arguments.command} found rows that are {condition}")
 
 
 def main(argv: Sequence[str] | None = None) -> int:

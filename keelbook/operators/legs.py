@@ -23,6 +23,20 @@ LEG_AMOUNTS = (
     "demurrage_cost_usd",
 )
 
+# What `keyed_legs` reads of an account, and what `fact` reads besides its amounts.
+ROUTE_INPUTS = (
+    "voyage_id",
+    "charterer",
+    "cargo_grade",
+    "ballast_origin",
+    *(f"{side}_{part}" for side in ("load", "discharge") for part in ("port", "country", "region")),
+    "actual_load_date",
+    "actual_discharge_date",
+    "laden_days",
+    "ballast_days",
+)
+FACT_INPUTS = (*ROUTE_INPUTS, "imo_number", "sts_transfer", "disputed", "bunker_grade", "nor_date")
+
 FACT_COLUMNS = (
     "leg_id",
     "voyage_id",
@@ -62,23 +76,35 @@ def voyage_of_leg() -> Column:
     return F.regexp_replace("voyage_id", LEG_SUFFIX, "")
 
 
+def itinerary(accounts: DataFrame) -> DataFrame:
+    """Two rows per accepted account, with each leg's type, id, dates and days."""
+    return accounts.withColumn("leg_type", F.explode(F.lit([LADEN, BALLAST]))).withColumns(
+        {
+            "voyage_id": F.concat("voyage_id", _by_leg(F.lit("-L"), F.lit("-B"))),
+            "start_date": _by_leg("actual_load_date", ballast_start()),
+            "end_date": _by_leg("actual_discharge_date", "actual_load_date"),
+            "leg_days": _by_leg("laden_days", "ballast_days"),
+        }
+    )
+
+
 def split(accounts: DataFrame) -> DataFrame:
-    """Two rows per accepted account, with each leg's dates, amounts and daily earnings.
+    """Two rows per accepted account, with each leg's dates, amounts and daily earnings."""
+    return _with_amounts(itinerary(accounts))
+
+
+def _with_amounts(legs: DataFrame) -> DataFrame:
+    """Replace the voyage's amounts on each leg by the leg's own.
 
     Freight and fuel are shared by days, so the empty leg earns freight too. Each leg pays for
     the port at which it ends. Demurrage goes whole to the ballast leg if notice of readiness
     was tendered on the day of loading, and otherwise to the laden leg.
     """
-    days = _by_leg("laden_days", "ballast_days")
-    share = F.try_divide(days, total_days())
+    share = F.try_divide("leg_days", total_days())
     tendered_at_loading = F.col("nor_date") == F.col("actual_load_date")
     bears_demurrage = _by_leg(~tendered_at_loading, tendered_at_loading)
-    legs = accounts.withColumn("leg_type", F.explode(F.lit([LADEN, BALLAST]))).withColumns(
+    legs = legs.withColumns(
         {
-            "voyage_id": F.concat("voyage_id", _by_leg(F.lit("-L"), F.lit("-B"))),
-            "start_date": _by_leg("actual_load_date", ballast_start()),
-            "end_date": _by_leg("actual_discharge_date", "actual_load_date"),
-            "leg_days": days,
             "allocated_freight_usd": F.col("gross_freight_usd") * share,
             "bunker_cost_usd": F.col("bunker_cost_usd") * share,
             "port_cost_usd": _by_leg("discharge_fees_usd", "load_fees_usd"),
@@ -91,8 +117,11 @@ def split(accounts: DataFrame) -> DataFrame:
 
 
 def number_voyages(accounts: DataFrame) -> DataFrame:
-    """Add `voyage_no`, each accepted voyage's place in the extract, from which leg ids derive."""
-    return number_rows(accounts, ["row_no"], "voyage_no")
+    """Store the accounts with `voyage_no`, a row's place among those with the same verdict.
+
+    The leg ids derive from the numbers of the accepted voyages.
+    """
+    return number_rows(accounts, ["row_no"], "voyage_no", restart_on="verdict")
 
 
 def keyed_legs(
@@ -115,7 +144,7 @@ def keyed_legs(
     for id_name, port in calls.items():
         ids = port_ids.withColumnRenamed("port_id", id_name)
         keyed = lookup(keyed.withColumn("port", port), ids, "port")
-    return split(keyed).withColumns(
+    return itinerary(keyed).withColumns(
         {
             "leg_id": 2 * F.col("voyage_no") - _by_leg(F.lit(1), F.lit(0)),
             "origin_port_id": _by_leg("load_port_id", "ballast_port_id"),
@@ -133,7 +162,7 @@ def fact(
 ) -> DataFrame:
     """The fact table. Rates, flags and the estimate repeat on both legs and must not be summed."""
     keyed = keyed_legs(with_estimates(numbered, estimates), charterers, cargoes, ports)
-    return keyed.select(*FACT_COLUMNS)
+    return _with_amounts(keyed).select(*FACT_COLUMNS)
 
 
 def with_names(

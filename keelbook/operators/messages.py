@@ -23,6 +23,11 @@ MESSAGE_KEYS = {
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _TOKEN_CHARACTER = "[A-Za-z0-9]"
+# Everything up to the next JSON number that is a value outside a string, and that number.
+_UP_TO_NUMBER = (
+    r'(?s)\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=\s*+[,}\]])"
+)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
@@ -30,30 +35,44 @@ def number_lines(lines: DataFrame) -> DataFrame:
     return number_rows(lines, ["byte_offset"], "line_no")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, keep_blank: bool = False) -> DataFrame:
     """Add the five message columns and `is_message` to each non-blank `raw_line`.
 
     A message is exactly one JSON object that has all five keys. It is read as a map, which tells
     an absent key from a null value. Spark ignores whatever follows a JSON value, so the line is
     parsed inside an array, followed by a seal that is only reached if the line ends cleanly.
+    Spark would also rewrite `1.50` as `1.5`, so numbers pass through it as sealed strings.
+
+    With `keep_blank`, blank lines stay too, with a null `is_message`.
     """
-    seal = F.xxhash64("line").cast("string")
-    wrapped = F.concat(F.lit("["), "line", F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    seal = F.col("seal")
+    sealed_number = F.concat(F.lit('$1"<'), seal, F.lit("$2\\"), seal, F.lit('>"'))
+    as_strings = F.regexp_replace("line", F.lit(_UP_TO_NUMBER), sealed_number)
+    wrapped = F.concat(F.lit("["), as_strings, F.lit(',{"seal":"'), seal, F.lit('"}]'))
     values = F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON)
-    filled = with_values(lines.withColumn("line", trimmed("raw_line")), "line")
-    parsed = filled.withColumn("values", evaluated_once(values))
+    parsed = (
+        lines.withColumn("line", trimmed("raw_line"))
+        .where(F.isnotnull("line") | keep_blank)
+        .withColumn("seal", F.xxhash64("line").cast("string"))
+        .withColumn("values", evaluated_once(values))
+    )
     fields = F.get("values", 0)
     sealed = F.try_element_at(F.get("values", 1), F.lit("seal")) == seal
     absent_keys = F.array_except(F.lit(list(MESSAGE_KEYS.values())), F.map_keys(fields))
 
     def last_value(key: str) -> Column:
         from_end = F.array_position(F.reverse(F.map_keys(fields)), key)
-        return F.get(F.map_values(fields), (F.size(fields) - from_end).cast("int"))
+        value = F.get(F.map_values(fields), (F.size(fields) - from_end).cast("int"))
+        # Inside an array or object, a sealed number still has its quotes.
+        for before, after in (('"<', ""), ("", '>"'), ("<", ""), ("", ">")):
+            value = F.replace(value, F.concat(F.lit(before), seal, F.lit(after)))
+        return value
 
+    is_message = (sealed & (F.size(absent_keys) == 0)).eqNullSafe(True)
     return parsed.select(
         *lines.columns,
         *[last_value(key).alias(name) for name, key in MESSAGE_KEYS.items()],
-        (sealed & (F.size(absent_keys) == 0)).eqNullSafe(True).alias("is_message"),
+        F.when(F.isnotnull("line"), is_message).alias("is_message"),
     )
 
 

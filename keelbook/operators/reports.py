@@ -55,10 +55,14 @@ class Selection:
     load_ports: Sequence[str] = ()
     discharge_ports: Sequence[str] = ()
 
-    def predicate(self) -> Column:
-        """The selection as a filter on named voyages."""
+    def of(self, voyages: DataFrame) -> DataFrame:
+        """The selected ones of some named voyages. Stored months out of range are not opened."""
         keep = F.lit(True)
         ranges = {"cp_date": (self.start, self.end), "tce_usd": (self.min_tce, self.max_tce)}
+        if "cp_month" in voyages.columns:
+            ranges["cp_month"] = tuple(
+                day and charter_month(F.lit(day)) for day in ranges["cp_date"]
+            )
         for name, (low, high) in ranges.items():
             if low is not None:
                 keep &= F.col(name) >= low
@@ -74,7 +78,12 @@ class Selection:
         for name, choices in lists.items():
             if choices:
                 keep &= F.col(name).isin(list(choices))
-        return keep
+        return voyages.where(keep)
+
+
+def charter_month(day: Column) -> Column:
+    """The month of a day as a number such as 202403, by which the mart's voyages are stored."""
+    return F.year(day) * 100 + F.month(day)
 
 
 def with_ships(results: DataFrame, vessels: DataFrame) -> DataFrame:

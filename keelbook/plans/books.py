@@ -24,7 +24,7 @@ from keelbook.operators import (
     staging,
     tracker,
 )
-from keelbook.session import checkpoint, run_together
+from keelbook.session import run_together
 from keelbook.settings import Settings
 from keelbook.sources.catalog import Sources
 
@@ -220,13 +220,13 @@ class Books:
 
     @cached_property
     def stored_accounts(self) -> DataFrame:
-        """The accounts, computed once, for steps that pass over them several times."""
-        return checkpoint(self.accounts)
+        """The accounts, computed and numbered once, for steps that pass over them several times."""
+        return legs.number_voyages(self.accounts)
 
     @cached_property
     def numbered(self) -> DataFrame:
         """The accepted accounts, numbered in extract order."""
-        return legs.number_voyages(accounts.accepted(self.stored_accounts))
+        return accounts.accepted(self.stored_accounts)
 
     def prepare(self, *steps: str) -> list[DataFrame]:
         """The named properties. Those that start Spark jobs of their own run side by side."""

@@ -74,7 +74,7 @@ def dashboard_voyages(
 ) -> DataFrame:
     """List the selected voyages with their results and their ship, cargo, charterer and ports."""
     voyages = open_accounts(spark, source, settings).named_voyages
-    return voyages.where(selection.predicate()).select(*reports.VOYAGE_COLUMNS)
+    return selection.of(voyages).select(*reports.VOYAGE_COLUMNS)
 
 
 def filter_voyages(

@@ -1,6 +1,6 @@
 """Analyses of the fleet's employment and earnings that go beyond the dashboard.
 
-Accruals, estimate errors and voyage sequences can also read a published mart, as reports do.
+Accruals, estimate errors, quantiles and voyage sequences can also read a published mart.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ def estimate_vs_actual_tce(
 ) -> DataFrame:
     """Measure by charter month how far the desk's estimates were from the realised earnings."""
     books = open_accounts(spark, source, settings)
-    voyages = books.named_voyages.where(selection.predicate())
+    voyages = selection.of(books.named_voyages)
     return reports.estimate_errors(accounts.with_estimates(voyages, books.estimates))
 
 
@@ -57,7 +57,7 @@ def approx_tce_quantiles(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Estimate the spread of daily earnings per cargo grade, which the dashboard's means hide."""
-    return reports.tce_quantiles(Books.open(spark, source, settings).results)
+    return reports.tce_quantiles(open_accounts(spark, source, settings).results)
 
 
 def port_rank(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -72,5 +72,5 @@ def best_voyage_sequences(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Value each port as an open position: the best run of up to six voyages that starts there."""
-    voyages = open_accounts(spark, source, settings).named_voyages.where(selection.predicate())
+    voyages = selection.of(open_accounts(spark, source, settings).named_voyages)
     return network.best_sequences(network.lane_worth(voyages))

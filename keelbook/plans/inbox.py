@@ -18,14 +18,19 @@ def _workbooks(spark: SparkSession, source: str) -> workbooks.Workbooks:
     return workbooks.Workbooks(Sources(spark, source)[schemas.INBOX_FILES])
 
 
-def scan_csv_extracts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Read the delivered port-cost files into one typed table, quarantining bad records."""
-    bills, rejected = delivered_bills(Sources(spark, source)[schemas.INBOX_FILES])
-    with new_release(spark, target, "rejected_records") as folder:
+def accepted_bills(deliveries: DataFrame, target: str | None) -> DataFrame:
+    """The bills in some deliveries, once their bad files and records have been quarantined."""
+    bills, rejected = delivered_bills(deliveries)
+    with new_release(deliveries.sparkSession, target, "rejected_records") as folder:
         set_aside(rejected, folder, "delivered records were rejected")
     return bills
 
 
+def scan_csv_extracts(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Read the delivered port-cost files into one typed table, quarantining bad records."""
+    return accepted_bills(Sources(spark, source)[schemas.INBOX_FILES], target)
+
+
 def scan_workbook_rows(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Decode the delivered workbooks into one table of sheet rows, reporting unreadable files."""
     delivered = _workbooks(spark, source)

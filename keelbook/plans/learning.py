@@ -42,7 +42,7 @@ def predict_voyage_tce(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Predict each voyage's daily earnings from what is known when its charter is agreed."""
-    voyages = open_accounts(spark, source, settings).named_voyages.where(selection.predicate())
+    voyages = selection.of(open_accounts(spark, source, settings).named_voyages)
     return forecasts.voyage_tce(voyages, cutoff)
 
 

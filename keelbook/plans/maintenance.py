@@ -1,22 +1,25 @@
 """Keeping stored tables up to date between full loads. Any of these jobs can be run again.
 
-The bills and the P&L start from the ERP's extracts as they were at the first run for a target, and
-from then on follow only the inbox. After new extracts, begin again with a new target.
+The bills and the P&L start from the ERP's extracts and then follow the inbox. Each is stored under
+a fingerprint of what it started from, so changed extracts or rates start a new table, to which the
+whole inbox is applied again. A table therefore never mixes two states of the books.
 """
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelbook import schemas
 from keelbook.operators import accounts, corrections, costs, dimensions
-from keelbook.operators.keyed import lookup
+from keelbook.operators.keyed import having_hot_key, lacking_key, lookup_stored
 from keelbook.plans.books import Books, Inputs
-from keelbook.plans.inbox import scan_csv_extracts
+from keelbook.plans.inbox import accepted_bills
 from keelbook.session import checkpoint, run_together, scratch_folder
 from keelbook.settings import DEFAULTS, Settings
-from keelbook.sources.tables import RollupTable, UpsertTable
+from keelbook.sources.tables import AppendTable, RollupTable, UpsertTable
 
 BILL_SCHEMA = f"{schemas.PORT_COSTS.typed_schema}, outcome string, file_no bigint, record_no bigint"
 PNL_SCHEMA = """
@@ -29,19 +32,47 @@ CHARTERER_SCHEMA = "charterer_id int, charterer_name string, first_cp_date date,
 # The version of a stored table that holds the ERP's extract without any correction.
 _UNCORRECTED = 0
 
+# What the P&L is computed from, besides the bills.
+_OTHER_PNL_SOURCES = (
+    schemas.VOYAGES,
+    schemas.FREIGHT_INVOICES,
+    schemas.LAYTIME_STATEMENTS,
+    schemas.DEMURRAGE_CLAIMS,
+    schemas.BUNKER_STEMS,
+)
+
+
+def _bills_folder(inputs: Inputs, target: str) -> str:
+    return f"{target}/bills-{inputs.raw.fingerprint(schemas.PORT_COSTS)}"
 
-def _corrected_bills(inputs: Inputs, target: str) -> UpsertTable:
-    """Store the ERP's bills if that has not been done, and apply the inbox to them."""
-    table = UpsertTable(inputs.spark, f"{target}/port_bills", BILL_SCHEMA, ["port_call_id"])
+
+def _pnl_name(inputs: Inputs) -> str:
+    rules = sorted(inputs.settings.usd_rates.items()), inputs.settings.claim_recovery_rate
+    return (
+        f"pnl-{inputs.raw.fingerprint(*_OTHER_PNL_SOURCES)}-{zlib.crc32(repr(rules).encode()):08x}"
+    )
+
+
+def _corrected_bills(inputs: Inputs, folder: str) -> UpsertTable:
+    """Store the ERP's bills if that has not been done, and apply the inbox's new files to them.
+
+    Files are noted as applied last. After a stop before that, applying them again changes nothing.
+    """
+    spark, inbox = inputs.spark, inputs.raw[schemas.INBOX_FILES]
+    table = UpsertTable(spark, f"{folder}/port_bills", BILL_SCHEMA, ["port_call_id"])
+    applied = AppendTable(spark, f"{folder}/applied_files", "file_key bigint")
     extract = inputs.typed(schemas.PORT_COSTS).withColumns(
         {"outcome": F.lit("kept"), "file_no": F.lit(None), "record_no": F.lit(None)}
     )
-    steps = {
-        "extract": lambda: table.upsert(extract, _UNCORRECTED),
-        "delivered": lambda: scan_csv_extracts(inputs.spark, inputs.raw.folder, target),
-    }
-    delivered = run_together(inputs.spark, steps)["delivered"]
-    table.upsert(corrections.bill_changes(table.read(), delivered), table.version + 1)
+    table.upsert(extract, _UNCORRECTED)
+
+    files = inbox.where(F.col("file_name").endswith(".csv"))
+    files = files.withColumn("file_key", F.xxhash64("file_no", "file_name"))
+    new = checkpoint(lacking_key(files.select("file_key"), applied.read(), "file_key"))
+    if not new.isEmpty():
+        delivered = accepted_bills(lookup_stored(files, new, "file_key", "left_semi"), folder)
+        table.upsert(corrections.bill_changes(table.read(), delivered), table.version + 1)
+        applied.commit(new, table.version)
     return table
 
 
@@ -53,7 +84,8 @@ def merge_port_cost_corrections(
     Returns the stored bills, each `kept` from the extract, or `updated` or `inserted` by a file.
     """
     inputs = Inputs(spark, source, settings)
-    return _corrected_bills(inputs, target or scratch_folder(spark)).read().drop("record_no")
+    folder = _bills_folder(inputs, target or scratch_folder(spark))
+    return _corrected_bills(inputs, folder).read().drop("record_no")
 
 
 def refresh_pnl_incremental(
@@ -64,28 +96,40 @@ def refresh_pnl_incremental(
     The P&L carries the version of the bills that it reflects. Only voyages whose bills changed
     since then are screened and computed again; the result compares with the uncorrected P&L.
     """
-    inputs, target = Inputs(spark, source, settings), target or scratch_folder(spark)
-    pnl = UpsertTable(spark, f"{target}/voyage_pnl", PNL_SCHEMA, ["voyage_id"])
+    inputs = Inputs(spark, source, settings)
+    folder = _bills_folder(inputs, target or scratch_folder(spark))
+    pnl = UpsertTable(spark, f"{folder}/{_pnl_name(inputs)}", PNL_SCHEMA, ["voyage_id"])
     steps = {
         "pnl": lambda: pnl.upsert(Books(inputs).results, _UNCORRECTED),
-        "bills": lambda: _corrected_bills(inputs, target),
+        "bills": lambda: _corrected_bills(inputs, folder),
     }
     bills = run_together(spark, steps)["bills"]
+    if pnl.version < bills.version:
+        _restate(pnl, bills, inputs)
+    return accounts.restatement(pnl.read(_UNCORRECTED), pnl.read(), settings.gates.tolerance_usd)
+
+
+def _restate(pnl: UpsertTable, bills: UpsertTable, inputs: Inputs) -> None:
     affected = checkpoint(
         corrections.affected_voyages(bills.read(pnl.version), bills.written_after(pnl.version))
     )
-    usd_bills = costs.bills_in_usd(bills.read(), settings.usd_rates)
-    sources = (inputs.voyages, inputs.invoices, inputs.statements, usd_bills, inputs.stems)
+    sources = (
+        (inputs.voyages, "row_no"),
+        (inputs.invoices, "row_no"),
+        (inputs.statements, "row_no"),
+        (costs.bills_in_usd(bills.read(), inputs.settings.usd_rates), "port_call_id"),
+        (inputs.stems, "stem_id"),
+    )
     redone = accounts.voyage_accounts(
-        *[lookup(rows, affected, "voyage_id", "left_semi") for rows in sources]
+        *[having_hot_key(rows, affected, "voyage_id", salt_by=own_id) for rows, own_id in sources]
     )
     pnl.upsert(accounts.with_results(accounts.accepted(redone)), bills.version, delete=affected)
-    return accounts.restatement(pnl.read(_UNCORRECTED), pnl.read(), settings.gates.tolerance_usd)
 
 
 def stored_charterers(spark: SparkSession, target: str) -> RollupTable:
     """The charterer dimension that is maintained under `target`."""
-    return RollupTable(spark, f"{target}/charterers", CHARTERER_SCHEMA, dimensions.merge_charterers)
+    path, merge = f"{target}/charterers", dimensions.merge_charterers
+    return RollupTable(spark, path, CHARTERER_SCHEMA, ["charterer_name"], merge)
 
 
 def load_charterers(table: RollupTable, voyages: DataFrame) -> None:

@@ -6,8 +6,10 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keelbook.operators import accounts, gates, legs, reconciliation, reports
+from keelbook.operators.keyed import lookup
 from keelbook.plans.books import Books, Inputs, StagedInputs
 from keelbook.plans.cleaning import publish_cleaned_layer
 from keelbook.plans.staging import publish_staging_layer
@@ -34,6 +36,13 @@ class Mart:
         release = Releases(spark, f"{target}/mart").latest()
         return cls(spark, release.folder) if release else None
 
+    @classmethod
+    def required(cls, spark: SparkSession, target: str) -> Mart:
+        """As `published`, but it is a `ValueError` if there is none."""
+        if mart := cls.published(spark, target):
+            return mart
+        raise ValueError(f"no mart is published in {target}")
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = self.spark.read.parquet(f"{self.folder}/{name}")
@@ -43,6 +52,14 @@ class Mart:
         """Write a table into a release that is still a draft."""
         self._opened[name] = write_parquet(rows, f"{self.folder}/{name}")
 
+    def add_by_month(self, name: str, voyages: DataFrame) -> None:
+        """As `add`, with a folder for each `cp_month`. A large month is written by many tasks."""
+        dated = voyages.withColumn("cp_month", reports.charter_month(F.col("cp_date")))
+        # An empty table would have no folder, and so no file to record its columns.
+        folders = [] if voyages.isEmpty() else ["cp_month"]
+        path = f"{self.folder}/{name}"
+        self._opened[name] = write_parquet(dated.hint("rebalance", "cp_month"), path, *folders)
+
     @property
     def tables(self) -> dict[str, DataFrame]:
         return {name: self[name] for name in TABLES}
@@ -67,6 +84,13 @@ class Mart:
         """The P&L of named ships with all that reports need, so that they take no join."""
         return self["voyage_detail"]
 
+    @property
+    def results(self) -> DataFrame:
+        """The P&L of all voyages, with their cargo grades."""
+        laden = self.legs.where(F.col("leg_type") == legs.LADEN)
+        cargoes = laden.select(legs.voyage_of_leg().alias("voyage_id"), "cargo_id")
+        return lookup(self["voyage_pnl"].join(cargoes, "voyage_id"), self["dim_cargo"], "cargo_id")
+
     @property
     def estimates(self) -> DataFrame:
         return legs.estimates(self.legs)
@@ -80,8 +104,8 @@ def open_accounts(spark: SparkSession, folder: str, settings: Settings) -> Mart
 def draft_mart(books: Books, folder: str) -> Mart:
     """Write the mart's tables into `folder`, with the rejected voyage rows beside them.
 
-    Keys are looked up in the written dimensions, whose size Spark then knows. The table that
-    reports read is sorted by charter date within each file, so a date filter skips most of it.
+    Keys are looked up in the written dimensions, whose size Spark then knows. The two tables of
+    voyages are partitioned by charter month, so a dated report opens only its own months.
     """
     mart = Mart(books.inputs.spark, folder)
 
@@ -95,12 +119,12 @@ def draft_mart(books: Books, folder: str) -> Mart:
     keys = (mart["dim_charterer"], mart["dim_cargo"], mart["dim_port"])
     results = accounts.with_results(books.numbered)
     detail = reports.with_ships(results, mart["dim_vessel"])
-    tables = {
-        "fact_voyage_leg": legs.fact(books.numbered, books.estimates, *keys),
-        "voyage_pnl": results.select(*accounts.PNL_COLUMNS),
-        "voyage_detail": detail.sortWithinPartitions("cp_date"),
+    fact = legs.fact(books.numbered, books.estimates, *keys)
+    writes = {
+        "fact": partial(mart.add, "fact_voyage_leg", fact),
+        "pnl": partial(mart.add_by_month, "voyage_pnl", results.select(*accounts.PNL_COLUMNS)),
+        "detail": partial(mart.add_by_month, "voyage_detail", detail),
     }
-    writes = {name: partial(mart.add, name, rows) for name, rows in tables.items()}
     writes["rejected_voyages"] = partial(
         set_aside,
         accounts.rejected(books.stored_accounts),
@@ -141,8 +165,9 @@ def build_mart(
     books = Books(StagedInputs(spark, staged, settings))
     with new_release(spark, target, "mart") as folder:
         mart = draft_mart(books, folder)
+        # Staging keeps every blank as a null, so its Parquet tables answer for the cleaned files.
         inspections = {
-            "cleaning": partial(gates.cleaning_gate, cleaned, settings.gates),
+            "cleaning": partial(gates.cleaning_gate, staged, settings.gates),
             "staging": partial(gates.staging_gate, staged, settings.gates),
             "mart": partial(inspect_mart, mart.tables, books),
         }

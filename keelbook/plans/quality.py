@@ -1,20 +1,78 @@
 """The load's gates, the rows behind their counts, and reconciliation of the legs to the sources.
 
-Each of the three gates returns all its checks and logs whether it passed. `gates.failed_checks`
-gives that decision from the rows, and the command line turns it into the exit status.
+Each gate returns all its checks and logs whether it passed. `gates.failed_checks`
+gives that decision from the rows, and the command line turns it into the exit status. Given
+the folder of a published `mart`, checks read its stored legs instead of deriving new ones, and so
+show whether it has drifted from the sources.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keelbook import schemas
 from keelbook.operators import gates, integrity, reconciliation
+from keelbook.operators.expectations import TOLERANCE, Expectation, Metric, check
 from keelbook.plans.books import Books, Inputs
 from keelbook.plans.mart import Mart, draft_mart, inspect_mart
 from keelbook.session import scratch_folder
 from keelbook.settings import DEFAULTS, Settings
 
+# What the books are expected to show unless the caller says otherwise.
+STANDING_EXPECTATIONS = (
+    Expectation("vessel_rows", "equals", Metric("vessels", "count(*)"), 20),
+    Expectation("flat_rate_rows", "equals", Metric("flat_rates", "count(*)"), 606),
+    Expectation(
+        "leg_rows",
+        "equals",
+        Metric("leg_tce", "count(*)"),
+        Metric("voyage_pnl", "count(*)").times(2),
+    ),
+    Expectation(
+        "freight_total",
+        "near",
+        Metric.total("voyage_pnl", "gross_freight_usd"),
+        Metric.total("freight_invoices", "gross_freight_usd"),
+    ),
+    Expectation(
+        "mean_leg_fuel",
+        "near",
+        Metric.mean("leg_tce", "bunker_cost_usd"),
+        Metric.mean("voyage_pnl", "bunker_cost_usd").times(0.5),
+    ),
+    Expectation("has_claims", "holds", Metric("demurrage_claims", "count(*) > 0")),
+    Expectation(
+        "no_negative_freight",
+        "holds",
+        Metric("freight_invoices", "count_if(gross_freight_usd < 0) = 0"),
+    ),
+    Expectation(
+        "dates_in_order",
+        "holds",
+        Metric("voyages", "count_if(actual_discharge_date < actual_load_date) = 0"),
+    ),
+)
+
+
+def check_expectations(
+    spark: SparkSession,
+    source: str,
+    expectations: Sequence[Expectation] = STANDING_EXPECTATIONS,
+    tolerance: float = TOLERANCE,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Check named metrics of the books against figures, other metrics or conditions.
+
+    A metric may read any source dataset, typed but not repaired, or `voyage_pnl` or `leg_tce`.
+    """
+    books = Books.open(spark, source, settings)
+    tables = {dataset.name: partial(books.inputs.typed, dataset) for dataset in schemas.SOURCES}
+    tables |= {"voyage_pnl": lambda: books.results, "leg_tce": lambda: books.legs}
+    return gates.decide("expectation", check(spark, tables, expectations, tolerance)).checks
+
 
 def check_cleaned_layer(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
@@ -45,10 +103,13 @@ def check_staging(spark: SparkSession, source: str, settings: Settings = DEFAULT
     return gates.staging_gate(tables, settings.gates).checks
 
 
-def check_mart(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Build the mart in a scratch folder and run the gate that decides on its publication."""
+def check_mart(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, mart: str | None = None
+) -> DataFrame:
+    """Run the gate before publication on a published mart, or on one built in a scratch folder."""
     books = Books.open(spark, source, settings)
-    return inspect_mart(draft_mart(books, scratch_folder(spark)).tables, books).checks
+    checked = Mart.required(spark, mart) if mart else draft_mart(books, scratch_folder(spark))
+    return inspect_mart(checked.tables, books).checks
 
 
 def check_one_per_voyage(
@@ -62,8 +123,10 @@ def check_one_per_voyage(
 def check_references(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the invoices, statements, stems, ships, voyages, claims and rates that are lacking."""
     inputs = Inputs(spark, source, settings)
-    documents = (inputs.invoices, inputs.statements, inputs.stems, inputs.usd_bills)
-    return integrity.broken_references(inputs.voyages, inputs.vessels, *documents)
+    documents = (inputs.invoices, inputs.stated_laytime, inputs.stems, inputs.usd_bills)
+    return integrity.broken_references(
+        inputs.voyages, inputs.vessels, *documents, inputs.latest_claims
+    )
 
 
 def check_constraints(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -93,22 +156,29 @@ def check_source_agreement(
     return integrity.contradictions(inputs.voyages, *documents)
 
 
-def reconcile_freight(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def _legs(books: Books, mart: str | None) -> DataFrame:
+    return (Mart.required(books.inputs.spark, mart) if mart else books).legs
+
+
+def reconcile_freight(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, mart: str | None = None
+) -> DataFrame:
     """Prove that leg freight adds up to the invoices, and show revenue that missed the mart."""
-    books = Books.open(spark, source, settings)
-    return reconciliation.freight(books.inputs.invoices, books.legs, settings.gates.tolerance_usd)
+    books, tolerance = Books.open(spark, source, settings), settings.gates.tolerance_usd
+    return reconciliation.freight(books.inputs.invoices, _legs(books, mart), tolerance)
 
 
-def reconcile_bunkers(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def reconcile_bunkers(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, mart: str | None = None
+) -> DataFrame:
     """Prove that leg fuel cost adds up to the stems, and show cost that missed the mart."""
-    books = Books.open(spark, source, settings)
-    return reconciliation.bunkers(books.inputs.stems, books.legs, settings.gates.tolerance_usd)
+    books, tolerance = Books.open(spark, source, settings), settings.gates.tolerance_usd
+    return reconciliation.bunkers(books.inputs.stems, _legs(books, mart), tolerance)
 
 
 def reconcile_port_costs(
-    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, mart: str | None = None
 ) -> DataFrame:
     """Compare the legs' port and canal cost with the bills, and show cost that missed a leg."""
-    books = Books.open(spark, source, settings)
-    tolerance = settings.gates.tolerance_usd
-    return reconciliation.port_costs(books.inputs.usd_bills, books.legs, tolerance)
+    books, tolerance = Books.open(spark, source, settings), settings.gates.tolerance_usd
+    return reconciliation.port_costs(books.inputs.usd_bills, _legs(books, mart), tolerance)

@@ -14,5 +14,4 @@ WITH staged AS (
 SELECT table_name, column_name, count(*) AS row_count,
     count(*) - count(cells ->> column_name) AS null_count
 FROM (SELECT *, unnest(json_keys(cells)) AS column_name FROM staged)
-WHERE column_name NOT IN ('nor_date', 'commencement_date')
 GROUP BY ALL

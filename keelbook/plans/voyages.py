@@ -2,18 +2,43 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keelbook.operators import accounts, legs
 from keelbook.plans.books import Books
-from keelbook.session import checkpoint
+from keelbook.plans.mart import open_accounts
+from keelbook.session import checkpoint, run_together, scratch_folder
 from keelbook.settings import DEFAULTS, Settings
 from keelbook.sources.folders import new_release
-from keelbook.sources.sinks import set_aside
+from keelbook.sources.sinks import set_aside, write_parquet
 
 _LEG_DIMENSIONS = ("dim_charterer", "dim_cargo", "dim_port")
 
 
+def _numbered_with_dimensions(
+    books: Books, columns: tuple[str, ...], *more: str
+) -> list[DataFrame]:
+    """The accepted voyages stored with only `columns`, `more` of the books, and the dimensions.
+
+    The dimensions are written out, so that Spark knows their sizes when it plans the lookups.
+    """
+    folder = scratch_folder(books.inputs.spark)
+
+    def written(name: str) -> DataFrame:
+        return write_parquet(getattr(books, name), f"{folder}/{name}")
+
+    steps = {
+        "voyages": lambda: legs.number_voyages(
+            books.accepted.select("row_no", "verdict", *columns)
+        ),
+        **{name: partial(getattr, books, name) for name in more},
+        **{name: partial(written, name) for name in _LEG_DIMENSIONS},
+    }
+    return list(run_together(books.inputs.spark, steps).values())
+
+
 def screen_voyages(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -52,7 +77,7 @@ def voyage_pnl(spark: SparkSession, source: str, settings: Settings = DEFAULTS)
 def split_legs(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Expand each accepted voyage into two legs with ids, dates and dimension keys."""
     books = Books.open(spark, source, settings)
-    keyed = legs.keyed_legs(*books.prepare("numbered", *_LEG_DIMENSIONS))
+    keyed = legs.keyed_legs(*_numbered_with_dimensions(books, legs.ROUTE_INPUTS))
     keys = ("charterer_id", "cargo_id", "origin_port_id", "destination_port_id")
     return keyed.select(
         "leg_id", "voyage_id", "leg_type", *keys, "start_date", "end_date", "leg_days"
@@ -68,9 +93,10 @@ def leg_tce(spark: SparkSession, source: str, settings: Settings = DEFAULTS) ->
 def fact_voyage_leg(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build the full voyage-leg fact. The n-th accepted voyage has the legs 2n - 1 and 2n."""
     books = Books.open(spark, source, settings)
-    return legs.fact(*books.prepare("numbered", "estimates", *_LEG_DIMENSIONS))
+    columns = (*legs.FACT_INPUTS, *accounts.AMOUNTS)
+    return legs.fact(*_numbered_with_dimensions(books, columns, "estimates"))
 
 
 def rollup_legs(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add the legs' days, freight and costs back up to their voyages."""
-    return legs.rollup(Books.open(spark, source, settings).legs)
+    """Add the legs' days, freight and costs back up to their voyages, in a mart or sources."""
+    return legs.rollup(open_accounts(spark, source, settings).legs)

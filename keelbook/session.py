@@ -24,6 +24,8 @@ QUERY_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A few years of monthly folders are listed faster than a job to list them can start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Typing a wide table can generate a method so long that the JVM would never compile it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Most jobs share their first stages, and can then share the compiled code too.
@@ -99,7 +101,7 @@ def run_together(
     spark: SparkSession, steps: Mapping[str, Callable[[], Result]]
 ) -> dict[str, Result]:
     """Submit independent Spark actions at once, so that small ones do not idle the cluster."""
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
         started = {
             name: pool.submit(inheritable_thread_target(spark)(step))
             for name, step in steps.items()

@@ -11,26 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelbook import schemas
-from keelbook.functions.dates import event_date
-from keelbook.functions.numbers import parse_number
-from keelbook.functions.text import quoted
+from keelbook.operators.keyed import stack
 from keelbook.operators.ordering import number_file_rows
 from keelbook.schemas import Dataset
 from keelbook.session import tuned
 from keelbook.sources.deliveries import read_deliveries
-from keelbook.sources.folders import exists
+from keelbook.sources.exports import BROKER_LOG, EXTRACTS, TRACKER_WORKBOOK, read_extract
+from keelbook.sources.folders import exists, parquet_columns
 from keelbook.sources.workbooks import SHEETS, Workbooks
 
 Opened = TypeVar("Opened")
 
-# What the source systems call their exports, where that is not `<dataset>.csv`.
-FLAT_RATES_EXPORT = "worldscale_flat_rates.csv"
-BROKER_LOG = "broker_messages.jsonl"
-TRACKER_WORKBOOK = "excel_tracker.xlsx"
 INBOX_FOLDER = "inbox"
 
-# Export headers that differ from the column's name.
-_EXPORT_HEADERS = {"month": "rate_month"}
+_EXPORT_NAMES = {
+    **EXTRACTS,
+    **{sheet.dataset: TRACKER_WORKBOOK for sheet in SHEETS},
+    schemas.BROKER_LINES: BROKER_LOG,
+    schemas.INBOX_FILES: INBOX_FOLDER,
+}
 
 
 class Sources:
@@ -38,12 +37,14 @@ class Sources:
 
     A dataset is read from `<name>.parquet`, a file or a folder, if there is one. Otherwise it
     comes from the source system's own export: a CSV extract, the broker log, a sheet of the
-    tracker workbook, or the inbox folder.
+    tracker workbook, or the inbox folder. A table or extract that lacks a declared column is
+    refused. `rejected` holds the malformed records of each extract that has been opened.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = tuned(spark)
         self.folder = folder
+        self.rejected: dict[str, DataFrame] = {}
         self._opened: dict[str, Any] = {}
         self._locks: dict[str, threading.Lock] = {}
 
@@ -57,20 +58,34 @@ class Sources:
                 self._opened[name] = open_it()
             return self._opened[name]
 
-    def _open(self, dataset: Dataset) -> DataFrame:
+    def path(self, dataset: Dataset) -> str:
+        """The file or folder that the dataset is read from."""
         table = f"{self.folder}/{dataset.name}.parquet"
-        if exists(self.spark, table):
-            return self.spark.read.schema(dataset.schema).parquet(table)
+        return table if exists(self.spark, table) else f"{self.folder}/{_EXPORT_NAMES[dataset]}"
+
+    def fingerprint(self, *datasets: Dataset) -> str:
+        """A digest of the datasets' rows, whatever their order and the files that hold them."""
+        hashes = stack(
+            self[each].select(F.xxhash64(F.lit(each.name), F.to_json(F.struct("*"))).alias("row"))
+            for each in datasets
+        )
+        total = hashes.agg(F.sum(F.col("row").cast("decimal(38, 0)"))).first()[0]
+        return f"{int(total or 0) % 2**64:016x}"
+
+    def _open(self, dataset: Dataset) -> DataFrame:
+        path = self.path(dataset)
+        if path.endswith(".parquet"):
+            return read_table(self.spark, path, dataset)
         if dataset == schemas.INBOX_FILES:
-            return read_deliveries(self.spark, f"{self.folder}/{INBOX_FOLDER}")
+            return read_deliveries(self.spark, path)
         if dataset == schemas.BROKER_LINES:
-            return read_lines(self.spark, f"{self.folder}/{BROKER_LOG}")
+            return read_lines(self.spark, path)
         for sheet in SHEETS:
             if dataset == sheet.dataset:
                 tracker = self._once(TRACKER_WORKBOOK, self._open_tracker)
                 return tracker.text_table(sheet).drop("file_no")
-        name = FLAT_RATES_EXPORT if dataset == schemas.FLAT_RATES else f"{dataset.name}.csv"
-        return read_export(self.spark, f"{self.folder}/{name}", dataset)
+        rows, self.rejected[dataset.name] = read_extract(self.spark, path, dataset)
+        return rows
 
     def _open_tracker(self) -> Workbooks:
         """The master tracker. Unlike a delivered copy, it must have all its sheets."""
@@ -85,37 +100,12 @@ class Sources:
         return tracker
 
 
-def read_export(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
-    """Read an ERP extract, a CSV file or a folder of like files, binding columns by header name.
-
-    Text stays as it is, unreadable dates and numbers become null, and an absent column is null.
-    `row_no` numbers the records in file order.
-    """
-    multiline = _has_quoted_line_breaks(spark, path)
-    text = spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
-    labels = {label.lstrip("\ufeff").strip(): label for label in text.columns}
-    headers = {_EXPORT_HEADERS.get(name, name): label for name, label in labels.items()}
-    types = {name: kind for name, kind in dataset.columns.items() if name != "row_no"}
-    bound = text.selectExpr(
-        *[
-            f"{quoted(headers[name]) if name in headers else 'CAST(NULL AS STRING)'} AS {name}"
-            for name in types
-        ]
-    )
-    rows = bound.withColumns(
-        {
-            name: event_date(name) if kind == "date" else parse_number(name).try_cast(kind)
-            for name, kind in types.items()
-            if kind != "string"
-        }
-    )
-    return number_file_rows(rows, "row_no") if "row_no" in dataset.columns else rows
-
-
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Spark can split a CSV file over tasks only if every record is one line, so look first."""
-    without_closed_fields = F.regexp_replace("value", '(^|,)"(?:[^"]++|"")*+"', "$1_")
-    return not spark.read.text(path).where(without_closed_fields.rlike('(^|,)"')).isEmpty()
+def read_table(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
+    """Read a Parquet source. Spark would fill an absent column with nulls, so that is refused."""
+    stored = parquet_columns(spark, path)
+    if stored and (missing := [name for name in dataset.columns if name not in stored]):
+        raise ValueError(f"cannot load {path}: it lacks {', '.join(missing)}")
+    return spark.read.schema(dataset.schema).parquet(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -1,109 +1,66 @@
-"""Cutting one delivered file into rows of text: the only Python that runs on executors.
-
-Spark has no XLSX source, and its CSV source can neither number a file's records nor bind each
-file by its own header. This module imports nothing from the package, so that it can travel with
-the task and need not be installed on the executors.
-"""
+"""Decoding XLSX workbooks into rows of text, for which Spark has no source."""
 
 from __future__ import annotations
 
-import csv
 import io
 import posixpath
 import re
 import string
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator
 from itertools import islice
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 
-_ROWS_PER_BATCH = 1_000
+from keelbook.functions.text import WHITE_SPACE
 
-# A record with the line breaks before it. A quote opens a field only as its first character.
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^,\r\n]*+'
-_CSV_RECORD = rf"[\r\n]*+(?!\Z){_CSV_FIELD}(?:,{_CSV_FIELD})*+"
+ENTRIES = pa.schema(
+    {
+        "file_no": pa.int64(),
+        "sheet": pa.string(),
+        "row_no": pa.int64(),
+        "cells": pa.list_(pa.string()),
+        "error": pa.string(),
+    }
+)
 
+_ROWS_PER_BATCH = 1_000
 _LAST_SHEET_COLUMN = 16_384
 _ESCAPED_CHARACTER = re.compile("_x(00[0-9A-Fa-f]{2})_")
 
 
-def decode_batches(
-    decode: Callable[..., Iterable[tuple]], schema: pa.Schema, inputs: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Call `decode` on each row's values after its file number, and keep that number with each."""
-    rows = (
-        (file_no.as_py(), *row)
-        for batch in inputs
+def decode_workbooks(shares: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The `ENTRIES` of rows of `file_no`, `file_bytes`, `share` and `shares`."""
+    entries = (
+        (file_no.as_py(), *entry)
+        for batch in shares
         for file_no, *values in zip(*batch.columns)
-        for row in decode(*[value.as_py() for value in values])
+        for entry in _entries(*[value.as_py() for value in values])
     )
-    while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-        yield pa.record_batch([list(column) for column in zip(*chunk)], schema=schema)
+    while chunk := list(islice(entries, _ROWS_PER_BATCH)):
+        yield pa.record_batch([list(column) for column in zip(*chunk)], schema=ENTRIES)
 
 
-def csv_pieces(records_per_piece: int, content: bytes) -> Iterator[tuple]:
-    """Cut a CSV file between records into (first record number, text with the header again).
+def _entries(content: bytes, share: int, shares: int) -> Iterator[tuple]:
+    """(sheet, row number, cells, error) for the file, and for one share of its sheets and rows.
 
-    Finding the cuts is many times faster than parsing, which can then be shared by many tasks.
-    A file that is not UTF-8 gives one piece without text.
-    """
-    try:
-        text = content.decode("utf-8-sig")
-    except UnicodeDecodeError:
-        yield None, None
-        return
-    if header := re.match(_CSV_RECORD, text):
-        pieces = re.compile(f"(?:{_CSV_RECORD}){{1,{records_per_piece}}}")
-        first_record_no, start = 1, header.end()
-        while piece := pieces.match(text, start):
-            yield first_record_no, header[0] + piece[0]
-            first_record_no, start = first_record_no + records_per_piece, piece.end()
-
-
-def csv_records(
-    columns: Sequence[str], first_record_no: int | None, piece: str | None
-) -> Iterator[tuple]:
-    """Yield (record number, values, problem) for each record of a piece.
-
-    The values of a good record are those of `columns`; a bad one keeps its fields as they came.
-    """
-    if piece is None:
-        yield None, None, "undecodable_file"
-        return
-    csv.field_size_limit(max(len(piece), csv.field_size_limit()))
-    records = filter(None, csv.reader(io.StringIO(piece, newline="")))
-    header = next(records)
-    places = {label.strip(): place for place, label in enumerate(header)}
-    wanted = [places.get(name) for name in columns]
-    for number, fields in enumerate(records, start=first_record_no):
-        if len(fields) == len(header):
-            yield number, [None if place is None else fields[place] for place in wanted], None
-        else:
-            yield number, fields, "wrong_field_count"
-
-
-def workbook_rows(padding: str, content: bytes) -> list[tuple]:
-    """(sheet, row number, cells, error) for the file, for each sheet and for each filled row.
-
-    A workbook that is damaged anywhere gives only the entry for the file, with the error.
+    Rows are given as they are read, so an error may follow rows that must then be discarded.
     """
-    rows: list[tuple] = [(None, None, None, None)]
+    yield None, None, None, None
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as package:
             sheets, shared_texts = _open_workbook(package)
-            for sheet, part in sheets.items():
-                rows.append((sheet, None, None, None))
-                for row_no, cells in _sheet_rows(package, part, shared_texts, padding):
-                    rows.append((sheet, row_no, cells, None))
+            for sheet, part in islice(sheets.items(), share, None, shares):
+                yield sheet, None, None, None
+                for row_no, cells in _sheet_rows(package, part, shared_texts):
+                    yield sheet, row_no, cells, None
     except MemoryError:
         raise
     except Exception as error:
         # Damage surfaces as anything from a zlib error to a missing key.
-        return [(None, None, None, f"{type(error).__name__}: {error}")]
-    return rows
+        yield None, None, None, f"{type(error).__name__}: {error}"
 
 
 def _links(package: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -146,7 +103,7 @@ def _children(parent: Element, tag: str) -> list[Element]:
 
 
 def _sheet_rows(
-    package: zipfile.ZipFile, part: str, shared_texts: list[str], padding: str
+    package: zipfile.ZipFile, part: str, shared_texts: list[str]
 ) -> Iterator[tuple[int, list[str | None]]]:
     row_no = 0
     for row in _elements(package, part, "row"):
@@ -155,7 +112,7 @@ def _sheet_rows(
         for cell in _children(row, "c"):
             letters = cell.get("r", "").rstrip(string.digits)
             column = _column_number(letters) if letters else column + 1
-            if value := _cell_value(cell, shared_texts).strip(padding):
+            if value := _cell_value(cell, shared_texts).strip(WHITE_SPACE):
                 filled[column] = value
         if filled:
             yield row_no, [filled.get(number) for number in range(1, max(filled) + 1)]

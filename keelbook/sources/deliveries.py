@@ -1,33 +1,29 @@
 """Files delivered by port agents and the chartering desk, and the port bills inside them.
 
 A table of deliveries has `file_no`, `file_name` and `file_bytes`. A higher number means a later
-delivery. Files are very uneven in size, so a CSV file is cut into pieces before it is parsed.
+delivery. Nothing else says which delivery supersedes which, so a file without a number of its own
+has a null `file_no`, and is reported by name instead of being read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from functools import partial
 from typing import NamedTuple
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from keelbook.functions.dates import iso_date
 from keelbook.functions.text import is_blank
+from keelbook.operators.keyed import lookup, stack, with_values
 from keelbook.operators.staging import typed
-from keelbook.schemas import PORT_COSTS
+from keelbook.schemas import INBOX_FILES, PORT_COSTS
 from keelbook.session import checkpoint
-from keelbook.sources import decoding
-
-cloudpickle.register_pickle_by_value(decoding)
+from keelbook.sources import text_files
+from keelbook.sources.listing import Listing
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+UNNUMBERED = "no_number_of_its_own"
 
-_RECORDS_PER_PIECE = 1_000
 _BILL_COLUMNS = (*PORT_COSTS.columns, "agent_note")
 _REQUIRED_BILL_COLUMNS = ("port_call_id", "voyage_id", "port_type", "currency")
 
@@ -39,70 +35,85 @@ class DeliveredBills(NamedTuple):
     rejected: DataFrame
 
 
-def as_deliveries(binary_files: DataFrame) -> DataFrame:
-    """Rows of Spark's `binaryFile` source as deliveries, numbered by the first digits in the name.
+def delivery_number() -> Column:
+    """The first digits in `file_name`. A date such as `2024-03-01` counts as 20240301."""
+    digits = F.regexp_extract("file_name", "[0-9]{4}-[0-9]{2}-[0-9]{2}|^-?[0-9]+|[0-9]+", 0)
+    return F.regexp_replace(digits, "(?<=.)-", "").try_cast("bigint")
 
-    A name without digits is an error: nothing else says which delivery supersedes which.
-    """
-    name = F.substring_index("path", "/", -1)
-    number = F.regexp_extract(name, "^-?[0-9]+|[0-9]+", 0).try_cast("bigint")
-    unnumbered = F.raise_error(F.concat(F.lit("no delivery number in the file name "), name))
-    return binary_files.select(
-        F.coalesce(number, unnumbered).alias("file_no"),
-        name.alias("file_name"),
-        F.col("content").alias("file_bytes"),
+
+def as_deliveries(files: DataFrame, listing: Listing) -> DataFrame:
+    """Number rows of `file_name` and `file_bytes`, unless two listed files claim the number."""
+    claims = F.count("*").over(Window.partitionBy(delivery_number()))
+    numbers = listing.files.select(
+        "file_name", F.when(claims == 1, delivery_number()).alias("file_no")
     )
+    return lookup(files, with_values(numbers, "file_no"), "file_name").select(*INBOX_FILES.columns)
+
+
+def empty_files(listing: Listing) -> DataFrame:
+    """`file_name` and `file_bytes` of the listed files that Spark's readers skip as empty."""
+    return listing.empty_files().select("file_name", F.lit(b"").alias("file_bytes"))
+
 
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files and workbooks in a folder. Each kind has its own series of numbers."""
 
-def read_deliveries(spark: SparkSession, folder: str, pattern: str = "*.{csv,xlsx}") -> DataFrame:
-    """The files in a folder whose names match `pattern`, as a table of deliveries."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    return as_deliveries(files)
+    def of_kind(pattern: str) -> DataFrame:
+        listing = Listing(spark, folder, pattern)
+        filled = listing.contents().join(listing.files, "file_key")
+        return as_deliveries(stack([filled, empty_files(listing)]), listing)
+
+    return stack(map(of_kind, ["*.csv", "*.xlsx"]))
 
 
 def files_ending_in(deliveries: DataFrame, suffix: str) -> DataFrame:
-    """The numbers and bytes of the deliveries with a suffix, spread to keep all cores busy."""
-    files = deliveries.where(F.col("file_name").endswith(suffix)).select("file_no", "file_bytes")
-    cores = deliveries.sparkSession.sparkContext.defaultParallelism
-    mostly_idle = files.rdd.getNumPartitions() < cores / 2
-    return files.repartition(cores, "file_no") if mostly_idle else files
+    """The numbers and bytes of the numbered deliveries with a suffix."""
+    numbered = with_values(deliveries, "file_no")
+    return numbered.where(F.col("file_name").endswith(suffix)).select("file_no", "file_bytes")
+
+
+def unnumbered_files(deliveries: DataFrame, suffix: str) -> DataFrame:
+    """The names of the deliveries with a suffix that cannot be put in order."""
+    return deliveries.where(
+        F.isnull("file_no") & F.col("file_name").endswith(suffix)
+    ).select("file_name")
 
 
-def decoded(inputs: DataFrame, decode: Callable[..., Iterable[tuple]], columns: str) -> DataFrame:
-    """Apply one of the functions of `decoding` to each row, giving `file_no` and `columns`."""
-    schema = StructType.fromDDL(f"file_no bigint, {columns}")
-    task = partial(decoding.decode_batches, decode, to_arrow_schema(schema))
-    return inputs.mapInArrow(task, schema)
+def with_file_names(rows: DataFrame, deliveries: DataFrame, suffix: str) -> DataFrame:
+    """Add the `file_name` behind each `file_no` among the deliveries with a suffix."""
+    names = deliveries.where(F.col("file_name").endswith(suffix)).select("file_no", "file_name")
+    return lookup(rows, names, "file_no")
 
 
 def delivered_bills(deliveries: DataFrame) -> DeliveredBills:
     """Read the port bills in the `.csv` deliveries, binding each file by its own header.
 
     A record is rejected, but keeps its number, if it has more or fewer fields than the header or
-    lacks its call id, voyage, port type or currency. A file that is not UTF-8 is rejected whole.
+    lacks its call id, voyage, port type or currency. A file is rejected whole if it is not UTF-8,
+    has no header or has no number.
     """
-    pieces = decoded(
-        files_ending_in(deliveries, ".csv"),
-        partial(decoding.csv_pieces, _RECORDS_PER_PIECE),
-        "first_record_no bigint, piece string",
+    files = files_ending_in(deliveries, ".csv").withColumnRenamed("file_no", "file_key")
+    records = checkpoint(text_files.csv_records(text_files.pieces_of(files)))
+    problem = F.when(~F.col("is_whole"), "wrong_field_count").when(
+        F.greatest(*map(is_blank, _REQUIRED_BILL_COLUMNS)), "blank_required_field"
     )
-    records = checkpoint(
-        decoded(
-            pieces.repartition("file_no", "first_record_no"),
-            partial(decoding.csv_records, _BILL_COLUMNS),
-            "record_no bigint, fields array<string>, problem string",
-        )
-    )
-    incomplete = F.greatest(*map(is_blank, _REQUIRED_BILL_COLUMNS))
-    judged = records.withColumns(
-        {name: F.get("fields", place) for place, name in enumerate(_BILL_COLUMNS)}
-    ).withColumn("problem", F.coalesce("problem", F.when(incomplete, "blank_required_field")))
+    judged = text_files.bind_columns(records, text_files.headers(records), _BILL_COLUMNS)
+    judged = judged.withColumn("problem", problem)
     bills = (
-        judged.where(F.col("problem").isNull())
-        .select("file_no", "record_no", *_BILL_COLUMNS)
+        judged.where(F.isnull("problem"))
+        .select(F.col("file_key").alias("file_no"), "record_no", *_BILL_COLUMNS)
         .withColumn("call_date", iso_date("call_date"))
     )
-    rejected = judged.where(F.col("problem").isNotNull())
-    return DeliveredBills(
-        typed(bills, PORT_COSTS), rejected.select("file_no", "record_no", "problem", "fields")
-    )
+    openings = records.where("record_no IS NULL OR record_no = 0")
+    faults = stack(
+        [
+            with_values(judged, "problem"),
+            records.where(F.isnull("record_no")).withColumn("problem", F.lit("undecodable_file")),
+            files.join(openings, "file_key", "left_anti").withColumn(
+                "problem", F.lit("empty_file")
+            ),
+        ]
+    ).select(F.col("file_key").alias("file_no"), "record_no", "problem", "fields")
+    unnumbered = unnumbered_files(deliveries, ".csv").withColumn("problem", F.lit(UNNUMBERED))
+    rejected = stack([with_file_names(faults, deliveries, ".csv"), unnumbered])
+    return DeliveredBills(typed(bills, PORT_COSTS), rejected)

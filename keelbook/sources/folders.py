@@ -16,7 +16,7 @@ _RELEASE_PREFIX = "release-"
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -34,6 +34,35 @@ def entries(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in storage.listStatus(location))
 
 
+def parquet_columns(spark: SparkSession, path: str) -> set[str]:
+    """The lower-case column names in a Parquet table's first file; none if it has no file.
+
+    Only that file's footer is read, which takes no Spark job.
+    """
+    storage, location = _locate(spark, path)
+    found = (
+        storage.globStatus(location.suffix("/[^._]*")) if storage.isDirectory(location) else None
+    )
+    if found is not None and not (len(found) and found[0].isFile()):
+        return set()
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(
+        spark._jsc.hadoopConfiguration(), found[0].getPath() if found else location
+    )
+    declarations = footer.getFileMetaData().getSchema().toString().lower().splitlines()
+    return {words[2].rstrip(";") for words in map(str.split, declarations[1:]) if len(words) > 2}
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    storage, location = _locate(spark, path)
+    stream = storage.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file. It is an error if there is one already."""
     storage, location = _locate(spark, path)

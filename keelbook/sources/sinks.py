@@ -21,9 +21,9 @@ _UNUSED_NULL_SPELLING = "\ufdd0null\ufdd1"
 _ROWS_PER_CSV_FILE = 1_000_000
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and return it, read back."""
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,88 +1,163 @@
-"""Parquet tables that take repeated small changes without being rewritten each time.
+"""Parquet tables on which a commit costs what it touches, however large or old the table is.
 
-A table is a snapshot and the change sets committed after it, combined when it is read. Every so
-often a commit folds them into a new snapshot. Each commit has a version; committing a version
-again does nothing, which is what lets a stopped job or stream simply be run again.
+A table is split into partitions, such as months, and each partition is a short list of runs of
+rows, combined when it is read. A commit adds one run to each partition that it has rows for. Once
+a partition ends in `fan_in` runs of one tier they are merged into one of the next, so a row is
+rewritten only a logarithmic number of times and other partitions are left alone.
+
+Each commit has a version; committing a version again does nothing, which is what lets a stopped
+job or stream simply be run again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import json
+import posixpath
+from collections.abc import Callable, Collection, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keelbook.operators.keyed import lookup, stack
-from keelbook.sources.folders import Releases
+from keelbook.operators.keyed import having_key, lacking_key, lookup, stack
+from keelbook.sources.folders import Releases, entries, read_bytes, write_bytes
+
+_PARTITION = "part"
+_MANIFEST = "_runs.json"
+
+
+class _Run(NamedTuple):
+    """A folder of rows, relative to the table, and how often its rows have been merged."""
+
+    folder: str
+    tier: int
+
+
+_Runs = Mapping[int, Sequence[_Run]]
 
 
 class AppendTable:
-    """A stored table to which each commit adds rows."""
+    """A stored table to which each commit adds rows.
+
+    `partition_by` gives each row's partition as an integer that is never null.
+    """
 
     _bookkeeping = ""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, max_change_sets: int = 32):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        *,
+        partition_by: Column | None = None,
+        fan_in: int = 8,
+    ):
         self.spark = spark
         self.columns = StructType.fromDDL(schema).names
         self._schema = StructType.fromDDL(schema + self._bookkeeping)
-        self._max_change_sets = max_change_sets
-        self._path = path
-        self._snapshots = Releases(spark, f"{path}/snapshots")
+        self._partition_by = partition_by
+        self._fan_in = fan_in
+        self._commits = Releases(spark, path)
 
     @property
     def version(self) -> int:
         """The last committed version; -1 for a new table."""
-        return max(self._history(), default=-1)
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table's rows, now or as they were after the given version."""
-        return self._state(self._history(as_of)).select(*self.columns)
+        latest = self._commits.latest()
+        return latest.number if latest else -1
+
+    def read(
+        self, as_of: int | None = None, partitions: Collection[int] | None = None
+    ) -> DataFrame:
+        """The rows, now or as they were after a version, of all partitions or of some."""
+        runs = self._runs(as_of)
+        chosen = runs if partitions is None else {
+            each: runs[each] for each in runs.keys() & partitions
+        }
+        return self._state(chosen).select(*self.columns)
 
     def commit(self, rows: DataFrame, version: int) -> None:
         """Store `rows` as the given version, unless the table has reached it already."""
-        history = self._history()
-        if version <= max(history, default=-1):
+        if version <= self.version:
             return
-        rows, releases = rows.to(self._schema), self._snapshots
-        if len(history) > self._max_change_sets:
-            rows = self._state(history, rows).to(self._schema)
-        elif history:
-            releases = self._changes_after(min(history))
-        with releases.draft(version) as folder:
-            rows.write.parquet(folder)
-
-    def _changes_after(self, snapshot: int) -> Releases:
-        return Releases(self.spark, f"{self._path}/changes/after-{snapshot:09d}")
-
-    def _history(self, as_of: int | None = None) -> dict[int, str]:
-        """The folders of the last snapshot and of the change sets after it, by version."""
-        snapshot = self._snapshots.latest(as_of)
-        if snapshot is None:
-            return {}
-        folders = dict([snapshot]) | self._changes_after(snapshot.number).published()
-        return {n: folder for n, folder in folders.items() if as_of is None or n <= as_of}
-
-    def _state(self, history: Mapping[int, str], *uncommitted: DataFrame) -> DataFrame:
-        folders = list(history.values())
-        snapshot = self._scan(folders[:1])
-        changes = [self._scan(folders[1:]), *uncommitted] if folders[1:] else uncommitted
-        return self._combine(snapshot, stack(changes)) if changes else snapshot
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        runs = self._runs()
+        with self._commits.draft(version) as folder:
+            for partition, added in self._write(rows, folder, "added").items():
+                runs[partition] = [*runs.get(partition, []), _Run(added, 0)]
+            due = {
+                each: own[-count:] for each, own in runs.items() if (count := self._due(own)) > 1
+            }
+            if due:
+                for partition, merged in self._write(self._combine(due), folder, "merged").items():
+                    tier = due[partition][0].tier + 1
+                    runs[partition][-len(due[partition]) :] = [_Run(merged, tier)]
+            write_bytes(self.spark, f"{folder}/{_MANIFEST}", json.dumps(runs).encode())
+
+    def expired(self, oldest_version: int) -> list[str]:
+        """The folders that no version from `oldest_version` on needs, for the owner to delete."""
+        oldest = self._commits.latest(oldest_version)
+        needed = {
+            run.folder.split("/")[0] for own in self._runs(oldest_version).values() for run in own
+        }
+        return [
+            folder
+            for version, folder in self._commits.published().items()
+            if oldest and version < oldest.number and posixpath.basename(folder) not in needed
+        ]
+
+    def _due(self, runs: Sequence[_Run]) -> int:
+        """How many of the last runs become one: a merged run may fill the next tier in turn."""
+        count, tier = 1, runs[-1].tier
+        while sum(run.tier == tier for run in runs[:-count]) == self._fan_in - 1:
+            count, tier = count + self._fan_in - 1, tier + 1
+        return count
+
+    def _runs(self, as_of: int | None = None) -> dict[int, list[_Run]]:
+        """Each partition's runs, oldest first."""
+        latest = self._commits.latest(as_of)
+        listed = (
+            json.loads(read_bytes(self.spark, f"{latest.folder}/{_MANIFEST}")) if latest else {}
+        )
+        return {int(partition): [_Run(*run) for run in own] for partition, own in listed.items()}
+
+    def _write(self, rows: DataFrame, commit: str, name: str) -> dict[int, str]:
+        """Write the rows under a commit's folder, and return each of their partitions' run."""
+        rows = rows.to(self._schema)
+        if self._partition_by is None:
+            rows = rows.withColumn(_PARTITION, F.lit(0))
+        else:
+            rows = rows.withColumn(_PARTITION, self._partition_by).hint("rebalance", _PARTITION)
+        rows.write.partitionBy(_PARTITION).parquet(f"{commit}/{name}")
+        return {
+            int(
+                entry.removeprefix(f"{_PARTITION}=")
+            ): f"{posixpath.basename(commit)}/{name}/{entry}"
+            for entry in entries(self.spark, f"{commit}/{name}")
+            if entry.startswith(_PARTITION)
+        }
+
+    def _scan(self, runs: _Runs, which: slice = slice(None)) -> DataFrame:
+        folders = [
+            f"{self._commits.root}/{run.folder}" for own in runs.values() for run in own[which]
+        ]
         if not folders:
             return self.spark.createDataFrame([], self._schema).limit(0)
         return self.spark.read.schema(self._schema).parquet(*folders)
 
-    def _combine(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        return stack([snapshot, changes])
+    def _combine(self, runs: _Runs) -> DataFrame:
+        """Rows that stand for the given consecutive runs."""
+        return self._scan(runs)
+
+    def _state(self, runs: _Runs) -> DataFrame:
+        return self._combine(runs)
 
 
 class RollupTable(AppendTable):
     """A stored table with one summary row per key, into which each commit merges more summaries.
 
     `merge` reduces any number of summary rows to one per key, and must not care how they were
-    grouped before. A commit then costs as much as its own rows, however large the table is.
+    grouped before. Keys are never null, and decide the partition.
     """
 
     def __init__(
@@ -90,50 +165,54 @@ class RollupTable(AppendTable):
         spark: SparkSession,
         path: str,
         schema: str,
+        keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame],
-        max_change_sets: int = 32,
+        **layout,
     ):
-        super().__init__(spark, path, schema, max_change_sets)
+        super().__init__(spark, path, schema, **layout)
+        self._keys = list(keys)
         self._merge = merge
 
     def upsert(self, summaries: DataFrame, version: int) -> None:
         """Merge the summaries into the rows of their keys, adding keys that are new."""
         self.commit(self._merge(summaries.select(*self.columns)), version)
 
-    def _combine(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        return self._merge(stack([snapshot, changes]))
+    def _combine(self, runs: _Runs) -> DataFrame:
+        """Only keys that occur after the oldest and largest run are merged again."""
+        oldest, later = self._scan(runs, slice(1)), self._scan(runs, slice(1, None))
+        changed = self._merge(stack([having_key(oldest, later, self._keys), later]))
+        return stack([lacking_key(oldest, later, self._keys), changed])
 
 
 class UpsertTable(AppendTable):
-    """A stored table in which a commit replaces or deletes all the rows of the keys it names."""
+    """A stored table in which a commit replaces or deletes all the rows of the keys it names.
+
+    A key must always fall in the same partition.
+    """
 
     _bookkeeping = ", _version bigint, _deleted boolean"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        max_change_sets: int = 32,
-    ):
-        super().__init__(spark, path, schema, max_change_sets)
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], **layout):
+        super().__init__(spark, path, schema, **layout)
         self._keys = list(keys)
 
     def upsert(self, rows: DataFrame, version: int, delete: DataFrame | None = None) -> None:
         """Drop the stored rows of the keys in `rows` and in `delete`, then add `rows`."""
         changes = [rows.select(*self.columns, F.lit(False).alias("_deleted"))]
-        if delete is not None and self.version >= 0:
+        if delete is not None:
             changes.append(delete.select(*self._keys, F.lit(True).alias("_deleted")))
         self.commit(stack(changes).withColumn("_version", F.lit(version)), version)
 
     def written_after(self, version: int) -> DataFrame:
         """The current rows that were upserted after the given version."""
-        current = self._state(self._history())
-        return current.where(F.col("_version") > version).select(*self.columns)
-
-    def _combine(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        newest = changes.groupBy(*self._keys).agg(F.max("_version").alias("_version"))
-        untouched = lookup(snapshot, newest, self._keys, "left_anti")
-        replacements = lookup(changes, newest, [*self._keys, "_version"], "left_semi")
-        return stack([untouched, replacements.where(~F.col("_deleted"))])
+        return self._state(self._runs()).where(F.col("_version") > version).select(*self.columns)
+
+    def _combine(self, runs: _Runs) -> DataFrame:
+        """Deletions are kept, since they may hide rows in runs before these."""
+        later = self._scan(runs, slice(1, None))
+        newest = later.groupBy(*self._keys).agg(F.max("_version").alias("_newest"))
+        replaced = F.col("_version") < F.col("_newest")
+        return lookup(self._scan(runs), newest, self._keys, "left_anti", where=replaced)
+
+    def _state(self, runs: _Runs) -> DataFrame:
+        return self._combine(runs).where(~F.col("_deleted"))

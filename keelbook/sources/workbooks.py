@@ -8,19 +8,28 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from keelbook import schemas
 from keelbook.functions.mapping import one_row_each, record
-from keelbook.functions.text import WHITE_SPACE
-from keelbook.operators.keyed import lookup, with_values
+from keelbook.operators.keyed import lookup, lookup_stored, stack, with_values
 from keelbook.operators.staging import typed
-from keelbook.session import checkpoint
+from keelbook.session import checkpoint, shuffle_partitions
+from keelbook.shipping import ship_library
 from keelbook.sources import decoding
-from keelbook.sources.deliveries import decoded, files_ending_in
+from keelbook.sources.deliveries import (
+    UNNUMBERED,
+    files_ending_in,
+    unnumbered_files,
+    with_file_names,
+)
+
+# A workbook's sheets are dealt to one task for each so many bytes of it.
+_BYTES_PER_SHARE = 128 << 10
+_MAX_SHARES = 8
 
 
 @dataclass(frozen=True)
@@ -97,24 +106,40 @@ def _is_header(sheet: Sheet) -> Column:
 class Workbooks:
     """The `.xlsx` files among some deliveries, decoded once and readable in several ways.
 
-    A workbook is a zip archive, which one task must unpack; its rows are spread out at once.
+    The sheets of a large workbook are decoded by different tasks, which stream out their rows.
+    A workbook that is damaged anywhere gives no rows at all.
     """
 
     def __init__(self, deliveries: DataFrame):
-        entries = decoded(
-            files_ending_in(deliveries, ".xlsx"),
-            partial(decoding.workbook_rows, WHITE_SPACE),
-            "sheet string, row_no bigint, cells array<string>, error string",
+        self._deliveries = deliveries
+        files = files_ending_in(deliveries, ".xlsx")
+        ship_library(files.sparkSession)
+        tasks = max(
+            files.sparkSession.sparkContext.defaultParallelism,
+            shuffle_partitions(files.sparkSession),
         )
-        self._entries = checkpoint(entries.repartition("file_no", "row_no"))
+        shares = F.least(F.lit(_MAX_SHARES), F.floor(F.length("file_bytes") / _BYTES_PER_SHARE) + 1)
+        decoded = checkpoint(
+            files.select("*", F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"), shares)
+            .repartition(tasks, "file_no", "share")
+            .mapInArrow(decoding.decode_workbooks, from_arrow_schema(decoding.ENTRIES))
+            .repartition("file_no", "row_no")
+        )
+        errors = with_values(decoded, "error").groupBy("file_no").agg(F.min("error").alias("error"))
+        self._errors = checkpoint(errors)
+        sound = lookup_stored(decoded, self._errors.select("file_no"), "file_no", "left_anti")
+        self._entries = stack([sound, self._errors])
 
     def rows(self) -> DataFrame:
         """Every non-blank row of every sheet, as trimmed cells from column A onwards."""
         return with_values(self._entries, "row_no").drop("error")
 
     def unreadable(self) -> DataFrame:
-        """The files that are not readable workbooks, with the reason."""
-        return with_values(self._entries, "error").select("file_no", "error")
+        """`file_no`, `error` and `file_name` of the files that are damaged or have no number."""
+        unnumbered = unnumbered_files(self._deliveries, ".xlsx").withColumn(
+            "error", F.lit(UNNUMBERED)
+        )
+        return stack([with_file_names(self._errors, self._deliveries, ".xlsx"), unnumbered])
 
     def text_table(self, sheet: Sheet) -> DataFrame:
         """The rows below the sheet's header, as text. Of repeated labels the rightmost counts."""

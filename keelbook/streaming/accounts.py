@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelbook import schemas
+from keelbook.functions.dates import month_number
 from keelbook.operators import claims, cleaning, costs, invoicing, port_bills
 from keelbook.operators.keyed import having_key, last_per_key, stack, with_values
 from keelbook.operators.staging import typed
 from keelbook.session import checkpoint, run_together
 from keelbook.sources.tables import AppendTable, RollupTable, UpsertTable
-from keelbook.streaming.job import Landing, StreamJob, cached, span
+from keelbook.streaming.job import Landing, StreamJob, cached, months_reached
 
 
 def _add_up_spend(spend: DataFrame) -> DataFrame:
@@ -27,7 +28,8 @@ class PortSpend(StreamJob):
     @cached_property
     def totals(self) -> RollupTable:
         schema = "port string, call_month string, bills bigint, fees_usd double, canal_usd double"
-        return RollupTable(self.spark, f"{self.target}/port_spend", schema, _add_up_spend)
+        path = f"{self.target}/port_spend"
+        return RollupTable(self.spark, path, schema, ["port", "call_month"], _add_up_spend)
 
     @cached_property
     def quarantine(self) -> AppendTable:
@@ -62,7 +64,8 @@ class ClaimExposure(StreamJob):
     @cached_property
     def current_claims(self) -> RollupTable:
         path, schema = f"{self.target}/current_claims", schemas.DEMURRAGE_CLAIMS.typed_schema
-        return RollupTable(self.spark, path, schema, partial(last_per_key, keys="voy_ref"))
+        latest = partial(last_per_key, keys="voy_ref")
+        return RollupTable(self.spark, path, schema, ["voy_ref"], latest)
 
     def arrivals(self, landing: Landing) -> DataFrame:
         return typed(landing.rows(schemas.DEMURRAGE_CLAIMS), schemas.DEMURRAGE_CLAIMS)
@@ -79,7 +82,7 @@ class InvoiceMatching(StreamJob):
     """Match voyages and invoices as both arrive, to show voyages not billed within 30 days.
 
     Either side may come first. A batch recomputes only the voyages that it can affect: those
-    whose id it mentions and whose discharge lies near its dates.
+    whose id it mentions and whose discharge lies in a month near one of its dates.
     """
 
     within_days = 30
@@ -87,14 +90,16 @@ class InvoiceMatching(StreamJob):
     @cached_property
     def invoice_days(self) -> AppendTable:
         schema = "voyage_id string, invoice_date date, invoices bigint"
-        return AppendTable(self.spark, f"{self.target}/invoice_days", schema)
+        path, month = f"{self.target}/invoice_days", month_number("invoice_date")
+        return AppendTable(self.spark, path, schema, partition_by=month)
 
     @cached_property
     def matches(self) -> UpsertTable:
         schema = """
             row_no bigint, voyage_id string, actual_discharge_date date, timely_invoices bigint,
             first_invoice_date date"""
-        return UpsertTable(self.spark, f"{self.target}/billed_voyages", schema, ["row_no"])
+        path, month = f"{self.target}/billed_voyages", month_number("actual_discharge_date")
+        return UpsertTable(self.spark, path, schema, ["row_no"], partition_by=month)
 
     def arrivals(self, landing: Landing) -> DataFrame:
         def side(dataset: schemas.Dataset, *columns: str) -> DataFrame:
@@ -109,10 +114,12 @@ class InvoiceMatching(StreamJob):
             by_day = with_values(arrived, "invoice_date").groupBy("voyage_id", "invoice_date")
             self.invoice_days.commit(by_day.agg(F.count("*").alias("invoices")), batch_id)
 
-            first, last = span(arrived, F.coalesce(invoiced, discharged))
-            since, until = first - self.within_days, last + self.within_days
-            stored = self.matches.read(batch_id - 1).where(discharged.between(since, last))
-            invoices = self.invoice_days.read(batch_id).where(invoiced.between(since, until))
+            day = F.coalesce(invoiced, discharged)
+            months = months_reached(arrived, day - self.within_days, day)
+            # A voyage of one of those months can have timely invoices in the next few.
+            reach = range(self.within_days // 28 + 2)
+            stored = self.matches.read(batch_id - 1, months)
+            invoices = self.invoice_days.read(batch_id, {own + n for own in months for n in reach})
             affected = stack(
                 [having_key(stored, arrived, "voyage_id"), with_values(arrived, "row_no")]
             )

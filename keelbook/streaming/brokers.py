@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelbook import schemas
-from keelbook.functions.dates import event_time
+from keelbook.functions.dates import event_time, month_number
 from keelbook.functions.text import trimmed
 from keelbook.operators import messages
 from keelbook.operators.keyed import having_key, lookup, with_values
 from keelbook.session import checkpoint, run_together
 from keelbook.sources.tables import AppendTable, RollupTable, UpsertTable
-from keelbook.streaming.job import Landing, StreamJob, cached, span
+from keelbook.streaming.job import Landing, StreamJob, cached, months_reached
 
 
 def _parsed_lines(landing: Landing) -> DataFrame:
@@ -33,6 +33,11 @@ def _first_deliveries(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _in_each_month(sessions: DataFrame) -> DataFrame:
+    months = F.sequence(month_number("first_at"), month_number("last_at"))
+    return sessions.withColumn("month", F.explode(months))
+
+
 class BrokerMessages(StreamJob):
     """Keep each broker message once, as first logged, with the number of its deliveries."""
 
@@ -41,7 +46,8 @@ class BrokerMessages(StreamJob):
         schema = """
             message_id string, byte_offset bigint, received_at timestamp_ntz, from_addr string,
             subject string, body string, deliveries bigint"""
-        return RollupTable(self.spark, f"{self.target}/messages", schema, _first_deliveries)
+        path = f"{self.target}/messages"
+        return RollupTable(self.spark, path, schema, ["message_id"], _first_deliveries)
 
     @cached_property
     def quarantine(self) -> AppendTable:
@@ -67,8 +73,8 @@ class BrokerMessages(StreamJob):
 class BrokerSessions(StreamJob):
     """Group each sender's messages into sessions, split by silences of over half an hour.
 
-    A late message may unite two stored sessions. A batch reads only what is stored around its own
-    times, and writes only the sessions that change.
+    A late message may unite two stored sessions. A batch reads only the months of its own
+    messages, and writes only the sessions that change.
     """
 
     gap_seconds = 30 * 60
@@ -77,12 +83,17 @@ class BrokerSessions(StreamJob):
     def seen(self) -> AppendTable:
         """Every message counted so far, so that a redelivery is never counted again."""
         schema = "message_id string, sender string, sent_at timestamp_ntz"
-        return AppendTable(self.spark, f"{self.target}/seen_messages", schema)
+        path = f"{self.target}/seen_messages"
+        return AppendTable(self.spark, path, schema, partition_by=month_number("sent_at"))
 
     @cached_property
     def sessions(self) -> UpsertTable:
-        schema = "sender string, first_at timestamp_ntz, last_at timestamp_ntz, messages bigint"
-        return UpsertTable(self.spark, f"{self.target}/sessions", schema, ["sender", "first_at"])
+        """Each session, once in every `month` that it overlaps."""
+        schema = """
+            month int, sender string, first_at timestamp_ntz, last_at timestamp_ntz,
+            messages bigint"""
+        path, keys = f"{self.target}/sessions", ["month", "sender", "first_at"]
+        return UpsertTable(self.spark, path, schema, keys, partition_by=F.col("month"))
 
     def arrivals(self, landing: Landing) -> DataFrame:
         sent = _parsed_lines(landing).where("is_message")
@@ -94,15 +105,17 @@ class BrokerSessions(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         identity, before = self.seen.columns, batch_id - 1
+        sent_at, gap = F.col("sent_at"), F.lit(timedelta(seconds=self.gap_seconds))
         with cached(with_values(batch, *identity)) as sent:
-            first, last = span(sent, "sent_at")
-            seen = self.seen.read(before).where(F.col("sent_at").between(first, last))
+            months = months_reached(sent, sent_at - gap, sent_at + gap)
+            seen = self.seen.read(before, months)
             new = checkpoint(lookup(sent.distinct(), seen, identity, "left_anti"))
-        gap = F.lit(timedelta(seconds=self.gap_seconds))
-        in_reach = (F.col("last_at") >= first - gap) & (F.col("first_at") <= last + gap)
-        stored = having_key(self.sessions.read(before).where(in_reach), new, "sender")
-        stretches = messages.extend_sessions(stored, new, self.gap_seconds)
-        grown, absorbed = messages.join_stretches(stretches), stretches.where("NOT is_new")
+        in_reach = having_key(self.sessions.read(before, months), new, "sender")
+        stretches = messages.extend_sessions(
+            in_reach.drop("month").distinct(), new, self.gap_seconds
+        )
+        grown = _in_each_month(messages.join_stretches(stretches))
+        absorbed = _in_each_month(stretches.where("NOT is_new"))
         commits = {
             "seen": lambda: self.seen.commit(new, batch_id),
             "sessions": lambda: self.sessions.upsert(grown, batch_id, delete=absorbed),
@@ -110,4 +123,4 @@ class BrokerSessions(StreamJob):
         run_together(self.spark, commits)
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read().where(F.col("month") == month_number("first_at")).drop("month")

@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from keelbook.functions.dates import month_number
 from keelbook.schemas import Dataset
 from keelbook.session import tuned
 from keelbook.settings import DEFAULTS, Settings
 from keelbook.sources.catalog import INBOX_FOLDER
-from keelbook.sources.deliveries import BINARY_FILE_SCHEMA, as_deliveries
+from keelbook.sources.deliveries import BINARY_FILE_SCHEMA
 
 # By default Spark skips a file whose time stamp is a week older than the newest that it has seen.
 _ANY_AGE = "36500d"
@@ -34,9 +35,15 @@ class Landing:
         return self._reader(dataset.schema).parquet(f"{self.folder}/{dataset.name}")
 
     def deliveries(self, pattern: str) -> DataFrame:
-        """The stream of delivered files whose names match `pattern`."""
+        """The stream of `file_name` and `file_bytes` of the inbox's files that match `pattern`."""
         reader = self._reader(BINARY_FILE_SCHEMA).format("binaryFile")
-        return as_deliveries(reader.load(f"{self.folder}/{INBOX_FOLDER}", pathGlobFilter=pattern))
+        return reader.load(self.inbox, pathGlobFilter=pattern).selectExpr(
+            "substring_index(path, '/', -1) AS file_name", "content AS file_bytes"
+        )
+
+    @property
+    def inbox(self) -> str:
+        return f"{self.folder}/{INBOX_FOLDER}"
 
     def _reader(self, schema: str) -> DataStreamReader:
         reader = self.spark.readStream.schema(schema)
@@ -80,11 +87,10 @@ class StreamJob(ABC):
         return self.result()
 
 
-def span(batch: DataFrame, moment: Column | str) -> tuple[Column, Column]:
-    """A batch's first and last moment as literals, with which Spark can skip stored files."""
-    kind = batch.select(moment).schema[0].dataType
-    bounds = batch.agg(F.min(moment).cast("string"), F.max(moment).cast("string")).first()
-    return F.lit(bounds[0]).cast(kind), F.lit(bounds[1]).cast(kind)
+def months_reached(batch: DataFrame, since: Column, until: Column) -> set[int]:
+    """The month numbers that some row's own period overlaps, so a late row adds only its months."""
+    months = F.explode(F.sequence(month_number(since), month_number(until))).alias("month")
+    return {row.month for row in batch.select(months).distinct().collect()}
 
 
 @contextmanager

@@ -7,12 +7,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelbook.operators.keyed import with_values
+from keelbook.operators.keyed import lacking_key, stack, with_values
 from keelbook.session import run_together
+from keelbook.sources.deliveries import as_deliveries, empty_files
+from keelbook.sources.listing import Listing
 from keelbook.sources.tables import AppendTable, RollupTable
 from keelbook.sources.workbooks import OPEN_POSITIONS, Workbooks
 from keelbook.streaming.job import Landing, StreamJob
 
+_WORKBOOKS = "*.xlsx"
+
 
 def _latest_entries(entries: DataFrame) -> DataFrame:
     """Both structs start with the file and row number, so the greatest is the latest."""
@@ -26,7 +30,8 @@ def _latest_entries(entries: DataFrame) -> DataFrame:
 class TrackerWorkbooks(StreamJob):
     """Keep each voyage's latest status and earnings estimate from the workbooks as they arrive.
 
-    Latest means the highest delivery number, whatever the order of arrival.
+    Latest means the highest delivery number, whatever the order of arrival. A file that is
+    empty, damaged or without a number of its own is quarantined by name, and the stream goes on.
     """
 
     @cached_property
@@ -35,19 +40,26 @@ class TrackerWorkbooks(StreamJob):
             voy_ref string, versions bigint,
             latest struct<file_no: bigint, row_no: bigint, status: string>,
             estimated struct<file_no: bigint, row_no: bigint, est_tce_usd_day: double>"""
-        return RollupTable(self.spark, f"{self.target}/positions", schema, _latest_entries)
+        return RollupTable(
+            self.spark, f"{self.target}/positions", schema, ["voy_ref"], _latest_entries
+        )
 
     @cached_property
     def quarantine(self) -> AppendTable:
         """Files that are not readable workbooks."""
         path = f"{self.target}/unreadable_workbooks"
-        return AppendTable(self.spark, path, "file_no bigint, error string")
+        return AppendTable(self.spark, path, "file_no bigint, error string, file_name string")
 
     def arrivals(self, landing: Landing) -> DataFrame:
-        return landing.deliveries("*.xlsx")
+        self._inbox = landing.inbox
+        return landing.deliveries(_WORKBOOKS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        delivered = Workbooks(batch)
+        listing = Listing(self.spark, self._inbox, _WORKBOOKS)
+        newly_empty = lacking_key(
+            empty_files(listing), self.quarantine.read(batch_id - 1), "file_name"
+        )
+        delivered = Workbooks(as_deliveries(stack([batch, newly_empty]), listing))
         estimate = F.col("est_tce_usd_day")
         entries = with_values(delivered.table(OPEN_POSITIONS), "voy_ref").withColumns(
             {

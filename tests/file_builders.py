@@ -11,7 +11,7 @@ from pathlib import Path
 from xml.sax.saxutils import escape
 
 from keelbook.schemas import SOURCES
-from keelbook.sources import catalog, workbooks
+from keelbook.sources import exports, workbooks
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -94,9 +94,9 @@ def write_exports(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
         if dataset.name not in elsewhere:
             columns = [name for name in reversed(dataset.columns) if name != "row_no"]
             content = csv_bytes(columns, tables[dataset.name]).replace(b"rate_month", b"month", 1)
-            name = f"{dataset.name}.csv".replace("flat_rates.csv", catalog.FLAT_RATES_EXPORT)
+            name = f"{dataset.name}.csv".replace("flat_rates.csv", exports.FLAT_RATES_EXPORT)
             (folder / name).write_bytes(content)
     log = "".join(f"{line['raw_line']}\n" for line in tables["broker_lines"])
-    (folder / catalog.BROKER_LOG).write_text(log, encoding="utf-8")
-    (folder / catalog.TRACKER_WORKBOOK).write_bytes(tracker_bytes(tables))
+    (folder / exports.BROKER_LOG).write_text(log, encoding="utf-8")
+    (folder / exports.TRACKER_WORKBOOK).write_bytes(tracker_bytes(tables))
     return str(folder)

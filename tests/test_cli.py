@@ -61,3 +61,18 @@ def test_a_misspelt_setting_is_refused(source, tmp_path, capsys, changes):
     with pytest.raises(SystemExit):
         cli.main(["voyage_pnl", source, "--settings", str(settings)])
     assert "typo" in capsys.readouterr().err
+
+
+def test_a_publishing_command_needs_a_target(source, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["build_mart", source])
+    assert "--target" in capsys.readouterr().err
+
+
+def test_expectations_come_from_a_file(source, tmp_path):
+    ledger = {"table": "freight_invoices", "sql": "sum(gross_freight_usd)"}
+    for figure, status in ((4e6, 0), (4.1e6, 1)):
+        stated = [{"name": "ledger", "test": "near", "observed": ledger, "expected": figure}]
+        (tmp_path / "own.json").write_text(json.dumps(stated))
+        arguments = ["check_expectations", source, "--expectations", str(tmp_path / "own.json")]
+        assert cli.main(arguments) == status

@@ -1,5 +1,7 @@
 """Reading and writing files. The damaged files and messages are made up for these tests."""
 
+import csv
+import io
 import random
 from datetime import date
 
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keelbook import schemas
 from keelbook.plans import inbox, staging
-from keelbook.sources import decoding, workbooks
+from keelbook.sources import text_files, workbooks
 from keelbook.sources.catalog import Sources
 from keelbook.sources.sinks import read_csv, write_csv
 from tests.file_builders import RawCell, csv_bytes, delivery, tracker_bytes, workbook_bytes
@@ -28,14 +30,29 @@ def test_values_survive_a_cleaned_csv_file(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", ['Tarn "A", 5" draught', "Tarn\nApex"], ids=["split", "multiline"])
-def test_an_export_is_bound_by_header_and_numbered_in_order(spark, tmp_path, configure, name):
+def test_an_export_is_bound_by_header_and_numbered_in_order(
+    spark, tmp_path, configure, many_slices, name
+):
     configure({"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "1"})
     ships = [{"vessel_name": name, "build_year": n, "imo_number": f"{n:07d}"} for n in range(200)]
-    (tmp_path / "vessels.csv").write_bytes(csv_bytes([*ships[0], "unknown"], ships))
+    (tmp_path / "vessels.csv").write_bytes(
+        csv_bytes(["unknown", *sorted(schemas.VESSELS.columns)], ships)
+    )
     vessels = Sources(spark, str(tmp_path))[schemas.VESSELS]
     expected = [(n + 1, f"{n:07d}", name, None, None, n, None, None) for n in range(200)]
     assert tuples(vessels) == expected
-    assert (vessels.rdd.getNumPartitions() == 1) == ("\n" in name)
+    assert vessels.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_an_export_in_parts_is_numbered_through_and_its_bad_records_are_kept(spark, tmp_path):
+    folder = tmp_path / "100% odd name" / "vessels.csv"
+    folder.mkdir(parents=True)
+    header = ",".join(name.upper() for name in schemas.VESSELS.columns if name != "row_no")
+    (folder / "a.csv").write_text(f"{header}\n1,,,,,,\n\nshort\n")
+    (folder / "b.csv").write_text(f"{header}, imo_number\nx,,,,,,,3")
+    sources = Sources(spark, str(folder.parent))
+    assert tuples(sources[schemas.VESSELS], "row_no", "imo_number") == [(1, "1"), (3, "3")]
+    assert tuples(sources.rejected["vessels"]) == [(2, ["short"])]
 
 
 def test_each_csv_delivery_is_bound_by_its_own_header(spark, tmp_path):
@@ -52,6 +69,8 @@ def test_each_csv_delivery_is_bound_by_its_own_header(spark, tmp_path):
         "d02_bills.csv": b"port_call_id,voyage_id,port_type,currency\nP1,V1,load,SGD\n",
         "d03_bills.csv": b"port_call_id,voyage_id,port_type,currency\n",
         "d04_bills.csv": b"port_call_id,voyage_id,port_type,currency\nP\xff,V1,load,SGD\n",
+        "d05_bills.csv": b"",
+        "copy_of_bills.csv": b"port_call_id,voyage_id,port_type,currency\nP1,V1,load,SGD\n",
         "notes.txt": b"not a delivery",
     }
     (tmp_path / "inbox").mkdir()
@@ -66,20 +85,28 @@ def test_each_csv_delivery_is_bound_by_its_own_header(spark, tmp_path):
     ]
     rejected = published(spark, tmp_path / "rejected_records")
     assert tuples(rejected, "file_no", "record_no", "problem") == [
+        (None, None, "no_number_of_its_own"),
         (1, 2, "wrong_field_count"),
         (1, 3, "blank_required_field"),
         (1, 5, "wrong_field_count"),
         (4, None, "undecodable_file"),
+        (5, None, "empty_file"),
     ]
 
 
-def test_cutting_a_csv_file_never_changes_its_records():
+@pytest.mark.parametrize("piece_chars", [1, 8, 1000])
+def test_cutting_a_csv_file_never_changes_its_records(spark, piece_chars):
     chance = random.Random(4)
-    for _ in range(5_000):
-        text = "".join(chance.choices(['"', '"', ",", "\n", "\r\n", "\r", "a", " ", "\\"], k=25))
-        whole = list(decoding.csv_records(["a"], 1, text))
-        pieces = decoding.csv_pieces(chance.randint(1, 3), text.encode())
-        assert [row for piece in pieces for row in decoding.csv_records(["a"], *piece)] == whole
+    parts = ['"', '"', ",", "\n", "\r\n", "\r", "a", " ", "\\"]
+    texts = ["".join(chance.choices(parts, k=25)) for _ in range(5_000)]
+    files = spark.createDataFrame(
+        enumerate(map(str.encode, texts)), "file_key long, file_bytes binary"
+    )
+    assert tuples(text_files.csv_records(text_files.pieces_of(files, piece_chars))) == [
+        (key, number, fields)
+        for key, text in enumerate(texts)
+        for number, fields in enumerate(filter(None, csv.reader(io.StringIO(text, newline=""))))
+    ]
 
 
 def test_awkward_bills_survive_delivery_as_csv(spark, awkward, tmp_path):
@@ -114,6 +141,30 @@ def test_every_kind_of_cell(spark, tmp_path):
     assert tuples(published(spark, tmp_path / "unreadable_workbooks"), "file_no") == [(2,)]
 
 
+def test_empty_unnumbered_and_colliding_workbooks_are_reported_by_name(spark, tmp_path):
+    names = ["2024-03-01_a.xlsx", "2024-04-01_a.xlsx", "7_a.xlsx", "7_b.xlsx", "copy.xlsx"]
+    (tmp_path / "inbox").mkdir()
+    for name in names:
+        (tmp_path / "inbox" / name).write_bytes(workbook_bytes({"Any": {1: [name]}}))
+    (tmp_path / "inbox" / "8_empty.xlsx").touch()
+    rows = inbox.scan_workbook_rows(spark, str(tmp_path), str(tmp_path))
+    assert tuples(rows, "file_no", "cells") == [(20240301, names[:1]), (20240401, names[1:2])]
+    reported = published(spark, tmp_path / "unreadable_workbooks")
+    assert tuples(reported, "file_no", "file_name") == [
+        *[(None, name) for name in names[2:]],
+        (8, "8_empty.xlsx"),
+    ]
+
+
+def test_damage_in_one_sheet_discards_those_that_other_tasks_decoded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workbooks, "_BYTES_PER_SHARE", 500)
+    sound = {"A": {1: ["a"]}, "B": {1: ["b"]}, "C": {1: ["c"]}}
+    damaged = {**sound, "C": {1: [RawCell('t="s"><v>99</v>')]}}
+    files = [delivery(n, ".xlsx", workbook_bytes(each)) for n, each in enumerate([sound, damaged])]
+    rows = inbox.scan_workbook_rows(spark, write_sources(tmp_path, {"inbox_files": files}))
+    assert tuples(rows, "file_no", "sheet") == [(0, "A"), (0, "B"), (0, "C")]
+
+
 def test_headers_are_found_by_their_markers(spark, tmp_path):
     claims = {
         1: ["Voy Ref", "is the key"],
@@ -168,6 +219,8 @@ def test_only_whole_objects_with_all_five_keys_are_messages(spark, tmp_path):
         f"[{good}]",
         good.replace('"M1"', "'M1'"),
         good.replace('"M1"', "NaN"),
+        good.replace('"M1"', "01"),
+        good.replace('"M1"', '"M1", 5: 6'),
         good.replace("message_id", "Message_ID"),
         "null",
         "17",
@@ -182,3 +235,24 @@ def test_only_whole_objects_with_all_five_keys_are_messages(spark, tmp_path):
     ]
     quarantined = published(spark, tmp_path / "broker_messages", "bad_lines")
     assert tuples(quarantined) == list(enumerate(bad, 5))
+
+
+def test_values_that_are_not_strings_keep_their_json_text(spark, tmp_path):
+    values = [
+        "1.50",
+        "1e3",
+        "1e999",
+        "-0",
+        "12345678901234567890.6",
+        "true",
+        '[1.0,{"a":2.50},"3"]',
+    ]
+    rest = '"received_at": null, "from": "", "subject": "", "body": "WS 1.50, \\" 2,"'
+    log = [
+        {"byte_offset": n, "raw_line": f'{{{rest}, "message_id": {value} }}'}
+        for n, value in enumerate(values)
+    ]
+    loaded = staging.load_broker_messages(spark, write_sources(tmp_path, {"broker_lines": log}))
+    assert tuples(loaded, "line_no", "message_id", "body") == [
+        (n, value, 'WS 1.50, " 2,') for n, value in enumerate(values, 1)
+    ]

@@ -77,10 +77,31 @@ def test_only_voyages_with_changed_bills_are_restated_also_after_a_stop(spark, t
             ("loses", "restated", 3_000_000, 3_030_000, 101_000),
             ("untouched", "unchanged", 3_030_000, 3_030_000, 101_000),
         ]
-    written = spark.read.parquet(f"{target}/voyage_pnl/changes/*/release-*")
+    written = spark.read.parquet(f"{target}/bills-*/pnl-*/release-*/added/*").where("_version > 0")
     assert {row.voyage_id for row in written.collect()} == set(ids[:4])
 
 
+def test_a_rerun_decodes_nothing_and_new_extracts_start_a_new_table(spark, tmp_path, monkeypatch):
+    tables = {
+        "voyages": [voyage("V1")],
+        "freight_invoices": [invoice("V1")],
+        "laytime_statements": [statement("V1")],
+        "inbox_files": [corrections(1, bill("P1", "V1", "load", "USD", "6000"))],
+    }
+
+    def refreshed(**changes):
+        source = write_sources(tmp_path, {**tables, **changes})
+        pnl = maintenance.refresh_pnl_incremental(spark, source, str(tmp_path / "target"))
+        return tuples(pnl, "net_before_usd", "net_after_usd")
+
+    assert refreshed() == [(3_030_000, 3_000_000)]
+    stored = sorted(tmp_path.rglob("*"))
+    monkeypatch.setattr(maintenance, "accepted_bills", pytest.fail)
+    assert refreshed() == [(3_030_000, 3_000_000)] and sorted(tmp_path.rglob("*")) == stored
+    raised = [invoice("V1", gross_freight_usd=9e6)]
+    assert refreshed(freight_invoices=raised) == [(9_030_000, 9_000_000)]
+
+
 def test_the_refreshed_pnl_equals_a_full_rebuild(spark, awkward, tmp_path):
     refreshed = maintenance.refresh_pnl_incremental(spark, awkward)
     bills = dicts(maintenance.merge_port_cost_corrections(spark, awkward))

@@ -1,5 +1,6 @@
 """The whole load: publishing, gating, and reporting from what was published."""
 
+import re
 from dataclasses import replace
 from datetime import date
 
@@ -11,16 +12,16 @@ from keelbook.cli import JOBS
 from keelbook.operators.gates import GateError, failed_checks
 from keelbook.operators.integrity import mart_violations
 from keelbook.operators.reports import Selection
-from keelbook.plans import dashboard, quality
+from keelbook.plans import dashboard, fleet, quality
 from keelbook.plans.books import Books
 from keelbook.plans.mart import Mart, build_mart, draft_mart, inspect_mart
 from keelbook.plans.sql import reference_sql
 from keelbook.settings import DEFAULTS, GateLimits, Settings
-from keelbook.sources import catalog
+from keelbook.sources import catalog, exports
 from keelbook.sources.folders import Releases
 from tests import worked_example
 from tests.file_builders import workbook_bytes, write_exports
-from tests.support import assert_rows, run_sql, tuples, write_sources
+from tests.support import assert_rows, read_sources, run_sql, tuples, write_sources
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +40,7 @@ def published(spark, awkward, tmp_path_factory):
         "monthly_accrual",
         "estimate_vs_actual_tce",
         "best_voyage_sequences",
+        "rollup_legs",
     ],
 )
 def test_reports_read_the_published_mart_without_changing_it(spark, awkward, published, name):
@@ -55,6 +57,30 @@ def test_a_report_on_the_mart_is_one_filtered_scan(spark, published, configure):
     assert "Join" not in plan
     pushed = plan.split("PushedFilters")[1].split("ReadSchema")[0]
     assert all(name in pushed for name in ("cp_date", "tce_usd", "charterer", "load_port"))
+    assert re.search(r"PartitionFilters: \[.*cp_month\S* >= 202301.*cp_month\S* <= 202412", plan)
+
+
+def test_quantiles_of_the_mart_are_those_of_its_sources(spark, awkward, published):
+    stored, derived = (
+        fleet.approx_tce_quantiles(spark, each) for each in (str(published), awkward)
+    )
+    assert_rows(stored, tuples(derived))
+
+
+def test_an_invoice_changed_after_publication_no_longer_reconciles(
+    spark, awkward, published, tmp_path
+):
+    pnl = Mart.published(spark, str(published))["voyage_pnl"]
+    changed, tables = pnl.where("gross_freight_usd < 1e9").first().voyage_id, read_sources(awkward)
+    tables["freight_invoices"].append(
+        worked_example.invoice(changed, row_no=-99, gross_freight_usd=5.0)
+    )
+    source = write_sources(tmp_path, tables)
+    freight = quality.reconcile_freight(spark, source, mart=str(published))
+    assert tuples(freight.where("in_mart AND NOT reconciled"), "voyage_id") == [(changed,)]
+    assert "freight_mismatches" in failed_checks(
+        quality.check_mart(spark, source, mart=str(published))
+    )
 
 
 def test_the_mart_can_be_queried_with_sql(spark, published):
@@ -99,6 +125,11 @@ def test_loading_exports_then_failing_a_gate_then_loading_again(spark, tmp_path)
     for gate in ("cleaning", "staging", "mart"):
         assert failed_checks(spark.read.parquet(f"{checks.current()}/{gate}")) == ()
 
+    stems = tmp_path / "exports" / "bunker_stems.csv"
+    stems.write_bytes(stems.read_bytes().replace(b"total_cost_usd", b"total_cost"))
+    with pytest.raises(ValueError, match="lacks total_cost_usd"):
+        build_mart(spark, str(tmp_path / "exports"), target)
+
     without_ships = write_sources(tmp_path / "broken", {**tables, "vessels": []})
     with pytest.raises(GateError, match="vessel_rows"):
         build_mart(spark, without_ships, target)
@@ -110,8 +141,15 @@ def test_loading_exports_then_failing_a_gate_then_loading_again(spark, tmp_path)
     assert_rows(Mart.published(spark, target).named_legs.select(*columns), expected)
 
 
+def test_a_parquet_source_must_have_all_its_columns(spark, sample, tmp_path):
+    stems = spark.read.parquet(f"{sample}/bunker_stems.parquet")
+    stems.drop("total_cost_usd").write.parquet(f"{tmp_path}/bunker_stems.parquet")
+    with pytest.raises(ValueError, match="lacks total_cost_usd"):
+        catalog.Sources(spark, str(tmp_path))[schemas.BUNKER_STEMS]
+
+
 def test_the_master_tracker_must_have_all_its_sheets(spark, tmp_path):
-    (tmp_path / catalog.TRACKER_WORKBOOK).write_bytes(workbook_bytes({"Read Me": {1: ["hello"]}}))
+    (tmp_path / exports.TRACKER_WORKBOOK).write_bytes(workbook_bytes({"Read Me": {1: ["hello"]}}))
     with pytest.raises(ValueError, match="no_sheet"):
         catalog.Sources(spark, str(tmp_path))[schemas.OPEN_POSITIONS]
 

@@ -53,8 +53,8 @@ def harbour(spark, tmp_path):
     return Harbour(spark, tmp_path)
 
 
-def line(offset, message_id, time, sender="a@b.example", subject="hello"):
-    message = {"message_id": message_id, "received_at": f"2023-03-12 {time}", "from": sender}
+def line(offset, message_id, time, sender="a@b.example", subject="hello", day="03-12"):
+    message = {"message_id": message_id, "received_at": f"2023-{day} {time}", "from": sender}
     text = json.dumps({**message, "subject": subject, "body": ""})
     return {"byte_offset": offset, "raw_line": text}
 
@@ -95,6 +95,16 @@ def test_a_late_message_unites_two_sessions(harbour):
     ]
 
 
+def test_a_session_is_found_from_each_month_that_it_overlaps(harbour):
+    times = [("03-31", "23:50"), ("04-01", "00:20"), ("04-01", "00:50")]
+    harbour.land(schemas.BROKER_LINES, *[line(0, time, time, day=day) for day, time in times])
+    harbour.run(BrokerSessions)
+    harbour.land(schemas.BROKER_LINES, line(1, "later", "01:20", day="04-01"))
+    assert tuples(harbour.run(BrokerSessions).result()) == [
+        ("a@b.example", datetime(2023, 3, 31, 23, 50), datetime(2023, 4, 1, 1, 20), 4)
+    ]
+
+
 def test_a_late_bill_counts_in_its_own_month(harbour):
     old = bill("P1", "V1", "load", "USD", "10", call_date=date(2021, 1, 31), port="n/a")
     new = {**old, "call_date": date(2024, 6, 1), "canal_transit": "7"}
@@ -145,6 +155,14 @@ def test_the_highest_numbered_workbook_is_the_latest(harbour):
     deliver("d2_tracker.xlsx", estimated, {"vessel": "No reference"})
     os.utime(inbox / "d2_tracker.xlsx", (10**9, 10**9))
     (inbox / "d3_tracker.xlsx").write_bytes(b"cut off")
+    (inbox / "d4_tracker.xlsx").touch()
+    deliver("copy_tracker.xlsx", estimated)
+    deliver("d9_again.xlsx", estimated)
     job = harbour.crash_and_resume(TrackerWorkbooks)
     assert tuples(job.result()) == [("V1", 3, 9, None, 50_000)]
-    assert tuples(job.quarantine.read(), "file_no") == [(3,)]
+    assert tuples(job.quarantine.read(), "file_no", "file_name") == [
+        (None, "copy_tracker.xlsx"),
+        (None, "d9_again.xlsx"),
+        (3, "d3_tracker.xlsx"),
+        (4, "d4_tracker.xlsx"),
+    ]

@@ -1,13 +1,15 @@
 """Publishing releases, and the stored tables built on them."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from keelbook.session import shared_folder
 from keelbook.sources.folders import Releases
-from keelbook.sources.tables import RollupTable, UpsertTable
+from keelbook.sources.tables import AppendTable, RollupTable, UpsertTable
 from tests.support import tuples
 
 SCHEMA = "key string, value bigint"
@@ -28,12 +30,12 @@ def test_an_unfinished_draft_is_never_seen(spark, tmp_path):
     assert releases.published() == {1: first, 2: second}
 
 
-@pytest.mark.parametrize("max_change_sets", [32, 1], ids=["pending changes", "compacted"])
-def test_upserts_replace_and_delete_whole_keys(spark, tmp_path, max_change_sets):
+@pytest.mark.parametrize("fan_in", [32, 2], ids=["pending changes", "compacted"])
+def test_upserts_replace_and_delete_whole_keys(spark, tmp_path, fan_in):
     def rows(*values):
         return spark.createDataFrame(list(values), SCHEMA)
 
-    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], max_change_sets)
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, ["key"], fan_in=fan_in)
     assert (table.version, tuples(table.read())) == (-1, [])
     start = [(None, 0), ("a", 1), ("a", 1), ("b", 2), ("c", 3), ("c", 3)]
     table.upsert(rows(*start), 0)
@@ -46,15 +48,34 @@ def test_upserts_replace_and_delete_whole_keys(spark, tmp_path, max_change_sets)
     assert tuples(table.written_after(1)) == [("b", 5), ("e", 6)]
 
 
-def test_rollups_count_each_version_once_across_snapshots(spark, tmp_path):
+def test_rollups_count_each_version_once_across_merges(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("value").alias("value"))
 
     for version in (0, 1, 1, 2, 3, 2, 4):
-        table = RollupTable(spark, str(tmp_path), SCHEMA, add_up, max_change_sets=2)
+        table = RollupTable(spark, str(tmp_path), SCHEMA, ["key"], add_up, fan_in=3)
         table.upsert(spark.createDataFrame([("all", 1), ("all", 10**version)], SCHEMA), version)
     assert tuples(table.read()) == [("all", 11_116)]
-    assert list(Releases(spark, str(tmp_path / "snapshots")).published()) == [0, 3]
+    assert len(list(tmp_path.glob("*/merged"))) == 1
+
+
+def test_many_commits_neither_read_nor_rewrite_other_partitions(spark, tmp_path):
+    table = AppendTable(
+        spark, str(tmp_path), "month int, value bigint", partition_by=F.col("month")
+    )
+    for version in range(73):
+        table.commit(spark.sql(f"SELECT {min(version, 1)} AS month, {version} AS value"), version)
+    assert tuples(table.read(partitions=[1, 5]), "value") == [(n,) for n in range(1, 73)]
+    assert len(list(tmp_path.glob("*/*/part=0"))) == 1
+    assert not [name for name in table.read(partitions=[1]).inputFiles() if "part=0" in name]
+    rewritten = sum(
+        pq.read_metadata(file).num_rows for file in tmp_path.glob("*/merged/*/*.parquet")
+    )
+    assert rewritten <= 2 * 72
+
+    expired = {Path(folder).name for folder in table.expired(oldest_version=70)}
+    in_use = {Path(name).parts[-4] for n in (70, 71, 72) for name in table.read(n).inputFiles()}
+    assert len(expired) == 63 and not expired & in_use
 
 
 def test_scratch_space_lies_in_the_configured_checkpoint_folder(spark):
