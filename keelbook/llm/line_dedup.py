@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keelbook.functions.mapping import evaluated_once, record
 from keelbook.operators.keyed import lookup
 from keelbook.operators.ordering import number_rows
 from keelbook.session import checkpoint, shuffle_partitions
@@ -23,7 +24,7 @@ from keelbook.session import checkpoint, shuffle_partitions
 # No line holds a line break, so one can mark a gap.
 _GAP = "\n"
 _CHUNK_CHARS = 64
-_DOCUMENT = ["doc_order", "text_hash"]
+_DOCUMENT = ["without_id", "doc_order", "text_hash"]
 _PLACE = [*_DOCUMENT, "line_no"]
 
 
@@ -43,9 +44,9 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     if max_edits < 1:
         raise ValueError("max_edits must be at least 1")
     texts = docs.select(
-        "doc_id",
         "text",
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_order"),
+        F.isnull("doc_id").alias("without_id"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_order"),
         F.hash("text").alias("text_hash"),
     )
     lines = texts.select(*_DOCUMENT, F.posexplode(_lines()).alias("line_no", "line"))
@@ -62,10 +63,12 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     repeated = firsts.where("repeated").select(*identity, F.struct(*_PLACE).alias("first"))
     repeats = lookup(keyed, repeated, identity, "inner").where("place > first")
 
-    # The texts are shuffled once; both joins below read that shuffle.
+    # Both joins below need all of these columns, and so read one and the same shuffle.
     placed = texts.repartition(shuffle_partitions(docs.sparkSession), *_DOCUMENT)
     suspects = number_rows(checkpoint(_sharing_a_segment(firsts, own, probes)), _PLACE, "rank")
-    near = suspects.join(_near_earlier(_with_lines(suspects, placed), max_edits), "rank", "left_semi")
+    near = suspects.join(
+        _near_earlier(_with_lines(suspects, placed), max_edits), "rank", "left_semi"
+    )
 
     removals = (
         repeats.select("place.*", F.lit(False).alias("near"))
@@ -96,9 +99,11 @@ def _segment_keys(line: Column, max_edits: int) -> tuple[dict[str, Column], dict
     for shorter in range(segments):
         length = F.length(line) - shorter
         for i in range(segments):
-            start, end = (F.floor(length.cast("long") * j / segments).cast("int") for j in (i, i + 1))
-            for shift in range(max(-i, shorter - max_edits + i), min(i, shorter + max_edits - i) + 1):
-                key = F.xxhash64(length, F.lit(i), F.substring(line, start + shift + 1, end - start))
+            start, end = ((length * (j / segments)).cast("int") for j in (i, i + 1))
+            least, most = max(-i, shorter - max_edits + i), min(i, shorter + max_edits - i)
+            for shift in range(least, most + 1):
+                segment = F.substring(line, start + shift + 1, end - start)
+                key = F.xxhash64(length, F.lit(i), segment)
                 keys = probes if shorter or shift else own
                 keys[f"segment_{len(own) + len(probes)}"] = key
     return own, probes
@@ -112,18 +117,25 @@ def _sharing_a_segment(firsts: DataFrame, own: dict, probes: dict) -> DataFrame:
 
 
 def _with_lines(suspects: DataFrame, placed: DataFrame) -> DataFrame:
-    """`rank` and `line` of each suspect, dealt out by rank."""
-    wanted = suspects.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("line_no", "rank")).alias("all"))
+    """`rank` and `line` of each suspect, dealt out by rank.
+
+    Neither is nullable. Otherwise Spark would push a different null filter into each reader's copy
+    of this plan, and could no longer share its shuffles between them.
+    """
+    wanted = suspects.groupBy(*_DOCUMENT).agg(
+        F.collect_list(F.struct("line_no", "rank")).alias("all")
+    )
 
     def with_line(suspect: Column) -> Column:
-        return F.struct(suspect["rank"].alias("rank"), F.get("lines", suspect["line_no"]).alias("line"))
+        return record(rank=suspect["rank"], line=F.get("lines", suspect["line_no"]))
 
     return (
         placed.join(wanted, _DOCUMENT)
-        .select("all", F.explode(F.array(_lines())).alias("lines"))
+        .select("all", evaluated_once(_lines()).alias("lines"))
         .select(F.inline(F.transform("all", with_line)))
-        .distinct()
+        .fillna({"rank": 0, "line": ""})
         .repartition(shuffle_partitions(placed.sparkSession), "rank")
+        .distinct()
     )
 
 
@@ -136,7 +148,9 @@ def _near_earlier(suspects: DataFrame, max_edits: int) -> DataFrame:
         .agg(F.min("rank").alias("earlier"), F.max("rank").alias("latest"))
         .where("earlier < latest")
     )
-    pairs = variants.join(earliest, "key").where("earlier < rank").select("rank", "earlier").distinct()
+    pairs = (
+        variants.join(earliest, "key").where("earlier < rank").select("rank", "earlier").distinct()
+    )
     earlier_lines = suspects.select(F.col("rank").alias("earlier"), F.col("line").alias("other"))
     both = lookup(pairs.join(suspects, "rank"), earlier_lines, "earlier", "inner")
     return both.where(_within(F.col("line"), F.col("other"), max_edits)).select("rank")
@@ -154,18 +168,18 @@ def _variant_keys(suspects: DataFrame, max_edits: int) -> DataFrame:
         lines = _each_gap(lines, F.length("line") + 1)
         lines = lines.select("rank", _with_gap("line").alias("line")).distinct()
 
-    chunks = lines.select(
+    # A line that fills its last chunk needs the empty one after it, for a gap at its very end.
+    needed = (F.length("line") / _CHUNK_CHARS).cast("int") + 1
+    chunks = lines.withColumn("variant", F.xxhash64("line")).select(
         "rank",
-        F.xxhash64("line").alias("variant"),
-        F.posexplode(F.slice(_chunks(F.col("line")), 1, (F.length("line") / _CHUNK_CHARS).cast("int") + 1)).alias(
-            "chunk_no", "chunk"
-        ),
+        "variant",
+        F.posexplode(F.slice(_chunks(F.col("line")), 1, needed)).alias("chunk_no", "chunk"),
     )
 
     def hashed(chunk: Column) -> Column:
         """Zero for an empty chunk, so that a trailing one leaves the key alone."""
-        own, empty = (F.xxhash64("chunk_no", text) for text in (F.left(chunk, F.lit(_CHUNK_CHARS)), F.lit("")))
-        return own.bitwiseXOR(empty)
+        own = F.xxhash64("chunk_no", F.substring(chunk, 1, _CHUNK_CHARS))
+        return own.bitwiseXOR(F.xxhash64("chunk_no", F.lit("")))
 
     in_order = Window.partitionBy("rank", "variant").orderBy("chunk_no")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -185,7 +199,9 @@ def _variant_keys(suspects: DataFrame, max_edits: int) -> DataFrame:
     )
     gaps = _each_gap(contexts, F.least(F.length("chunk") + 1, F.lit(_CHUNK_CHARS)))
     context = F.when(F.col("deleted") == 1, F.col("others_still")).otherwise(F.col("later_moved"))
-    return gaps.select("rank", F.xxhash64(context.bitwiseXOR(hashed(_with_gap("chunk")))).alias("key"))
+    return gaps.select(
+        "rank", F.xxhash64(context.bitwiseXOR(hashed(_with_gap("chunk")))).alias("key")
+    )
 
 
 def _each_gap(rows: DataFrame, places: Column) -> DataFrame:
@@ -225,9 +241,8 @@ def _without_removed(texts: DataFrame) -> DataFrame:
     n_near = F.coalesce("n_near", F.lit(0))
     staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), removed)
     n_lines = F.coalesce(F.array_size(F.filter("lines", _is_filled)), F.lit(0))
-    # A generator keeps the split out of the lambda below, where it would run once per line.
-    return texts.withColumn("lines", F.explode(F.array(_lines()))).select(
-        "doc_id",
+    return texts.withColumn("lines", evaluated_once(_lines())).select(
+        F.when(~F.col("without_id"), F.col("doc_order")).alias("doc_id"),
         F.array_join(F.transform(staying, lambda no: F.get("lines", no)), "\n").alias("text"),
         n_lines.cast("long").alias("n_lines"),
         (F.array_size(removed) - n_near).alias("n_repeated"),

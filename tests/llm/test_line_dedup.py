@@ -48,7 +48,9 @@ def edited(line, dice):
 @pytest.mark.parametrize("edits", [1, 2])
 def test_agrees_with_brute_force(spark, edits):
     dice = random.Random(edits)
-    originals = ["".join(dice.choices("ab é", k=size)) for size in (1, 2, 3, 5, 20, 63, 64, 65, 128)]
+    originals = [
+        "".join(dice.choices("ab é", k=size)) for size in (1, 2, 3, 5, 20, 63, 64, 65, 128)
+    ]
     texts = ["\n".join(edited(dice.choice(originals), dice) for _ in range(4)) for _ in range(50)]
     texts += ODD_TEXTS
     assert tuples(dedup_lines(documents(spark, texts), edits)) == list(brute_force(texts, edits))
