@@ -35,6 +35,8 @@ _RATE = 1.0
 # A cue must occur in this many toxic documents, and this share of its documents must be toxic.
 _MIN_CUE_DOCUMENTS = 2
 _MIN_CUE_PRECISION = 0.75
+_SURE_CUE_PRECISION = 0.9
+_BLAME_PASSES = 12
 _MIN_BLAME = 0.06
 
 
@@ -179,6 +181,7 @@ def _blamed_words(tokens: _Tokens, is_toxic: np.ndarray) -> np.ndarray:
     Cues are features that occur almost only in toxic documents. Many do so by chance, or because a
     toxic document was copied. So each toxic document shares one unit of blame among its cues, in
     proportion to the blame they carry elsewhere, until the few that explain many documents hold it.
+    A cue whose documents others already explain is still blamed if they are too many for chance.
     """
     words, n_names = tokens.words, len(tokens.names)
     documents, entries = _distinct_pairs(words.owners, words.codes)
@@ -192,9 +195,15 @@ def _blamed_words(tokens: _Tokens, is_toxic: np.ndarray) -> np.ndarray:
     documents, cues = documents[suspect], features[suspect]
 
     blame = is_cue.astype(float)
-    for _ in range(30):
+    for _ in range(_BLAME_PASSES):
         shares = blame[cues] / np.bincount(documents, blame[cues])[documents]
         blame = np.bincount(cues, shares, n_names) / (holders + _MIN_CUE_DOCUMENTS)
+    # Copies make cues of all their rare words, so a document with many cues counts for less.
+    n_cues = np.bincount(documents)
+    typical = np.median(n_cues[n_cues > 0]) if len(cues) else 0
+    support = np.bincount(cues, np.minimum(1, typical / n_cues[documents]), n_names)
+    by_chance = n_names * ((is_toxic.sum() + 1) / (len(is_toxic) + 2)) ** support
+    blame[(by_chance < 1) & (toxic_holders >= _SURE_CUE_PRECISION * holders)] = 1
     is_blamed = blame[tokens.features].sum(axis=0) >= _MIN_BLAME
     return is_blamed[words.codes] & is_toxic[words.owners]
 
