@@ -54,6 +54,9 @@ _FURNITURE_WORDS = frozenset(
 )
 _ARTICLE_WORDS = frozenset("article body content entry main post prose story text".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Names such as "has-sidebar" or "tag-social" describe the content, not the element.
+_ASIDE_REMARK = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
+_DISCUSSION_HEADING = re.compile(r"(?i)(?:\d+ |reader )?(?:comments?|replies|responses)[\W\d]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _SENTENCE_ENDS = tuple('.!?…"”。')
 _UNNAMED, _NAMED_ARTICLE, _NAMED_HEADER, _NAMED_FURNITURE = range(4)
@@ -63,7 +66,7 @@ def _naming(attributes: list[tuple[str, str | None]]) -> int:
     """What an element's attributes say that it is."""
     given = {name: value or "" for name, value in attributes}
     names = " ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    words = {word.lower() for word in _NAME_WORD.findall(_ASIDE_REMARK.sub("", names))}
     is_hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style", ""))
     if is_hidden or words & _FURNITURE_WORDS:
         return _NAMED_FURNITURE
@@ -216,9 +219,13 @@ class PageTrees:
         # The element whose own paragraphs hold the most text is most often the article's body.
         holder = self.parents[self.parents]
         holder = np.where(self._is("article")[self.parents], self.parents, holder)
-        held = np.bincount(holder, plain_own, len(holder))
+        held = np.bincount(holder, np.sqrt(plain_own), len(holder))
         densest = (held > 0) & (held == self.of_page(held, np.maximum))
-        titles = self._is("title") & (plain > 0)
+        titles = self._is("title") & ~self.within(self._furniture)
+        # The smallest element that holds a title and some text besides is most often the article.
+        besides = self.below(plain_own * ~self.within(titles))
+        titled = (self.below(titles) > 0) & (20 * besides > self.of_page(plain_own))
+        titled &= self.below(titled) == 1
         landmarks = (self._is("article") | self._is("main")) & (plain > 0)
         is_container = ~self.is_text & (blocks > 1)
         features = [
@@ -239,8 +246,12 @@ class PageTrees:
             self.within(densest),
             self.below(densest) > densest,
             self.below(titles) > 0,
+            titled,
+            self.within(titled),
+            self.below(titled) > titled,
             self.below(landmarks) > landmarks,
             self.within(landmarks),
+            self.declared_article() & self.within(self._is("article")),
             (self.of_page(landmarks) > 0) & ~self.within(landmarks) & (self.below(landmarks) == 0),
             self._before_first(titles) & (self.below(titles) == 0),
         ]
@@ -260,12 +271,21 @@ class PageTrees:
         """The elements whose tag or name says that they are no part of the article.
 
         A header inside the article is the article's own. An element that holds the title and most
-        of the text wraps the page, whatever it is called.
+        of the text, or an article and all of it, wraps the page, whatever it is called.
         """
         articles = self._is("article") | self._is("main") | (self.naming == _NAMED_ARTICLE)
         headers = (self._is("header") | (self.naming == _NAMED_HEADER)) & ~self.within(articles)
         suspect = self._is("form") | (self.naming == _NAMED_FURNITURE)
-        plain = self.chars - self.linked
-        has_title = self.below(self._is("title") | self._is("main")) > 0
-        wraps = has_title & (2 * self.below(plain) > self.of_page(plain))
-        return self._is("furniture") | headers | suspect & ~wraps
+        plain = self.below(self.chars - self.linked)
+        share = plain / np.maximum(self.of_page(plain, np.maximum), 1)
+        has_title = self.below(self._is("title") & (plain > 0) | self._is("main")) > 0
+        wraps = has_title & (share > 0.5) | (self.below(self._is("article")) > 0) & (share == 1)
+        return self._is("furniture") | headers | (suspect | self._discussions()) & ~wraps
+
+    def _discussions(self) -> np.ndarray:
+        """The elements that open with a heading such as "3 comments"."""
+        opens_parent = self.parents == np.arange(len(self.parents)) - 1
+        found = np.zeros(len(self.parents), np.bool_)
+        for heading in np.flatnonzero((self._is("heading") & opens_parent)[:-1]):
+            found[heading - 1] = bool(_DISCUSSION_HEADING.fullmatch(self.texts[heading + 1]))
+        return found & (self.depths > 0)
