@@ -6,6 +6,8 @@ Its result is written as Parquet and read again, so no stage is ever recomputed
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keelbook.llm import queries
@@ -13,7 +15,7 @@ from keelbook.llm.decontamination import drop_contaminated
 from keelbook.llm.mixing import mix_sources
 from keelbook.llm.near_duplicates import drop_near_duplicates
 from keelbook.llm.quality_classifier import fit_quality_model
-from keelbook.session import scratch_folder, tuned
+from keelbook.session import build_session, scratch_folder, tuned
 from keelbook.sources.folders import Releases
 
 
@@ -52,13 +54,15 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, queries.RECIPE)
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def encode(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, target: str | None = None
+) -> DataFrame:
     """Write the token files, and return the place, length and checksum of every row in them.
 
     A null text is its end id alone, repeats are all written, and extra columns are ignored.
     """
     tuned(spark)
-    return queries.through_token_files(docs)
+    return queries.through_token_files(docs, target)
 
 
 STAGES = [
@@ -73,7 +77,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
     """Apply the stages to the folder's `documents`. An empty table gives no rows.
 
-    Given the `work_folder` of a run that stopped, it goes on after the last finished stage.
+    Each stage publishes its `rows` under its name in `work_folder`, and the last also its `tokens`.
+    Given the folder of a run that stopped, this goes on after the last finished stage.
     """
     work_folder = work_folder or scratch_folder(spark)
     docs = queries.table(spark, sf_dir, "documents")
@@ -81,6 +86,20 @@ def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> Dat
         results = Releases(spark, f"{work_folder}/{name}")
         if results.latest() is None:
             with results.draft() as folder:
-                stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(results.current())
+                outputs = {"target": f"{folder}/tokens"} if stage is encode else {}
+                stage(spark, docs, sf_dir, **outputs).write.parquet(f"{folder}/rows")
+        docs = spark.read.parquet(f"{results.current()}/rows")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("source", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("work_folder", help="folder for the stages' results and the token files")
+    arguments = parser.parse_args()
+    encoded = run(build_session(), arguments.source, arguments.work_folder)
+    encoded.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()

@@ -33,7 +33,7 @@ _FINDING = (
 )
 
 # An automaton takes about 500 bytes in each Python worker per character of its items.
-AUTOMATON_CHARS = 1_000_000
+AUTOMATON_CHARS = 500_000
 
 
 def find_contamination(

@@ -42,10 +42,12 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "labels").where(~is_held_out())
 
 
-def through_token_files(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write token files to a scratch folder, and report each document as read back from them."""
+def through_token_files(
+    docs: DataFrame, target: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write token files, and report each document as read back from them."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    target = scratch_folder(docs.sparkSession)
+    target = target or scratch_folder(docs.sparkSession)
     write_token_files(docs, target, tokenizer, END_OF_DOCUMENT_ID)
     return read_token_files(docs.sparkSession, target, with_ids=False)
 

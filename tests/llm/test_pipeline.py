@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from keelbook.llm.token_files import read_token_files
 from keelbook.sources.folders import Releases
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import tuples
@@ -45,9 +46,9 @@ def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, tmp_path, mon
     )
     tokens = corpus_pipeline.run(spark, source, work)
 
-    results = [
-        spark.read.parquet(Releases(spark, f"{work}/{name}").current()) for name, _ in stages[:4]
-    ]
+    *folders, last = (Releases(spark, f"{work}/{name}").current() for name, _ in stages)
+    results = [spark.read.parquet(f"{folder}/rows") for folder in folders]
+    assert tuples(read_token_files(spark, f"{last}/tokens", with_ids=False)) == tuples(tokens)
     assert all(result.columns == docs.columns for result in results)
     good, original, uncontaminated, mixed = (
         [doc_id for (doc_id,) in tuples(result, "doc_id") if doc_id < 83] for result in results
