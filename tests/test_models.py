@@ -1,5 +1,6 @@
 """The learned models on held-out rows: better than the fixed rules, and blind to the answers."""
 
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -33,6 +34,16 @@ def test_earnings_forecast_beats_the_mean(spark, large):
     assert error < 0.7 * (sum(history) / len(history) - voyages.tce_usd).abs().mean()
 
 
+def test_earnings_forecast_also_holds_on_a_year_before_the_usual_cutoff(spark, large):
+    cutoff, end = date(2023, 1, 1), date(2023, 12, 31)
+    known = run_sql(large, reference_sql("dashboard_voyages"))
+    history = [row["tce_usd"] for row in known if row["cp_date"] < cutoff]
+    earlier = replace(learning.REPORTING_PERIOD, end=end)
+    voyages = learning.predict_voyage_tce(spark, large, cutoff=cutoff, selection=earlier).toPandas()
+    error = (voyages.predicted_tce_usd - voyages.tce_usd).abs().mean()
+    assert error < 0.8 * (sum(history) / len(history) - voyages.tce_usd).abs().mean()
+
+
 def test_dispute_scores_rank_well_and_are_calibrated(spark, large):
     scored = learning.predict_disputes(spark, large).toPandas()
     disputed, others = scored.disputed.sum(), (~scored.disputed).sum()
