@@ -117,11 +117,12 @@ def _with_amounts(legs: DataFrame) -> DataFrame:
 
 
 def number_voyages(accounts: DataFrame) -> DataFrame:
-    """Store the accounts with `voyage_no`, a row's place among those with the same verdict.
+    """Store the accounts with `voyage_no`, their place in the extract, from which leg ids derive.
 
-    The leg ids derive from the numbers of the accepted voyages.
+    Accounts that are not all accepted are numbered separately for each `verdict`.
     """
-    return number_rows(accounts, ["row_no"], "voyage_no", restart_on="verdict")
+    series = "verdict" if "verdict" in accounts.columns else None
+    return number_rows(accounts, ["row_no"], "voyage_no", restart_on=series)
 
 
 def keyed_legs(

@@ -30,9 +30,7 @@ def _numbered_with_dimensions(
         return write_parquet(getattr(books, name), f"{folder}/{name}")
 
     steps = {
-        "voyages": lambda: legs.number_voyages(
-            books.accepted.select("row_no", "verdict", *columns)
-        ),
+        "voyages": lambda: legs.number_voyages(books.accepted.select("row_no", *columns)),
         **{name: partial(getattr, books, name) for name in more},
         **{name: partial(written, name) for name in _LEG_DIMENSIONS},
     }
