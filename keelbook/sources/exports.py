@@ -11,7 +11,7 @@ from dataclasses import replace
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelbook import schemas
@@ -43,6 +43,7 @@ EXTRACTS = {
 }
 EXPECTED_FILES = (*EXTRACTS.values(), BROKER_LOG, TRACKER_WORKBOOK)
 
+_DELIVERY_PREFIX = "^(-?[0-9]+)_"
 # Labels of a single extract that differ from the column's name.
 _SYNONYMS = {"month": "rate_month"}
 
@@ -85,14 +86,14 @@ class Exports:
 
     def __init__(self, spark: SparkSession, folder: str):
         listing = Listing(tuned(spark), folder)
+        delivery = F.regexp_extract("file_name", _DELIVERY_PREFIX, 1).try_cast("bigint")
         named = listing.files.select(
             "file_key",
             F.col("folder_name").try_cast("bigint").alias("export_no"),
-            F.coalesce(
-                F.regexp_extract("file_name", "^(-?[0-9]+)_", 1).try_cast("bigint"), F.lit(0)
-            ).alias("file_no"),
-            F.regexp_replace("file_name", "^-?[0-9]+_", "").alias("file_name"),
+            F.coalesce(delivery, F.lit(0)).alias("file_no"),
+            F.regexp_replace("file_name", _DELIVERY_PREFIX, "").alias("file_name"),
         ).where("export_no IS NOT NULL")
+        self._empty = listing.empty_files()
         self._numbers = named.select("export_no").distinct()
         expected = named.where(F.col("file_name").isin(*EXPECTED_FILES))
         self._files = checkpoint(last_per_key(expected, ["export_no", "file_name"], "file_no"))
@@ -118,42 +119,35 @@ class Exports:
         The outcome is `absent`, `unreadable`, `incomplete` (`missing` names columns or sheets) or
         `ok`. An export is accepted only if all its files are `ok`.
         """
-        nothing = F.array().cast("array<string>")
-        sheets = self._trackers.headers().groupBy(F.col("file_no").alias("file_key"))
-        found = stack(
-            [
-                text_files.headers(self._records).withColumn("readable", F.lit(True)),
-                self._lines.where("line_no = 1").select("file_key", F.lit(True).alias("readable")),
-                sheets.agg(
-                    F.collect_list(
-                        F.when(F.col("outcome") == "ok", F.col("sheet"))
-                    ).alias("labels"),
-                    F.bool_and(F.col("outcome") != "unreadable").alias("readable"),
-                ),
-            ]
-        )
+        sheets = self._trackers.headers().withColumnRenamed("file_no", "file_key")
+        usable_sheets = sheets.where("outcome = 'ok'").groupBy("file_key")
+        present = [
+            text_files.headers(self._records),
+            usable_sheets.agg(F.collect_list("sheet").alias("labels")),
+        ]
+        damaged = [
+            self._empty,
+            self._records.where("record_no IS NULL"),
+            self._lines.where("line_no IS NULL"),
+            sheets.where("outcome = 'unreadable'"),
+        ]
+        unreadable = stack(damaged).selectExpr("file_key", "true AS unreadable").distinct()
+
         needs = {name: _columns(dataset) for dataset, name in EXTRACTS.items()}
         needs[TRACKER_WORKBOOK] = [sheet.name for sheet in SHEETS]
-        lacking = F.array_except(
-            translate(F.col("file_name"), needs), F.coalesce("labels", nothing)
-        )
-        outcome = (
-            F.when(F.isnull("file_no"), "absent")
-            .when(~F.col("readable").eqNullSafe(True), "unreadable")
-            .when(F.size("missing") > 0, "incomplete")
-            .otherwise("ok")
-        )
+        needed, nothing = translate(F.col("file_name"), needs), F.array().cast("array<string>")
+        lacking = F.sort_array(F.array_except(needed, F.coalesce("labels", nothing)))
+        fault = F.when(F.isnull("file_no"), "absent").when(F.col("unreadable"), "unreadable")
+        outcome = fault.when(F.size("missing") > 0, "incomplete").otherwise("ok")
+        all_ok = F.bool_and(F.col("outcome") == "ok").over(Window.partitionBy("export_no"))
         return checkpoint(
             self._numbers.withColumn("file_name", F.explode(F.lit(list(EXPECTED_FILES))))
             .join(self._files, ["export_no", "file_name"], "left")
-            .join(found, "file_key", "left")
-            .withColumn(
-                "missing", F.coalesce(F.when(F.col("readable"), F.sort_array(lacking)), nothing)
-            )
+            .join(stack(present), "file_key", "left")
+            .join(unreadable, "file_key", "left")
+            .withColumn("missing", F.coalesce(F.when(fault.isNull(), lacking), nothing))
             .withColumn("outcome", outcome)
-            .withColumn(
-                "accepted", F.expr("bool_and(outcome = 'ok') OVER (PARTITION BY export_no)")
-            )
+            .withColumn("accepted", all_ok)
             .select("export_no", "file_name", "file_no", "outcome", "missing", "accepted")
         )
 

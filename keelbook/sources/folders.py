@@ -40,15 +40,13 @@ def parquet_columns(spark: SparkSession, path: str) -> set[str]:
     Only that file's footer is read, which takes no Spark job.
     """
     storage, location = _locate(spark, path)
-    found = (
-        storage.globStatus(location.suffix("/[^._]*")) if storage.isDirectory(location) else None
-    )
-    if found is not None and not (len(found) and found[0].isFile()):
-        return set()
+    if storage.isDirectory(location):
+        parts = storage.globStatus(location.suffix("/[^._]*"))
+        if not parts or not parts[0].isFile():
+            return set()
+        location = parts[0].getPath()
     reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    footer = reader.readFooter(
-        spark._jsc.hadoopConfiguration(), found[0].getPath() if found else location
-    )
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), location)
     declarations = footer.getFileMetaData().getSchema().toString().lower().splitlines()
     return {words[2].rstrip(";") for words in map(str.split, declarations[1:]) if len(words) > 2}
 

@@ -7,7 +7,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from keelbook import cli
+from keelbook import cli, schemas
 from keelbook.plans.exports import audit_published_mart, check_erp_exports, load_erp_exports
 from keelbook.plans.mart import build_mart
 from keelbook.sources.exports import EXTRACTS
@@ -38,6 +38,7 @@ def exports(tmp_path_factory):
     with open(sound / "broker_messages.jsonl", "a") as log:
         log.write("{cut off")
     (broken / "1_vessels.csv").write_bytes(b"")
+    (broken / "1_port_costs.csv").write_bytes("\N{BOM}\r\n".encode())
     (broken / "1_voyages.csv").write_bytes((broken / "voyages.csv").read_bytes() + b"\xe9")
     (broken / "1_worldscale_flat_rates.csv").write_bytes(b"rate_month,load_port;discharge_port\n")
     (broken / "1_broker_messages.jsonl").write_bytes(b"{}\n\xff\n")
@@ -60,6 +61,7 @@ def test_every_file_of_every_export_is_judged(spark, exports):
     assert tuples(faults, "file_name", "outcome", "missing") == [
         ("broker_messages.jsonl", "unreadable", []),
         ("excel_tracker.xlsx", "incomplete", ["Bunker Budget", "Demurrage Claims"]),
+        ("port_costs.csv", "incomplete", sorted(schemas.PORT_COSTS.columns)),
         ("vessels.csv", "unreadable", []),
         ("voyages.csv", "unreadable", []),
         (
