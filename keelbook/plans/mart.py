@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from keelbook.operators import accounts, gates, legs, reconciliation, reports
 from keelbook.operators.keyed import lookup
 from keelbook.plans.books import Books, Inputs, StagedInputs
-from keelbook.plans.cleaning import publish_cleaned_layer
-from keelbook.plans.staging import publish_staging_layer
+from keelbook.plans.staging import clean_and_stage
 from keelbook.session import run_together, scratch_folder, tuned
 from keelbook.settings import DEFAULTS, Settings
 from keelbook.sources.folders import Releases, new_release
@@ -102,40 +101,50 @@ def open_accounts(spark: SparkSession, folder: str, settings: Settings) -> Mart
 
 
 def draft_mart(books: Books, folder: str) -> Mart:
-    """Write the mart's tables into `folder`, with the rejected voyage rows beside them.
+    """Write the mart's tables into `folder`, with the rejected voyage rows beside them."""
+    mart = _with_dimensions(books, folder)
+    run_together(mart.spark, _voyage_tables(books, mart))
+    return mart
 
-    Keys are looked up in the written dimensions, whose size Spark then knows. The two tables of
-    voyages are partitioned by charter month, so a dated report opens only its own months.
-    """
+
+def _with_dimensions(books: Books, folder: str) -> Mart:
+    """A draft that has its dimensions. Meanwhile the accounts are stored for the other tables."""
     mart = Mart(books.inputs.spark, folder)
 
     def add_dimension(name: str) -> None:
         mart.add(name, getattr(books, name))
 
-    groundwork = {name: partial(add_dimension, name) for name in DIMENSIONS}
-    groundwork["voyages"] = partial(books.prepare, "numbered", "estimates")
-    run_together(mart.spark, groundwork)
+    dimensions = {name: partial(add_dimension, name) for name in DIMENSIONS}
+    run_together(mart.spark, {"accounts": lambda: books.numbered, **dimensions})
+    return mart
 
+
+def _voyage_tables(books: Books, mart: Mart) -> dict[str, Callable[[], object]]:
+    """The independent steps that complete a draft.
+
+    Keys are looked up in the written dimensions, whose size Spark then knows. The two tables of
+    voyages are partitioned by charter month, so a dated report opens only its own months.
+    """
     keys = (mart["dim_charterer"], mart["dim_cargo"], mart["dim_port"])
     results = accounts.with_results(books.numbered)
-    detail = reports.with_ships(results, mart["dim_vessel"])
-    fact = legs.fact(books.numbered, books.estimates, *keys)
-    writes = {
-        "fact": partial(mart.add, "fact_voyage_leg", fact),
-        "pnl": partial(mart.add_by_month, "voyage_pnl", results.select(*accounts.PNL_COLUMNS)),
-        "detail": partial(mart.add_by_month, "voyage_detail", detail),
-    }
-    writes["rejected_voyages"] = partial(
-        set_aside,
-        accounts.rejected(books.stored_accounts),
-        f"{folder}/rejected_voyages",
-        "voyage rows were rejected",
-    )
-    run_together(mart.spark, writes)
-    return mart
 
+    def add_fact() -> None:
+        mart.add("fact_voyage_leg", legs.fact(books.numbered, books.estimates, *keys))
+
+    def add_pnl() -> None:
+        mart.add_by_month("voyage_pnl", results.select(*accounts.PNL_COLUMNS))
+
+    def add_detail() -> None:
+        mart.add_by_month("voyage_detail", reports.with_ships(results, mart["dim_vessel"]))
 
-def inspect_mart(tables: Mapping[str, DataFrame], books: Books) -> gates.Gate:
+    def add_rejected() -> None:
+        rejected = accounts.rejected(books.stored_accounts)
+        set_aside(rejected, f"{mart.folder}/rejected_voyages", "voyage rows were rejected")
+
+    return {"fact": add_fact, "pnl": add_pnl, "detail": add_detail, "rejected": add_rejected}
+
+
+def inspect_mart(tables: Mart | Mapping[str, DataFrame], books: Books) -> gates.Gate:
     """Measure a mart's written tables against the books that they were built from."""
     inputs, fact = books.inputs, tables["fact_voyage_leg"]
     limits = inputs.settings.gates
@@ -160,18 +169,25 @@ def build_mart(
     stop, that leaves the previous mart in place.
     """
     inputs, target = Inputs(spark, source, settings), target or scratch_folder(spark)
-    cleaned = publish_cleaned_layer(inputs, target)
-    staged = publish_staging_layer(inputs, cleaned, target)
+    staged = clean_and_stage(inputs, target)
     books = Books(StagedInputs(spark, staged, settings))
     with new_release(spark, target, "mart") as folder:
-        mart = draft_mart(books, folder)
+        mart = _with_dimensions(books, folder)
+        writes = _voyage_tables(books, mart)
+        add_fact = writes.pop("fact")
+
+        def add_and_inspect_fact() -> gates.Gate:
+            add_fact()
+            return inspect_mart(mart, books)
+
         # Staging keeps every blank as a null, so its Parquet tables answer for the cleaned files.
         inspections = {
+            "mart": add_and_inspect_fact,
             "cleaning": partial(gates.cleaning_gate, staged, settings.gates),
             "staging": partial(gates.staging_gate, staged, settings.gates),
-            "mart": partial(inspect_mart, mart.tables, books),
         }
-        gate = _publish_checks(spark, inspections, target)["mart"]
+        checks = partial(_publish_checks, spark, inspections, target)
+        gate = run_together(spark, {"checks": checks, **writes})["checks"]["mart"]
         if not gate.passed:
             raise gates.GateError(f"{folder} is not published: failed {', '.join(gate.failures)}")
     return mart.named_legs.select(
