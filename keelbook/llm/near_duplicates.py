@@ -32,6 +32,8 @@ from keelbook.session import checkpoint, shuffle_partitions
 BLOCK_SHINGLES = 200_000
 # Short texts count as this many shingles, which bounds the documents in a block too.
 _LEAST_LOAD = 400
+# A block in up to this many pairs is copied to them by one task.
+_SEATS = 16
 _VERSION = ["doc_id", "text_hash"]
 
 
@@ -84,12 +86,12 @@ def _sketches_and_roots(
     lists = checkpoint(_inverted_lists(distinct_sketches, similarity))
     homes = lists.groupBy("doc_id").agg(F.min("head").alias("home"))
     homes = checkpoint(homes.join(originals, "doc_id"))
-    listed_texts = lookup_stored(texts, homes, _VERSION, "left_semi").dropDuplicates(["doc_id"])
+    # Sketching the few listed texts again is cheaper than joining all the sketches.
     candidates = checkpoint(
-        lookup_stored(sketches, homes, _VERSION, "inner")
+        lookup_stored(texts, homes, _VERSION, "inner")
         .dropDuplicates(["doc_id"])
-        .join(listed_texts, "doc_id")
-        .select("doc_id", "home", "n_shingles", "sketch", "text")
+        .withColumn("all", sketch)
+        .select("doc_id", "home", "all.n_shingles", "all.sketch", "text")
     )
 
     blocks = _Blocks(candidates, similarity, block_shingles)
@@ -121,10 +123,10 @@ def _inverted_lists(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     A list's head is the lowest hash of its documents' ids.
     """
     # Partners of a small set fit their sketches whole, so the exact threshold applies to them.
-    size, percent = F.col("n_shingles"), similarity.min_percent
+    size, percent = F.size("sketch"), similarity.min_percent
     needed = F.when(
         100 * size <= percent * similarity.sketch_size, F.ceil(size * percent / 100)
-    ).otherwise(F.ceil(F.size("sketch") * similarity.min_shared / similarity.sketch_size))
+    ).otherwise(F.ceil(size * similarity.min_shared / similarity.sketch_size))
     postings = sketches.select(
         "doc_id", needed.cast("int").alias("needed"), F.explode("sketch").alias("value")
     )
@@ -157,7 +159,7 @@ class _Blocks:
         crowded = self._blocks_per("home", self.candidates).where("blocks > 1")
         seated = crowded.select(
             F.col("home").alias("cell"),
-            _each_block("blocks", "block"),
+            _each_below("blocks", "block"),
             F.col("home").alias("other"),
             F.lit(0).alias("other_block"),
         )
@@ -191,9 +193,9 @@ class _Blocks:
             lookup(met, others, "value", "inner", where=once)
             .select("cell", "blocks", "other", "other_blocks")
             .distinct()
-            .select("cell", "other", "other_blocks", _each_block("blocks", "block"))
+            .select("cell", "other", "other_blocks", _each_below("blocks", "block"))
             .repartition("cell", "other", "block")
-            .select("cell", "block", "other", _each_block("other_blocks", "other_block"))
+            .select("cell", "block", "other", _each_below("other_blocks", "other_block"))
             .where("cell < other OR block <= other_block")
         )
         return self._compare(placed, block_pairs)
@@ -204,17 +206,25 @@ class _Blocks:
     def _compare(self, placed: DataFrame, block_pairs: DataFrame) -> DataFrame:
         """A spanning forest of the links within each pair of blocks.
 
-        `placed` gives each doc_id its `cell` and that cell's number of `blocks`.
+        `placed` gives each doc_id its `cell` and that cell's number of `blocks`. A block that is in
+        many pairs is first copied into several shares, so that no one task makes all its copies.
         """
         left = F.xxhash64("cell", F.col("block").cast("long"))
         right = F.xxhash64("other", F.col("other_block").cast("long"))
-        seats = block_pairs.select(
-            left.alias("left"),
-            right.alias("right"),
-            F.explode(F.array_distinct(F.array(left, right))).alias("block"),
-        )
+        either = F.explode(F.array_distinct(F.array(left, right)))
+        seats = checkpoint(block_pairs.select(left, right, either).toDF("left", "right", "block"))
+        shares = seats.groupBy("block").agg(F.ceil(F.sqrt(F.count("*") / _SEATS)).alias("shares"))
+        share = F.pmod(F.xxhash64("left", "right"), F.col("shares"))
+        dealt = lookup(seats, shares, "block").withColumn("share", share)
+
         own_block = F.xxhash64("cell", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-        members = self.candidates.join(placed.select("doc_id", own_block.alias("block")), "doc_id")
+        members = (
+            placed.select("doc_id", own_block.alias("block"))
+            .join(shares, "block")
+            .join(self.candidates, "doc_id")
+            .select(*self.candidates.columns, "block", _each_below("shares", "share"))
+        )
+        tasks = shuffle_partitions(placed.sparkSession)
         similarity = self.similarity
 
         def forest(docs: pa.Table) -> pa.Table:
@@ -225,12 +235,13 @@ class _Blocks:
             return pa.table({"node": ids[ids != roots], "root": roots[ids != roots]})
 
         return (
-            lookup(members, seats, "block", "inner")
-            .repartition(shuffle_partitions(placed.sparkSession), "left", "right")
+            members.repartition(tasks, "block", "share")
+            .join(dealt, ["block", "share"])
+            .repartition(tasks, "left", "right")
             .groupBy("left", "right")
             .applyInArrow(forest, "node long, root long")
         )
 
 
-def _each_block(count: str, name: str) -> Column:
+def _each_below(count: str, name: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(count) - 1)).alias(name)
