@@ -227,6 +227,8 @@ class PageTrees:
         titled = (self.below(titles) > 0) & (20 * besides > self.of_page(plain_own))
         titled &= self.below(titled) == 1
         landmarks = (self._is("article") | self._is("main")) & (plain > 0)
+        named = (self.naming == _NAMED_ARTICLE) & (plain > 0)
+        anchors = densest, titled, landmarks, named
         is_container = ~self.is_text & (blocks > 1)
         features = [
             *(self.kinds == kind for kind in _KIND.values()),
@@ -242,24 +244,21 @@ class PageTrees:
             np.log1p(np.minimum(chars / np.maximum(blocks, 1), 200)) / 5,
             ended / np.maximum(blocks, 1),
             is_container,
-            densest,
-            self.within(densest),
-            self.below(densest) > densest,
             self.below(titles) > 0,
-            titled,
-            self.within(titled),
-            self.below(titled) > titled,
-            self.below(landmarks) > landmarks,
-            self.within(landmarks),
-            self.declared_article() & self.within(self._is("article")),
-            (self.of_page(landmarks) > 0) & ~self.within(landmarks) & (self.below(landmarks) == 0),
             self._before_first(titles) & (self.below(titles) == 0),
+            self.declared_article() & self.within(self._is("article")),
+            *(relation for marked in anchors for relation in self._relations(marked)),
         ]
         return Forest(self.parents, self.depths, np.array(features, np.float32))
 
     def _is(self, kind: str) -> np.ndarray:
         return self.kinds == _KIND[kind]
 
+    def _relations(self, marked: np.ndarray) -> list[np.ndarray]:
+        """Whether each node is marked, or lies in, around or beside a marked node of its page."""
+        inside, around = self.within(marked), self.below(marked) > marked
+        return [marked, inside, around, (self.of_page(marked) > 0) & ~inside & ~around]
+
     def _before_first(self, marked: np.ndarray) -> np.ndarray:
         """The nodes that come before their page's first marked node, if it has one."""
         places = np.arange(len(marked))

@@ -9,8 +9,8 @@ import numpy as np
 
 from keelbook.llm.training import Adam
 
-_STEPS = 150
-_RATE = 0.4
+_STEPS = 300
+_RATE = 0.25
 _WEIGHT_DECAY = 0.3
 
 
