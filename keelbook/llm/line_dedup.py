@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from keelbook.functions.mapping import evaluated_once, record
 from keelbook.operators.keyed import lookup
 from keelbook.operators.ordering import number_rows
-from keelbook.session import checkpoint, shuffle_partitions
+from keelbook.session import checkpoint, scratch_folder, shuffle_partitions
+from keelbook.sources.sinks import write_parquet
 
 # No line holds a line break, so one can mark a gap.
 _GAP = "\n"
@@ -55,10 +56,11 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     identity = list(own)
 
     keyed = lines.withColumns(own | probes).withColumn("place", F.struct(*_PLACE))
-    firsts = checkpoint(
+    firsts = write_parquet(
         keyed.groupBy(*own, *probes)
         .agg(F.min("place").alias("first"), (F.count("*") > 1).alias("repeated"))
-        .select(*own, *probes, "first.*", "repeated")
+        .select(*own, *probes, "first.*", "repeated"),
+        scratch_folder(docs.sparkSession),
     )
     repeated = firsts.where("repeated").select(*identity, F.struct(*_PLACE).alias("first"))
     repeats = lookup(keyed, repeated, identity, "inner").where("place > first")
