@@ -69,12 +69,8 @@ class Expectation:
     @classmethod
     def from_dict(cls, given: Mapping) -> Expectation:
         """From JSON with the same keys, in which a metric is `{"table": ..., "sql": ...}`."""
-        return cls(
-            **{
-                key: Metric(**value) if isinstance(value, Mapping) else value
-                for key, value in given.items()
-            }
-        )
+        metrics = {key: Metric(**value) for key, value in given.items() if isinstance(value, dict)}
+        return cls(**{**given, **metrics})
 
 
 def check(
@@ -96,12 +92,8 @@ def check(
 
     def measure(table: str) -> dict[Metric, float | None]:
         own = [metric for metric in metrics if metric.table == table]
-        return dict(
-            zip(
-                own,
-                tables[table].agg(*[F.expr(metric.sql).cast("double") for metric in own]).first(),
-            )
-        )
+        aggregates = [F.expr(metric.sql).cast("double") for metric in own]
+        return dict(zip(own, tables[table].agg(*aggregates).first()))
 
     passes = run_together(spark, {table: partial(measure, table) for table in tables})
     measured = {metric: value for values in passes.values() for metric, value in values.items()}
@@ -112,9 +104,8 @@ def check(
         if expectation.test == "holds":
             observed, expected = float(bool(observed)), 1.0
         passed = _within(observed, expected, tolerance if expectation.test == "near" else 0)
-        return dict(
-            zip(_RESULT.names, (expectation.name, expectation.test, observed, expected, passed))
-        )
+        row = expectation.name, expectation.test, observed, expected, passed
+        return dict(zip(_RESULT.names, row))
 
     return spark.createDataFrame(pa.Table.from_pylist(list(map(judged, expectations)), _RESULT))
 

@@ -121,12 +121,14 @@ def _passages(text: str) -> Column:
 
     A part starts at the line of its cue and runs on over lines without one. Within a line, the
     next starts after a sentence that ends in a figure, unless that next one is just a reference.
+    Failing that, it starts at its cue.
     """
     cue = "|".join(wording.cue for wording in WORDINGS)
     sentence_end = r"(?<=[0-9][.;])\h++(?!(?:our\h++)?ref\b)"
     start = rf"(?:\R|{sentence_end})(?=(?:(?!{sentence_end}|{cue})\V)*+(?:{cue}))"
     parts = F.split(F.coalesce(text, F.lit("")), _FLAGS + start)
-    return F.filter(parts, lambda part: part.rlike(_FLAGS + cue))
+    up_to_next_cue = F.lit(rf"{_FLAGS}(?s)\G.*?(?:{cue}).*?(?={cue}|\z)")
+    return F.flatten(F.transform(parts, lambda part: F.regexp_extract_all(part, up_to_next_cue, 0)))
 
 
 def _kind() -> Column:

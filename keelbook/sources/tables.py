@@ -72,10 +72,9 @@ class AppendTable:
     ) -> DataFrame:
         """The rows, now or as they were after a version, of all partitions or of some."""
         runs = self._runs(as_of)
-        chosen = runs if partitions is None else {
-            each: runs[each] for each in runs.keys() & partitions
-        }
-        return self._state(chosen).select(*self.columns)
+        if partitions is not None:
+            runs = {each: own for each, own in runs.items() if each in partitions}
+        return self._state(runs).select(*self.columns)
 
     def commit(self, rows: DataFrame, version: int) -> None:
         """Store `rows` as the given version, unless the table has reached it already."""
@@ -116,9 +115,9 @@ class AppendTable:
     def _runs(self, as_of: int | None = None) -> dict[int, list[_Run]]:
         """Each partition's runs, oldest first."""
         latest = self._commits.latest(as_of)
-        listed = (
-            json.loads(read_bytes(self.spark, f"{latest.folder}/{_MANIFEST}")) if latest else {}
-        )
+        if latest is None:
+            return {}
+        listed = json.loads(read_bytes(self.spark, f"{latest.folder}/{_MANIFEST}"))
         return {int(partition): [_Run(*run) for run in own] for partition, own in listed.items()}
 
     def _write(self, rows: DataFrame, commit: str, name: str) -> dict[int, str]:
@@ -129,10 +128,9 @@ class AppendTable:
         else:
             rows = rows.withColumn(_PARTITION, self._partition_by).hint("rebalance", _PARTITION)
         rows.write.partitionBy(_PARTITION).parquet(f"{commit}/{name}")
+        inside = f"{posixpath.basename(commit)}/{name}"
         return {
-            int(
-                entry.removeprefix(f"{_PARTITION}=")
-            ): f"{posixpath.basename(commit)}/{name}/{entry}"
+            int(entry.partition("=")[2]): f"{inside}/{entry}"
             for entry in entries(self.spark, f"{commit}/{name}")
             if entry.startswith(_PARTITION)
         }

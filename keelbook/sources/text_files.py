@@ -143,13 +143,11 @@ def _follow_quotes(summaries: DataFrame) -> DataFrame:
     """
     from_outside, from_inside = F.col("outside.unclosed"), F.col("inside.unclosed")
     inverted = F.col("inverted")
-    settled = F.last(
-        F.when(from_outside == from_inside, from_outside != inverted), ignorenulls=True
-    )
+    inversions = F.count_if(from_outside & ~from_inside).over(_along_file())
+    regardless = F.when(from_outside == from_inside, from_outside != inverted)
+    settled = F.last(regardless, ignorenulls=True)
     return (
-        summaries.withColumn(
-            "inverted", F.count_if(from_outside & ~from_inside).over(_along_file()) % 2 == 1
-        )
+        summaries.withColumn("inverted", inversions % 2 == 1)
         .withColumn("ends_inside", settled.over(_along_file()).eqNullSafe(True) != inverted)
         .withColumn("begins_inside", F.lag("ends_inside", 1, False).over(_along_file()))
         .withColumn("count", F.expr("IF(begins_inside, inside.count - 1, outside.count)"))
@@ -177,6 +175,5 @@ def _fields(text: str) -> Column:
         return F.when(field.startswith('"'), restored).otherwise(field)
 
     quoted = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"))
-    return F.when(
-        F.col(text).contains('"'), F.transform(quoted, unquoted)
-    ).otherwise(F.split(text, ","))
+    has_quotes = F.col(text).contains('"')
+    return F.when(has_quotes, F.transform(quoted, unquoted)).otherwise(F.split(text, ","))

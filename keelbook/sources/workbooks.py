@@ -112,12 +112,9 @@ class Workbooks:
 
     def __init__(self, deliveries: DataFrame):
         self._deliveries = deliveries
-        files = files_ending_in(deliveries, ".xlsx")
-        ship_library(files.sparkSession)
-        tasks = max(
-            files.sparkSession.sparkContext.defaultParallelism,
-            shuffle_partitions(files.sparkSession),
-        )
+        spark, files = deliveries.sparkSession, files_ending_in(deliveries, ".xlsx")
+        ship_library(spark)
+        tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
         shares = F.least(F.lit(_MAX_SHARES), F.floor(F.length("file_bytes") / _BYTES_PER_SHARE) + 1)
         decoded = checkpoint(
             files.select("*", F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"), shares)

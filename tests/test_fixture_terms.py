@@ -41,13 +41,14 @@ def test_every_fixture_of_a_message_and_its_subject_are_read(spark, tmp_path):
         (right, "see subject"),
         (None, right.removeprefix("APX ")),
         (None, f"{BODIES[0]}\n{BODIES[0].replace('WS150', 'WS99')}"),
+        (None, f"{right[:-1]} and {wrong}"),
     ]
     terms = extracted(spark, tmp_path, messages)
     assert tuples(terms.where("outcome = 'agrees'"), "line_no", "fixture_no") == [
-        (line_no, 1) for line_no in range(1, 7)
+        (line_no, 1) for line_no in range(1, 8)
     ]
     assert tuples(terms.where("outcome != 'agrees'"), "line_no", "fixture_no", "differences") == [
-        (line_no, 2, "ws_points") for line_no in (1, 2, 6)
+        (line_no, 2, "ws_points") for line_no in (1, 2, 6, 7)
     ]
 
 
