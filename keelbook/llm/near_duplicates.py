@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from keelbook.llm.batches import per_text, whole_text
 from keelbook.llm.bottom_k import SKETCH_FIELDS, Similarity, lowest_linked
 from keelbook.llm.components import connected_components
-from keelbook.operators.keyed import lookup, lookup_stored, stack
+from keelbook.operators.keyed import lookup, lookup_stored, stack, with_values
 from keelbook.session import checkpoint, shuffle_partitions
 
 BLOCK_SHINGLES = 200_000
@@ -81,7 +81,9 @@ def _sketches_and_roots(
     sketches = checkpoint(texts.withColumn("all", sketch).select(*_VERSION, "all.*"))
     members = checkpoint(_with_originals(sketches))
     originals = members.where("doc_id = original").select(*_VERSION)
-    distinct_sketches = lookup_stored(sketches, originals, _VERSION, "left_semi")
+    numbered = with_values(sketches, "doc_id")
+    spoken_for = checkpoint(numbered.select(*_VERSION).subtract(originals))
+    distinct_sketches = lookup_stored(numbered, spoken_for, _VERSION, "left_anti")
 
     lists = checkpoint(_inverted_lists(distinct_sketches, similarity))
     homes = lists.groupBy("doc_id").agg(F.min("head").alias("home"))
