@@ -8,29 +8,80 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer, pre_tokenizers
 
 from keelbook.llm.batches import bounds_of
 from keelbook.llm.words import byte_table, cut, utf8_of
 
-_REMEMBERED_PIECES = 500_000
 _PIECES_PER_CALL = 4096
 
+# The table of pieces takes about 100 MB in each Python worker, or 150 MB with over 65,536 ids.
+SLOT_BITS = 21
+_KEY_BYTES = 24
+_SLOT_IDS = 12
+_KEY_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+
 _ALPHANUMERIC = byte_table(rb"[0-9A-Za-z]")
 _PUNCTUATION = byte_table(rb"[!-/:-@\[-`{-~]")
 # The first byte of a character that is surely not white space.
 _VISIBLE = byte_table(rb"[!-~\xC3-\xE0\xE4-\xF4]")
 
 
+class _PieceTable:
+    """The ids of short pieces of text, each in the slot that its hash names.
+
+    A new piece displaces the slot's old one, so the table follows the corpus from one language or
+    source to the next. A key is the piece's own bytes and length, so a hit is never false.
+    """
+
+    def __init__(self, slot_bits: int, highest_id: int):
+        self.shift = np.uint64(64 - slot_bits)
+        self.keys = np.zeros((1 << slot_bits, len(_KEY_MULTIPLIERS)), np.uint64)
+        self.ids = np.zeros((1 << slot_bits, _SLOT_IDS), np.min_scalar_type(highest_id))
+        self.counts = np.zeros(1 << slot_bits, np.uint8)
+
+    def recall(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which pieces are held, the ids of those end to end, and how many each of them has."""
+        keys, slots, _ = self._locate(pieces)
+        held = (self.keys.take(slots, axis=0) == keys).all(axis=1)
+        ids, counts = self.ids.take(slots[held], axis=0), self.counts.take(slots[held])
+        return held, ids[np.arange(_SLOT_IDS, dtype=np.uint8) < counts[:, None]], counts
+
+    def remember(self, pieces: pa.Array, ids: np.ndarray, bounds: np.ndarray) -> None:
+        keys, slots, lengths = self._locate(pieces)
+        counts = np.diff(bounds)
+        fitting = np.flatnonzero((lengths < _KEY_BYTES) & (counts <= _SLOT_IDS))
+        slots, firsts = np.unique(slots[fitting], return_index=True)
+        stored = fitting[firsts]
+        self.keys[slots], self.counts[slots] = keys[stored], counts[stored]
+        self.ids[slots] = _rows_from(ids, bounds[stored], _SLOT_IDS)
+
+    def _locate(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each piece's key, slot and length. One that is too long for a key counts `_KEY_BYTES`."""
+        data, bounds = utf8_of(pieces)
+        lengths = np.minimum(np.diff(bounds), _KEY_BYTES).astype(np.uint8)
+        padded = _rows_from(np.frombuffer(data, np.uint8), bounds[:-1], _KEY_BYTES)
+        padded *= np.arange(_KEY_BYTES, dtype=np.uint8) < lengths[:, None]
+        padded[:, -1] = lengths
+        keys = padded.view(np.uint64)
+        return keys, (keys @ _KEY_MULTIPLIERS >> self.shift).astype(int), lengths
+
+
+def _rows_from(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A row of `width` values from each of the starts, with zeros past the end."""
+    return sliding_window_view(np.pad(values, (0, width)), width)[starts]
+
+
 class TextEncoder:
     """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
     A byte-level tokenizer encodes each word on its own, and a corpus repeats its words. Texts are
-    therefore cut at places where the tokenizer is sure to cut too, and it is asked about each
-    distinct piece only once. Any other tokenizer is given whole texts.
+    therefore cut at places where the tokenizer is sure to cut too, and it is asked only about
+    pieces that it has not seen lately. Any other tokenizer is given whole texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, slot_bits: int = SLOT_BITS):
         # Spark gives a task one core; the library would otherwise start a thread on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
@@ -45,7 +96,7 @@ class TextEncoder:
         )
         added = self.tokenizer.get_added_tokens_decoder().values()
         self.added_tokens = [token.content.encode() for token in added]
-        self.remembered: dict[str, bytes] = {}
+        self.table = _PieceTable(slot_bits, max(self.tokenizer.get_vocab().values()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts end to end, and the bounds of each text in them."""
@@ -54,25 +105,23 @@ class TextEncoder:
             return self._ask_tokenizer(texts.to_pylist())
         places = _sure_cuts(data, text_bounds)
         pieces = cut(data, places).dictionary_encode()
-        ids = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False)).take(pieces.indices)
+        ids = self._ids_of(pieces.dictionary).take(pieces.indices)
         _, offsets, values = ids.buffers()
         piece_bounds = np.frombuffer(offsets, np.int64, len(ids) + 1)
         bounds = piece_bounds[np.searchsorted(places, text_bounds)] // 4
         return np.frombuffer(values or b"", np.uint32, bounds[-1]), bounds
 
-    def _ids_of(self, pieces: np.ndarray) -> pa.LargeBinaryArray:
+    def _ids_of(self, pieces: pa.Array) -> pa.LargeBinaryArray:
         """The packed ids of each distinct piece."""
-        packed = list(map(self.remembered.get, pieces))
-        unknown = [index for index, ids in enumerate(packed) if ids is None]
+        held, ids, counts = self.table.recall(pieces)
+        packed, unknown = [_packed(ids, bounds_of(counts))], pieces.filter(~held)
         for first in range(0, len(unknown), _PIECES_PER_CALL):
-            indices = unknown[first : first + _PIECES_PER_CALL]
-            ids, bounds = self._ask_tokenizer(pieces[indices].tolist())
-            data, ends = ids.tobytes(), (4 * bounds).tolist()
-            for index, start, end in zip(indices, ends, ends[1:]):
-                packed[index] = data[start:end]
-        room = _REMEMBERED_PIECES - len(self.remembered)
-        self.remembered.update((pieces[index], packed[index]) for index in unknown[:room])
-        return pa.array(packed, pa.large_binary())
+            asked = unknown[first : first + _PIECES_PER_CALL]
+            ids, bounds = self._ask_tokenizer(asked.to_numpy(zero_copy_only=False).tolist())
+            self.table.remember(asked, ids, bounds)
+            packed.append(_packed(ids, bounds))
+        places = np.where(held, np.cumsum(held), len(counts) + np.cumsum(~held)) - 1
+        return pa.concat_arrays(packed).take(places)
 
     def _ask_tokenizer(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -80,6 +129,12 @@ class TextEncoder:
         return np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(list(map(len, ids)))
 
 
+def _packed(ids: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    """The ids between consecutive bounds as bytes, which Arrow gathers faster than lists."""
+    buffers = [None, pa.py_buffer(4 * bounds), pa.py_buffer(ids.astype(np.uint32, copy=False))]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 def _sure_cuts(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
     """Offsets between texts, before a word's space, and between a word and its punctuation."""
     alphanumeric, punctuation, visible = (

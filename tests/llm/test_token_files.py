@@ -89,6 +89,24 @@ def test_encoding_in_pieces_gives_the_ids_of_whole_texts(encoder, texts):
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == whole
 
 
+@pytest.mark.parametrize("slot_bits", [1, 6, 16])
+def test_pieces_that_share_a_slot_or_outgrow_it_keep_their_own_ids(slot_bits):
+    crowded = TextEncoder(Path(BYTE_LEVEL).read_text(encoding="utf-8"), slot_bits)
+    alike = [stem * n + end for stem in "a中" for n in range(1, 30) for end in ("", "b", "\0")]
+    for text in 2 * [" ".join(alike), prose(1, 2000), "", prose(2, 2000)]:
+        ids, _ = crowded.encode(pa.array([text]))
+        assert ids.tolist() == crowded.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_a_full_table_of_pieces_still_learns_new_words():
+    crowded = TextEncoder(Path(BYTE_LEVEL).read_text(encoding="utf-8"), slot_bits=4)
+    crowded.encode(pa.array([prose(0, 2000)]))
+    assert crowded.table.counts.all()
+    newcomer = pa.array([" Neuankömmling"])
+    crowded.encode(newcomer)
+    assert crowded.table.recall(newcomer)[0].all()
+
+
 def test_files_hold_every_row_in_id_order(spark, tmp_path, many_slices):
     texts = [
         "no id",
