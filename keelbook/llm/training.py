@@ -18,10 +18,15 @@ def is_held_out() -> Column:
 
 
 def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    """The at most `limit` rows with the lowest hashes of `key`. Only that column is ranked."""
-    draw = F.xxhash64(key).alias("draw")
-    last = rows.select(draw).orderBy("draw").limit(limit).agg(F.max("draw")).first()[0]
-    return rows.where(draw <= F.lit(last)).repartition(key).limit(limit)
+    """One row for each of the `limit` values of `key` with the lowest hashes.
+
+    Only hashes are ranked. Rows that share a key are reduced to the greatest before any shuffle,
+    so a crowd of copies neither fills the sample nor meets in one task.
+    """
+    draw = F.xxhash64(key)
+    lowest = rows.select(draw.alias("draw")).distinct().orderBy("draw").limit(limit)
+    drawn = rows.where(draw <= F.lit(lowest.agg(F.max("draw")).first()[0]))
+    return drawn.groupBy(draw).agg(F.max(F.struct("*")).alias("row")).select("row.*")
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, column: str, limit: int) -> DataFrame:
