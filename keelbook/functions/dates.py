@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ def iso_date(name: str) -> Column:
     return _leading(name, rf"{_DATE}(?=\s*+\z)").try_cast("date")
 
 
+@cache
 def event_date(name: str) -> Column:
     """The `yyyy-MM-dd` date that the text starts with, whatever follows it."""
     return _leading(name, _DATE).try_cast("date")
@@ -68,6 +70,7 @@ def ballast_start_day() -> Column:
     return (F.unix_date("actual_load_date") - whole_days).try_cast("bigint")
 
 
+@cache
 def ballast_start() -> Column:
     """The date on which a voyage's empty run began; null outside the years 1 to 9999."""
     day = ballast_start_day()

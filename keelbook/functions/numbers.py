@@ -33,6 +33,8 @@ def parse_number(name: str) -> Column:
 
 def or_zero(amount: Column | str) -> Column:
     """The amount, with null as zero."""
+    if isinstance(amount, str):
+        return F.expr(f"coalesce({quoted(amount)}, 0)")
     return F.coalesce(amount, F.lit(0))
 
 

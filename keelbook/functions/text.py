@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,11 +51,13 @@ def is_blank(name: str) -> Column:
     return F.coalesce(F.col(name).rlike(_BLANK), F.lit(True))
 
 
+@cache
 def is_missing(name: str) -> Column:
     """Whether the column is blank or holds one of the words for a missing value."""
     return F.coalesce(F.col(name).rlike(_MISSING), F.lit(True))
 
 
+@cache
 def sts_if_missing(name: str) -> Column:
     """The column unchanged, or `STS` where it is missing."""
     return F.when(is_missing(name), STS).otherwise(F.col(name))
@@ -64,6 +68,7 @@ def is_sts(name: str) -> Column:
     return F.upper(name) == STS
 
 
+@cache
 def is_flagged(name: str) -> Column:
     """Whether a trimmed flag is set. Only an upper-case `Y` counts; null is false."""
     return F.col(name).eqNullSafe("Y")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -109,6 +111,7 @@ def _settlement(statements: DataFrame) -> DataFrame:
     )
 
 
+@cache
 def _verdict() -> Column:
     def lacks(*names: str) -> Column:
         return F.expr(" OR ".join(f"{name} IS NULL" for name in names))
@@ -124,6 +127,7 @@ def _verdict() -> Column:
     )
 
 
+@cache
 def total_days() -> Column:
     """A voyage's days, laden and in ballast."""
     return F.col("laden_days") + F.col("ballast_days")
