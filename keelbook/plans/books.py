@@ -128,20 +128,29 @@ class Inputs:
         return messages.number_lines(self.raw[schemas.BROKER_LINES].select("byte_offset"))
 
 
+def _staged(name: str) -> property:
+    return property(lambda inputs: inputs.tables[name])
+
+
 class StagedInputs:
-    """What `Books` needs of `Inputs`, read from the staging tables instead of derived."""
+    """What `Books` needs of `Inputs`, read from the staging tables when it is asked for."""
+
+    vessels = _staged("vessels")
+    voyages = _staged("voyages")
+    invoices = _staged("freight_invoices")
+    stems = _staged("bunker_stems")
+    bills = _staged("port_costs")
+    statements = _staged("laytime_statements")
+    positions = referenced_positions = _staged("open_positions")
 
     def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame], settings: Settings):
         self.spark = spark
+        self.tables = tables
         self.settings = settings
-        self.vessels = tables["vessels"]
-        self.voyages = tables["voyages"]
-        self.invoices = tables["freight_invoices"]
-        self.stems = tables["bunker_stems"]
-        self.bills = tables["port_costs"]
-        self.usd_bills = costs.bills_in_usd(self.bills, settings.usd_rates)
-        self.statements = tables["laytime_statements"]
-        self.positions = self.referenced_positions = tables["open_positions"]
+
+    @cached_property
+    def usd_bills(self) -> DataFrame:
+        return costs.bills_in_usd(self.bills, self.settings.usd_rates)
 
 
 class Books:

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from keelbook.operators import accounts, gates, legs, reconciliation, reports
 from keelbook.operators.keyed import lookup
 from keelbook.plans.books import Books, Inputs, StagedInputs
-from keelbook.plans.staging import clean_and_stage
+from keelbook.plans.staging import staging_under_way
 from keelbook.session import run_together, scratch_folder, tuned
 from keelbook.settings import DEFAULTS, Settings
-from keelbook.sources.folders import Releases, new_release
+from keelbook.sources.folders import Releases, entries, new_release
 from keelbook.sources.sinks import set_aside, write_parquet
 
 DIMENSIONS = ("dim_vessel", "dim_charterer", "dim_cargo", "dim_port", "dim_date")
@@ -54,10 +54,11 @@ class Mart:
     def add_by_month(self, name: str, voyages: DataFrame) -> None:
         """As `add`, with a folder for each `cp_month`. A large month is written by many tasks."""
         dated = voyages.withColumn("cp_month", reports.charter_month(F.col("cp_date")))
-        # An empty table would have no folder, and so no file to record its columns.
-        folders = [] if voyages.isEmpty() else ["cp_month"]
         path = f"{self.folder}/{name}"
-        self._opened[name] = write_parquet(dated.hint("rebalance", "cp_month"), path, *folders)
+        self._opened[name] = write_parquet(dated.hint("rebalance", "cp_month"), path, "cp_month")
+        # An empty table has no month's folder, and needs a file to record its columns.
+        if not any(entry.startswith("cp_month=") for entry in entries(self.spark, path)):
+            dated.limit(0).write.mode("append").parquet(path)
 
     @property
     def tables(self) -> dict[str, DataFrame]:
@@ -169,10 +170,10 @@ def build_mart(
     stop, that leaves the previous mart in place.
     """
     inputs, target = Inputs(spark, source, settings), target or scratch_folder(spark)
-    staged = clean_and_stage(inputs, target)
-    books = Books(StagedInputs(spark, staged, settings))
     with new_release(spark, target, "mart") as folder:
-        mart = _with_dimensions(books, folder)
+        with staging_under_way(inputs, target) as staged:
+            books = Books(StagedInputs(spark, staged, settings))
+            mart = _with_dimensions(books, folder)
         writes = _voyage_tables(books, mart)
         add_fact = writes.pop("fact")
 

@@ -7,8 +7,9 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,6 +38,8 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes the whole plan anew after every stage; the short form takes far less time.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -97,13 +100,40 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def run_together(
+class _Results(Mapping[str, Result]):
+    """The results of steps that may still be running. Reading one waits for that step alone."""
+
+    def __init__(self, futures: Mapping[str, Future[Result]]):
+        self._futures = futures
+
+    def __getitem__(self, name: str) -> Result:
+        return self._futures[name].result()
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._futures)
+
+    def __len__(self) -> int:
+        return len(self._futures)
+
+
+@contextmanager
+def started_together(
     spark: SparkSession, steps: Mapping[str, Callable[[], Result]]
-) -> dict[str, Result]:
-    """Submit independent Spark actions at once, so that small ones do not idle the cluster."""
+) -> Iterator[Mapping[str, Result]]:
+    """Run Spark actions beside the block. Leaving it waits for them all, and fails if one did."""
     with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
-        started = {
+        futures = {
             name: pool.submit(inheritable_thread_target(spark)(step))
             for name, step in steps.items()
         }
-        return {name: future.result() for name, future in started.items()}
+        yield _Results(futures)
+        for future in futures.values():
+            future.result()
+
+
+def run_together(
+    spark: SparkSession, steps: Mapping[str, Callable[[], Result]]
+) -> dict[str, Result]:
+    """Submit independent Spark actions at once, so that small ones do not idle the cluster."""
+    with started_together(spark, steps) as results:
+        return dict(results)

@@ -12,7 +12,7 @@ from keelbook.cli import JOBS
 from keelbook.operators.gates import GateError, failed_checks
 from keelbook.operators.integrity import mart_violations
 from keelbook.operators.reports import Selection
-from keelbook.plans import dashboard, fleet, quality
+from keelbook.plans import cleaning, dashboard, fleet, quality
 from keelbook.plans.books import Books
 from keelbook.plans.mart import Mart, build_mart, draft_mart, inspect_mart
 from keelbook.plans.sql import reference_sql
@@ -21,7 +21,7 @@ from keelbook.sources import catalog, exports
 from keelbook.sources.folders import Releases
 from tests import worked_example
 from tests.file_builders import workbook_bytes, write_exports
-from tests.support import assert_rows, read_sources, run_sql, tuples, write_sources
+from tests.support import assert_rows, read_sources, run_sql, sample_folder, tuples, write_sources
 
 
 @pytest.fixture(scope="module")
@@ -141,6 +141,28 @@ def test_loading_exports_then_failing_a_gate_then_loading_again(spark, tmp_path)
     assert_rows(Mart.published(spark, target).named_legs.select(*columns), expected)
 
 
+def test_nothing_is_published_if_a_dataset_outside_the_mart_fails(spark, tmp_path, monkeypatch):
+    write_dataset = cleaning.write_dataset
+
+    def losing_the_rates(inputs, dataset, folder):
+        if dataset == schemas.FLAT_RATES:
+            raise InterruptedError
+        return write_dataset(inputs, dataset, folder)
+
+    monkeypatch.setattr(cleaning, "write_dataset", losing_the_rates)
+    with pytest.raises(InterruptedError):
+        build_mart(spark, sample_folder("sf0.001"), str(tmp_path))
+    for output in ("cleaned", "staging", "mart"):
+        assert Releases(spark, f"{tmp_path}/{output}").latest() is None
+
+
+def test_a_monthly_table_without_rows_keeps_its_columns(spark, tmp_path):
+    voyages = spark.createDataFrame([], "voyage_id string, cp_date date")
+    Mart(spark, str(tmp_path)).add_by_month("voyage_pnl", voyages)
+    stored = Mart(spark, str(tmp_path))["voyage_pnl"]
+    assert stored.columns == ["voyage_id", "cp_date", "cp_month"] and stored.isEmpty()
+
+
 def test_a_parquet_source_must_have_all_its_columns(spark, sample, tmp_path):
     stems = spark.read.parquet(f"{sample}/bunker_stems.parquet")
     stems.drop("total_cost_usd").write.parquet(f"{tmp_path}/bunker_stems.parquet")
