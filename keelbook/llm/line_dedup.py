@@ -4,7 +4,8 @@ A variant of a line has `max_edits` marked gaps, at each of which one character
 deleted. Two lines are within `max_edits` edits exactly if they share a variant: a substitution
 deletes on both sides of the pair, an insertion on one. Because the gaps are part of the variant,
 all lines with one variant are close to each other. Each therefore needs to meet only the earliest
-of them, and no pairs are formed within a group.
+of them, and no pairs are formed within a group. The same holds with words in place of characters,
+which finds the copies of a long line that differ by whole words.
 
 Variants are many, so two steps that lose no match come first. Equal lines are reduced to their
 first occurrence. And a line cut into `max_edits + 1` segments keeps one of them intact under the
@@ -13,10 +14,13 @@ edits, so a line that shares no segment with any other has no neighbour and need
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelbook.functions.mapping import evaluated_once, record
+from keelbook.functions.mapping import evaluated_once, one_row_each, record
 from keelbook.operators.keyed import lookup
 from keelbook.operators.ordering import number_rows
 from keelbook.session import checkpoint, scratch_folder, shuffle_partitions
@@ -29,9 +33,15 @@ _DOCUMENT = ["without_id", "doc_order", "text_hash"]
 _PLACE = [*_DOCUMENT, "line_no"]
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, max_edits: int = 1, max_word_edits: int = 0, min_words: int = 8
+) -> DataFrame:
     """Remove each line that an earlier line equals or is within `max_edits` character edits of.
 
+    With `max_word_edits`, two lines of at least `min_words` words each are also near if replacing,
+    adding or dropping that many words turns one into the other, however the words are spaced. In
+    a shorter line another word makes another statement, so there only characters count.
+
     Lines are split at "\\n", and earlier means a lower (doc_id, line number). The earlier line
     counts whether or not it is itself removed. Returns per row: doc_id, the remaining `text`,
     `n_lines`, and how many were removed as exact copies (`n_repeated`) and as near ones (`n_near`).
@@ -44,6 +54,10 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     """
     if max_edits < 1:
         raise ValueError("max_edits must be at least 1")
+    if max_word_edits < 0:
+        raise ValueError("max_word_edits must not be negative")
+    if max_word_edits and min_words <= 2 * max(max_edits, max_word_edits):
+        raise ValueError("min_words must be more than twice the number of edits")
     texts = docs.select(
         "text",
         F.isnull("doc_id").alias("without_id"),
@@ -52,25 +66,27 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1) -> DataFrame:
     )
     lines = texts.select(*_DOCUMENT, F.posexplode(_lines()).alias("line_no", "line"))
     lines = lines.where(_is_filled(F.col("line")))
-    own, probes = _segment_keys(F.col("line"), max_edits)
-    identity = list(own)
+    identity = {f"line_hash_{seed}": F.xxhash64(F.lit(seed), "line") for seed in range(2)}
 
-    keyed = lines.withColumns(own | probes).withColumn("place", F.struct(*_PLACE))
+    keyed = lines.withColumns(identity).withColumn("place", F.struct(*_PLACE))
     firsts = write_parquet(
-        keyed.groupBy(*own, *probes)
+        _with_segments(keyed, max_edits, max_word_edits, min_words)
+        .groupBy(*identity, "segments")
         .agg(F.min("place").alias("first"), (F.count("*") > 1).alias("repeated"))
-        .select(*own, *probes, "first.*", "repeated"),
+        .select(*identity, "segments", "first.*", "repeated"),
         scratch_folder(docs.sparkSession),
     )
     repeated = firsts.where("repeated").select(*identity, F.struct(*_PLACE).alias("first"))
-    repeats = lookup(keyed, repeated, identity, "inner").where("place > first")
+    repeats = lookup(keyed, repeated, list(identity), "inner").where("place > first")
 
     # Both joins below need all of these columns, and so read one and the same shuffle.
     placed = texts.repartition(shuffle_partitions(docs.sparkSession), *_DOCUMENT)
-    suspects = number_rows(checkpoint(_sharing_a_segment(firsts, own, probes)), _PLACE, "rank")
-    near = suspects.join(
-        _near_earlier(_with_lines(suspects, placed), max_edits), "rank", "left_semi"
-    )
+    suspects = number_rows(checkpoint(_sharing_a_segment(firsts, _PLACE)), _PLACE, "rank")
+    ranked = _with_lines(suspects, placed)
+    ranks = _near_in_characters(ranked, max_edits)
+    if max_word_edits:
+        ranks = ranks.unionByName(_near_in_words(ranked, max_word_edits, min_words))
+    near = suspects.join(ranks, "rank", "left_semi")
 
     removals = (
         repeats.select("place.*", F.lit(False).alias("near"))
@@ -89,33 +105,62 @@ def _is_filled(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\v\f\r")) != ""
 
 
-def _segment_keys(line: Column, max_edits: int) -> tuple[dict[str, Column], dict[str, Column]]:
+def _words(line: str) -> Column:
+    return F.array_remove(F.split(line, r"\s"), "")
+
+
+def _with_segments(
+    lines: DataFrame, max_edits: int, max_word_edits: int, min_words: int
+) -> DataFrame:
+    """Add `segments`, the keys of which any two near lines share one.
+
+    Between two long lines, segments of words serve both bounds. A character edit can join two
+    words, so one word is left out between segments, and no edit then spoils more than one.
+    """
+    of_characters = _character_segments(max_edits)
+    if not max_word_edits:
+        return lines.withColumn("segments", of_characters)
+    n_words, edits = F.array_size("words"), max(max_edits, max_word_edits)
+    of_words = _segment_keys(n_words, partial(F.slice, "words"), edits, between=1)
+    segments = (
+        F.when(n_words < min_words, of_characters)
+        .when(n_words < min_words + max_edits, F.concat(of_characters, of_words))
+        .otherwise(of_words)
+    )
+    with_words = lines.withColumn("words", evaluated_once(_words("line")))
+    return with_words.withColumn("segments", segments)
+
+
+def _character_segments(max_edits: int) -> Column:
+    return _segment_keys(F.length("line"), partial(F.substring, "line"), max_edits)
+
+
+def _segment_keys(
+    size: Column, cut: Callable[[Column, Column], Column], max_edits: int, between: int = 0
+) -> Column:
     """Hashes of the line's own segments, and of the places where a neighbour's could lie in it.
 
-    If a neighbour is `shorter` by some characters, then for some i its segment i is intact and has
-    moved by at most i from the start and by at most `max_edits - i` from the end. The own keys
-    cover the whole line, so together they also identify it.
+    If a neighbour is `shorter` by some characters or words, then for some i its segment i is intact
+    and has moved by at most i from the start and by at most `max_edits - i` from the end.
     """
     segments = max_edits + 1
-    own, probes = {}, {}
+    keys = []
     for shorter in range(segments):
-        length = F.length(line) - shorter
+        length = size - shorter
         for i in range(segments):
             start, end = ((length * (j / segments)).cast("int") for j in (i, i + 1))
+            width = end - start - (between if i < max_edits else 0)
             least, most = max(-i, shorter - max_edits + i), min(i, shorter + max_edits - i)
             for shift in range(least, most + 1):
-                segment = F.substring(line, start + shift + 1, end - start)
-                key = F.xxhash64(length, F.lit(i), segment)
-                keys = probes if shorter or shift else own
-                keys[f"segment_{len(own) + len(probes)}"] = key
-    return own, probes
+                keys.append(F.xxhash64(length, F.lit(i), cut(start + shift + 1, width)))
+    return F.array(*keys)
 
 
-def _sharing_a_segment(firsts: DataFrame, own: dict, probes: dict) -> DataFrame:
-    """The places of the distinct lines that have a segment key in common with another."""
-    keys = firsts.select(*_PLACE, F.explode(F.array_distinct(F.array(*own, *probes))).alias("key"))
+def _sharing_a_segment(lines: DataFrame, names: list[str]) -> DataFrame:
+    """The columns `names` of the distinct lines that have a segment key in common with another."""
+    keys = lines.select(*names, F.explode(F.array_distinct("segments")).alias("key"))
     shared = keys.groupBy("key").count().where("count > 1").select("key")
-    return lookup(keys, shared, "key", "left_semi").select(*_PLACE).distinct()
+    return lookup(keys, shared, "key", "left_semi").select(*names).distinct()
 
 
 def _with_lines(suspects: DataFrame, placed: DataFrame) -> DataFrame:
@@ -141,21 +186,40 @@ def _with_lines(suspects: DataFrame, placed: DataFrame) -> DataFrame:
     )
 
 
-def _near_earlier(suspects: DataFrame, max_edits: int) -> DataFrame:
-    """The ranks of the lines that are within `max_edits` of a line of lower rank."""
+def _near_in_characters(suspects: DataFrame, max_edits: int) -> DataFrame:
+    """The ranks of the lines that are within `max_edits` characters of a line of lower rank."""
+    # A line that shares only segments of words needs no variants of its characters.
+    segmented = suspects.withColumn("segments", _character_segments(max_edits))
+    lines = suspects.join(_sharing_a_segment(segmented, ["rank"]), "rank")
     # Lines are distinct, so a key has at most one row for each choice of deleted characters.
-    variants = _variant_keys(suspects, max_edits).repartition("key")
-    earliest = (
+    variants = _variant_keys(lines, max_edits).repartition("key")
+    both = _with_both_lines(variants.join(_earliest(variants), "key"), suspects)
+    return both.where(_within(F.col("line"), F.col("other"), max_edits)).select("rank")
+
+
+def _near_in_words(suspects: DataFrame, max_edits: int, min_words: int) -> DataFrame:
+    """The ranks of the long lines that are within `max_edits` words of one of lower rank."""
+    lines = suspects.select("rank", evaluated_once(_words("line")).alias("words"))
+    variants = _word_variant_keys(lines.where(F.array_size("words") >= min_words), max_edits)
+    # Any number of words can fill one gap, so here a key may be hot.
+    both = _with_both_lines(lookup(variants, _earliest(variants), "key", "inner"), suspects)
+    return _within_words(both, max_edits)
+
+
+def _earliest(variants: DataFrame) -> DataFrame:
+    """The lowest rank, as `earlier`, of each key that several lines have."""
+    return (
         variants.groupBy("key")
         .agg(F.min("rank").alias("earlier"), F.max("rank").alias("latest"))
         .where("earlier < latest")
     )
-    pairs = (
-        variants.join(earliest, "key").where("earlier < rank").select("rank", "earlier").distinct()
-    )
+
+
+def _with_both_lines(matches: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Each pair of a `rank` and an `earlier` one once, with their `line` and `other` line."""
+    pairs = matches.where("earlier < rank").select("rank", "earlier").distinct()
     earlier_lines = suspects.select(F.col("rank").alias("earlier"), F.col("line").alias("other"))
-    both = lookup(pairs.join(suspects, "rank"), earlier_lines, "earlier", "inner")
-    return both.where(_within(F.col("line"), F.col("other"), max_edits)).select("rank")
+    return lookup(pairs.join(suspects, "rank"), earlier_lines, "earlier", "inner")
 
 
 def _variant_keys(suspects: DataFrame, max_edits: int) -> DataFrame:
@@ -206,8 +270,35 @@ def _variant_keys(suspects: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
+def _word_variant_keys(lines: DataFrame, max_edits: int) -> DataFrame:
+    """`rank` and the hashed `key` of each variant of the line's `words`.
+
+    A key is the exclusive or of the hashes of the words before the last gap, numbered from the
+    start, and of those after it, numbered from the end. Both are running totals.
+    """
+    size, gap = F.array_size("words"), F.col("gap")
+    for _ in range(max_edits - 1):
+        head, tail = F.slice("words", 1, gap - 1), F.slice("words", gap + F.col("deleted"), size)
+        gapped = F.concat(head, F.lit([_GAP]), tail)
+        lines = _each_gap(lines, size + 1).select("rank", gapped.alias("words")).distinct()
+
+    # An empty word after the last makes room for a gap at the very end.
+    words = lines.withColumns({"variant": F.xxhash64("words"), "end": size + 1}).select(
+        "rank", "variant", "end", F.posexplode(F.array_append("words", "")).alias("word_no", "word")
+    )
+    in_order = Window.partitionBy("rank", "variant").orderBy("word_no")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    from_start = F.xxhash64("word_no", "word")
+    from_end = F.xxhash64(F.col("word_no") - F.col("end"), "word")
+    renumbered = F.coalesce(F.bit_xor(from_start.bitwiseXOR(from_end)).over(before), F.lit(0))
+    gaps = words.withColumn("kept", renumbered.bitwiseXOR(F.bit_xor(from_end).over(whole)))
+    keys = [F.xxhash64(key) for key in (F.col("kept"), F.col("kept").bitwiseXOR(from_end))]
+    return gaps.select("rank", F.explode(F.array(*keys)).alias("key"))
+
+
 def _each_gap(rows: DataFrame, places: Column) -> DataFrame:
-    """Repeat each row for every `gap` from 1 to `places`, with 0 and with 1 character `deleted`."""
+    """Repeat each row for every `gap` from 1 to `places`, with 0 and with 1 item `deleted`."""
     gaps = rows.withColumn("gap", F.explode(F.sequence(F.lit(1), places)))
     return gaps.withColumn("deleted", F.explode(F.lit([0, 1])))
 
@@ -238,6 +329,27 @@ def _within(line: Column, other: Column, max_edits: int) -> Column:
     return F.levenshtein(*middles, max_edits) >= 0
 
 
+def _within_words(pairs: DataFrame, max_edits: int) -> DataFrame:
+    """The ranks of the pairs whose edit distance in words is within the bound.
+
+    Each step skips the equal start, and tries all three edits on the first word that differs.
+    """
+
+    def rest(words: str, dropped: int) -> Column:
+        return F.slice(words, F.col("differs") + dropped, F.array_size(words))
+
+    rests = pairs.select("rank", one_row_each([record(line=_words("line"), other=_words("other"))]))
+    equal = F.zip_with("line", "other", lambda a, b: a.eqNullSafe(b))
+    differs = F.array_position(F.array_append(equal, False), False).cast("int")
+    edits = [
+        record(line=rest("line", ours), other=rest("other", theirs))
+        for ours, theirs in ((1, 1), (0, 1), (1, 0))
+    ]
+    for _ in range(max_edits):
+        rests = rests.withColumn("differs", differs).select("rank", one_row_each(edits))
+    return rests.where(F.col("line") == F.col("other")).select("rank")
+
+
 def _without_removed(texts: DataFrame) -> DataFrame:
     removed = F.coalesce("removed", F.array().cast("array<int>"))
     n_near = F.coalesce("n_near", F.lit(0))

@@ -63,8 +63,8 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each text without the lines that are within one edit of an earlier line of the corpus."""
-    return dedup_lines(table(spark, folder, "documents"))
+    """Each text without the lines within one character, or if long one word, of an earlier line."""
+    return dedup_lines(table(spark, folder, "documents"), max_word_edits=1)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,12 @@ def within(one, other, edits):
     return any(within(one[shared + a :], other[shared + b :], edits - 1) for a, b in steps)
 
 
-def brute_force(texts, edits):
+def within_words(one, other, edits):
+    one, other = (re.findall(r"\S+", line, re.ASCII) for line in (one, other))
+    return min(len(one), len(other)) >= 8 and within(one, other, edits)
+
+
+def brute_force(texts, edits, word_edits=0):
     earlier = set()
     for doc_id, text in enumerate(texts):
         staying, filled, repeated, near = [], 0, 0, 0
@@ -32,6 +37,8 @@ def brute_force(texts, edits):
                 repeated += 1
             elif any(within(line, other, edits) for other in earlier):
                 near += 1
+            elif word_edits and any(within_words(line, other, word_edits) for other in earlier):
+                near += 1
             else:
                 staying.append(line)
             earlier.add(line)
@@ -56,6 +63,40 @@ def test_agrees_with_brute_force(spark, edits):
     assert tuples(dedup_lines(documents(spark, texts), edits)) == list(brute_force(texts, edits))
 
 
+def reworded(line, dice):
+    words = line.split(" ")
+    for _ in range(dice.randint(0, 2)):
+        place = dice.choice([0, len(words) // 2, len(words), dice.randint(0, len(words))])
+        words[place : place + dice.randint(0, 1)] = dice.choice([[], ["ab"], ["another🙂"]])
+    line = " ".join(words)
+    for _ in range(dice.choice([0, 0, 1, 2])):
+        place = dice.randint(0, len(line))
+        line = line[:place] + dice.choice(["", " ", "\t", "a"]) + line[place + dice.randint(0, 1) :]
+    return line
+
+
+@pytest.mark.parametrize(("edits", "word_edits"), [(1, 1), (2, 1), (1, 2)])
+def test_word_edits_agree_with_brute_force(spark, edits, word_edits):
+    dice = random.Random(edits)
+    vocabulary = ["a", "ab", "é", "kalo", "mirate"]
+    originals = [" ".join(dice.choices(vocabulary, k=size)) for size in (3, 7, 8, 9, 10, 25) * 6]
+    texts = ["\n".join(reworded(dice.choice(originals), dice) for _ in range(4)) for _ in range(70)]
+    texts += ODD_TEXTS
+    result = dedup_lines(documents(spark, texts), edits, word_edits)
+    assert tuples(result) == list(brute_force(texts, edits, word_edits))
+
+
+@pytest.mark.parametrize("n_words", [52, 40_000])
+def test_one_other_word_makes_a_copy_only_of_a_long_line(spark, tmp_path, n_words):
+    words = prose(0, n_words).split()
+    replaced = [*words[:20], "elsewhere", *words[21:]]
+    copies = [" ".join(each) for each in (replaced, words[1:], [*words, "afterwards"])]
+    staying = [" ".join(words), "the ship has arrived", "the ship has sailed"]
+    documents(spark, staying + copies).write.parquet(f"{tmp_path}/documents.parquet")
+    result = distinct_lines(spark, str(tmp_path))
+    assert tuples(result, "doc_id", "text") == list(enumerate([*staying, "", "", ""]))
+
+
 def test_a_very_long_line_is_compared_whole(spark):
     line = prose(0, 40_000).replace("\n", " ")
     one_edit, two_edits = line[:150_000] + line[150_001:], line[:-2] + "??"
