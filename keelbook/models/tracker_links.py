@@ -2,9 +2,11 @@
 
 The hand-set rule needs the exact ship and charterer. Here several overlapping keys nominate
 voyages, so a typo in any one term leaves some key intact, and a logistic regression learns how far
-each kind of agreement can be trusted. The voyages that share a key are sorted by cargo, and a row
-is offered those next to its own quantity. So any voyage can be reached, the work stays linear
-however many look alike, and how many do is itself evidence against a link.
+each kind of agreement can be trusted. Voyages of one ship, charterer, route and grade are twins,
+which only their cargo tells apart. A row is offered every set of twins with which it shares a key,
+and each set is searched by quantity, so a voyage gives way only to a twin that fits as well or
+better. The work grows with the number of sets under a key, however large each set is, and how many
+voyages look alike is itself evidence against a link.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from keelbook.functions.mapping import one_row_each, record
 from keelbook.models.regression import Features, Regression
-from keelbook.operators.keyed import first_per_key, having_key, lookup, stack, with_values
+from keelbook.operators.keyed import first_per_key, lookup, stack, with_values
 from keelbook.operators.ordering import running_aggregates
 from keelbook.session import checkpoint, run_together
 
@@ -32,6 +34,8 @@ _KEYS = (
     ("charterer", "discharge", "grade"),
     _NAMES,
 )
+# The terms that make a key together with a ship's name of which one letter may be wrong.
+_TYPO_KEYS = (("charterer",), ("load", "discharge"))
 
 
 def learn_links(
@@ -98,66 +102,117 @@ def _terms(vessel: str, discharge: str, grade: str, tonnes: str) -> Column:
     )
 
 
+def _spellings(name: Column) -> Column:
+    """The whole name, and the name without each of its letters. Names a typo apart share one."""
+    places = F.sequence(F.lit(1), F.length(name) + 1)
+    return F.array_distinct(F.transform(places, lambda place: F.overlay(name, F.lit(""), place, 1)))
+
+
 def _keyed(side: DataFrame, terms: str) -> DataFrame:
     """One row per complete key. Keys are hashed, since nominees are compared in full anyway."""
-    keys = [
-        F.expr(
-            f"IF({' AND '.join(f'{terms}.{name} IS NOT NULL' for name in key)},"
-            f" xxhash64({number}, {', '.join(f'{terms}.{name}' for name in key)}), NULL)"
-        )
-        for number, key in enumerate(_KEYS)
-    ]
-    return with_values(side.withColumn("key", F.explode(F.array(*keys))), "key")
+
+    def hashed(names: tuple[str, ...], *more: Column) -> Column:
+        parts = [F.col(f"{terms}.{name}") for name in names]
+        complete = F.expr(" AND ".join(f"{terms}.{name} IS NOT NULL" for name in names))
+        return F.when(complete, F.xxhash64(F.lit(" ".join(names)), *parts, *more))
+
+    def typo_keys(spelling: Column) -> Column:
+        return F.array(*[hashed(names, spelling) for names in _TYPO_KEYS])
+
+    exact = F.array(*[hashed(names) for names in _KEYS])
+    mistyped = F.flatten(F.transform(_spellings(F.col(f"{terms}.ship")), typo_keys))
+    keys = F.concat(exact, F.coalesce(mistyped, F.array()))
+    return with_values(side.withColumn("key", F.explode(keys)), "key")
+
+
+def _matching_sets(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each row with every set of twins that shares a key, and the size of the rarest such key."""
+    offered = checkpoint(_keyed(sets, "terms").select("key", "first_twin", "twins"))
+    crowds = offered.groupBy("key").agg(F.sum("twins").alias("lookalikes"))
+    asked = _keyed(rows, "ours").select("key", "row_no", "ours.tonnes")
+    return (
+        asked.join(lookup(offered, crowds, "key", "inner"), "key")
+        .groupBy("row_no", "tonnes", "first_twin", "twins")
+        .agg(F.min("lookalikes").alias("lookalikes"))
+    )
 
 
-def _nearest_cargoes(rows: DataFrame, charters: DataFrame) -> DataFrame:
-    """For each row and key, the key's voyages with the next lower and the next higher quantity.
+def _nearest_cargoes(matches: DataFrame, cargoes: DataFrame) -> DataFrame:
+    """For each row and set of twins, the voyages with the next lower and next higher quantity.
 
     Both sides are sorted together, upwards and downwards, and a running maximum carries the last
-    voyage passed to each row. A missing quantity sorts as zero; of equal cargoes the first counts.
+    voyage passed to each row. Of equal cargoes the first counts.
     """
 
-    def stops(side: DataFrame, terms: str, own_key: str) -> DataFrame:
-        tonnes = F.coalesce(f"{terms}.tonnes", F.lit(0.0))
+    def stops(side: DataFrame) -> DataFrame:
+        tonnes = F.col("tonnes")
         both_ways = [record(upwards=True, stop=tonnes), record(upwards=False, stop=0 - tonnes)]
-        return side.select("key", own_key, one_row_each(both_ways))
+        return with_values(side, "tonnes").select("*", one_row_each(both_ways))
 
-    asked = _keyed(rows, "ours")
-    offered = stops(having_key(_keyed(charters, "theirs"), asked, "key"), "theirs", "voyage_row")
     passed = F.struct("stop", -F.col("voyage_row"), "voyage_row")
     # A voyage has no `row_no`, so it sorts before a tracker row with the same quantity.
     searched = running_aggregates(
-        stack([offered.withColumn("passed", passed), stops(asked, "ours", "row_no")]),
-        groups=["key", "upwards"],
+        stack([stops(cargoes).withColumn("passed", passed), stops(matches)]),
+        groups=["first_twin", "upwards"],
         order=["stop", "row_no", "voyage_row"],
         aggregates={"passed": F.max},
     )
-    return with_values(searched, "row_no", "passed").select("key", "row_no", "passed.voyage_row")
+    return with_values(searched, "row_no", "passed").select(*matches.columns, "passed.voyage_row")
+
+
+def _best_twins(matches: DataFrame, cargoes: DataFrame) -> DataFrame:
+    """Each match with the `voyage_row` of every twin that could be the row's link.
+
+    To a row without a quantity all twins are alike, and the first would win. Twins without a
+    quantity cannot be ruled out by it, so the first of them stands beside the nearest cargoes.
+    """
+    has_choice = (F.col("twins") > 1) & F.isnotnull("tonnes")
+    unweighed = first_per_key(cargoes.where("tonnes IS NULL"), "first_twin", "voyage_row")
+    return stack(
+        [
+            matches.where(~has_choice).withColumn("voyage_row", F.col("first_twin")),
+            _nearest_cargoes(matches.where(has_choice), cargoes),
+            lookup(matches.where(has_choice), unweighed.drop("tonnes"), "first_twin", "inner"),
+        ]
+    )
 
 
 def _nominees(rows: DataFrame, charters: DataFrame) -> DataFrame:
     """Each row with each voyage that its keys nominate, and how far their quantities lie apart."""
-    crowds = _keyed(charters, "theirs").groupBy("key").agg(F.count("*").alias("lookalikes"))
-    nominations = (
-        lookup(_nearest_cargoes(rows, charters), crowds, "key", "inner")
-        .groupBy("row_no", "voyage_row")
-        .agg(F.min("lookalikes").alias("lookalikes"))
+    voyages = charters.select(
+        "voyage_row", "theirs.tonnes", F.col("theirs").dropFields("tonnes").alias("terms")
+    )
+    sets = checkpoint(
+        voyages.groupBy("terms").agg(
+            F.min("voyage_row").alias("first_twin"), F.count("*").alias("twins")
+        )
     )
+    cargoes = lookup(voyages, sets.where("twins > 1"), "terms", "inner").drop("terms", "twins")
+    nominations = _best_twins(checkpoint(_matching_sets(rows, sets)), cargoes).drop("tonnes")
     gap = F.abs(F.try_divide("ours.tonnes", "theirs.tonnes") - 1)
-    on_the_same_terms = Window.partitionBy("row_no", *[f"theirs.{n}" for n in ("ship", *_NAMES)])
+    among_twins = Window.partitionBy("row_no", "first_twin")
+    by_fit = Window.partitionBy("row_no").orderBy(F.desc(_agreeing_terms()), F.asc_nulls_last(gap))
     return (
         lookup(nominations, charters, "voyage_row", "inner")
         .join(rows, "row_no")
         .withColumns(
             {
                 "gap": gap,
-                "smallest_gap": F.min(gap).over(on_the_same_terms),
-                "twins": F.count("*").over(on_the_same_terms),
+                "smallest_gap": F.min(gap).over(among_twins),
+                "fit_rank": F.rank().over(by_fit),
             }
         )
     )
 
 
+def _agreeing_terms() -> Column:
+    """In how many terms a row and a voyage agree, with a similar ship counted as the same."""
+    ours, theirs = F.col("ours"), F.col("theirs")
+    similar_ship = F.levenshtein(ours["ship"], theirs["ship"], 3) >= 0
+    tests = [similar_ship, *(ours[name] == theirs[name] for name in _NAMES)]
+    return sum(test.eqNullSafe(True).cast("int") for test in tests)
+
+
 def _evidence() -> Features:
     ours, theirs, gap = F.col("ours"), F.col("theirs"), F.col("gap")
     tests = {
@@ -171,6 +226,7 @@ def _evidence() -> Features:
         "far_tonnes": gap > 0.15,
         "has_twin": F.col("twins") > 1,
         "twin_is_nearer": gap > F.col("smallest_gap"),
+        "another_fits_better": F.col("fit_rank") > 1,
     }
     flags = {name: test.eqNullSafe(True) for name, test in tests.items()}
     return Features(numbers={**flags, "log_lookalikes": F.ln("lookalikes")})

@@ -142,3 +142,25 @@ def test_any_one_of_many_like_voyages_can_be_linked(spark, tmp_path):
     source = write_sources(tmp_path, {"voyages": voyages, "open_positions": asked + referenced})
     links = learning.learn_tracker_matching(spark, source)
     assert tuples(links) == [(1, None, "Tarn Ship0/100000"), (2, None, "Tarn Tbn/151240")]
+
+
+def test_neither_other_cargoes_nor_a_missing_quantity_hide_a_voyage(spark, tmp_path):
+    """Ships on one route whose cargoes lie close together. The typos are made up for the test."""
+    ships = [f"Tarn {letter.upper()}{letter * 5}" for letter in "abcdefghijklmnopqrst"]
+    voyages = [
+        worked_example.voyage(ship, vessel_name=ship, cargo_qty_mt=100_000.0 + 500 * n)
+        for n, ship in enumerate(ships)
+    ]
+    slips = [
+        worked_example.position(vessel=typed, qty_mt=tonnes, disch_port=port, voy_ref=ship)
+        for n, ship in enumerate(ships)
+        for typed in (ship, ship[:-1], ship[:-1] + "z")
+        for tonnes in (None, str(102_000 + 500 * n))
+        for port in ("Beta", "Delta")
+    ]
+    asked = [row | {"voy_ref": None} for row in slips if row["voy_ref"] == ships[9]]
+    asked.append(worked_example.position(vessel=ships[9][:-1], charterer=None, qty_mt="106,500"))
+    referenced = [row for row in slips if row["voy_ref"] != ships[9]]
+    source = write_sources(tmp_path, {"voyages": voyages, "open_positions": asked + referenced})
+    links = learning.learn_tracker_matching(spark, source)
+    assert tuples(links, "predicted_voyage_id") == [(ships[9],)] * len(asked)
