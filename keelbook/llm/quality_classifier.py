@@ -123,7 +123,7 @@ def fit_quality_model(
     Without any example, as for empty tables, every score is 0.5. Other columns are ignored.
     """
     spark = docs.sparkSession
-    vectors = WordVectors.learn(docs, space)
+    vectors = WordVectors.learn(docs, space.with_own_rows(docs))
     shared = spark.sparkContext.broadcast(vectors)
 
     def pool_slice(texts: pa.Array) -> list[pa.Array]:

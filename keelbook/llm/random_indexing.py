@@ -2,16 +2,16 @@
 
 Every word has a fixed, sparse, random index vector of +1 and -1 entries. Its context vector is the
 sum of the index vectors of its neighbours over the whole corpus, which is a random projection of
-its co-occurrence counts. Words are hashed to a fixed number of rows, so the table has the same
-size for any corpus. Half of an index vector depends only on a word's shape (the kinds of its first
-and last character), which lets rare words of one shape resemble each other.
+its co-occurrence counts. The most frequent words have a row each and the rest are hashed to shared
+rows, so the table is bounded for any corpus. Half of an index vector depends only on a word's shape
+(the kinds of its first and last character), which lets rare words of one shape resemble each other.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +33,40 @@ _POOLED_STATISTICS = 4
 
 @dataclass(frozen=True)
 class IndexSpace:
-    """The size of the table of word vectors, and the seed of the index vectors."""
+    """The layout of the table of word vectors, and the seed of the index vectors.
+
+    After the shared `rows` comes one row for each of the sorted word hashes in `frequent`.
+    """
 
     rows: int = 1 << 15
     dimensions: int = 64
     seed: int = 0
+    frequent: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
+
+    @property
+    def size(self) -> int:
+        return self.rows + len(self.frequent)
+
+    def with_own_rows(self, docs: DataFrame) -> IndexSpace:
+        """Count every word of every `text`, and give the `rows` most frequent a row each."""
+        ship_library(docs.sparkSession)
+        most_frequent = (
+            docs.select(whole_text().alias("text"))
+            .mapInArrow(self._count_words, "word long, uses long")
+            .groupBy("word")
+            .agg(F.sum("uses").alias("uses"))
+            .orderBy(F.desc("uses"), "word")
+            .limit(self.rows)
+            .toArrow()
+        )
+        return replace(self, frequent=np.sort(most_frequent["word"].to_numpy().view(np.uint64)))
+
+    def _count_words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last in slice_bounds(batch["text"]):
+                words = Words.of(batch["text"][first:last])
+                columns = [words.hashes(self.seed).view(np.int64), np.bincount(words.codes)]
+                yield pa.record_batch(columns, ["word", "uses"])
 
     def locate(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each vocabulary entry's row, and for each of `_SIGNS` its place in the index vector."""
@@ -49,11 +78,16 @@ class IndexSpace:
         )
         of_word = np.stack([hashes >> 32, hashes >> 48]) % self.dimensions
         places = np.concatenate([of_word.astype(int), of_shape[:, first, last]])
-        return (hashes % self.rows).astype(int), places
+        rows = (hashes % self.rows).astype(int)
+        if len(self.frequent):
+            found = np.searchsorted(self.frequent, hashes)
+            is_frequent = self.frequent.take(found, mode="clip") == hashes
+            rows = np.where(is_frequent, self.rows + found, rows)
+        return rows, places
 
     def sum_contexts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One task's share of the context vectors: `row`, and a column for each dimension."""
-        sums = np.zeros((self.rows + 1, self.dimensions), np.int64)
+        sums = np.zeros((self.size + 1, self.dimensions), np.int64)
         for batch in batches:
             for first, last in slice_bounds(batch["text"]):
                 self._add_neighbours(Words.of(batch["text"][first:last]), sums.ravel())
@@ -64,7 +98,7 @@ class IndexSpace:
         rows, places = self.locate(words)
         starts = (rows * self.dimensions)[words.codes]
         # A pair that straddles two texts goes to the spare last row.
-        apart, spare = np.diff(words.owners) > 0, self.rows * self.dimensions
+        apart, spare = np.diff(words.owners) > 0, self.size * self.dimensions
         before, after = np.where(apart, spare, starts[:-1]), np.where(apart, spare, starts[1:])
         for sign, place in zip(_SIGNS, places[:, words.codes]):
             np.add.at(sums, before + place[1:], sign)
@@ -94,7 +128,7 @@ class WordVectors:
             .agg(*[F.sum(name).cast("float").alias(name) for name in space.columns])
             .toArrow()
         )
-        contexts = np.zeros((space.rows, space.dimensions), np.float32)
+        contexts = np.zeros((space.size, space.dimensions), np.float32)
         contexts[totals["row"].to_numpy()] = np.column_stack(totals.columns[1:])
         return cls(space, _unit_rows(contexts))
 

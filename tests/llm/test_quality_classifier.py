@@ -33,6 +33,17 @@ def test_contexts_are_the_sums_of_the_neighbours_index_vectors(spark):
     )
 
 
+def test_frequent_words_keep_their_contexts_to_themselves(spark):
+    def contexts(texts):
+        docs, labels = documents(spark, texts), spark.createDataFrame([], LABELS)
+        vectors = fit_quality_model(docs, labels, space=IndexSpace(rows=4)).vectors
+        rows, _ = vectors.space.locate(Words.of(pa.array(texts[:1])))
+        return vectors.contexts[rows]
+
+    common = ["ships carry crude oil"] * 30
+    assert contexts([*common, prose(0, 200)]) == pytest.approx(contexts(common))
+
+
 def test_the_temperature_tames_an_overconfident_network():
     dice = np.random.default_rng(0)
     inputs = dice.normal(size=(6000, 20))
