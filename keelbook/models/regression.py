@@ -26,12 +26,14 @@ class Features:
     `numbers` are named inputs; a null one takes the training mean, and none may leave the range
     seen in training. `derived` terms are computed from those names afterwards. `categories` are
     names such as a charterer's, and `fold_by` spreads the training rows over folds to score them.
+    `discrete` says that the inputs take few values, so that training rows are worth tallying.
     """
 
     numbers: Mapping[str, Column]
     derived: Sequence[Column] = ()
     categories: Mapping[str, Column] = field(default_factory=dict)
     fold_by: str | None = None
+    discrete: bool = False
 
 
 class Regression:
@@ -85,11 +87,16 @@ class Regression:
             by_name = history.groupBy(category.alias(f"_{name}"))
             self._effects[name] = by_name.agg(effects.alias(f"_{name}_effects"))
         design = self._prepare(history).select(
-            F.col("_label").alias("label"),
-            array_to_vector(F.array(*self._terms())).alias("features"),
+            F.col("_label").alias("label"), F.array(*self._terms()).alias("features")
         )
         family = "binomial" if self._binary else "gaussian"
-        model = GeneralizedLinearRegression(family=family, regParam=_RIDGE).fit(checkpoint(design))
+        learner = GeneralizedLinearRegression(family=family, regParam=_RIDGE)
+        if self._features.discrete:
+            # Equal rows count in the likelihood only through their number and their mean label.
+            tallies = [F.avg("label").alias("label"), F.count("*").alias("rows")]
+            design = design.groupBy("features").agg(*tallies)
+            learner.setWeightCol("rows")
+        model = learner.fit(checkpoint(design.withColumn("features", array_to_vector("features"))))
         self._weights = [model.intercept, *model.coefficients.toArray().tolist()]
 
     def _numbers(self, **more: Column) -> dict[str, Column]:

@@ -3,28 +3,37 @@
 The hand-set rule needs the exact ship and charterer. Here several overlapping keys nominate
 voyages, so a typo in any one term leaves some key intact, and a logistic regression learns how far
 each kind of agreement can be trusted. Voyages of one ship, charterer, route and grade are twins,
-which only their cargo tells apart. A row is offered every set of twins with which it shares a key,
+which only their cargo tells apart. A row is offered the sets of twins with which it shares a key,
 and each set is searched by quantity, so a voyage gives way only to a twin that fits as well or
-better. The work grows with the number of sets under a key, however large each set is, and how many
-voyages look alike is itself evidence against a link.
+better. How many voyages look alike is itself evidence against a link.
+
+A crowded key, such as a large charterer's usual port and grade, would make quadratically many
+pairs. All its voyages are searched by sorting instead. There a voyage gives way only to one that
+shares the key, agrees with the row wherever it does, and is at least as near in quantity.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelbook.functions.mapping import one_row_each, record
 from keelbook.models.regression import Features, Regression
-from keelbook.operators.keyed import first_per_key, lookup, stack, with_values
+from keelbook.operators.keyed import first_per_key, lookup, lookup_stored, stack, with_values
 from keelbook.operators.ordering import running_aggregates
-from keelbook.session import checkpoint, run_together
+from keelbook.session import checkpoint, run_together, scratch_folder
+from keelbook.sources.sinks import write_parquet
+
+# The most sets of twins under a key that are still paired with its rows directly.
+MAX_DIRECT_SETS = 64
 
 _NAMES = ("charterer", "load", "discharge", "grade")
 _KEYS = (
     ("ship", *_NAMES),
+    ("ship", "charterer"),
     ("ship", "charterer", "load"),
     ("ship", "charterer", "discharge"),
     ("ship", "charterer", "grade"),
@@ -68,28 +77,44 @@ def learn_links(
     stored = run_together(
         positions.sparkSession,
         {
-            "rows": lambda: checkpoint(rows.repartition("row_no")),
-            "charters": lambda: checkpoint(charters.drop("cp_date")),
+            "rows": lambda: _stored(rows.repartition("row_no")),
+            "charters": lambda: _stored(charters.drop("cp_date")),
         },
     )
-    pairs = checkpoint(_nominees(stored["rows"], stored["charters"]))
     in_history = (F.col("cp_date") < cutoff).eqNullSafe(True)
-    is_right = F.col("voyage_id") == F.col("voy_ref")
-    model = Regression(pairs.where(in_history), is_right, _evidence(), binary=True, fallback=0.0)
-    links = (
-        model.predict(pairs.where(~in_history), "probability", decimals=6)
+    evidence = _evidence()
+    pairs = _stored(
+        _nominees(stored["rows"], stored["charters"]).select(
+            "row_no",
+            "voyage_row",
+            in_history.alias("in_history"),
+            (F.col("voyage_id") == F.col("voy_ref")).alias("is_right"),
+            *[value.alias(name) for name, value in evidence.items()],
+        )
+    )
+    features = Features(numbers={name: F.col(name) for name in evidence}, discrete=True)
+    history = pairs.where("in_history")
+    model = Regression(history, F.col("is_right"), features, binary=True, fallback=0.0)
+    winners = (
+        model.predict(pairs.where("NOT in_history"), "probability", decimals=6)
         .where(F.col("probability") >= min_probability)
         .groupBy("row_no")
-        .agg(
-            F.min_by("voyage_id", F.struct(-F.col("probability"), "voyage_row")).alias(
-                "predicted_voyage_id"
-            )
-        )
+        .agg(F.min(F.struct(-F.col("probability"), "voyage_row"))["voyage_row"].alias("voyage_row"))
     )
+    ids = stored["charters"].selectExpr("voyage_row", "voyage_id AS predicted_voyage_id")
+    links = lookup(winners, ids.hint("merge"), "voyage_row").drop("voyage_row")
     asked = stored["rows"].where(~in_history).selectExpr("row_no", "voy_ref AS known_voyage_id")
     return asked.join(links, "row_no", "left")
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once. Names and flags take far less room in Parquet than in a checkpoint.
+
+    Spark judges a table by that packed size, so joins of large ones are told not to broadcast.
+    """
+    return write_parquet(rows, scratch_folder(rows.sparkSession))
+
+
 def _terms(vessel: str, discharge: str, grade: str, tonnes: str) -> Column:
     """A fixture's terms in lower case."""
     return record(
@@ -108,37 +133,119 @@ def _spellings(name: Column) -> Column:
     return F.array_distinct(F.transform(places, lambda place: F.overlay(name, F.lit(""), place, 1)))
 
 
+def _shared_spellings(ships: DataFrame) -> DataFrame:
+    """Each `ship` with the hashed `spellings` that it shares with another name."""
+    spelt = (
+        ships.distinct()
+        .withColumn("spelling", F.explode(_spellings(F.col("ship"))))
+        .withColumn("spelling", F.xxhash64("spelling"))
+    )
+    return (
+        spelt.withColumn("names", F.count("*").over(Window.partitionBy("spelling")))
+        .where("names > 1")
+        .groupBy("ship")
+        .agg(F.collect_list("spelling").alias("spellings"))
+    )
+
+
+def _hashed(terms: str, names: tuple[str, ...], *more: Column) -> Column:
+    """A hash of the named terms, or null if one of them is missing."""
+    parts = [F.col(f"{terms}.{name}") for name in names]
+    complete = F.expr(" AND ".join(f"{terms}.{name} IS NOT NULL" for name in names) or "true")
+    return F.when(complete, F.xxhash64(F.lit(" ".join(names)), *parts, *more))
+
+
+def _bits(names: tuple[str, ...]) -> int:
+    return sum(1 << place for place, name in enumerate(_NAMES) if name in names)
+
+
 def _keyed(side: DataFrame, terms: str) -> DataFrame:
-    """One row per complete key. Keys are hashed, since nominees are compared in full anyway."""
+    """One row per complete key. Keys are hashed, since nominees are compared in full anyway.
+
+    `open_names` has the bits of the names that can narrow the key. A key without a ship needs
+    none, because narrowing it gives another key.
+    """
 
-    def hashed(names: tuple[str, ...], *more: Column) -> Column:
-        parts = [F.col(f"{terms}.{name}") for name in names]
-        complete = F.expr(" AND ".join(f"{terms}.{name} IS NOT NULL" for name in names))
-        return F.when(complete, F.xxhash64(F.lit(" ".join(names)), *parts, *more))
+    def key(names: tuple[str, ...], *spelling: Column) -> Column:
+        open_names = _bits(_NAMES) - _bits(names) if spelling or "ship" in names else 0
+        return record(key=_hashed(terms, names, *spelling), open_names=open_names)
 
     def typo_keys(spelling: Column) -> Column:
-        return F.array(*[hashed(names, spelling) for names in _TYPO_KEYS])
+        return F.array(*[key(names, spelling) for names in _TYPO_KEYS])
 
-    exact = F.array(*[hashed(names) for names in _KEYS])
-    mistyped = F.flatten(F.transform(_spellings(F.col(f"{terms}.ship")), typo_keys))
+    exact = F.array(*[key(names) for names in _KEYS])
+    mistyped = F.flatten(F.transform("spellings", typo_keys))
     keys = F.concat(exact, F.coalesce(mistyped, F.array()))
-    return with_values(side.withColumn("key", F.explode(keys)), "key")
+    return with_values(side.select("*", F.inline(keys)), "key")
 
 
-def _matching_sets(rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each row with every set of twins that shares a key, and the size of the rarest such key."""
-    offered = checkpoint(_keyed(sets, "terms").select("key", "first_twin", "twins"))
-    crowds = offered.groupBy("key").agg(F.sum("twins").alias("lookalikes"))
+def _matching_sets(rows: DataFrame, voyages: DataFrame) -> DataFrame:
+    """Each row with the sets of twins that its keys nominate, and the size of the rarest key."""
+    sets = voyages.where("voyage_row = first_twin")
+    offered = _keyed(sets, "terms").select("key", "first_twin", "twins")
     asked = _keyed(rows, "ours").select("key", "row_no", "ours.tonnes")
-    return (
-        asked.join(lookup(offered, crowds, "key", "inner"), "key")
-        .groupBy("row_no", "tonnes", "first_twin", "twins")
-        .agg(F.min("lookalikes").alias("lookalikes"))
+    crowds = checkpoint(
+        offered.groupBy("key")
+        .agg(F.sum("twins").alias("lookalikes"), F.count("*").alias("sets"))
+        .where(F.col("sets") > MAX_DIRECT_SETS)
+        .drop("sets")
+    )
+    uncrowded = lookup_stored(offered, crowds, "key", "left_anti").withColumn(
+        "lookalikes", F.sum("twins").over(Window.partitionBy("key"))
     )
+    matches = lookup_stored(asked, crowds, "key", "left_anti").join(uncrowded.hint("merge"), "key")
+    if not crowds.isEmpty():
+        searched = _search_crowds(rows, voyages, crowds)
+        sizes = sets.select("first_twin", "twins").hint("merge")
+        matches = stack([matches, lookup(searched, sizes, "first_twin")])
+    return matches.groupBy("row_no", "tonnes", "first_twin", "twins").agg(
+        F.min("lookalikes").alias("lookalikes")
+    )
+
+
+def _search_crowds(rows: DataFrame, voyages: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Each row with the `first_twin` of the sets that fit it best under each of its crowded keys.
+
+    A niche is a key together with any choice of its open names. Whatever a voyage has in common
+    with a row is one of the row's niches, which leaves only the quantity to search by. A missing
+    quantity is treated as it is among twins.
+    """
+    choices = [names for size in range(len(_NAMES)) for names in combinations(_NAMES, size)]
+
+    def in_niches(side: DataFrame, terms: str) -> DataFrame:
+        niches = [
+            F.when(
+                F.col("open_names").bitwiseAND(_bits(names)) == _bits(names),
+                _hashed(terms, names, F.col("key")),
+            )
+            for names in choices
+        ]
+        crowded = lookup_stored(_keyed(side, terms), crowds, "key", "inner")
+        return crowded.withColumn("niche", F.explode(F.array_compact(F.array(*niches))))
 
+    def questions() -> DataFrame:
+        placed = in_niches(rows, "ours")
+        return _stored(placed.select("niche", "row_no", "ours.tonnes", "lookalikes"))
 
-def _nearest_cargoes(matches: DataFrame, cargoes: DataFrame) -> DataFrame:
-    """For each row and set of twins, the voyages with the next lower and next higher quantity.
+    def answers() -> DataFrame:
+        alike = in_niches(voyages, "terms").groupBy("niche", "tonnes")
+        return _stored(alike.agg(F.min("first_twin").alias("voyage_row")))
+
+    steps = {"asked": questions, "cargoes": answers}
+    asked, cargoes = run_together(rows.sparkSession, steps).values()
+    weighed = with_values(asked, "tonnes")
+    firsts = cargoes.groupBy("niche").agg(F.min("voyage_row").alias("voyage_row"))
+    return stack(
+        [
+            lookup(asked.where("tonnes IS NULL"), firsts, "niche", "inner"),
+            _nearest_cargoes(weighed, cargoes, "niche"),
+            lookup(weighed, cargoes.where("tonnes IS NULL").drop("tonnes"), "niche", "inner"),
+        ]
+    ).withColumnRenamed("voyage_row", "first_twin")
+
+
+def _nearest_cargoes(matches: DataFrame, cargoes: DataFrame, group: str) -> DataFrame:
+    """For each row and `group` of voyages, those with the next lower and next higher quantity.
 
     Both sides are sorted together, upwards and downwards, and a running maximum carries the last
     voyage passed to each row. Of equal cargoes the first counts.
@@ -153,7 +260,7 @@ def _nearest_cargoes(matches: DataFrame, cargoes: DataFrame) -> DataFrame:
     # A voyage has no `row_no`, so it sorts before a tracker row with the same quantity.
     searched = running_aggregates(
         stack([stops(cargoes).withColumn("passed", passed), stops(matches)]),
-        groups=["first_twin", "upwards"],
+        groups=[group, "upwards"],
         order=["stop", "row_no", "voyage_row"],
         aggregates={"passed": F.max},
     )
@@ -171,7 +278,7 @@ def _best_twins(matches: DataFrame, cargoes: DataFrame) -> DataFrame:
     return stack(
         [
             matches.where(~has_choice).withColumn("voyage_row", F.col("first_twin")),
-            _nearest_cargoes(matches.where(has_choice), cargoes),
+            _nearest_cargoes(matches.where(has_choice), cargoes, "first_twin"),
             lookup(matches.where(has_choice), unweighed.drop("tonnes"), "first_twin", "inner"),
         ]
     )
@@ -182,19 +289,28 @@ def _nominees(rows: DataFrame, charters: DataFrame) -> DataFrame:
     voyages = charters.select(
         "voyage_row", "theirs.tonnes", F.col("theirs").dropFields("tonnes").alias("terms")
     )
-    sets = checkpoint(
-        voyages.groupBy("terms").agg(
-            F.min("voyage_row").alias("first_twin"), F.count("*").alias("twins")
-        )
+    ships = stack([rows.select("ours.ship"), charters.select("theirs.ship")])
+    spellings = _stored(_shared_spellings(ships))
+
+    def with_spellings(side: DataFrame, terms: str) -> DataFrame:
+        return lookup(side.select("*", f"{terms}.ship"), spellings, "ship").drop("ship")
+
+    sets = voyages.groupBy("terms").agg(
+        F.min("voyage_row").alias("first_twin"), F.count("*").alias("twins")
     )
-    cargoes = lookup(voyages, sets.where("twins > 1"), "terms", "inner").drop("terms", "twins")
-    nominations = _best_twins(checkpoint(_matching_sets(rows, sets)), cargoes).drop("tonnes")
+    sides = {
+        "rows": lambda: _stored(with_spellings(rows.select("row_no", "ours"), "ours")),
+        "voyages": lambda: _stored(with_spellings(lookup(voyages, sets, "terms"), "terms")),
+    }
+    asked, offered = run_together(rows.sparkSession, sides).values()
+    cargoes = offered.where("twins > 1").select("voyage_row", "tonnes", "first_twin")
+    nominations = _best_twins(_stored(_matching_sets(asked, offered)), cargoes).drop("tonnes")
     gap = F.abs(F.try_divide("ours.tonnes", "theirs.tonnes") - 1)
     among_twins = Window.partitionBy("row_no", "first_twin")
     by_fit = Window.partitionBy("row_no").orderBy(F.desc(_agreeing_terms()), F.asc_nulls_last(gap))
     return (
-        lookup(nominations, charters, "voyage_row", "inner")
-        .join(rows, "row_no")
+        lookup(nominations, charters.hint("merge"), "voyage_row", "inner")
+        .join(rows.hint("merge"), "row_no")
         .withColumns(
             {
                 "gap": gap,
@@ -213,7 +329,7 @@ def _agreeing_terms() -> Column:
     return sum(test.eqNullSafe(True).cast("int") for test in tests)
 
 
-def _evidence() -> Features:
+def _evidence() -> dict[str, Column]:
     ours, theirs, gap = F.col("ours"), F.col("theirs"), F.col("gap")
     tests = {
         "same_ship": ours["ship"] == theirs["ship"],
@@ -229,4 +345,4 @@ def _evidence() -> Features:
         "another_fits_better": F.col("fit_rank") > 1,
     }
     flags = {name: test.eqNullSafe(True) for name, test in tests.items()}
-    return Features(numbers={**flags, "log_lookalikes": F.ln("lookalikes")})
+    return {**flags, "log_lookalikes": F.ln("lookalikes")}

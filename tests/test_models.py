@@ -2,10 +2,12 @@
 
 from dataclasses import replace
 from datetime import date
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
+from keelbook.models import tracker_links
 from keelbook.models.regression import Features, Regression
 from keelbook.plans import learning
 from keelbook.plans.sql import reference_sql
@@ -164,3 +166,69 @@ def test_neither_other_cargoes_nor_a_missing_quantity_hide_a_voyage(spark, tmp_p
     source = write_sources(tmp_path, {"voyages": voyages, "open_positions": asked + referenced})
     links = learning.learn_tracker_matching(spark, source)
     assert tuples(links, "predicted_voyage_id") == [(ships[9],)] * len(asked)
+
+
+@pytest.fixture
+def nominees(monkeypatch):
+    """Gathers the `row_no` and `voyage_id` of the pairs that are offered to the link model."""
+    offered, nominate = [], tracker_links._nominees
+
+    def watched(*sides):
+        pairs = nominate(*sides)
+        offered.extend(tuples(pairs, "row_no", "voyage_id"))
+        return pairs
+
+    monkeypatch.setattr(tracker_links, "_nominees", watched)
+    return offered
+
+
+def test_a_busy_trade_is_linked_without_pairing_everything(spark, tmp_path, nominees):
+    """Many ships carry one charterer's cargo on one route. The names and typos are made up."""
+    ships = [f"Tarn {sha256(str(n).encode()).hexdigest()[:12]}" for n in range(300)]
+    voyages = [
+        worked_example.voyage(ship, vessel_name=ship, cargo_qty_mt=100_000.0 + 50 * n)
+        for n, ship in enumerate(ships)
+    ]
+    rows = [
+        worked_example.position(
+            vessel=ship[:-1] if n % 2 else ship,
+            qty_mt=str(101_010 + 50 * n) if n % 3 else None,
+            voy_ref=ship if n >= 30 else None,
+        )
+        for n, ship in enumerate(ships)
+    ]
+    source = write_sources(tmp_path, {"voyages": voyages, "open_positions": rows})
+    links = learning.learn_tracker_matching(spark, source)
+    assert tuples(links, "row_no", "predicted_voyage_id") == list(enumerate(ships[:30], 1))
+    assert len(nominees) <= 3 * len(rows)
+
+
+def test_nearer_cargoes_in_a_crowd_hide_no_voyage_that_agrees_in_more(spark, tmp_path, nominees):
+    """A placeholder ship on many routes. Its typo is made up for the test."""
+
+    def voyage(name, **terms):
+        return worked_example.voyage(name, vessel_name="Tarn Tbn", load_port=name, **terms)
+
+    voyages = [
+        *(voyage(f"V{n}", cargo_grade="Heavy", cargo_qty_mt=99_005.0 + 10 * n) for n in range(200)),
+        voyage("same grade", discharge_port="Delta", cargo_qty_mt=120_000.0),
+        voyage("unweighed", cargo_grade="Heavy", cargo_qty_mt=None),
+    ]
+    rows = [worked_example.position(vessel="Tarn Tbm", qty_mt=each) for each in ("100,000", None)]
+    source = write_sources(tmp_path, {"voyages": voyages, "open_positions": rows})
+    learning.learn_tracker_matching(spark, source)
+    assert nominees == [
+        *((1, name) for name in ("V100", "V99", "same grade", "unweighed")),
+        *((2, name) for name in ("V0", "same grade")),
+    ]
+
+
+def test_tallied_rows_give_the_same_regression(spark):
+    history = spark.range(2000).selectExpr("id % 7 AS x", "id % 11 < id % 7 AS y")
+
+    def predictions(discrete):
+        features = Features(numbers={"x": F.col("x")}, discrete=discrete)
+        model = Regression(history, F.col("y"), features, binary=True, fallback=0.0)
+        return tuples(model.predict(history.select("x").distinct(), "predicted", 6))
+
+    assert predictions(True) == predictions(False)
