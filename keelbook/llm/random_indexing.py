@@ -27,6 +27,7 @@ _KIND_OF_BYTE = np.array(
     [[bool(re.match(kind, bytes([byte]))) for kind in _KINDS].index(True) for byte in range(256)]
 )
 _SIGNS = (1, -1, 1, -1)
+_ROWS_PER_BATCH = 2048
 _POOLED_WORDS = 8192
 _POOLED_STATISTICS = 4
 
@@ -92,7 +93,10 @@ class IndexSpace:
             for first, last in slice_bounds(batch["text"]):
                 self._add_neighbours(Words.of(batch["text"][first:last]), sums.ravel())
         used = np.flatnonzero(sums[:-1].any(axis=1))
-        yield pa.record_batch([used, *np.ascontiguousarray(sums[used].T)], ["row", *self.columns])
+        for first in range(0, len(used), _ROWS_PER_BATCH):
+            rows = used[first : first + _ROWS_PER_BATCH]
+            columns = [rows, *np.ascontiguousarray(sums[rows].T)]
+            yield pa.record_batch(columns, ["row", *self.columns])
 
     def _add_neighbours(self, words: Words, sums: np.ndarray) -> None:
         rows, places = self.locate(words)

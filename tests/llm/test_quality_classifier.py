@@ -87,3 +87,21 @@ def test_without_examples_every_score_is_a_half(spark, texts):
     docs = documents(spark, texts)
     model = fit_quality_model(docs, spark.createDataFrame([], LABELS))
     assert tuples(docs.select(model.score(spark).alias("result"))) == [(0.5,)] * len(texts)
+
+
+def test_a_full_table_of_contexts_leaves_its_task_in_small_batches():
+    space = IndexSpace()
+    texts = pa.record_batch([[" ".join(f"w{n}" for n in range(500_000))]], ["text"])
+    batches = list(space.sum_contexts(iter([texts])))
+    assert pa.Table.from_batches(batches)["row"].to_pylist() == list(range(space.rows))
+    assert max(batch.nbytes for batch in batches) < 2 << 20
+
+
+def test_long_texts_reach_python_a_few_megabytes_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([[batch.num_rows], [batch.nbytes]], ["rows", "bytes"])
+
+    texts = spark.range(0, 2000, 1, 1).selectExpr("repeat(concat(id, ' words '), 1000) AS text")
+    seen = texts.mapInArrow(sizes, "rows long, bytes long").toPandas()
+    assert seen.rows.sum() == 2000 and seen.bytes.max() < 5 << 20
