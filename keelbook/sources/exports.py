@@ -102,12 +102,13 @@ class Exports:
             return lookup_stored(rows, self._files.select("file_key"), "file_key", "left_semi")
 
         def trackers() -> Workbooks:
-            files = latest(listing.contents("*.xlsx")).withColumnRenamed("file_key", "file_no")
+            files = latest(listing.contents(".xlsx")).withColumnRenamed("file_key", "file_no")
             return Workbooks(files.withColumn("file_name", F.lit(TRACKER_WORKBOOK)))
 
+        extracts, logs = listing.pieces(".csv"), listing.pieces(".jsonl")
         readers = {
-            "records": lambda: checkpoint(text_files.csv_records(latest(listing.pieces("*.csv")))),
-            "lines": lambda: text_files.log_lines(latest(listing.pieces("*.jsonl"))),
+            "records": lambda: checkpoint(text_files.csv_records(latest(extracts))),
+            "lines": lambda: text_files.log_lines(latest(logs)),
             "trackers": trackers,
         }
         self._records, self._lines, self._trackers = run_together(spark, readers).values()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import cached_property
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -17,15 +18,16 @@ class Listing:
     """The files under `path` whose names match `pattern`, numbered from 1 in path order.
 
     Spark lists a file of zero bytes but gives no row for it. `files` has a row for every file, so
-    joining to it shows which were empty.
+    joining to it shows which were empty. Spark lists the folder for every scan that is opened, and
+    gathers the entries in one place, so one scan of whole files and one of lines serve all readers.
     """
 
     def __init__(self, spark: SparkSession, path: str, pattern: str = "*"):
         self.spark = spark
         self.path = path
         self.pattern = pattern
-        found = self._reader(pattern).format("binaryFile").load(path).inputFiles()
-        locations = sorted(re.sub(_SCHEME_AND_HOST, "", uri) for uri in found)
+        self._whole = self._reader().format("binaryFile").load(path)
+        locations = sorted(re.sub(_SCHEME_AND_HOST, "", uri) for uri in self._whole.inputFiles())
         steps = [unquote(location).split("/") for location in locations]
         columns = {
             "file_key": pa.array(range(1, len(locations) + 1), pa.int64()),
@@ -36,26 +38,22 @@ class Listing:
         self._listed = spark.createDataFrame(pa.table(columns))
         self.files = self._listed.drop("location")
 
-    def contents(self, pattern: str | None = None) -> DataFrame:
-        """`file_key` and `file_bytes` of the non-empty files that also match `pattern`."""
-        scan = self._reader(pattern).format("binaryFile").load(self.path)
-        return self._keyed(scan.select("_metadata.file_path", F.col("content").alias("file_bytes")))
+    def contents(self, suffix: str = "") -> DataFrame:
+        """`file_key` and `file_bytes` of the non-empty files whose names end in `suffix`."""
+        scan = self._whole.select("_metadata.file_path", F.col("content").alias("file_bytes"))
+        return self._keyed(scan.where(F.col("file_path").endswith(suffix)))
 
     def empty_files(self) -> DataFrame:
         """The rows of `files` that have no bytes. No file is opened to find them."""
         return self.files.join(self.contents().select("file_key"), "file_key", "left_anti")
 
-    def pieces(self, pattern: str | None = None) -> DataFrame:
-        """The text of the files that also match `pattern`, as `text_files` takes it.
+    def pieces(self, suffix: str = "") -> DataFrame:
+        """The text of the files whose names end in `suffix`, as `text_files` takes it.
 
         Spark splits a file at any line break, so no task holds more than one split of it.
         """
-        lines = self._reader(pattern).text(self.path, lineSep="\n").select(
-            "_metadata.file_path",
-            "_metadata.file_block_start",
-            F.monotonically_increasing_id().alias("place"),
-            "value",
-        )
+        chosen = self._lines.where(F.col("file_path").endswith(suffix))
+        lines = chosen.withColumn("place", F.monotonically_increasing_id())
         # A scan gives its lines in file order, so a task that is run again makes the same cuts.
         run = F.floor(F.col("place") / _LINES_PER_PIECE)
         piece_no = F.struct("file_block_start", run).alias("piece_no")
@@ -64,9 +62,13 @@ class Listing:
         pieces = lines.groupBy("file_path", piece_no).agg(piece)
         return self._keyed(pieces.withColumn("piece", F.try_validate_utf8("piece")))
 
-    def _reader(self, pattern: str | None) -> DataFrameReader:
-        names = pattern or self.pattern
-        return self.spark.read.options(pathGlobFilter=names, recursiveFileLookup=True)
+    @cached_property
+    def _lines(self) -> DataFrame:
+        scan = self._reader().text(self.path, lineSep="\n")
+        return scan.select("_metadata.file_path", "_metadata.file_block_start", "value")
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.options(pathGlobFilter=self.pattern, recursiveFileLookup=True)
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
         located = rows.withColumn("location", F.regexp_replace("file_path", _SCHEME_AND_HOST, ""))

@@ -10,7 +10,7 @@ import pytest
 from keelbook import cli, schemas
 from keelbook.plans.exports import audit_published_mart, check_erp_exports, load_erp_exports
 from keelbook.plans.mart import build_mart
-from keelbook.sources.exports import EXTRACTS
+from keelbook.sources.exports import EXPECTED_FILES, EXTRACTS
 from keelbook.sources.folders import Releases
 from tests import worked_example
 from tests.file_builders import workbook_bytes, write_exports
@@ -160,3 +160,12 @@ def test_the_audit_compares_the_stored_mart_with_the_newest_export(spark, tmp_pa
     checks = spark.read.parquet(f"{Releases(spark, f'{tmp_path}/audit').current()}/checks")
     assert tuples(checks.where("NOT passed")) == [("drifted_voyages", 1, False)]
     assert checks.count() == 7 and sorted(mart.rglob("*")) == stored
+
+
+def test_the_gate_lists_its_folder_once_for_bytes_and_once_for_text(spark, tmp_path):
+    export(tmp_path, 1)
+    metrics = getattr(spark._jvm, "org.apache.spark.metrics.source.HiveCatalogMetrics")
+    listed = metrics.METRIC_FILES_DISCOVERED()
+    before = listed.getCount()
+    assert check_erp_exports(spark, str(tmp_path)).where("accepted").count() == len(EXPECTED_FILES)
+    assert listed.getCount() - before == 2 * len(EXPECTED_FILES)
