@@ -27,6 +27,8 @@ QUERY_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A few years of monthly folders are listed faster than a job to list them can start.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # A task for every folder would cost more, and report more, than the few files that it lists.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Typing a wide table can generate a method so long that the JVM would never compile it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Most jobs share their first stages, and can then share the compiled code too.

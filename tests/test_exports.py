@@ -12,6 +12,7 @@ from keelbook.plans.exports import audit_published_mart, check_erp_exports, load
 from keelbook.plans.mart import build_mart
 from keelbook.sources.exports import EXPECTED_FILES, EXTRACTS
 from keelbook.sources.folders import Releases
+from keelbook.sources.listing import Listing
 from tests import worked_example
 from tests.file_builders import workbook_bytes, write_exports
 from tests.support import assert_rows, tuples, write_sources
@@ -169,3 +170,18 @@ def test_the_gate_lists_its_folder_once_for_bytes_and_once_for_text(spark, tmp_p
     before = listed.getCount()
     assert check_erp_exports(spark, str(tmp_path)).where("accepted").count() == len(EXPECTED_FILES)
     assert listed.getCount() - before == 2 * len(EXPECTED_FILES)
+
+
+def test_many_exports_are_listed_by_few_tasks(spark, tmp_path):
+    for number in range(300):
+        (tmp_path / str(number)).mkdir()
+        (tmp_path / str(number) / "vessels.csv").touch()
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        listing = Listing(spark, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    (job,) = map(tracker.getJobInfo, tracker.getJobIdsForGroup("listing"))
+    assert sum(tracker.getStageInfo(stage).numTasks for stage in job.stageIds) <= 32
+    assert listing.files.count() == 300
