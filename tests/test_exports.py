@@ -3,6 +3,7 @@
 import csv
 import io
 from datetime import date
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,8 @@ import pytest
 from keelbook import cli, schemas
 from keelbook.plans.exports import audit_published_mart, check_erp_exports, load_erp_exports
 from keelbook.plans.mart import build_mart
-from keelbook.sources.exports import EXPECTED_FILES, EXTRACTS
+from keelbook.sources import text_files
+from keelbook.sources.exports import EXPECTED_FILES, EXTRACTS, Exports
 from keelbook.sources.folders import Releases
 from keelbook.sources.listing import Listing
 from tests import worked_example
@@ -185,3 +187,11 @@ def test_many_exports_are_listed_by_few_tasks(spark, tmp_path):
     (job,) = map(tracker.getJobInfo, tracker.getJobIdsForGroup("listing"))
     assert sum(tracker.getStageInfo(stage).numTasks for stage in job.stageIds) <= 32
     assert listing.files.count() == 300
+
+
+def test_the_records_are_searched_for_headers_once_for_all_tables(spark, exports, monkeypatch):
+    monkeypatch.setattr(text_files, "headers", Mock(wraps=text_files.headers))
+    opened = Exports(spark, exports)
+    tables = [opened.load(each).rows for each in (schemas.VOYAGES, schemas.PORT_COSTS)]
+    assert [rows.count() for rows in tables] == [2, 3]
+    assert text_files.headers.call_count == 1
