@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from itertools import pairwise
-from typing import Iterator
+from typing import Iterator, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +16,25 @@ from pyspark.sql.types import DataType
 
 from keelbook.shipping import ship_library
 
+Kept = TypeVar("Kept")
+
 SLICE_BYTES = 2 << 20
 
+_kept: dict = {}
+
+
+def kept_in_worker(build: Callable[[str], Kept], definition: str) -> Kept:
+    """`build(definition)`, made once for the tasks of this process that ask for it in a row."""
+    if (build, definition) not in _kept:
+        release_kept()
+        _kept[build, definition] = build(definition)
+    return _kept[build, definition]
+
+
+def release_kept() -> None:
+    """Free what earlier tasks kept, since Spark hands their Python worker on to other jobs."""
+    _kept.clear()
+
 
 def whole_text(column: str = "text") -> Column:
     """The column as Python code should see it: null is empty, and broken UTF-8 is replaced."""
@@ -50,6 +67,7 @@ def per_text(
 
     @F.arrow_udf(result_type)
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_kept()
         for batch in batches:
             columns = batch.flatten()
             for first, last in slice_bounds(columns[0]):

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelbook.operators.keyed import lookup
-from keelbook.session import checkpoint
+from keelbook.operators.keyed import lookup_stored
+from keelbook.session import checkpoint_narrow
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,13 +20,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     `edges` has two columns of node ids, in any order. It is read once.
     """
     ends = edges.toDF("one", "other")
-    links = checkpoint(
+    links = checkpoint_narrow(
         ends.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root"))
         .where("node > root")
         .distinct()
     )
     while not _are_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        links = checkpoint_narrow(_small_star(_large_star(links)))
     return links
 
 
@@ -38,17 +38,18 @@ def _are_stars(links: DataFrame) -> bool:
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+    return checkpoint_narrow(links.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point the larger neighbours of each node at its lowest neighbour."""
     lowest = _lowest_neighbours(links).withColumnRenamed("node", "root")
-    return lookup(links, lowest, "root").select("node", F.coalesce("lowest", "root").alias("root"))
+    with_lowest = lookup_stored(links, lowest, "root")
+    return checkpoint_narrow(with_lowest.select("node", F.coalesce("lowest", "root").alias("root")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the lowest of them."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    with_lowest = lookup(links, _lowest_neighbours(links), "node")
+    with_lowest = lookup_stored(links, _lowest_neighbours(links), "node")
     return with_lowest.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()

@@ -27,7 +27,7 @@ from keelbook.llm.batches import per_text, whole_text
 from keelbook.llm.bottom_k import SKETCH_FIELDS, Similarity, lowest_linked
 from keelbook.llm.components import connected_components
 from keelbook.operators.keyed import lookup, lookup_stored, stack, with_values
-from keelbook.session import checkpoint, shuffle_partitions
+from keelbook.session import checkpoint, checkpoint_narrow, shuffle_partitions
 
 BLOCK_SHINGLES = 200_000
 # Short texts count as this many shingles, which bounds the documents in a block too.
@@ -79,15 +79,15 @@ def _sketches_and_roots(
     )
     sketch = per_text(docs.sparkSession, similarity.sketch, SKETCH_FIELDS)
     sketches = checkpoint(texts.withColumn("all", sketch).select(*_VERSION, "all.*"))
-    members = checkpoint(_with_originals(sketches))
+    members = checkpoint_narrow(_with_originals(sketches))
     originals = members.where("doc_id = original").select(*_VERSION)
     numbered = with_values(sketches, "doc_id")
-    spoken_for = checkpoint(numbered.select(*_VERSION).subtract(originals))
+    spoken_for = checkpoint_narrow(numbered.select(*_VERSION).subtract(originals))
     distinct_sketches = lookup_stored(numbered, spoken_for, _VERSION, "left_anti")
 
-    lists = checkpoint(_inverted_lists(distinct_sketches, similarity))
+    lists = checkpoint_narrow(_inverted_lists(distinct_sketches, similarity))
     homes = lists.groupBy("doc_id").agg(F.min("head").alias("home"))
-    homes = checkpoint(homes.join(originals, "doc_id"))
+    homes = checkpoint_narrow(homes.join(originals, "doc_id"))
     # Sketching the few listed texts again is cheaper than joining all the sketches.
     candidates = checkpoint(
         lookup_stored(texts, homes, _VERSION, "inner")
@@ -134,7 +134,7 @@ def _inverted_lists(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     )
     shared = postings.groupBy("value").agg(F.count("*").alias("holders")).where("holders > 1")
     rarest = F.slice("by_rarity.value", 1, F.size("by_rarity") - F.col("needed") + 1)
-    listed = checkpoint(
+    listed = checkpoint_narrow(
         lookup(postings, shared, "value", "inner")
         .groupBy("doc_id", "needed")
         .agg(F.sort_array(F.collect_set(F.struct("holders", "value"))).alias("by_rarity"))
@@ -152,20 +152,21 @@ class _Blocks:
 
     def __init__(self, candidates: DataFrame, similarity: Similarity, block_shingles: int):
         self.candidates = candidates
+        self.homes = checkpoint_narrow(candidates.select("doc_id", "home", "n_shingles"))
         self.similarity = similarity
         load = F.greatest("n_shingles", F.lit(_LEAST_LOAD))
         self.blocks_needed = F.least(F.ceil(F.sum(load) / block_shingles), F.count("*"))
 
     def links_to_first_blocks(self) -> DataFrame:
         """Links between every block of a crowded home and that home's first block."""
-        crowded = self._blocks_per("home", self.candidates).where("blocks > 1")
+        crowded = checkpoint_narrow(self._blocks_per("home", self.homes).where("blocks > 1"))
         seated = crowded.select(
             F.col("home").alias("cell"),
             _each_below("blocks", "block"),
             F.col("home").alias("other"),
             F.lit(0).alias("other_block"),
         )
-        placed = lookup(self.candidates.select("doc_id", "home"), crowded, "home", "inner")
+        placed = lookup_stored(self.homes, crowded, "home", "inner")
         return self._compare(placed.withColumnRenamed("home", "cell"), seated)
 
     def remaining_links(self, lists: DataFrame, settled: DataFrame) -> DataFrame:
@@ -173,20 +174,21 @@ class _Blocks:
 
         A large component found so far is a cell of its own, and is not compared with itself.
         """
-        known = self.candidates.select("doc_id", "home", "n_shingles").join(
-            settled.toDF("doc_id", "root"), "doc_id", "left"
-        )
-        large = self._blocks_per("root", known).where("blocks > 1")
+        roots = settled.toDF("doc_id", "root")
+        known = checkpoint_narrow(lookup_stored(self.homes, roots, "doc_id"))
+        large = checkpoint_narrow(self._blocks_per("root", known).where("blocks > 1"))
         closed, own_cell = F.isnotnull("blocks"), F.xxhash64(F.lit("component"), "root")
-        cells = lookup(known, large, "root").select(
+        cells = lookup_stored(known, large, "root").select(
             "doc_id",
             "n_shingles",
             closed.alias("closed"),
             F.coalesce(F.when(closed, own_cell), "home").alias("cell"),
         )
-        placed = checkpoint(lookup(cells, self._blocks_per("cell", cells), "cell"))
+        sizes = checkpoint_narrow(self._blocks_per("cell", cells))
+        placed = checkpoint_narrow(lookup_stored(cells, sizes, "cell"))
 
-        met = lists.join(placed, "doc_id").select("value", "cell", "blocks", "closed").distinct()
+        listed = lookup_stored(lists, placed, "doc_id", "inner")
+        met = checkpoint_narrow(listed.select("value", "cell", "blocks", "closed").distinct())
         others = met.select(
             "value", F.col("cell").alias("other"), F.col("blocks").alias("other_blocks")
         )
@@ -214,15 +216,19 @@ class _Blocks:
         left = F.xxhash64("cell", F.col("block").cast("long"))
         right = F.xxhash64("other", F.col("other_block").cast("long"))
         either = F.explode(F.array_distinct(F.array(left, right)))
-        seats = checkpoint(block_pairs.select(left, right, either).toDF("left", "right", "block"))
-        shares = seats.groupBy("block").agg(F.ceil(F.sqrt(F.count("*") / _SEATS)).alias("shares"))
+        seats = checkpoint_narrow(
+            block_pairs.select(left, right, either).toDF("left", "right", "block")
+        )
+        shares = checkpoint_narrow(
+            seats.groupBy("block").agg(F.ceil(F.sqrt(F.count("*") / _SEATS)).alias("shares"))
+        )
         share = F.pmod(F.xxhash64("left", "right"), F.col("shares"))
-        dealt = lookup(seats, shares, "block").withColumn("share", share)
+        dealt = lookup_stored(seats, shares, "block").withColumn("share", share)
 
         own_block = F.xxhash64("cell", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
         members = (
-            placed.select("doc_id", own_block.alias("block"))
-            .join(shares, "block")
+            lookup_stored(placed.withColumn("block", own_block), shares, "block", "inner")
+            .select("doc_id", "block", "shares")
             .join(self.candidates, "doc_id")
             .select(*self.candidates.columns, "block", _each_below("shares", "share"))
         )

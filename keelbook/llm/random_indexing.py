@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelbook.llm.batches import slice_bounds, whole_text
+from keelbook.llm.batches import release_kept, slice_bounds, whole_text
 from keelbook.llm.words import Words, utf8_of
 from keelbook.shipping import ship_library
 
@@ -63,6 +63,7 @@ class IndexSpace:
         return replace(self, frequent=np.sort(most_frequent["word"].to_numpy().view(np.uint64)))
 
     def _count_words(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_kept()
         for batch in batches:
             for first, last in slice_bounds(batch["text"]):
                 words = Words.of(batch["text"][first:last])

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -11,7 +10,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer, pre_tokenizers
 
-from keelbook.llm.batches import bounds_of
+from keelbook.llm.batches import bounds_of, kept_in_worker
 from keelbook.llm.words import byte_table, cut, utf8_of
 
 _PIECES_PER_CALL = 4096
@@ -148,7 +147,6 @@ def _sure_cuts(data: bytes, text_bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-@lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> TextEncoder:
     """This process's encoder for a tokenizer's JSON, which its tasks share one after another."""
-    return TextEncoder(definition)
+    return kept_in_worker(TextEncoder, definition)

@@ -88,3 +88,29 @@ def test_components_of_a_shuffled_chain(spark):
     edges = [*zip(nodes, nodes[1:]), (900, 900), (1001, 1000), (1000, 1001)]
     roots = connected_components(spark.createDataFrame(edges, "one long, other long"))
     assert tuples(roots) == [*((node, 1) for node in range(2, 301)), (1001, 1000)]
+
+
+def test_small_working_tables_are_not_read_by_a_task_per_shuffle_partition(
+    spark, configure, many_slices
+):
+    context = spark.sparkContext
+    partitions = 2 * context.defaultParallelism + 3
+    configure({"spark.sql.shuffle.partitions": str(partitions)})
+    docs = documents(spark, [f"{prose(0, 200)} w{number}" for number in range(30)])
+    context.setLocalProperty("spark.jobGroup.id", "near copies")
+    try:
+        assert tuples(drop_near_duplicates(docs), "doc_id") == [(0,)]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("near copies"))
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    assert 0 < sum(stage.numCompletedTasks >= partitions for stage in stages if stage) <= 36
+
+
+def test_a_few_links_lie_in_a_few_partitions(spark, configure, many_slices):
+    cores = spark.sparkContext.defaultParallelism
+    configure({"spark.sql.shuffle.partitions": str(3 * cores)})
+    roots = connected_components(spark.range(2).selectExpr("id", "id + 1"))
+    assert tuples(roots) == [(1, 0), (2, 0)]
+    assert roots.rdd.getNumPartitions() <= cores

@@ -1,10 +1,11 @@
-"""Running independent steps side by side."""
+"""Running independent steps side by side, and storing working tables."""
 
 from threading import Event
 
 import pytest
 
-from keelbook.session import started_together
+from keelbook.session import checkpoint_narrow, started_together
+from tests.support import tuples
 
 
 def test_a_result_can_be_read_while_another_step_still_runs(spark):
@@ -18,3 +19,15 @@ def test_a_result_can_be_read_while_another_step_still_runs(spark):
 def test_a_failed_step_is_raised_even_if_nobody_reads_it(spark):
     with pytest.raises(ZeroDivisionError), started_together(spark, {"unread": lambda: 1 / 0}):
         pass
+
+
+@pytest.mark.parametrize("rows_per_core, tasks_per_core", [(1, 1), (150, 3)])
+def test_a_narrow_checkpoint_is_read_by_more_tasks_as_it_grows(
+    spark, monkeypatch, rows_per_core, tasks_per_core
+):
+    monkeypatch.setattr("keelbook.session.VALUES_PER_TASK", 100)
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, rows_per_core * cores, 1, 5 * cores).selectExpr("id", "id % 7 AS day")
+    stored = checkpoint_narrow(rows)
+    assert stored.rdd.getNumPartitions() == tasks_per_core * cores
+    assert tuples(stored) == tuples(rows)
